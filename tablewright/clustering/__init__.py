@@ -1,5 +1,5 @@
 """Clustering methods.
 
 A method is a frozen dataclass of settings. Its ``fit_predict`` takes rows with a unique ``row_id`` and finite
-``features`` and returns ``row_id`` and ``cluster``, where -1 stands for noise, plus any columns of its own.
+``features`` and returns ``row_id`` and ``cluster``, which is null for noise, plus any columns of its own.
 """

@@ -62,3 +62,17 @@ def sample_per_group(rows: DataFrame, group: str, size: int, seed: int) -> DataF
     """Up to ``size`` random rows of each group, each with ``group_rows``, the size of its group before sampling."""
     sample = top_per_group(rows, [group], [shuffle_key("row_id", seed)], size)
     return join_on_groups(sample, group_count(rows, [group], "group_rows"), [group])
+
+
+def _sample_key() -> Column:
+    return F.xxhash64(F.lit("sample"), "row_id")
+
+
+def sample_share(rows: DataFrame, share: float) -> DataFrame:
+    """Each row with probability ``share``. Unlike ``DataFrame.sample``, a retried task picks the same rows."""
+    return rows.where(_sample_key() < int((share - 0.5) * 2**64)) if share < 1 else rows
+
+
+def sample_rows(rows: DataFrame, size: int, total: int) -> DataFrame:
+    """At most ``size`` random rows out of ``total``. The table is thinned first, so few rows reach the limit."""
+    return sample_share(rows, (size + 6 * math.sqrt(size) + 20) / max(total, 1)).orderBy(_sample_key()).limit(size)

@@ -1,0 +1,52 @@
+"""Choosing the next trial from earlier scores with Parzen estimators (Bergstra et al. 2011)."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+
+from tablewright.tuning.spaces import Choice, Params, Space, grid_candidates
+
+GOOD_SHARE = 0.25
+CANDIDATES = 64
+
+
+class _Density:
+    """A mixture over the unit cube: a bump at each trial and one uniform part."""
+
+    def __init__(self, space: Space, trials: Sequence[Params]):
+        shares = [[dimension.share_of(params[name]) for name, dimension in space.items()] for params in trials]
+        self.centres = np.array(shares).reshape(len(trials), len(space))
+        self.options = np.array([len(dimension.values) if type(dimension) is Choice else 0 for dimension in space.values()])
+        self.width = 0.25 * max(len(trials), 1) ** -0.2
+
+    def sample(self, random: np.random.Generator) -> np.ndarray:
+        centres = random.choice(self.centres, CANDIDATES)
+        nudged = 1 - np.abs(1 - np.abs(random.normal(centres, self.width)) % 2)
+        redrawn = np.where(random.random(centres.shape) < self.width, random.random(centres.shape), centres)
+        return np.where(self.options > 0, redrawn, nudged)
+
+    def at(self, points: np.ndarray) -> np.ndarray:
+        gaps = points[:, None] - self.centres
+        ordered = np.exp(-((gaps / self.width) ** 2) / 2) / (self.width * math.sqrt(2 * math.pi))
+        unordered = self.width + (1 - self.width) * self.options * (np.abs(gaps) * self.options < 0.5)
+        return (1 + np.where(self.options > 0, unordered, ordered).prod(axis=2).sum(axis=1)) / (1 + len(self.centres))
+
+
+def propose(space: Space, best_first: Sequence[Params], taken: Sequence[Params], random: np.random.Generator) -> Params | None:
+    """Settings that are likely among the good trials and unlikely among the rest; without trials, random ones.
+
+    Nothing in ``taken`` is proposed again. None means that a finite space is used up.
+    """
+    points = random.random((CANDIDATES, len(space)))
+    if best_first:
+        border = math.ceil(GOOD_SHARE * len(best_first))
+        good, rest = _Density(space, best_first[:border]), _Density(space, best_first[border:])
+        points = np.vstack([good.sample(random), points])
+        points = points[np.argsort(rest.at(points) / good.at(points), kind="stable")]
+    candidates = [{name: dimension.at(share) for (name, dimension), share in zip(space.items(), point)} for point in points]
+    if all(candidate in taken for candidate in candidates):
+        candidates = grid_candidates({name: dimension.values for name, dimension in space.items()})
+    return next((candidate for candidate in candidates if candidate not in taken), None)
