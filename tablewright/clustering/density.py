@@ -24,7 +24,7 @@ from tablewright.neighbors.index import PointIndex
 from tablewright.neighbors.nearest import with_core_distances
 from tablewright.neighbors.radius import RadiusSearch
 from tablewright.neighbors.spanning_tree import spanning_tree
-from tablewright.runtime import concurrently, materialize
+from tablewright.runtime import materialize, side_by_side
 from tablewright.settings import require_between, require_positive
 
 
@@ -74,7 +74,7 @@ def density_layers(
         )
         return materialize(found).select("*", each_radius).where("reach <= radius AND radius < core")
 
-    components, reached = concurrently(rows.sparkSession, lambda job: job(), [link_cores, reach_borders])
+    components, reached = side_by_side(rows.sparkSession, link_cores, reach_borders)
 
     def claim(rank: str, reach: str, cluster: str) -> Column:
         return F.expr(f"struct({rank} AS rank, {reach} AS reach, {cluster} AS cluster) AS claim")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -47,6 +47,10 @@ class KnnModel:
     settings: KnnRegressor
     index: PointIndex
 
+    def under_order(self, p: float) -> KnnModel:
+        """The model for another Minkowski order. The index serves all of them."""
+        return replace(self, settings=replace(self.settings, p=p))
+
     def _neighbors(self, rows: DataFrame) -> DataFrame:
         queries = rows.where(all_finite("features"))
         return neighbor_lists(self.index, queries, self.settings.k, self.settings.p, values=["label"])

@@ -6,10 +6,10 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablewright.models.base import MAX_CLASSES, RowModel
 from tablewright.neighbors.distances import lengths
+from tablewright.operators.aggregates import mean_vectors
 from tablewright.runtime import collect_bounded
 
 
@@ -18,9 +18,7 @@ class NearestMean:
     """Predicts the class whose mean feature vector is nearest; the lower class on a tie."""
 
     def fit(self, rows: DataFrame) -> NearestMeanModel:
-        entries = rows.select("label", F.posexplode("features")).groupBy("label", "pos").agg(F.avg("col").alias("mean"))
-        means = entries.groupBy("label").agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean"))
-        fitted = sorted(collect_bounded(means, MAX_CLASSES, "classes"))
+        fitted = sorted(collect_bounded(mean_vectors(rows, "label"), MAX_CLASSES, "classes"))
         return NearestMeanModel(np.array([label for label, _ in fitted]), np.array([mean for _, mean in fitted]))
 
 

@@ -29,6 +29,12 @@ def group_max(rows: DataFrame, keys: Sequence[ColumnOrName], value: str, name: s
     return rows.groupBy(*keys).agg(F.max(F.when(~F.isnan(value), column(value))).alias(name))
 
 
+def mean_vectors(rows: DataFrame, key: str) -> DataFrame:
+    """The entry-wise ``mean`` of each group's ``features``."""
+    entries = rows.select(key, F.posexplode("features")).groupBy(key, "pos").agg(F.avg("col").alias("mean"))
+    return entries.groupBy(key).agg(F.expr("sort_array(collect_list(struct(pos, mean))).mean AS mean"))
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int = 1) -> DataFrame:
     """The first ``limit`` rows of each group in the given order.
 

@@ -64,10 +64,12 @@ class Categories:
         )
 
 
-def assemble(rows: DataFrame, features: Sequence[str], label: str | None = None, key: str = "row_id") -> DataFrame:
+def assemble(
+    rows: DataFrame, features: Sequence[str], label: str | None = None, *, key: str = "row_id", keep: Sequence[str] = ()
+) -> DataFrame:
     """The layout that models work on: ``row_id``, ``features`` as an array of doubles and, if named, ``label``."""
     labels = [column(label).alias("label")] if label else []
-    return rows.select(column(key).alias("row_id"), vector(features).alias("features"), *labels)
+    return rows.select(column(key).alias("row_id"), vector(features).alias("features"), *labels, *keep)
 
 
 def usable(rows: DataFrame) -> DataFrame:

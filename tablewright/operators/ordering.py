@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.values import ColumnOrName
 from tablewright.operators.joins import salted_join
-from tablewright.runtime import materialize
+from tablewright.runtime import materialize, side_by_side
 
 RUN = "_run"
 _PLACE = "_place_in_run"
@@ -58,4 +58,7 @@ def relabel_first_seen(rows: DataFrame, value: str, order: str = "row_id", name:
 
 def align_by_position(left: DataFrame, right: DataFrame, left_order: str, right_order: str) -> DataFrame:
     """Set two tables side by side: row ``id`` of one, in its order, beside row ``id`` of the other."""
-    return number_rows(left, [left_order]).join(number_rows(right, [right_order]), "id")
+    first, second = side_by_side(
+        left.sparkSession, lambda: number_rows(left, [left_order]), lambda: number_rows(right, [right_order])
+    )
+    return first.join(second, "id")

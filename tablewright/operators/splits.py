@@ -33,6 +33,11 @@ def _with_roles(rows: DataFrame, past_holdout: Column, folds: int) -> DataFrame:
     )
 
 
+def in_role(rows: DataFrame, role: str) -> DataFrame:
+    """The rows of a split table that have the given role."""
+    return rows.where(F.col("role") == role)
+
+
 def holdout_split(rows: DataFrame, share: float = HOLDOUT_SHARE, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
     """Add ``role`` and ``fold``: in shuffled order, exactly ``share`` is held out and the rest is dealt into folds."""
     shuffled, total = number_and_count(rows.withColumn("_key", shuffle_key("row_id", seed)), ["_key"], "_rank")

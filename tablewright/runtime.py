@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
@@ -111,6 +111,11 @@ def concurrently(
         return [future.result() for future in running]
 
 
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> tuple:
+    """``concurrently`` for a few different jobs."""
+    return tuple(concurrently(spark, lambda job: job(), jobs, len(jobs)))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the executors' Python workers, once per application."""
     context = spark.sparkContext

@@ -39,15 +39,15 @@ def read_csv(
     """
     reader = spark.read.options(**DIALECT)
     if schema is None:
-        rows = reader.csv(path, inferSchema=True, multiLine=True)
+        inferred = reader.csv(path, inferSchema=True, multiLine=True).dtypes
+        types = {name: "bigint" if kind == "int" else kind for name, kind in inferred}
     else:
         declared = {name.lower(): name for name in schema}
-        names = [declared.get(name.lower(), name) for name in read_header(spark, path)]
-        absent = [name for name in required or schema if name not in names and name != position_column]
-        if absent:
-            raise ValueError(f"{path} lacks the columns {absent}")
+        names = (declared.get(name.lower(), name) for name in read_header(spark, path))
         types = {name: schema.get(name, "string") for name in names}
-        rows = reader.csv(path, ddl(types), multiLine="string" in types.values(), enforceSchema=_is_unnamed(names))
+    if absent := [name for name in required or schema or () if name not in types and name != position_column]:
+        raise ValueError(f"{path} lacks the columns {absent}")
+    rows = reader.csv(path, ddl(types), multiLine="string" in types.values(), enforceSchema=_is_unnamed(types))
     if position_column is None or position_column in rows.columns:
         return rows
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
@@ -55,7 +55,7 @@ def read_csv(
     return numbered.select(position_column, *map(column, rows.columns))
 
 
-def _is_unnamed(names: list[str]) -> bool:
+def _is_unnamed(names: Iterable[str]) -> bool:
     """Spark invents names such as ``_c0`` for empty header fields; those cannot be checked against each file."""
     return any(name == f"_c{place}" for place, name in enumerate(names))
 
