@@ -7,6 +7,7 @@ get matrices without paying a conversion per row.
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -99,7 +100,15 @@ def _schemas(schema: str) -> tuple[StructType, pa.Schema]:
     return parsed, to_arrow_schema(parsed)
 
 
+@cache
+def _spare_imports_from_collection() -> None:
+    """Spark runs a full garbage collection after every task, which takes longer than a short pass unless the objects of
+    the imported libraries are exempt from it."""
+    gc.freeze()
+
+
 def _to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    _spare_imports_from_collection()
     return pa.RecordBatch.from_arrays([_to_arrow(columns[field.name], field.type) for field in schema], schema=schema)
 
 

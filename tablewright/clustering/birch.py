@@ -13,7 +13,7 @@ from tablewright.clustering.agglomerative import Agglomerative
 from tablewright.neighbors.copies import DistinctPoints
 from tablewright.neighbors.index import PointIndex
 from tablewright.neighbors.nearest import neighbor_lists
-from tablewright.runtime import materialize
+from tablewright.runtime import materialize, materialize_counted
 from tablewright.settings import require_positive
 
 
@@ -35,8 +35,8 @@ class Birch:
     def fit_predict(self, rows: DataFrame) -> DataFrame:
         distinct = DistinctPoints.of(rows)
         blocks = PointIndex.build(distinct.points, distinct.count).blocks
-        centres = materialize(blocks.to_rows(self._condense, "row_id bigint, features array<double>"))
-        nearest = neighbor_lists(PointIndex.build(centres), distinct.points, k=1)
+        centres, count = materialize_counted(blocks.to_rows(self._condense, "row_id bigint, features array<double>"))
+        nearest = neighbor_lists(PointIndex.build(centres, count), distinct.points, k=1)
         members = materialize(nearest.selectExpr("row_id", "weight", "neighbor_row_id[0] AS subcluster"))
         sizes = members.groupBy(F.col("subcluster").alias("row_id")).agg(F.sum("weight").alias("weight"))
         merged = Agglomerative(self.n_clusters, "ward", seed=self.seed).fit_predict(materialize(centres.join(sizes, "row_id")))

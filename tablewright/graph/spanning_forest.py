@@ -14,7 +14,7 @@ from tablewright.blocks import Block
 from tablewright.graph.components import FINISH_EDGES, connected_components, label_components
 from tablewright.neighbors.distances import RANK_DECIMALS
 from tablewright.operators.sets import union_by_position
-from tablewright.runtime import materialize, ship_package
+from tablewright.runtime import materialize, materialize_counted, ship_package
 
 EDGE_SCHEMA = "src bigint, dst bigint, weight double"
 ROUNDED_WEIGHT = f"rint(weight * 1e{RANK_DECIMALS})"
@@ -56,13 +56,13 @@ def merge_nodes(edges: DataFrame, components: DataFrame) -> DataFrame:
 def spanning_forest(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
     """The minimum spanning forest of ``src``, ``dst`` and ``weight``, materialized. Each step halves the nodes or better."""
     ship_package(edges.sparkSession)
-    graph = materialize(edges.selectExpr("src AS a", "dst AS b", "src", "dst", "weight").where("a != b"))
+    graph, size = materialize_counted(edges.selectExpr("src AS a", "dst AS b", "src", "dst", "weight").where("a != b"))
     found = []
-    while graph.count() > finish_edges:
+    while size > finish_edges:
         picks = materialize(lightest_edges(graph))
         found.append(picks.select("src", "dst", "weight").distinct())
         components = connected_components(picks.selectExpr("node AS src", "other AS dst"), finish_edges)
-        graph = materialize(merge_nodes(graph, materialize(components)))
+        graph, size = materialize_counted(merge_nodes(graph, materialize(components)))
 
     def finish(table: pa.Table) -> pa.Table:
         rest = Block.from_arrow(table)

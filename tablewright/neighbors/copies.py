@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.runtime import materialize
+from tablewright.runtime import materialize_counted
 
 
 @dataclass(frozen=True)
@@ -26,8 +26,8 @@ class DistinctPoints:
     @classmethod
     def of(cls, rows: DataFrame) -> DistinctPoints:
         rows = rows.select("row_id", F.col("features").cast("array<double>"))
-        points = materialize(rows.groupBy("features").agg(F.min("row_id").alias("row_id"), F.count("*").alias("weight")))
-        count, total_weight = points.agg(F.count("*"), F.sum("weight")).first()
+        points = rows.groupBy("features").agg(F.min("row_id").alias("row_id"), F.count("*").alias("weight"))
+        points, count, total_weight = materialize_counted(points, F.sum("weight"))
         return cls(rows, points, count, total_weight or 0)
 
     def owners(self) -> DataFrame:

@@ -15,7 +15,7 @@ from tablewright.neighbors.cells import Directory
 from tablewright.neighbors.distances import RANK_DECIMALS, RANK_TOLERANCE, box_distance, kth_distance, pairs_within
 from tablewright.neighbors.index import BLOCK_ROWS, TEAM_BLOCKS, PointIndex, Search
 from tablewright.operators.aggregates import top_per_group
-from tablewright.runtime import materialize
+from tablewright.runtime import materialize_counted
 
 
 def block_rows_for(k: int) -> int:
@@ -116,8 +116,8 @@ def _sort_keys(found: Block) -> np.ndarray:
 
 def nearest_index(rows: DataFrame, k: int) -> PointIndex:
     """Index rows for searches of up to k neighbours. Only the first k copies of a vector can ever be among them."""
-    reachable = materialize(top_per_group(rows, ["features"], ["row_id"], k))
-    return PointIndex.build(reachable, block_rows=block_rows_for(k))
+    reachable, total = materialize_counted(top_per_group(rows, ["features"], ["row_id"], k))
+    return PointIndex.build(reachable, total, block_rows_for(k))
 
 
 def neighbor_lists(

@@ -136,5 +136,6 @@ nearest AS (
 estimates AS (
     SELECT scaler, age, coalesce(avg(other_age) FILTER (d = 0), sum(other_age / d) / sum(1 / d)) AS estimate
     FROM nearest GROUP BY scaler, row_id, age)
-SELECT scaler, sqrt(avg(pow(round_even(estimate, 0) - age, 2))) AS rmse FROM estimates GROUP BY 1
+SELECT scaler, sqrt(avg(pow(round_even(estimate, 0) - age, 2))) AS rmse
+FROM unnest({list(SCALERS)}) AS scalers(scaler) LEFT JOIN estimates USING (scaler) GROUP BY 1
 """

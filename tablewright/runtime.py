@@ -16,7 +16,8 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +33,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -76,6 +78,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame, *figures: Column) -> tuple[DataFrame, int, *tuple[Any, ...]]:
+    """``materialize``, followed by the number of rows and any further aggregates, all from the same job."""
+    observation = Observation()
+    named = (figure.alias(f"figure{place}") for place, figure in enumerate([F.count("*"), *figures]))
+    return materialize(rows.observe(observation, *named)), *(value for _, value in sorted(observation.get.items()))
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect model-sized state, failing rather than running out of memory if it has over ``limit`` rows."""
     collected = rows.limit(limit + 1).collect()

@@ -4,6 +4,9 @@ from pathlib import Path
 import pytest
 
 from tablewright.runtime import build_session
+from tests.odd_tables import write_odd_tables
+
+pytest.register_assert_rewrite("tests.compare")
 
 
 @pytest.fixture(scope="session")
@@ -28,3 +31,13 @@ def small_dir() -> str:
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), rows=200)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("empty"), rows=0)

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from tests.points import distances, kruskal
+from tests.points import distances, kruskal, sum_of_squares
 
 
 def dbscan(points, eps, min_samples, order):
@@ -96,6 +96,41 @@ def exemplar_cost(points, exemplars):
     return squares[:, exemplars].min(axis=1).sum() + np.median(squares) * len(exemplars)
 
 
+def lloyd(points, k, random):
+    """One k-means run from a k-means++ start."""
+    centres = points[[random.integers(len(points))]]
+    while len(centres) < k:
+        odds = distances(centres, points).min(axis=0) ** 2
+        centres = np.vstack([centres, random.choice(points, p=odds / odds.sum())])
+    labels = None
+    while not np.array_equal(labels, labels := distances(centres, points).argmin(axis=0)):
+        centres = np.array([points[labels == name].mean(axis=0) for name in np.unique(labels)])
+    return labels
+
+
+def bisecting(points, clusters, starts):
+    labels, random = np.zeros(len(points), int), np.random.default_rng(1)
+    for new in range(1, clusters):
+        widest = max(range(new), key=lambda name: sum_of_squares(points[labels == name], labels[labels == name]))
+        rows = np.flatnonzero(labels == widest)
+        runs = [lloyd(points[rows], 2, random) for _ in range(starts)]
+        labels[rows[runs[np.argmin([sum_of_squares(points[rows], sides) for sides in runs])] == 1]] = new
+    return labels
+
+
+def spectral(points, clusters, gamma):
+    """Labels by pivoted QR from the leading eigenvectors of the full normalised affinity."""
+    affinity = np.exp(-gamma * distances(points, points) ** 2) - np.eye(len(points))
+    scale = affinity.sum(axis=1) ** -0.5
+    vectors = np.linalg.eigh(affinity * np.outer(scale, scale))[1][:, -clusters:] * scale[:, None]
+    pivots = []
+    for _ in range(clusters):
+        basis = np.linalg.qr(vectors[pivots].T)[0]
+        pivots.append(np.linalg.norm(vectors - vectors @ basis @ basis.T, axis=1).argmax())
+    left, _, right = np.linalg.svd(vectors[pivots].T)
+    return np.abs(vectors @ left @ right).argmax(axis=1)
+
+
 def normalized_cut(points, labels, gamma):
     affinity = np.exp(-gamma * distances(points, points) ** 2) - np.eye(len(points))
     return sum(affinity[labels == n][:, labels != n].sum() / affinity[labels == n].sum() for n in np.unique(labels))
