@@ -20,6 +20,7 @@ from tablewright.functions.vectors import Metric, minkowski_order
 from tablewright.graph.components import connected_components
 from tablewright.neighbors.cells import Directory
 from tablewright.neighbors.copies import DistinctPoints
+from tablewright.neighbors.distances import Cloud
 from tablewright.neighbors.index import PointIndex
 from tablewright.neighbors.nearest import with_core_distances
 from tablewright.neighbors.radius import RadiusSearch
@@ -38,9 +39,11 @@ class _BorderSearch(RadiusSearch):
         super().__init__(block.take(block["core"] > min(radii)), directory, max(radii), order)
         self.first_only = first_only
 
-    def meet(self, other: Block) -> Iterable[Columns]:
+    def meet(self, other: Block, cloud: Cloud) -> Iterable[Columns]:
         cores = other.take(other["core"] <= self.radius)
-        rows, columns, distance = self.pairs(cores)
+        if cores.size == 0:
+            return
+        rows, columns, distance = self.pairs(Cloud(cores["features"]))
         reach = np.maximum(distance, cores["core"][columns])
         keep = np.flatnonzero(reach < self.queries["core"][rows])
         if self.first_only:
@@ -111,8 +114,8 @@ class _ReachabilitySearch(RadiusSearch):
         super().__init__(block, directory, radius, order)
         self.count, self.reach = np.zeros(block.size, np.int64), np.full(block.size, np.inf)
 
-    def meet(self, other: Block) -> Iterable[Columns]:
-        rows, columns, distance = self.pairs(other)
+    def meet(self, other: Block, cloud: Cloud) -> Iterable[Columns]:
+        rows, columns, distance = self.pairs(cloud)
         np.add.at(self.count, rows, other["weight"][columns])
         # A point reaches itself only through a copy.
         another = (self.queries["row_id"][rows] != other["row_id"][columns]) | (other["weight"][columns] > 1)

@@ -23,7 +23,7 @@ from tablewright.neighbors.copies import DistinctPoints
 from tablewright.neighbors.index import PointIndex
 from tablewright.neighbors.nearest import with_core_distances
 from tablewright.neighbors.spanning_tree import spanning_tree
-from tablewright.runtime import collect_bounded, materialize
+from tablewright.runtime import collect_bounded, materialize, store
 from tablewright.settings import require_between, require_positive
 
 MAX_LEAF_CLUSTERS = 2_000_000
@@ -71,18 +71,18 @@ class Hdbscan:
         """
         graph = tree.selectExpr("src AS a", "dst AS b", "*")
         while True:
-            members, lightest = materialize(members), materialize(lightest_edges(graph))
+            members, lightest = store(members), store(lightest_edges(graph))
             masses = members.join(lightest, "node").groupBy("node", "other", "weight")
             small = masses.agg(F.expr("sum(if(level < weight, copies, 0)) AS mass")).where(F.col("mass") < self.min_cluster_size)
-            small = materialize(small)
+            small = store(small)
             if small.isEmpty():
                 return members, graph.select("a", "b", "weight")
-            components = materialize(connected_components(small.selectExpr("node AS src", "other AS dst"), self.finish_edges))
-            moves = materialize(components.join(small, "node", "left"))
+            components = store(connected_components(small.selectExpr("node AS src", "other AS dst"), self.finish_edges))
+            moves = store(components.join(small, "node", "left"))
             members = members.join(moves, "node", "left").selectExpr(
                 "row_id", "coalesce(component, node) AS node", "greatest(level, weight) AS level", "copies"
             )
-            graph = materialize(merge_nodes(graph, components))
+            graph = store(merge_nodes(graph, components))
 
     def _contract_in_one_task(self, members: DataFrame, tree: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``_contract`` for a tree of at most ``finish_edges`` edges. Remaining edges travel as members without copies."""

@@ -18,6 +18,7 @@ from tablewright.blocks import BLOCK_SCHEMA, Block, Blocks, Columns, map_cogroup
 from tablewright.embedding.pca import PrincipalAxes
 from tablewright.neighbors.cells import Directory
 from tablewright.neighbors.copies import DistinctPoints
+from tablewright.neighbors.distances import CACHE_ENTRIES, Cloud, chunks
 from tablewright.neighbors.index import PointIndex
 from tablewright.neighbors.nearest import NearestSearch, block_rows_for, team_blocks_for
 
@@ -87,12 +88,14 @@ class _EdgeSearch(NearestSearch):
         super().__init__(queries, queries, directory, k=k, order=2.0, carry=["address", "weight"], precise=False)
         self.strengths = strengths
 
-    def meet(self, other: Block) -> Iterable[Columns]:
-        return super().meet(other.with_columns(address=_addresses(other)))
+    def meet(self, other: Block, cloud: Cloud) -> Iterable[Columns]:
+        return super().meet(other.with_columns(address=_addresses(other)), cloud)
 
     def finish(self) -> Iterable[Columns]:
         own, (_, found) = self.queries, self.neighbors()
-        strength = self.strengths(found["distance"].reshape(own.size, -1), found["weight"].reshape(own.size, -1)).ravel()
+        distances, copies = found["distance"].reshape(own.size, -1), found["weight"].reshape(own.size, -1)
+        parts = chunks(*distances.shape, 2 * CACHE_ENTRIES)
+        strength = np.concatenate([self.strengths(distances[part], copies[part]).ravel() for part in parts])
         edges = np.flatnonzero(strength > 0)
         source, target, strength = _addresses(own)[found["query"][edges]], found["address"][edges], strength[edges]
         outgoing = Block({"slot": (source & _SLOT_MASK).astype(np.int32), "other": target, "strength": strength})
@@ -143,7 +146,7 @@ def neighbor_patches(index: PointIndex, k: int, strengths: Strengths, symmetrize
     return Blocks(map_groups(pieces, blocks.count, assemble, BLOCK_SCHEMA, order=["turn"]), blocks.count, blocks.rows).materialize()
 
 
-def solve_scales(excess: Callable[[np.ndarray], np.ndarray], low: np.ndarray, high: np.ndarray, steps: int = 16) -> np.ndarray:
+def solve_scales(excess: Callable[[np.ndarray], np.ndarray], low: np.ndarray, high: np.ndarray, steps: int = 13) -> np.ndarray:
     """Per row, the scale between ``low`` and ``high`` at which the increasing function ``excess`` crosses zero."""
     for _ in range(steps):
         middle = np.sqrt(low * high)

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.values import ColumnOrName, column
 
-# A run of anything but Unicode white space and the four ASCII separator controls.
-WORD = r"[^\p{IsWhite_Space}\x1c-\x1f]+"
+# Unicode white space and the four ASCII separator controls.
+WORD_BREAK = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def words(text: ColumnOrName) -> Column:
     """The words of a text, in order. Case and punctuation are kept, and no word is empty."""
-    return F.regexp_extract_all(column(text), F.lit(WORD), 0)
+    return F.array_remove(F.split(column(text), WORD_BREAK), "")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.blocks import Block, Columns, map_batches, scramble
-from tablewright.runtime import materialize, materialize_counted, ship_package
+from tablewright.runtime import materialize_counted, ship_package, store
 
 # A graph is contracted by joins until it has at most this many edges; one task finishes what is left.
 FINISH_EDGES = 250_000
@@ -51,8 +51,8 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     edges, size = materialize_counted(edges.select("layer", "src", "dst"))
     if size <= finish_edges:
         return _finish(edges)
-    labelled = materialize(_contract(edges, finish_edges, depth=0))
-    lowest = materialize(labelled.groupBy("layer", "component").agg(F.min("node").alias("lowest")))
+    labelled = store(_contract(edges, finish_edges, depth=0))
+    lowest = store(labelled.groupBy("layer", "component").agg(F.min("node").alias("lowest")))
     return labelled.join(lowest, ["layer", "component"]).selectExpr("layer", "node", "lowest AS component")
 
 
@@ -66,10 +66,10 @@ def _contract(edges: DataFrame, finish_edges: int, depth: int) -> DataFrame:
 
     Random roots shorten long chains by a constant factor per step. A hub costs one row per batch, not one per edge.
     """
-    stars = materialize(map_batches(edges, lambda batch: _stars(batch, depth), _STARS))
-    homes = materialize(stars.groupBy("layer", "node").agg(F.min("component").alias("home")))
+    stars = store(map_batches(edges, lambda batch: _stars(batch, depth), _STARS))
+    homes = store(stars.groupBy("layer", "node").agg(F.min("component").alias("home")))
     links = stars.join(homes, ["layer", "node"]).where("component != home")
-    links, size = materialize_counted(links.selectExpr("layer", "component AS src", "home AS dst").distinct())
-    merged = _finish(links) if size <= finish_edges else _contract(links, finish_edges, depth + 1)
+    links = store(links.selectExpr("layer", "component AS src", "home AS dst").distinct())
+    merged = _finish(links) if links.count() <= finish_edges else _contract(links, finish_edges, depth + 1)
     joined = homes.join(merged.withColumnRenamed("node", "home"), ["layer", "home"], "left")
     return joined.selectExpr("layer", "node", "coalesce(component, home) AS component")

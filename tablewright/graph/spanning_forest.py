@@ -14,7 +14,7 @@ from tablewright.blocks import Block
 from tablewright.graph.components import FINISH_EDGES, connected_components, label_components
 from tablewright.neighbors.distances import RANK_DECIMALS
 from tablewright.operators.sets import union_by_position
-from tablewright.runtime import materialize, materialize_counted, ship_package
+from tablewright.runtime import materialize, materialize_counted, ship_package, store
 
 EDGE_SCHEMA = "src bigint, dst bigint, weight double"
 ROUNDED_WEIGHT = f"rint(weight * 1e{RANK_DECIMALS})"
@@ -59,10 +59,11 @@ def spanning_forest(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataF
     graph, size = materialize_counted(edges.selectExpr("src AS a", "dst AS b", "src", "dst", "weight").where("a != b"))
     found = []
     while size > finish_edges:
-        picks = materialize(lightest_edges(graph))
+        picks = store(lightest_edges(graph))
         found.append(picks.select("src", "dst", "weight").distinct())
         components = connected_components(picks.selectExpr("node AS src", "other AS dst"), finish_edges)
-        graph, size = materialize_counted(merge_nodes(graph, materialize(components)))
+        graph = store(merge_nodes(graph, store(components)))
+        size = graph.count()
 
     def finish(table: pa.Table) -> pa.Table:
         rest = Block.from_arrow(table)

@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 
 from tablewright.blocks import Block, Blocks, add
 from tablewright.models.base import BatchLearner, Fit, RowModel, training_blocks
-from tablewright.neighbors.distances import lengths, squared_euclidean
+from tablewright.neighbors.distances import chunks, lengths, pairwise, whole_power
 from tablewright.settings import require_between, require_choice, require_positive
 
 KERNELS = ("linear", "poly", "rbf", "sigmoid")
 LANDMARK_CANDIDATES = 2_048
-CHUNK_ROWS = 4_096
+CHUNK_ROWS = 1_024
 # The corners of the loss are smoothed over this many times the tolerance.
 SMOOTHING = 10
 # Each step minimises a quadratic upper bound of the objective, so any multiple of it below 2 still descends.
@@ -39,14 +39,14 @@ class _Kernel(NamedTuple):
 
     def __call__(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         if self.name == "rbf":
-            return np.exp(-self.gamma * np.maximum(squared_euclidean(left, right)[0], 0))
+            return np.exp(-self.gamma * pairwise(left, right)[0] ** 2)
         return self._of_products(left @ right.T)
 
     def _of_products(self, products: np.ndarray) -> np.ndarray:
         if self.name == "linear":
             return products
         shifted = self.gamma * products + self.coef0
-        return shifted**self.degree if self.name == "poly" else np.tanh(shifted)
+        return whole_power(shifted, self.degree) if self.name == "poly" else np.tanh(shifted)
 
     def landmarks(self, points: np.ndarray, tolerance: float) -> np.ndarray:
         """Pivoted Cholesky: keep taking the point that those taken so far explain least."""
@@ -57,7 +57,7 @@ class _Kernel(NamedTuple):
         factors, taken = np.empty((min(self.max_landmarks, len(points)), len(points))), []
         while len(taken) < len(factors) and unexplained[pivot := int(unexplained.argmax())] > tolerance:
             known = factors[: len(taken)]
-            column = self(points, points[[pivot]])[:, 0] - known[:, pivot] @ known
+            column = self(points[[pivot]], points)[0] - known[:, pivot] @ known
             factors[len(taken)] = column / math.sqrt(unexplained[pivot])
             unexplained = unexplained - factors[len(taken)] ** 2
             taken.append(pivot)
@@ -81,7 +81,10 @@ class _FeatureMap:
         return cls(kernel, landmarks, scale[:, None] * vectors[:, kept] / np.sqrt(values[kept]))
 
     def __call__(self, points: np.ndarray) -> np.ndarray:
-        return np.column_stack([self.kernel(points, self.landmarks) @ self.projection, np.ones(len(points))])
+        features = np.ones((len(points), self.projection.shape[1] + 1))
+        for part in chunks(len(points), len(self.landmarks)):
+            features[part, :-1] = self.kernel(points[part], self.landmarks) @ self.projection
+        return features
 
 
 @dataclass(frozen=True)
@@ -107,7 +110,7 @@ class Svr(BatchLearner):
     degree: int = 3
     coef0: float = 0.0
     tol: float = 1e-3
-    max_landmarks: int = 400
+    max_landmarks: int = 256
     max_iter: int = 200
 
     def __post_init__(self) -> None:

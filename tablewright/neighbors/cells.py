@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tablewright.neighbors.distances import box_distance, lengths
+from tablewright.neighbors.distances import Cloud, box_distance, lengths
 
 
 @dataclass(frozen=True)
@@ -79,17 +79,23 @@ class Directory:
         return cell_of_block(self.first_block, block)
 
     def blocks_near(
-        self, points: np.ndarray, radius: np.ndarray, order: float, cell_radius: np.ndarray | float = -1.0
+        self, queries: Cloud, radius: np.ndarray, order: float, cell_radius: np.ndarray | float = -1.0
     ) -> set[int]:
-        """The blocks of every cell that is within some point's ``radius``, or within its own ``cell_radius`` of one."""
+        """The blocks of every cell that is within some query's ``radius``, or within its own ``cell_radius`` of one."""
         cell_radius = np.broadcast_to(cell_radius, len(self.rows))
-        gap = box_distance(points.min(axis=0), points.max(axis=0), self.low, self.high, order)
+        gap = box_distance(*queries.box, self.low, self.high, order)
         blocks: set[int] = set()
-        for cell in np.flatnonzero(gap <= np.maximum(radius.max(), cell_radius)):
-            reach = np.maximum(radius, cell_radius[cell])
-            able = reach >= gap[cell]
-            near = points[able]
-            if (box_distance(near, near, self.low[cell], self.high[cell], order) <= reach[able]).any():
+        widest_first = np.argsort(-radius)
+        points, radius = np.asfortranarray(queries.points[widest_first]), radius[widest_first]
+
+        def reaches(cell: int, some: slice) -> bool:
+            gaps = box_distance(points[some], points[some], self.low[cell], self.high[cell], order)
+            return bool((gaps <= np.maximum(radius[some], cell_radius[cell])).any())
+
+        for cell in np.flatnonzero(gap <= np.maximum(radius[0], cell_radius)):
+            able = len(radius) if gap[cell] <= cell_radius[cell] else np.count_nonzero(radius >= gap[cell])
+            # The few widest searches settle most cells, and the rest need no look.
+            if reaches(cell, slice(32)) or (able > 32 and reaches(cell, slice(32, able))):
                 blocks.update(range(self.first_block[cell], self.first_block[cell + 1]))
         return blocks
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 
@@ -12,134 +14,196 @@ RANK_TOLERANCE = 2 * 10.0**-RANK_DECIMALS
 # Temporary matrices are cut to about this many entries, to stay in the processor's cache.
 CACHE_ENTRIES = 1 << 15
 
+Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
+
+def chunks(rows: int, width: int, entries: int = CACHE_ENTRIES) -> Iterator[slice]:
+    """Slices of rows that each cover about ``entries`` entries of a matrix of that width."""
+    step = max(8, entries // max(width, 1))
+    return (slice(start, start + step) for start in range(0, rows, step))
+
 
 def lengths(vectors: np.ndarray, order: float) -> np.ndarray:
     """The norm of each row."""
     if order == 2:
         return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-    return np.linalg.norm(vectors, order, axis=1)
+    if order == math.inf:
+        return np.abs(vectors, order="F").max(axis=1, initial=0)
+    return np.einsum("ij->i", whole_power(np.abs(vectors), order)) ** (1 / order)
+
+
+def whole_power(values: np.ndarray, exponent: float) -> np.ndarray:
+    """``values ** exponent``, by multiplication where that is several times faster."""
+    if exponent not in range(2, 9):
+        return values if exponent == 1 else values**exponent
+    result = values * values
+    for _ in range(int(exponent) - 2):
+        result *= values
+    return result
 
 
-def box_distance(low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray, order: float):
-    """The least possible distance between boxes, broadcast over rows. A point is a box with equal corners."""
-    gaps = np.maximum(np.maximum(other_low - high, low - other_high), 0)
-    return lengths(np.atleast_2d(gaps), order) * (1 - 1e-12)
+def box_distance(
+    low: np.ndarray, high: np.ndarray, other_low: np.ndarray, other_high: np.ndarray, order: float
+) -> np.ndarray:
+    """Just under the least possible distance between boxes, row by row. A point is a box with equal corners."""
+    gaps = other_low - high
+    np.maximum(gaps, low - other_high, out=gaps)
+    return lengths(gaps.clip(0, np.inf, out=gaps), order) * (1 - 1e-12)
 
 
 def paired(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, order: float) -> np.ndarray:
     """The distances from ``left[rows]`` to ``right[columns]``, pair by pair, at full precision."""
-    step = max(1, 4 * CACHE_ENTRIES // left.shape[1])
     result = np.empty(len(rows))
-    for start in range(0, len(rows), step):
-        part = slice(start, start + step)
-        result[part] = lengths(left.take(rows[part], axis=0) - right.take(columns[part], axis=0), order)
+    for part in chunks(len(rows), left.shape[1]):
+        gaps = left.take(rows[part], axis=0)
+        gaps -= right.take(columns[part], axis=0)
+        result[part] = lengths(gaps, order)
     return result
 
 
-def product_factors(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Two matrices whose product holds the squared Euclidean distances, and per left row a bound on its error.
-
-    Entries err only downwards, so copies of a point never come out as apart.
-    """
-    some = np.sort(right[:: max(1, len(right) // 15)], axis=0)
-    centre = some[len(some) // 2]
-    left, right = left - centre, right - centre
-    slack = (left.shape[1] + 8) * 2 * np.finfo(left.dtype).eps
-    left_norms, right_norms = (np.einsum("ij,ij->i", side, side) * (1 - slack) for side in (left, right))
-    first = np.column_stack([-2 * left, left_norms, np.ones_like(left_norms)])
-    second = np.vstack([right.T, np.ones_like(right_norms), right_norms])
-    return first, second, 2 * slack * (left_norms + right_norms.max())
-
-
-def squared_euclidean(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All squared distances from one matrix product, and for each row a bound on their rounding error."""
-    first, second, error = product_factors(left, right)
-    return first @ second, error
-
-
-def nearest_centre(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each point, the number of the nearest centre and the squared Euclidean distance to it."""
-    step = max(256, 32 * CACHE_ENTRIES // len(centres))
-    parts = [squared_euclidean(points[at : at + step], centres)[0].argmin(axis=1) for at in range(0, len(points), step)]
-    nearest = np.concatenate(parts) if parts else np.empty(0, np.intp)
-    gaps = points - centres[nearest]
-    return nearest, np.einsum("ij,ij->i", gaps, gaps)
+class Cloud:
+    """Points that are measured against again and again, with whatever speeds that up computed once."""
+
+    def __init__(self, points: np.ndarray):
+        self.points = points
+
+    def __reduce__(self) -> tuple:
+        return Cloud, (self.points,)
+
+    @cached_property
+    def by_column(self) -> np.ndarray:
+        return np.asfortranarray(self.points)
+
+    @cached_property
+    def box(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.by_column.min(axis=0), self.by_column.max(axis=0)
+
+    @cached_property
+    def _centred(self) -> tuple[np.ndarray, np.ndarray, float]:
+        some = np.sort(self.points[:: max(1, len(self.points) // 15)], axis=0)
+        centre = some[len(some) // 2]
+        offsets = (self.by_column - centre).T
+        norms = np.einsum("ij,ij->j", offsets, offsets)
+        return centre, np.vstack([offsets, np.ones_like(norms), norms]), float(norms.max())
+
+    def gaps_to(self, other: Cloud, order: float) -> np.ndarray:
+        """For each own point, a lower bound on its distance to any point of ``other``."""
+        return box_distance(self.by_column, self.by_column, *other.box, order)
+
+    def factors(self, queries: np.ndarray, kind: type = np.float64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Two matrices whose product holds the squared Euclidean distances, and per query a bound on its error.
+
+        Entries err only downwards, so a filter on them loses no pair, and copies of a point never come out as apart.
+        """
+        centre, second, largest = self._centred
+        slack = (queries.shape[1] + 8) * 2 * float(np.finfo(kind).eps)
+        offsets = queries - centre
+        norms = np.einsum("ij,ij->i", offsets, offsets)
+        first = np.empty((len(queries), len(second)), kind)
+        first[:, :-2], first[:, -2], first[:, -1] = -2 * offsets, norms * (1 - slack), 1 - slack
+        return first, second.astype(kind, copy=False), 2 * slack * (norms + largest)
+
+    def _factors_for(self, queries: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Single precision, which is twice as fast, if it is sharp enough to filter by these radii."""
+        if 1e-12 < radius.max() < 1e12 and self._centred[2] < 1e24:
+            coarse = self.factors(queries, np.float32)
+            if np.count_nonzero(coarse[2] > 0.1 * radius**2) < 0.1 * len(radius):
+                return coarse
+        return self.factors(queries)
+
+    def distances(self, queries: np.ndarray, order: float = 2.0) -> Iterator[tuple[slice, np.ndarray, float]]:
+        """All distances, a few queries at a time, each time with a bound on how far they may be from ``paired``."""
+        if order == 2:
+            first, second, error = self.factors(queries)
+        combine, exponent = (np.maximum, 1) if order == math.inf else (np.add, order)
+        for part in chunks(len(queries), len(self.points)):
+            if order == 2:
+                squares = first[part] @ second
+                yield part, np.sqrt(squares.clip(0, np.inf, out=squares), out=squares), math.sqrt(error[part].max())
+                continue
+            total = np.zeros((len(queries[part]), len(self.points)))
+            for own, others in zip(queries[part].T, self.by_column.T):
+                gaps = own[:, None] - others
+                combine(total, whole_power(np.abs(gaps, out=gaps), exponent), out=total)
+            total = whole_power(total, 1 / exponent)
+            yield part, total, 1e-13 * total.max()
+
+    def closest(self, queries: np.ndarray, radius: np.ndarray, order: float) -> tuple[np.ndarray, np.ndarray]:
+        """For each query, a near own point, and a lower bound on the distance to all that is sharp around ``radius``."""
+        first, second, _ = self._factors_for(queries, radius)
+        columns, least = np.empty(len(queries), np.intp), np.empty(len(queries))
+        for part in chunks(len(queries), len(self.points), 2 * CACHE_ENTRIES):
+            squares = first[part] @ second
+            columns[part] = squares.argmin(axis=1)
+            least[part] = squares[np.arange(len(squares)), columns[part]]
+        return columns, np.sqrt(np.maximum(least, 0)) * self._euclidean_share(order)
+
+    def _euclidean_share(self, order: float) -> float:
+        """Any norm is at least this share of the Euclidean one, which a matrix product finds far faster."""
+        return min(1.0, self.points.shape[1] ** (1 / order - 0.5))
+
+    def kth_distance(self, queries: np.ndarray, k: int, order: float) -> np.ndarray:
+        """For each query, a distance that holds at least k own points: that of its k nearest by Euclidean distance."""
+        (first, second, error), result = self.factors(queries), np.empty(len(queries))
+        for part in chunks(len(queries), len(self.points)):
+            squares = first[part] @ second
+            if order == 2:
+                squares.partition(k - 1, axis=1)
+                result[part] = np.sqrt(np.maximum(squares[:, k - 1] + error[part], 0))
+            else:
+                rows, columns = np.repeat(np.arange(len(squares)), k), squares.argpartition(k - 1)[:, :k].ravel()
+                result[part] = paired(queries[part], self.points, rows, columns, order).reshape(-1, k).max(axis=1)
+        return result
+
+    def within(
+        self, queries: np.ndarray, radius: np.ndarray, order: float, *, k: int | None = None, precise: bool = True
+    ) -> Pairs:
+        """Query, own point and distance of the pairs within each query's ``radius``, in query order.
+
+        With ``k``, pairs that are certainly not among a query's k nearest may be left out. Unless ``precise``, Euclidean
+        distances may carry the rounding error of a matrix product.
+        """
+        reach = radius / self._euclidean_share(order)
+        confirm, width = precise or order != 2, len(self.points)
+        first, second, error = self._factors_for(queries, reach) if confirm else self.factors(queries)
+        limit = (reach**2 * (1 + 1e-6)).astype(first.dtype)[:, None]
+        places, squared = [np.empty(0, np.intp)], [np.empty(0)]
+        for part in chunks(len(queries), width, 2 * CACHE_ENTRIES):
+            squares = first[part] @ second
+            inside = squares <= limit[part]
+            if k is not None and order == 2 and np.count_nonzero(inside) > (2 * k + width // 32) * len(squares):
+                kth = np.sqrt(np.maximum(np.partition(squares, k - 1, axis=1)[:, k - 1] + error[part], 0))
+                inside &= squares <= ((kth + RANK_TOLERANCE) ** 2)[:, None]
+            found = np.flatnonzero(inside)
+            places.append(found + part.start * width)
+            if not confirm:
+                squared.append(squares.take(found))
+        flat = np.concatenate(places)
+        rows = flat // width
+        columns = flat - rows * width
+        if not confirm:
+            return rows, columns, np.sqrt(np.concatenate(squared).clip(0, np.inf))
+        distances = paired(queries, self.points, rows, columns, order)
+        close = np.flatnonzero(distances <= radius[rows])
+        return rows[close], columns[close], distances[close]
 
 
 def pairwise(left: np.ndarray, right: np.ndarray, order: float = 2.0) -> tuple[np.ndarray, float]:
     """The matrix of all distances, and a bound on how far an entry may be from what ``paired`` gives."""
-    if order == 2:
-        squares, error = squared_euclidean(left, right)
-        return np.sqrt(np.maximum(squares, 0, out=squares), out=squares), math.sqrt(error.max())
-    result, coordinates = np.zeros((len(left), len(right))), np.ascontiguousarray(right.T)
-    step = max(1, CACHE_ENTRIES // len(right))
-    combine = np.maximum if order == math.inf else np.add
-    for start in range(0, len(left), step):
-        total = result[start : start + step]
-        for own, others in zip(left[start : start + step].T, coordinates):
-            gaps = own[:, None] - others
-            combine(total, _power(np.abs(gaps, out=gaps), order), out=total)
-    if 1 < order < math.inf:
-        result **= 1 / order
-    return result, 1e-13 * result.max()
-
-
-def _power(gaps: np.ndarray, order: float) -> np.ndarray:
-    if order in (1, math.inf):
-        return gaps
-    if order not in (3, 4, 5):
-        return gaps**order
-    result = gaps * gaps
-    for _ in range(int(order) - 2):
-        result *= gaps
-    return result
-
-
-def kth_distance(left: np.ndarray, right: np.ndarray, k: int, order: float) -> np.ndarray:
-    """For each left row, a tight upper bound on the distance to its k-th nearest right row."""
-    distances, error = pairwise(left, right, order)
-    distances.partition(k - 1, axis=1)
-    return distances[:, k - 1] + error
+    matrix, worst = np.empty((len(left), len(right))), 0.0
+    for part, distances, error in Cloud(right).distances(left, order):
+        matrix[part], worst = distances, max(worst, error)
+    return matrix, worst
 
 
-def pairs_within(
-    left: np.ndarray, right: np.ndarray, radius: np.ndarray, order: float, *, k: int | None = None, precise: bool = True
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and distance of the pairs within each left row's ``radius``, in row order.
-
-    With ``k``, pairs that are certainly not among a row's k nearest may be left out. Unless ``precise``, a distance may
-    carry the rounding error of a matrix product.
-    """
-    if order == 2:
-        columns = np.arange(len(right))
-        rows, (measured, error) = np.arange(len(left)), squared_euclidean(left, right)
-        limit = radius**2
-    else:
-        # Any norm is at least this share of the Euclidean one, which a matrix product finds far faster.
-        share = min(1.0, left.shape[1] ** (1 / order - 0.5))
-        possible = squared_euclidean(left, right)[0] <= ((radius / share) ** 2 * (1 + 1e-12))[:, None]
-        rows, columns = np.flatnonzero(possible.any(axis=1)), np.flatnonzero(possible.any(axis=0))
-        if 5 * np.count_nonzero(possible) <= len(rows) * len(columns):
-            return _confirm(left, right, *np.divmod(np.flatnonzero(possible), len(right)), radius, order)
-        measured, error = pairwise(left[rows], right[columns], order)
-        error = np.full(len(rows), error)
-        limit = radius[rows] + error
-
-    inside = measured <= limit[:, None]
-    if k is not None and np.count_nonzero(inside) > 2 * k * len(rows):
-        kth = np.partition(measured, k - 1, axis=1)[:, k - 1] + error
-        tied = (np.sqrt(np.maximum(kth, 0)) + RANK_TOLERANCE) ** 2 if order == 2 else kth + RANK_TOLERANCE
-        inside &= measured <= (tied + error)[:, None]
-    places = np.flatnonzero(inside)
-    at_row = places // len(columns)
-    rows, columns = rows[at_row], columns[places - at_row * len(columns)]
-    if precise:
-        return _confirm(left, right, rows, columns, radius, order)
-    found = measured.ravel()[places]
-    return rows, columns, np.sqrt(np.maximum(found, 0)) if order == 2 else found
-
-
-def _confirm(left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray, radius: np.ndarray, order: float):
-    distances = paired(left, right, rows, columns, order)
-    inside = distances <= radius[rows]
-    return rows[inside], columns[inside], distances[inside]
+def nearest_centre(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the number of the nearest centre and the squared Euclidean distance to it."""
+    origin = centres.mean(axis=0)
+    offsets = centres - origin
+    biases = np.einsum("ij,ij->i", offsets, offsets) / 2 + offsets @ origin
+    nearest, squares = np.empty(len(points), np.intp), np.empty(len(points))
+    for part in chunks(len(points), max(centres.shape)):
+        nearest[part] = (biases - points[part] @ offsets.T).argmin(axis=1)
+        gaps = points[part] - centres.take(nearest[part], axis=0)
+        squares[part] = np.einsum("ij,ij->i", gaps, gaps)
+    return nearest, squares

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tablewright.blocks import Block, Blocks, Columns, Ragged, map_groups, map_records, per_vector
 from tablewright.neighbors.cells import CellTree, Directory, cell_of_block
+from tablewright.neighbors.distances import Cloud
 from tablewright.operators.splits import sample_rows
 from tablewright.runtime import materialize, parallelism
 
@@ -39,8 +40,8 @@ class Search(ABC):
     wanted: set[int]
 
     @abstractmethod
-    def meet(self, other: Block) -> Iterable[Columns]:
-        """Take in one wanted block, returning any results that are final already."""
+    def meet(self, other: Block, cloud: Cloud) -> Iterable[Columns]:
+        """Take in one wanted block, whose features are ``cloud``, and return any results that are final already."""
 
     def finish(self) -> Iterable[Columns]:
         """The remaining results, once every wanted block has been met."""
@@ -102,9 +103,10 @@ class PointIndex:
                 if number is None:
                     searches.append(item)
                     continue
+                cloud = Cloud(item["features"])
                 for search in searches:
                     if number in search.wanted:
-                        yield from search.meet(item)
+                        yield from search.meet(item, cloud)
             while searches:
                 yield from searches.pop().finish()
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewright.blocks import BLOCK_SCHEMA, Block, Columns, Ragged
 from tablewright.functions.vectors import Metric, minkowski_order
 from tablewright.neighbors.cells import Directory
-from tablewright.neighbors.distances import RANK_DECIMALS, RANK_TOLERANCE, box_distance, kth_distance, pairs_within
+from tablewright.neighbors.distances import RANK_DECIMALS, RANK_TOLERANCE, Cloud
 from tablewright.neighbors.index import BLOCK_ROWS, TEAM_BLOCKS, PointIndex, Search
 from tablewright.operators.aggregates import top_per_group
 from tablewright.runtime import materialize_counted
@@ -54,26 +54,25 @@ class NearestSearch(Search):
         precise: bool = True,
     ):
         self.queries, self.home, self.k, self.order, self.carry, self.precise = queries, home.number, k, order, carry, precise
-        points = queries["features"]
+        points, self.cloud = queries["features"], Cloud(queries["features"])
         if home.size >= k:
-            self.reach, bound = reach, kth_distance(points, home["features"], k, order)
+            self.reach, bound = reach, Cloud(home["features"]).kth_distance(points, k, order)
         else:
             self.reach, bound = 1.0, directory.radius_holding(points, k, order)
         self.radius = np.minimum(bound + RANK_TOLERANCE, limit)
-        self.wanted = directory.blocks_near(points, self.radius * self.reach, order) | {self.home}
+        self.wanted = directory.blocks_near(self.cloud, self.radius * self.reach, order) | {self.home}
         self.found: list[Block] = []
 
-    def meet(self, other: Block) -> Iterable[Columns]:
-        points, others = self.queries["features"], other["features"]
-        gap = box_distance(points, points, others.min(axis=0), others.max(axis=0), self.order)
+    def meet(self, other: Block, cloud: Cloud) -> Iterable[Columns]:
+        gap = self.cloud.gaps_to(cloud, self.order)
         near = np.flatnonzero((gap <= self.radius * self.reach) | (other.number == self.home))
         if len(near):
-            rows, columns, distance = pairs_within(
-                points[near], others, self.radius[near], self.order, k=self.k, precise=self.precise
+            rows, columns, distance = cloud.within(
+                self.cloud.points[near], self.radius[near], self.order, k=self.k, precise=self.precise
             )
             carried = {name: other[name][columns] for name in self.carry}
             self.found.append(Block({"query": near[rows], "distance": distance, **carried}))
-            if sum(part.size for part in self.found[1:]) > 2 * self.k * self.queries.size:
+            if sum(part.size for part in self.found[1:]) >= self.k * self.queries.size:
                 self._shrink()
         return ()
 

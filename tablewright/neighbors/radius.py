@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tablewright.blocks import Block, Columns
 from tablewright.functions.vectors import Metric, minkowski_order
 from tablewright.neighbors.cells import Directory
-from tablewright.neighbors.distances import box_distance, pairs_within
+from tablewright.neighbors.distances import Cloud, Pairs
 from tablewright.neighbors.index import PointIndex, Search
 
 
@@ -18,17 +18,15 @@ class RadiusSearch(Search):
     """A search that needs every indexed row within ``radius`` of a query, the border included."""
 
     def __init__(self, queries: Block, directory: Directory, radius: float, order: float):
-        self.queries, self.radius, self.order = queries, radius, order
-        self.wanted = directory.blocks_near(queries["features"], np.full(queries.size, radius), order) if queries.size else set()
-
-    def pairs(self, other: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Query row, row of ``other`` and distance of each close pair."""
-        points, others = self.queries["features"], other["features"]
-        gap = box_distance(points, points, others.min(axis=0, initial=np.inf), others.max(axis=0, initial=-np.inf), self.order)
-        near = np.flatnonzero(gap <= self.radius)
-        if len(near) == 0 or other.size == 0:
-            return near[:0], near[:0], np.empty(0)
-        rows, columns, distance = pairs_within(points[near], others, np.full(len(near), self.radius), self.order)
+        self.queries, self.cloud, self.radius, self.order = queries, Cloud(queries["features"]), radius, order
+        self.wanted = directory.blocks_near(self.cloud, np.full(queries.size, radius), order) if queries.size else set()
+
+    def pairs(self, cloud: Cloud) -> Pairs:
+        """Query row, row of ``cloud`` and distance of each close pair."""
+        near = np.flatnonzero(self.cloud.gaps_to(cloud, self.order) <= self.radius)
+        if len(near) == 0:
+            return near, near, np.empty(0)
+        rows, columns, distance = cloud.within(self.cloud.points[near], np.full(len(near), self.radius), self.order)
         return near[rows], columns, distance
 
 
@@ -37,8 +35,8 @@ class _PairSearch(RadiusSearch):
         super().__init__(queries, directory, radius, order)
         self.wanted = {number for number in self.wanted if _handles(queries.number, number)}
 
-    def meet(self, other: Block) -> Iterable[Columns]:
-        rows, columns, distance = self.pairs(other)
+    def meet(self, other: Block, cloud: Cloud) -> Iterable[Columns]:
+        rows, columns, distance = self.pairs(cloud)
         once = (rows < columns) | (other.number != self.queries.number)
         own, others = self.queries["row_id"][rows[once]], other["row_id"][columns[once]]
         yield {"src": np.minimum(own, others), "dst": np.maximum(own, others), "distance": distance[once]}

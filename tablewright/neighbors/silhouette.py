@@ -12,65 +12,92 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.blocks import Block, Blocks, Columns, map_batches, map_groups
-from tablewright.neighbors.distances import product_factors
+from tablewright.neighbors.distances import Cloud
 from tablewright.operators.splits import sample_share
 from tablewright.runtime import parallelism
 
 # A tile sets up to LANE_ROWS scored rows against about BAND_ROWS rows, which it receives in strips.
 LANE_ROWS = 8_192
 BAND_ROWS = 262_144
-STRIP_ROWS = 4_096
+STRIP_ROWS = 1_024
+# An estimate starts from this many rows, or as many as this number of pairs allows if that is more.
+FIRST_SAMPLE = 2_000
+FIRST_SAMPLE_PAIRS = 3e8
 _SUMS = "labelling int, row_id bigint, own bigint, label bigint, total double, size bigint"
 
 
-def silhouette_scores(rows: DataFrame, sample_size: int | None = None) -> DataFrame:
-    """``labelling``, ``row_id``, ``label`` and the exact ``score``, for all rows or about ``sample_size`` random ones.
+@dataclass(frozen=True)
+class _Labellings:
+    """``count`` labellings of ``size`` rows each."""
+
+    rows: DataFrame
+    count: int
+    size: float
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> _Labellings:
+        labelling = "int(labelling)" if "labelling" in rows.columns else "0"
+        rows = rows.selectExpr(f"{labelling} AS labelling", "bigint(label) AS label", "row_id", "features")
+        total, last = rows.agg(F.count("*"), F.max("labelling")).first()
+        count = (last or 0) + 1
+        return cls(rows.withColumn("features", F.col("features").cast("array<double>")), count, max(total / count, 1))
+
+    def scores(self, sample_size: float) -> DataFrame:
+        rows, labellings, size = self.rows, self.count, self.size
+        share = min(1.0, sample_size / size)
+        bands = math.ceil(size / BAND_ROWS)
+        enough_tasks = min(parallelism(rows.sparkSession) / labellings / bands, size * share / 512)
+        lanes = math.ceil(max(size * share / LANE_ROWS, enough_tasks, 2))
+
+        lane = F.col("labelling") * lanes + F.pmod(F.xxhash64("row_id"), F.lit(lanes))
+        scored = Blocks.pack(sample_share(rows, share), lane, labellings * lanes, math.ceil(size * share)).table
+        scored = scored.selectExpr(f"explode(sequence(block * {bands}, (block + 1) * {bands} - 1)) AS tile", "0 AS turn", "data")
+        first_tile = f"labelling * {lanes * bands} + int(pmod(xxhash64(first_row), {bands}))"
+        tiles = f"explode(sequence({first_tile}, {first_tile} + {(lanes - 1) * bands}, {bands}))"
+        strips = _strips(rows).selectExpr(tiles, "1", "data")
+        sums = map_groups(scored.union(strips), labellings * lanes * bands, _tile_sums, _SUMS, order=["turn"])
+
+        per_label = sums.groupBy("labelling", "row_id", "own", "label").agg(F.sum("total").alias("total"), F.sum("size").alias("size"))
+        per_row = per_label.groupBy("labelling", "row_id", "own").agg(
+            F.expr("max(if(label = own, try_divide(total, size - 1), NULL)) AS a"),
+            F.expr("min(if(label != own, total / size, NULL)) AS b"),
+        )
+        score = "CASE WHEN b IS NULL THEN -1D WHEN a IS NULL OR a = b THEN 0D ELSE (b - a) / greatest(a, b) END"
+        return per_row.selectExpr("labelling", "row_id", "own AS label", f"{score} AS score")
+
+
+def silhouette_scores(rows: DataFrame) -> DataFrame:
+    """``labelling``, ``row_id``, ``label`` and the exact ``score`` of every row. The work is quadratic by definition.
 
     The input has ``row_id``, finite ``features`` and a whole-number ``label``. To judge several labellings at once,
     repeat the rows under the numbers 0, 1, ... in a column ``labelling``.
     """
-    labelling = "int(labelling)" if "labelling" in rows.columns else "int(row_id * 0)"
-    rows = rows.selectExpr(f"{labelling} AS labelling", "bigint(label) AS label", "row_id", "features")
-    rows = rows.withColumn("features", F.col("features").cast("array<double>"))
-    total, last = rows.agg(F.count("*"), F.max("labelling")).first()
-    labellings = (last or 0) + 1
-    size = max(total / labellings, 1)
-    share = min(1.0, (sample_size or size) / size)
-    bands = math.ceil(size / BAND_ROWS)
-    enough_tasks = min(parallelism(rows.sparkSession) / labellings / bands, size * share / 512)
-    lanes = math.ceil(max(size * share / LANE_ROWS, enough_tasks, 2))
-
-    lane = F.col("labelling") * lanes + F.pmod(F.xxhash64("row_id"), F.lit(lanes))
-    scored = Blocks.pack(sample_share(rows, share), lane, labellings * lanes, total).table
-    scored = scored.selectExpr(f"explode(sequence(block * {bands}, (block + 1) * {bands} - 1)) AS tile", "0 AS turn", "data")
-    first_tile = f"labelling * {lanes * bands} + int(pmod(xxhash64(first_row), {bands}))"
-    tiles = f"explode(sequence({first_tile}, {first_tile} + {(lanes - 1) * bands}, {bands}))"
-    strips = _strips(rows).selectExpr(tiles, "1", "data")
-    sums = map_groups(scored.union(strips), labellings * lanes * bands, _tile_sums, _SUMS, order=["turn"])
-
-    per_label = sums.groupBy("labelling", "row_id", "own", "label").agg(F.sum("total").alias("total"), F.sum("size").alias("size"))
-    per_row = per_label.groupBy("labelling", "row_id", "own").agg(
-        F.expr("max(if(label = own, try_divide(total, size - 1), NULL)) AS a"),
-        F.expr("min(if(label != own, total / size, NULL)) AS b"),
-    )
-    score = "CASE WHEN b IS NULL THEN -1D WHEN a IS NULL OR a = b THEN 0D ELSE (b - a) / greatest(a, b) END"
-    return per_row.selectExpr("labelling", "row_id", "own AS label", f"{score} AS score")
-
-
-def mean_silhouettes(rows: DataFrame, tolerance: float = 0.0) -> dict[int, float]:
+    return _Labellings.of(rows).scores(math.inf)
+
+
+def mean_silhouettes(rows: DataFrame, tolerance: float) -> dict[int, float]:
     """The mean score of each labelling, within ``tolerance``, at a cost that is linear in the number of rows.
 
-    The mean is taken over the exact scores of a sample, sized for four standard errors at a score deviation of 0.5.
-    A tolerance of 0 scores every row.
+    The mean is taken over the exact scores of a sample, which grows until four standard errors fit in the tolerance.
     """
-    scores = silhouette_scores(rows, math.ceil((2 / tolerance) ** 2) if tolerance else None)
-    return dict(scores.groupBy("labelling").avg("score").collect())
+    table = _Labellings.of(rows)
+    sample_size = max(FIRST_SAMPLE, FIRST_SAMPLE_PAIRS / max(table.size * table.count, 1))
+    while True:
+        # Rounding lets equal labellings tie, in whatever order their distances were summed.
+        figures = [F.round(F.avg("score"), 10), F.var_pop("score")]
+        measured = table.scores(sample_size).groupBy("labelling").agg(*figures).collect()
+        unlimited = max((16 * variance / tolerance**2 for _, _, variance in measured), default=0)
+        needed = unlimited / (1 + unlimited / table.size)
+        if needed <= sample_size:
+            return {labelling: mean for labelling, mean, _ in measured}
+        sample_size = 1.1 * needed
 
 
 def _strips(rows: DataFrame) -> DataFrame:
@@ -113,10 +140,5 @@ def _tile_sums(records: Iterator[tuple]) -> Iterator[Columns]:
         yield scored.with_columns(own=own, label=label, total=total, size=size.astype(np.int64)).take(size > 0)
 
 
-def _label_totals(points: np.ndarray, others: np.ndarray, starts: np.ndarray, step: int = 32) -> np.ndarray:
-    first, second, _ = product_factors(points, others)
-    totals = np.empty((len(points), len(starts)))
-    for at in range(0, len(points), step):
-        squares = first[at : at + step] @ second
-        totals[at : at + step] = np.add.reduceat(np.sqrt(np.maximum(squares, 0, out=squares), out=squares), starts, axis=1)
-    return totals
+def _label_totals(points: np.ndarray, others: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.add.reduceat(chunk, starts, axis=1) for _, chunk, _ in Cloud(others).distances(points)])

@@ -8,7 +8,7 @@ must look, so one spatial join finds a small superset of the tree, which ``spann
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +18,7 @@ from tablewright.blocks import Block, Columns
 from tablewright.functions.vectors import Metric, minkowski_order
 from tablewright.graph.spanning_forest import EDGE_SCHEMA, forest_rows, spanning_forest
 from tablewright.neighbors.cells import Directory
-from tablewright.neighbors.distances import RANK_TOLERANCE, box_distance, lengths, paired, pairwise
+from tablewright.neighbors.distances import RANK_TOLERANCE, Cloud, lengths, paired
 from tablewright.neighbors.index import PointIndex, Search
 
 PENDING_EDGES = 200_000
@@ -32,13 +32,15 @@ class _Weights:
     alpha: float
     limit: float
 
-    def matrix(self, left: Block, right: Block) -> tuple[np.ndarray, float]:
-        weights, error = pairwise(left["features"], right["features"], self.order)
-        if self.alpha != 1:
-            weights /= self.alpha
-        if left["core"].any() or right["core"].any():
-            np.maximum(np.maximum(weights, left["core"][:, None], out=weights), right["core"], out=weights)
-        return weights, error / self.alpha
+    def estimates(self, left: Block, right: Block, cloud: Cloud) -> Iterator[tuple[slice, np.ndarray, float]]:
+        """All weights, a few left rows at a time, each time with a bound on their error."""
+        with_cores = left["core"].any() or right["core"].any()
+        for part, weights, error in cloud.distances(left["features"], self.order):
+            if self.alpha != 1:
+                weights *= 1 / self.alpha
+            if with_cores:
+                np.maximum(np.maximum(weights, left["core"][part, None], out=weights), right["core"], out=weights)
+            yield part, weights, error / self.alpha
 
     def exact(self, left: Block, right: Block, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         distance = paired(left["features"], right["features"], rows, columns, self.order) / self.alpha
@@ -49,12 +51,15 @@ class _Weights:
 
         The heaviest edge on the tree path between two points is then below the largest ``link`` between them.
         """
-        matrix, error = self.matrix(points, points) if all_at_once else (None, 0.0)
+        matrix, error = [], 0.0
+        for _, weights, off_by in self.estimates(points, points, Cloud(points["features"])) if all_at_once else ():
+            matrix.extend(weights)
+            error = max(error, off_by)
         waiting, cost = np.arange(1, points.size), np.full(points.size - 1, np.inf)
         order, links = [0], [0.0]
         while len(waiting):
             last = order[-1]
-            reach = matrix[last, waiting] if all_at_once else self.exact(points, points, np.full_like(waiting, last), waiting)
+            reach = matrix[last][waiting] if all_at_once else self.exact(points, points, np.full_like(waiting, last), waiting)
             place = np.minimum(cost, reach, out=cost).argmin()
             order.append(waiting[place])
             links.append(cost[place])
@@ -75,7 +80,7 @@ def _path_bounds(links: np.ndarray, start: int) -> np.ndarray:
 
 class _TreeSearch(Search):
     def __init__(self, own: Block, directory: Directory, landmarks: Block, weights: _Weights):
-        self.own, self.weights = own, weights
+        self.own, self.cloud, self.weights = own, Cloud(own["features"]), weights
         cell = directory.cell_of_block(own.number)
         place = int(np.flatnonzero(landmarks["cell"] == cell)[0])
         to_landmark = weights.exact(own, landmarks, np.arange(own.size), np.full(own.size, place))
@@ -88,12 +93,12 @@ class _TreeSearch(Search):
         others = np.arange(landmarks.size)
         between_cells[(others < cell) == ((others + cell) % 2 == 0)] = -1
         alpha = weights.alpha
-        self.wanted = directory.blocks_near(own["features"], self.bound * alpha, weights.order, between_cells * alpha)
+        self.wanted = directory.blocks_near(self.cloud, self.bound * alpha, weights.order, between_cells * alpha)
         self.floor = {number: between_cells[directory.cell_of_block(number)] for number in self.wanted}
         self.edges: list[Block] = []
 
-    def meet(self, other: Block) -> Iterable[Columns]:
-        rows, columns = self._candidates(other)
+    def meet(self, other: Block, cloud: Cloud) -> Iterable[Columns]:
+        rows, columns = self._candidates(other, cloud)
         weight = self.weights.exact(self.own, other, rows, columns)
         exists = (weight <= self.weights.limit) & (weight < np.inf)
         if exists.any():
@@ -106,42 +111,42 @@ class _TreeSearch(Search):
             self._reduce()
         return ()
 
-    def _candidates(self, other: Block) -> tuple[np.ndarray, np.ndarray]:
-        own, points = self.own, self.own["features"]
-        bound = np.maximum(self.bound, self.floor[other.number])
-        gap = box_distance(points, points, other["features"].min(axis=0), other["features"].max(axis=0), self.weights.order)
-        near = np.flatnonzero(np.maximum(gap / self.weights.alpha, own["core"]) <= bound)
-        able = np.flatnonzero(other["core"] <= bound.max())
-        if len(near) == 0 or len(able) == 0:
-            return near[:0], near[:0]
-        least, error = self.weights.matrix(own.take(near), other.take(able))
-        least -= error
-        keep = least <= bound[near, None]
-        if other.number == own.number:
-            within = np.maximum.accumulate(np.triu(np.broadcast_to(own["link"], (own.size, own.size)), 1), axis=1)
-            rows, columns = np.nonzero(keep & (least <= (within + within.T)[np.ix_(near, able)]))
-            return near[rows], able[columns]
-
-        def detour_bounds(row: int, column: int) -> tuple[np.ndarray, np.ndarray]:
-            crossing = _just_above(least[row, column] + 2 * error)
-            own_side = np.maximum(_path_bounds(own["link"], near[row]), crossing)
-            return own_side[near], _path_bounds(other["link"], able[column])[able]
-
-        if keep.any():
-            by_row, by_column = detour_bounds(*np.unravel_index(least.argmin(), least.shape))
-            keep &= (least <= by_row[:, None]) | (least <= by_column)
-        rows, columns = np.divmod(np.flatnonzero(keep), len(able))
-        # Many edges are left where a group of points straddles both blocks. A detour through that group beats most.
-        while (before := len(rows)) > own.size:
-            busiest = np.flatnonzero(rows == np.bincount(rows).argmax())
-            weight = least[rows, columns]
-            pivot = busiest[weight[busiest].argmin()]
-            by_row, by_column = detour_bounds(rows[pivot], columns[pivot])
-            unbeaten = (weight <= by_row[rows]) | (weight <= by_column[columns])
-            rows, columns = rows[unbeaten], columns[unbeaten]
-            if len(rows) > 0.9 * before:
-                break
-        return near[rows], able[columns]
+    def _rows_in_reach(self, other: Block, cloud: Cloud, bound: np.ndarray) -> np.ndarray:
+        """The own rows that two quick tests, by bounding box and by nearest point, cannot rule out."""
+        own, weights = self.own, self.weights
+        gap = self.cloud.gaps_to(cloud, weights.order) / weights.alpha
+        near = np.flatnonzero(np.maximum(np.maximum(gap, own["core"]), other["core"].min()) <= bound)
+        if len(near) == 0 or other.number == own.number:
+            return near
+        closest, least = cloud.closest(self.cloud.points[near], bound[near] * weights.alpha, weights.order)
+        crossings = weights.exact(own, other, near, closest)
+        pivot = crossings.argmin()
+        detour = np.maximum(_path_bounds(own["link"], near[pivot]), max(_just_above(crossings[pivot]), other["link"].max()))
+        return near[least / weights.alpha <= np.minimum(bound, detour)[near]]
+
+    def _candidates(self, other: Block, cloud: Cloud) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs that no known path beats."""
+        own, bound = self.own, np.maximum(self.bound, self.floor[other.number])
+        near = self._rows_in_reach(other, cloud, bound)
+        rows, columns = [near[:0]], [near[:0]]
+        for part, weights, error in self.weights.estimates(own.take(near), other, cloud) if len(near) else ():
+            some = near[part]
+            lightest = weights.min(axis=1)
+            if not (live := np.flatnonzero(lightest <= bound[some] + error)).size:
+                continue
+            some, weights, pivot = some[live], weights[live], int(lightest[live].argmin())
+            if other.number == own.number:
+                beaten_above = np.array([_path_bounds(own["link"], row) for row in some])
+            else:
+                # These rows follow each other in the chain, so a detour over their lightest edge serves them all.
+                crossing = int(weights[pivot].argmin())
+                own_side = np.maximum(_path_bounds(own["link"], some[pivot])[some], _just_above(weights[pivot, crossing] + error))
+                beaten_above = np.maximum(own_side[:, None], _path_bounds(other["link"], crossing))
+            weights -= error
+            found = np.flatnonzero((weights <= beaten_above) & (weights <= bound[some, None]))
+            rows.append(some[found // other.size])
+            columns.append(found % other.size)
+        return np.concatenate(rows), np.concatenate(columns)
 
     def _add(self, first: np.ndarray, second: np.ndarray, weight: np.ndarray, real: bool) -> None:
         ends = {"src": np.minimum(first, second), "dst": np.maximum(first, second)}

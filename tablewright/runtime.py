@@ -78,6 +78,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, through a Parquet table. Loops of joins need this form.
+
+    A checkpoint inherits the size estimate of its plan, and every join multiplies estimates, so in a loop they grow
+    until planning stalls. A table is measured afresh.
+    """
+    path = scratch_path(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize_counted(rows: DataFrame, *figures: Column) -> tuple[DataFrame, int, *tuple[Any, ...]]:
     """``materialize``, followed by the number of rows and any further aggregates, all from the same job."""
     observation = Observation()

@@ -41,3 +41,11 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("empty"), rows=0)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep Spark from merging small shuffles into one partition, which would hide errors at partition borders."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

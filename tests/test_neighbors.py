@@ -99,10 +99,12 @@ def test_silhouette_scores_are_exact_across_tiles(spark, monkeypatch, labels):
 
 def test_silhouette_of_identical_rows_is_zero(spark):
     rows = to_frame(spark, np.full((40, 3), 123.456), label=np.arange(40) % 2)
-    assert silhouette.mean_silhouettes(rows) == {0: 0.0}
+    assert silhouette.mean_silhouettes(rows, tolerance=0.01) == {0: 0.0}
 
 
-def test_sampled_silhouette_stays_within_its_tolerance(spark):
+def test_sampled_silhouette_grows_its_sample_to_meet_the_tolerance(spark, monkeypatch):
+    monkeypatch.setattr(silhouette, "FIRST_SAMPLE", 30)
+    monkeypatch.setattr(silhouette, "FIRST_SAMPLE_PAIRS", 0)
     points, truth = blobs([1500, 900, 600], spread=25)
-    estimate = silhouette.mean_silhouettes(to_frame(spark, points, label=truth), tolerance=0.08)[0]
-    assert estimate == pytest.approx(brute.silhouettes(points, truth).mean(), abs=0.08)
+    estimate = silhouette.mean_silhouettes(to_frame(spark, points, label=truth), tolerance=0.03)[0]
+    assert estimate == pytest.approx(brute.silhouettes(points, truth).mean(), abs=0.03)
