@@ -19,6 +19,7 @@ from typing import Any, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -86,7 +87,7 @@ def _from_arrow(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _to_arrow(values: Any, kind: pa.DataType) -> pa.Array:
     if pa.types.is_binary(kind):
-        return pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL) for value in values], kind)
+        return pa.array([cloudpickle.dumps(value) for value in values], kind)
     if not pa.types.is_list(kind):
         return pa.array(values, kind)
     lengths, flat = values if isinstance(values, Ragged) else (np.full(len(values), values.shape[1]), values.ravel())

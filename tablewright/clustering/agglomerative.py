@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tablewright.blocks import Blocks
 from tablewright.clustering.summaries import Summaries, label_rows, no_labels, weighted_blocks
 from tablewright.graph.components import connected_components, label_components
-from tablewright.graph.spanning_forest import ROUNDED_WEIGHT
 from tablewright.neighbors.copies import DistinctPoints
 from tablewright.neighbors.distances import pairwise
 from tablewright.neighbors.index import PointIndex
@@ -89,14 +88,15 @@ def merge_closest(heights: np.ndarray, weights: np.ndarray, linkage: str, cluste
 
 
 def single_linkage(rows: DataFrame, clusters: int) -> DataFrame:
-    """The exact single-linkage merges as ``src``, ``dst`` and ``weight``; ``is_cut`` marks the last ``clusters - 1``."""
+    """The exact single-linkage merges as ``src``, ``dst`` and ``distance``; ``is_cut`` marks the last ``clusters - 1``."""
     distinct = DistinctPoints.of(rows)
-    tree = spanning_tree(PointIndex.build(distinct.points, distinct.count))
-    copies = distinct.owners().where("row_id != point").selectExpr("point", "row_id", "0D")
+    tree = spanning_tree(PointIndex.build(distinct.points, distinct.count), rounded=True)
+    copies = distinct.owners().where("row_id != point").selectExpr("point", "row_id", "0D", "0D")
     merges = materialize(tree.union(copies))
-    order = F.expr(f"struct({ROUNDED_WEIGHT} AS rank, src, dst)")
+    order = F.struct("weight", "src", "dst")
     first_cut = merges.orderBy(order.desc()).limit(clusters - 1).agg(F.min(order)).scalar()
-    return merges.withColumn("is_cut", F.coalesce(order >= first_cut, F.lit(False)))
+    is_cut = F.coalesce(order >= first_cut, F.lit(False)).alias("is_cut")
+    return merges.select("src", "dst", F.col("unrounded").alias("distance"), is_cut)
 
 
 def clusters_of_merges(rows: DataFrame, merges: DataFrame) -> DataFrame:

@@ -11,18 +11,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.blocks import Block, Columns, map_batches
 from tablewright.clustering.summaries import no_labels
 from tablewright.functions.vectors import Metric, minkowski_order
 from tablewright.graph.components import FINISH_EDGES, connected_components, label_components
-from tablewright.graph.spanning_forest import lightest_edges, merge_nodes
+from tablewright.graph.spanning_forest import lightest_edges, merge_nodes, uncontracted
 from tablewright.neighbors.copies import DistinctPoints
 from tablewright.neighbors.index import PointIndex
 from tablewright.neighbors.nearest import with_core_distances
 from tablewright.neighbors.spanning_tree import spanning_tree
+from tablewright.operators.aggregates import top_per_group
 from tablewright.runtime import collect_bounded, materialize, store
 from tablewright.settings import require_between, require_positive
 
@@ -56,27 +57,35 @@ class Hdbscan:
             return no_labels(rows)
         index = PointIndex.build(distinct.points, distinct.count)
         index = with_core_distances(index, min(self.min_samples, distinct.total_weight), self.metric)
-        tree = spanning_tree(index, self.metric, self.alpha)
+        tree = spanning_tree(index, self.metric, self.alpha).drop("unrounded")
         points = index.blocks.to_rows(lambda block: block, "row_id bigint, core double, weight bigint")
         members = points.selectExpr("row_id", "row_id AS node", "core AS level", "weight AS copies")
         contract = self._contract_in_one_task if distinct.count <= self.finish_edges else self._contract
         members, splits = contract(members, tree)
         splits = collect_bounded(splits, MAX_LEAF_CLUSTERS, "leaf clusters; raise min_cluster_size")
-        return distinct.expand(_label_members(members, _ClusterTree.of(splits))) if splits else no_labels(rows)
+        if not splits:
+            return no_labels(rows)
+        return distinct.expand(_label_members(members, _ClusterTree.of(self._leaf_levels(members), splits)))
+
+    def _leaf_levels(self, members: DataFrame) -> dict[int, float]:
+        """The level at which each leaf reaches the minimum size. Below it, its members belong to no cluster."""
+        earliest = top_per_group(members, ["node"], ["level"], self.min_cluster_size)
+        grown = earliest.withColumn("mass", F.sum("copies").over(Window.partitionBy("node").orderBy("level")))
+        return dict(grown.where(F.col("mass") >= self.min_cluster_size).groupBy("node").min("level").collect())
 
     def _contract(self, members: DataFrame, tree: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Dissolve every node that is still too small when its lightest edge joins it to another, until none is left.
 
         Its members count as part of that other node from the weight of the edge on.
         """
-        graph = tree.selectExpr("src AS a", "dst AS b", "*")
+        graph = uncontracted(tree)
         while True:
-            members, lightest = store(members), store(lightest_edges(graph))
+            members, lightest = store(members), store(lightest_edges(graph).select("node", "other", "edge.weight"))
             masses = members.join(lightest, "node").groupBy("node", "other", "weight")
             small = masses.agg(F.expr("sum(if(level < weight, copies, 0)) AS mass")).where(F.col("mass") < self.min_cluster_size)
             small = store(small)
             if small.isEmpty():
-                return members, graph.select("a", "b", "weight")
+                return members, graph.select("a", "b", "edge.weight")
             components = store(connected_components(small.selectExpr("node AS src", "other AS dst"), self.finish_edges))
             moves = store(components.join(small, "node", "left"))
             members = members.join(moves, "node", "left").selectExpr(
@@ -116,12 +125,12 @@ class _ClusterTree:
 
     leaves: np.ndarray
     parent: np.ndarray
-    merge_level: np.ndarray
+    formed_at: np.ndarray
     # A far ancestor of each cluster, placed so that any ancestor is found in logarithmically many hops.
     jump: np.ndarray
 
     @classmethod
-    def of(cls, splits: list[tuple[int, int, float]]) -> _ClusterTree:
+    def of(cls, leaf_levels: dict[int, float], splits: list[tuple[int, int, float]]) -> _ClusterTree:
         first, second, levels = zip(*sorted(splits, key=lambda split: (split[2], split[0], split[1])))
         leaves, ends = np.unique([first, second], return_inverse=True)
         size = 2 * len(leaves) - 1
@@ -136,27 +145,27 @@ class _ClusterTree:
             up = parent[cluster]
             even = depth[up] - depth[jump[up]] == depth[jump[up]] - depth[jump[jump[up]]]
             jump[cluster], depth[cluster] = jump[jump[up]] if even else up, depth[up] + 1
-        return cls(leaves, np.array(parent), np.concatenate([np.zeros(len(leaves)), levels]), np.array(jump))
+        return cls(leaves, np.array(parent), np.array([*map(leaf_levels.get, leaves.tolist()), *levels]), np.array(jump))
 
     def entered_by(self, members: Block) -> np.ndarray:
         """The cluster that each member joins: the one that holds its leaf at its level."""
         cluster, level, rising = np.searchsorted(self.leaves, members["node"]), members["level"], np.arange(members.size)
         while len(rising):
             at = cluster[rising]
-            rising = rising[(self.parent[at] != at) & (self.merge_level[self.parent[at]] <= level[rising])]
+            rising = rising[(self.parent[at] != at) & (self.formed_at[self.parent[at]] <= level[rising])]
             far, near = self.jump[cluster[rising]], self.parent[cluster[rising]]
-            cluster[rising] = np.where(self.merge_level[far] <= level[rising], far, near)
+            cluster[rising] = np.where(self.formed_at[far] <= level[rising], far, near)
         return cluster
 
     def excess_density(self, cluster: np.ndarray, level: np.ndarray) -> np.ndarray:
         """How much denser ``level`` is than the level at which a cluster merges into its parent."""
-        return 1 / np.maximum(level, LOWEST_LEVEL) - 1 / np.maximum(self.merge_level[self.parent[cluster]], LOWEST_LEVEL)
+        return 1 / np.maximum(level, LOWEST_LEVEL) - 1 / np.maximum(self.formed_at[self.parent[cluster]], LOWEST_LEVEL)
 
     def select(self, entries: Block) -> np.ndarray:
         """For each cluster, the chosen cluster that contains it, or -1, from the rows and stability entering each."""
         size, parent = len(self.parent), self.parent.tolist()
         rows, stability = (np.bincount(entries["cluster"], entries[name], size).tolist() for name in ("rows", "stability"))
-        inherited = self.excess_density(np.arange(size), self.merge_level).tolist()
+        inherited = self.excess_density(np.arange(size), self.formed_at).tolist()
         best_below = [0.0] * size
         for cluster, up in enumerate(parent[:-1]):
             rows[up] += rows[cluster]

@@ -1,6 +1,7 @@
 """Minimum spanning forests of edge tables, by Boruvka's method.
 
-Edges are ordered by weight rounded to 9 decimals, then ``src``, then ``dst``, which makes the forest unique.
+Edges are ordered by ``weight``, then ``src``, then ``dst``, which makes the forest unique. While a graph is being
+contracted, each row holds the nodes ``a`` and ``b`` that it now joins and the original ``edge``, a struct in that order.
 """
 
 from __future__ import annotations
@@ -12,21 +13,19 @@ from pyspark.sql import functions as F
 
 from tablewright.blocks import Block
 from tablewright.graph.components import FINISH_EDGES, connected_components, label_components
-from tablewright.neighbors.distances import RANK_DECIMALS
 from tablewright.operators.sets import union_by_position
 from tablewright.runtime import materialize, materialize_counted, ship_package, store
 
-EDGE_SCHEMA = "src bigint, dst bigint, weight double"
-ROUNDED_WEIGHT = f"rint(weight * 1e{RANK_DECIMALS})"
+_ORDER = ("weight", "src", "dst")
 
 
 def forest_rows(edges: Block, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The rows of in-memory ``edges`` that span the graph in which edge i joins ``first[i]`` and ``second[i]``."""
-    rows = np.lexsort((edges["dst"], edges["src"], np.rint(edges["weight"] * 10.0**RANK_DECIMALS)))
+    rows = np.lexsort([edges[name] for name in reversed(_ORDER)])
     nodes, ends = np.unique(np.stack([first[rows], second[rows]]), return_inverse=True)
     chosen = [rows[:0]]
-    while (open_ := ends[0] != ends[1]).any():
-        rows, ends = rows[open_], ends[:, open_]
+    while (crossing := ends[0] != ends[1]).any():
+        rows, ends = rows[crossing], ends.compress(crossing, axis=1)
         lightest = np.full(len(nodes), len(rows))
         for end in ends:
             np.minimum.at(lightest, end, np.arange(len(rows)))
@@ -36,37 +35,42 @@ def forest_rows(edges: Block, first: np.ndarray, second: np.ndarray) -> np.ndarr
     return np.concatenate(chosen)
 
 
-def lightest_edges(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of a graph with ends ``a`` and ``b``: its lightest edge and the ``other`` end."""
-    sides = edges.selectExpr("stack(2, a, b, b, a) AS (node, other)", "src", "dst", "weight")
-    lightest = F.expr(f"min(struct({ROUNDED_WEIGHT} AS rank, src, dst, weight, other)) AS edge")
-    return sides.groupBy("node").agg(lightest).select("node", "edge.*").drop("rank")
+def uncontracted(edges: DataFrame) -> DataFrame:
+    """The graph in which every edge still joins its own ends."""
+    edge = F.struct(*_ORDER, *edges.drop(*_ORDER).columns).alias("edge")
+    return edges.where("src != dst").select(F.col("src").alias("a"), F.col("dst").alias("b"), edge)
 
 
-def merge_nodes(edges: DataFrame, components: DataFrame) -> DataFrame:
-    """Move the ends ``a`` and ``b`` to their components, keeping only the lightest edge between any two."""
+def lightest_edges(graph: DataFrame) -> DataFrame:
+    """For each ``node``, its lightest ``edge`` and the ``other`` node on it."""
+    sides = graph.selectExpr("stack(2, a, b, b, a) AS (node, other)", "edge")
+    return sides.groupBy("node").agg(F.min(F.struct("edge", "other")).alias("lightest")).select("node", "lightest.*")
+
+
+def merge_nodes(graph: DataFrame, components: DataFrame) -> DataFrame:
+    """Move every node to its component, keeping only the lightest edge between any two."""
     for end in ("a", "b"):
-        moved = edges.join(components.toDF(end, "component"), end, "left")
-        edges = moved.withColumn(end, F.coalesce("component", end)).drop("component")
-    pairs = edges.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    lightest = F.expr(f"min(struct({ROUNDED_WEIGHT} AS rank, src, dst, weight)) AS edge")
-    return pairs.agg(lightest).select("a", "b", "edge.*").drop("rank")
+        moved = graph.join(components.toDF(end, "component"), end, "left")
+        graph = moved.withColumn(end, F.coalesce("component", end)).drop("component")
+    pairs = graph.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return pairs.agg(F.min("edge").alias("edge"))
 
 
 def spanning_forest(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
-    """The minimum spanning forest of ``src``, ``dst`` and ``weight``, materialized. Each step halves the nodes or better."""
+    """The rows of ``edges`` that form the minimum spanning forest, materialized. Each step at least halves the nodes."""
     ship_package(edges.sparkSession)
-    graph, size = materialize_counted(edges.selectExpr("src AS a", "dst AS b", "src", "dst", "weight").where("a != b"))
+    graph, size = materialize_counted(uncontracted(edges))
     found = []
     while size > finish_edges:
         picks = store(lightest_edges(graph))
-        found.append(picks.select("src", "dst", "weight").distinct())
+        found.append(picks.select("edge.*").distinct())
         components = connected_components(picks.selectExpr("node AS src", "other AS dst"), finish_edges)
         graph = store(merge_nodes(graph, store(components)))
         size = graph.count()
 
     def finish(table: pa.Table) -> pa.Table:
         rest = Block.from_arrow(table)
-        return table.select(["src", "dst", "weight"]).take(forest_rows(rest, rest["a"], rest["b"]))
+        return table.drop_columns(["a", "b"]).take(forest_rows(rest, rest["a"], rest["b"]))
 
-    return materialize(union_by_position([*found, graph.groupBy().applyInArrow(finish, EDGE_SCHEMA)]))
+    last = graph.select("a", "b", "edge.*").groupBy().applyInArrow(finish, graph.schema["edge"].dataType)
+    return materialize(union_by_position([*found, last]).select(edges.columns))

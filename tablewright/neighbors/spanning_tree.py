@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 
 from tablewright.blocks import Block, Columns
 from tablewright.functions.vectors import Metric, minkowski_order
-from tablewright.graph.spanning_forest import EDGE_SCHEMA, forest_rows, spanning_forest
+from tablewright.graph.spanning_forest import forest_rows, spanning_forest
 from tablewright.neighbors.cells import Directory
-from tablewright.neighbors.distances import RANK_TOLERANCE, Cloud, lengths, paired
+from tablewright.neighbors.distances import RANK_DECIMALS, RANK_TOLERANCE, Cloud, lengths, paired
 from tablewright.neighbors.index import PointIndex, Search
 
 PENDING_EDGES = 200_000
+EDGE_SCHEMA = "src bigint, dst bigint, weight double, unrounded double"
 
 
 @dataclass(frozen=True)
@@ -31,6 +32,7 @@ class _Weights:
     order: float
     alpha: float
     limit: float
+    rounded: bool
 
     def estimates(self, left: Block, right: Block, cloud: Cloud) -> Iterator[tuple[slice, np.ndarray, float]]:
         """All weights, a few left rows at a time, each time with a bound on their error."""
@@ -150,7 +152,8 @@ class _TreeSearch(Search):
 
     def _add(self, first: np.ndarray, second: np.ndarray, weight: np.ndarray, real: bool) -> None:
         ends = {"src": np.minimum(first, second), "dst": np.maximum(first, second)}
-        self.edges.append(Block({**ends, "weight": weight, "real": np.full(len(weight), real)}))
+        ranked = weight.round(RANK_DECIMALS) if self.weights.rounded else weight
+        self.edges.append(Block({**ends, "weight": ranked, "unrounded": weight, "real": np.full(len(weight), real)}))
 
     def _reduce(self) -> Block:
         edges = Block.concat(self.edges)
@@ -163,16 +166,19 @@ class _TreeSearch(Search):
             yield edges.take(edges["real"])
 
 
-def spanning_tree(index: PointIndex, metric: Metric = "euclidean", alpha: float = 1.0, limit: float = math.inf) -> DataFrame:
+def spanning_tree(
+    index: PointIndex, metric: Metric = "euclidean", alpha: float = 1.0, limit: float = math.inf, rounded: bool = False
+) -> DataFrame:
     """The tree's edges as ``src``, ``dst`` and ``weight``, the lower ``row_id`` first.
 
     If the index has core distances, an edge weighs max(both core distances, distance / ``alpha``). Edges above
-    ``limit`` are left out, which makes the tree a forest.
+    ``limit`` are left out, which makes the tree a forest. With ``rounded``, weights that agree to 9 decimals tie; the
+    column ``unrounded`` keeps their full value.
     """
     spark, directory = index.blocks.table.sparkSession, index.directory
     if index.blocks.rows == 0:
         return spark.createDataFrame([], EDGE_SCHEMA)
-    weights = _Weights(minkowski_order(metric), alpha, limit)
+    weights = _Weights(minkowski_order(metric), alpha, limit, rounded)
 
     def chain(block: Block) -> Block:
         return weights.chain(block if "core" in block else block.with_columns(core=np.zeros(block.size)))

@@ -93,11 +93,11 @@ def _plan_grids(sizes: DataFrame, tile_pairs: int) -> DataFrame:
     """Grid shapes for the heaviest keys, as square in rows as possible so that few copies are made."""
     heavy = sizes.withColumn("pairs", F.expr("double(l) * greatest(r, 1)")).where(F.col("pairs") > tile_pairs)
     return (
-        heavy.orderBy(F.desc("pairs"), "_hash")
-        .limit(MAX_HOT_KEYS)
-        .withColumn("tiles", F.ceil(F.least(F.col("pairs") / tile_pairs, F.lit(MAX_TILES_PER_KEY))))
+        heavy.withColumn("tiles", F.ceil(F.least(F.col("pairs") / tile_pairs, F.lit(MAX_TILES_PER_KEY))))
         .withColumn("_rows", F.expr("int(least(tiles, ceil(sqrt(tiles * (l / greatest(r, 1))))))"))
         .selectExpr("_hash", "_rows", "int(if(r = 0, 1, ceil(tiles / _rows))) AS _columns")
+        .orderBy(F.expr("_rows * _columns").desc(), "_hash")
+        .limit(MAX_HOT_KEYS)
     )
 
 

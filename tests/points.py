@@ -59,11 +59,11 @@ def silhouettes(points: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return scores
 
 
-def kruskal(weights: np.ndarray) -> list[tuple[int, int, float]]:
+def kruskal(weights: np.ndarray, rounded: bool = False) -> list[tuple[int, int, float]]:
     """The minimum spanning forest of a weight matrix in merge order; infinite weights are no edges."""
     first, second = np.triu_indices(len(weights), 1)
     component, merges = np.arange(len(weights)), []
-    for edge in np.argsort(weights[first, second].round(9), kind="stable"):
+    for edge in np.argsort((weights.round(9) if rounded else weights)[first, second], kind="stable"):
         a, b = first[edge], second[edge]
         if component[a] != component[b] and weights[a, b] < np.inf:
             component[component == component[b]] = component[a]

@@ -89,7 +89,7 @@ def test_linkages_against_the_textbook_method(spark, linkage):
 
 def test_single_linkage_is_exact_with_ties_and_copies(spark):
     points, ids = awkward_points(), row_ids(450).tolist()
-    merges = brute.kruskal(brute.distances(points, points))
+    merges = brute.kruskal(brute.distances(points, points), rounded=True)
     expected = [(ids[a], ids[b], gap, place >= len(merges) - 19) for place, (a, b, gap) in enumerate(merges)]
     assert_same_rows(single_linkage(to_frame(spark, points), 20).collect(), expected)
     assert adjusted_rand(cluster(spark, Agglomerative(2, "single"), rings()[0]), rings()[1]) == 1
