@@ -39,6 +39,7 @@ SMALL_SHARDS = 8
 # No task, and no collect, merges more partial results than this.
 FAN_IN = 16
 GROUPS_PER_TASK = 16
+MAX_PARTITIONS = 200_000
 
 
 class Block(dict[str, np.ndarray]):
@@ -174,7 +175,7 @@ def map_cogroups(
 
 
 def _partitions(spark: SparkSession, groups: int) -> int:
-    return max(1, min(groups, max(parallelism(spark), groups // GROUPS_PER_TASK)))
+    return max(1, min(groups, MAX_PARTITIONS, max(parallelism(spark), groups // GROUPS_PER_TASK)))
 
 
 def _deal(rows: DataFrame, key: str, groups: int) -> DataFrame:
@@ -239,10 +240,13 @@ class Blocks:
         return cls(numbered.groupBy("block").applyInArrow(one_block, spark_schema), count, total)
 
     @classmethod
-    def at_random(cls, rows: DataFrame, total: int | None = None) -> Blocks:
-        """Pack rows by a hash of ``row_id``, so that each block is a fair sample. ``total`` saves counting them."""
-        total = rows.count() if total is None else total
-        count = max(2, min(SMALL_SHARDS, math.ceil(total / SMALL_SHARD_ROWS)), math.ceil(total / SHARD_ROWS))
+    def at_random(cls, rows: DataFrame, task_rows: int = SMALL_SHARD_ROWS) -> Blocks:
+        """Pack rows by a hash of ``row_id``, so that each block is a fair sample.
+
+        ``task_rows`` is how many rows are worth a task of their own: the lighter a pass, the more.
+        """
+        total = rows.count()
+        count = max(2, min(SMALL_SHARDS, math.ceil(total / task_rows)), math.ceil(total / SHARD_ROWS))
         return cls.pack(rows, F.pmod(F.xxhash64("row_id"), F.lit(count)), count, total)
 
     def materialize(self) -> Blocks:
@@ -260,7 +264,9 @@ class Blocks:
 
     def map(self, change: Callable[[Block], Block]) -> Blocks:
         """Lazily replace each block."""
-        changed = map_records(self.table, lambda number, block: [{"block": [number], "data": [change(block)]}], BLOCK_SCHEMA)
+        changed = map_records(
+            self.table, lambda number, block: [{"block": [number], "data": [change(block)]}], BLOCK_SCHEMA
+        )
         return replace(self, table=changed)
 
     def to_rows(self, work: Callable[[Block], Columns], schema: str) -> DataFrame:

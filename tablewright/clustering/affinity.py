@@ -42,7 +42,9 @@ class AffinityPropagation:
                 return no_labels(rows, "exemplar_id")
             summaries = Summaries.fit(blocks, self.max_summaries, seed=self.seed)
             exemplars = _best_members(blocks, summaries.centres[self._elect(summaries)])
-        labelled = label_rows(rows, lambda points: exemplars["row_id"][nearest_centre(points, exemplars["features"])[0]])
+        labelled = label_rows(
+            rows, lambda points: exemplars["row_id"][nearest_centre(points, exemplars["features"])[0]]
+        )
         return labelled.withColumn("exemplar_id", F.col("cluster"))
 
     def _elect(self, summaries: Summaries) -> np.ndarray:
@@ -89,7 +91,9 @@ def _availabilities(responsibility: np.ndarray) -> np.ndarray:
 def _median_squared_distance(summaries: Summaries) -> float:
     radii = summaries.scatter / summaries.weights
     squares = pairwise(summaries.centres, summaries.centres)[0] ** 2 + np.add.outer(radii, radii)
-    return float(np.quantile(squares, 0.5, weights=np.outer(summaries.weights, summaries.weights), method="inverted_cdf"))
+    return float(
+        np.quantile(squares, 0.5, weights=np.outer(summaries.weights, summaries.weights), method="inverted_cdf")
+    )
 
 
 def _best_members(blocks: Blocks, centres: np.ndarray) -> Block:
@@ -97,7 +101,9 @@ def _best_members(blocks: Blocks, centres: np.ndarray) -> Block:
 
     def totals(block: Block) -> np.ndarray:
         member = nearest_centre(block["features"], centres)[0]
-        return group_sums(member, len(centres), block["weight"], np.column_stack([np.ones(block.size), block["features"]]))
+        return group_sums(
+            member, len(centres), block["weight"], np.column_stack([np.ones(block.size), block["features"]])
+        )
 
     sums = blocks.aggregate(totals)
 

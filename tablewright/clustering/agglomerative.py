@@ -102,4 +102,6 @@ def single_linkage(rows: DataFrame, clusters: int) -> DataFrame:
 def clusters_of_merges(rows: DataFrame, merges: DataFrame) -> DataFrame:
     """``row_id`` and ``cluster``, which is the lowest ``row_id`` that the uncut merges connect it to."""
     linked = connected_components(merges.where("NOT is_cut")).toDF("row_id", "cluster")
-    return rows.selectExpr("row_id", "row_id AS cluster").union(linked).groupBy("row_id").agg(F.min("cluster").alias("cluster"))
+    return rows.selectExpr("row_id", "row_id AS cluster").union(linked).groupBy("row_id").agg(
+        F.min("cluster").alias("cluster")
+    )

@@ -64,7 +64,9 @@ def density_layers(
     """
     order, distinct = minkowski_order(metric), DistinctPoints.of(rows)
     index = with_core_distances(PointIndex.build(distinct.points, distinct.count), min_samples, metric, max(radii))
-    each_radius = F.expr(f"posexplode(array({', '.join(f'{float(radius)!r}D' for radius in radii)})) AS (layer, radius)")
+    each_radius = F.expr(
+        f"posexplode(array({', '.join(f'{float(radius)!r}D' for radius in radii)})) AS (layer, radius)"
+    )
 
     def link_cores() -> DataFrame:
         links = spanning_tree(index, metric, limit=max(radii)).select("*", each_radius).where("weight <= radius")
@@ -84,10 +86,14 @@ def density_layers(
 
     # Every point claims to be its own cluster or noise; the lowest of all claims on it wins.
     points = index.blocks.to_rows(lambda block: block, "row_id bigint, core double").select("*", each_radius)
-    alone = points.select("layer", "row_id", claim("if(core <= radius, 0, 2)", "0D", "if(core <= radius, row_id, NULL)"))
+    alone = points.select(
+        "layer", "row_id", claim("if(core <= radius, 0, 2)", "0D", "if(core <= radius, row_id, NULL)")
+    )
     linked = components.select("layer", "node", claim("0", "0D", "component"))
     bordering = reached.join(components.hint("merge"), ["layer", "node"], "left")
-    bordering = bordering.select("layer", "row_id", claim("1", "reach" if nearest_core else "0D", "coalesce(component, node)"))
+    bordering = bordering.select(
+        "layer", "row_id", claim("1", "reach" if nearest_core else "0D", "coalesce(component, node)")
+    )
     decided = alone.union(linked).union(bordering).groupBy("layer", "row_id").agg(F.min("claim").alias("claim"))
     kind = "array('core', 'border', 'noise')[claim.rank] AS kind"
     return distinct.expand(decided.selectExpr("layer", "row_id", kind, "claim.cluster"))
@@ -123,7 +129,9 @@ class _ReachabilitySearch(RadiusSearch):
         return ()
 
     def finish(self) -> Iterable[Columns]:
-        yield self.queries.with_columns(neighbor_count=self.count, core_distance=self.queries["core"], reachability=self.reach)
+        yield self.queries.with_columns(
+            neighbor_count=self.count, core_distance=self.queries["core"], reachability=self.reach
+        )
 
 
 @dataclass(frozen=True)
@@ -140,7 +148,9 @@ class Optics:
 
     def fit_predict(self, rows: DataFrame) -> DataFrame:
         """The flat clusters at ``max_eps``. A border row follows the core from which its reachability is least."""
-        return density_layers(rows, [self.max_eps], self.min_samples, self.p, nearest_core=True).select("row_id", "cluster")
+        return density_layers(
+            rows, [self.max_eps], self.min_samples, self.p, nearest_core=True
+        ).select("row_id", "cluster")
 
     def reachability(self, rows: DataFrame) -> DataFrame:
         """``row_id``, ``neighbor_count`` within ``max_eps``, ``core_distance`` and the least ``reachability``.

@@ -82,7 +82,9 @@ class Hdbscan:
         while True:
             members, lightest = store(members), store(lightest_edges(graph).select("node", "other", "edge.weight"))
             masses = members.join(lightest, "node").groupBy("node", "other", "weight")
-            small = masses.agg(F.expr("sum(if(level < weight, copies, 0)) AS mass")).where(F.col("mass") < self.min_cluster_size)
+            small = masses.agg(F.expr("sum(if(level < weight, copies, 0)) AS mass")).where(
+                F.col("mass") < self.min_cluster_size
+            )
             small = store(small)
             if small.isEmpty():
                 return members, graph.select("a", "b", "edge.weight")
@@ -98,14 +100,18 @@ class Hdbscan:
         least = self.min_cluster_size
 
         def contract(member_table: pa.Table, edge_table: pa.Table) -> pa.Table:
-            points, edges = Block.from_arrow(member_table.sort_by("row_id")), Block.from_arrow(edge_table.sort_by("weight"))
+            points, edges = Block.from_arrow(member_table.sort_by("row_id")), Block.from_arrow(
+                edge_table.sort_by("weight")
+            )
             ids, level, node = points["row_id"], points["level"], np.arange(points.size)
             ends, weight = np.searchsorted(ids, [edges["src"], edges["dst"]]), edges["weight"]
             while True:
                 lightest = np.full(points.size, len(weight))
                 np.minimum.at(lightest, ends.ravel(), np.tile(np.arange(len(weight)), 2))
                 joins_at = np.append(weight, np.inf)[lightest]
-                small = (np.bincount(node, points["copies"] * (level < joins_at[node]), points.size) < least) & (joins_at < np.inf)
+                small = (
+                    np.bincount(node, points["copies"] * (level < joins_at[node]), points.size) < least
+                ) & (joins_at < np.inf)
                 if not small.any():
                     break
                 level = np.where(small[node], np.maximum(level, joins_at[node]), level)
@@ -145,7 +151,9 @@ class _ClusterTree:
             up = parent[cluster]
             even = depth[up] - depth[jump[up]] == depth[jump[up]] - depth[jump[jump[up]]]
             jump[cluster], depth[cluster] = jump[jump[up]] if even else up, depth[up] + 1
-        return cls(leaves, np.array(parent), np.array([*map(leaf_levels.get, leaves.tolist()), *levels]), np.array(jump))
+        return cls(
+            leaves, np.array(parent), np.array([*map(leaf_levels.get, leaves.tolist()), *levels]), np.array(jump)
+        )
 
     def entered_by(self, members: Block) -> np.ndarray:
         """The cluster that each member joins: the one that holds its leaf at its level."""
@@ -158,13 +166,17 @@ class _ClusterTree:
         return cluster
 
     def excess_density(self, cluster: np.ndarray, level: np.ndarray) -> np.ndarray:
-        """How much denser ``level`` is than the level at which a cluster merges into its parent."""
-        return 1 / np.maximum(level, LOWEST_LEVEL) - 1 / np.maximum(self.formed_at[self.parent[cluster]], LOWEST_LEVEL)
+        """The range of densities over which a member from ``level`` on belongs to the cluster."""
+        begins = np.maximum(level, self.formed_at[cluster])
+        ends = self.formed_at[self.parent[cluster]]
+        return 1 / np.maximum(begins, LOWEST_LEVEL) - 1 / np.maximum(ends, LOWEST_LEVEL)
 
     def select(self, entries: Block) -> np.ndarray:
         """For each cluster, the chosen cluster that contains it, or -1, from the rows and stability entering each."""
         size, parent = len(self.parent), self.parent.tolist()
-        rows, stability = (np.bincount(entries["cluster"], entries[name], size).tolist() for name in ("rows", "stability"))
+        rows, stability = (
+            np.bincount(entries["cluster"], entries[name], size).tolist() for name in ("rows", "stability")
+        )
         inherited = self.excess_density(np.arange(size), self.formed_at).tolist()
         best_below = [0.0] * size
         for cluster, up in enumerate(parent[:-1]):

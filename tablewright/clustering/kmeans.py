@@ -36,7 +36,9 @@ def spread_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.r
     return points[chosen]
 
 
-def settle_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def settle_centres(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """One k-means run on a small weighted set: its inertia and centres."""
     centres, before = spread_centres(points, weights, k, random), None
     for _ in range(100):
@@ -78,7 +80,9 @@ class KMeans:
         """The centres for non-empty weighted blocks."""
         summaries = Summaries.fit(blocks, START_SUMMARIES, self.n_clusters, self.seed)
         random = np.random.default_rng(self.seed)
-        starts = dict(settle_centres(summaries.centres, summaries.weights, self.n_clusters, random) for _ in range(self.n_init))
+        starts = dict(
+            settle_centres(summaries.centres, summaries.weights, self.n_clusters, random) for _ in range(self.n_init)
+        )
         running, finished = [(centres, None) for centres in starts.values()], {}
         for passes_left in reversed(range(self.max_iter)):
             measured = zip(running, blocks.aggregate(partial(_lloyd_pass, running)))
@@ -149,7 +153,9 @@ class BisectingKMeans:
         with weighted_blocks(rows) as blocks:
             if blocks.rows == 0:
                 return no_labels(rows)
-            splits, previous = self._choose(Summaries.fit(blocks, 2 * START_SUMMARIES, self.n_clusters, self.seed)), None
+            splits, previous = self._choose(
+                Summaries.fit(blocks, 2 * START_SUMMARIES, self.n_clusters, self.seed)
+            ), None
             for _ in range(self.max_iter if splits.parents else 0):
                 totals, moved = blocks.aggregate(partial(splits.measure, previous))
                 if not totals[..., 0].all():
@@ -176,7 +182,10 @@ class BisectingKMeans:
         while len(clusters) < min(self.n_clusters, summaries.size):
             parent = int(np.argmax([priority(members) for members in clusters]))
             members = clusters[parent]
-            runs = dict(settle_centres(summaries.centres[members], summaries.weights[members], 2, random) for _ in range(self.n_init))
+            runs = dict(
+                settle_centres(summaries.centres[members], summaries.weights[members], 2, random)
+                for _ in range(self.n_init)
+            )
             side = nearest_centre(summaries.centres[members], runs[min(runs)])[0]
             clusters[parent] = members[side == 0]
             clusters.append(members[side == 1])

@@ -29,7 +29,10 @@ def number_clusters(clustered: DataFrame, *, keep_noise: bool = False) -> tuple[
     firsts = counted.groupBy("cluster").agg(F.min("row_id").alias("first"))
     earliest = firsts.orderBy("first").limit(MAX_INLINE_CLUSTERS + 1).collect()
     if len(earliest) <= MAX_INLINE_CLUSTERS:
-        cases = [f"WHEN cluster <=> {'NULL' if row.cluster is None else row.cluster} THEN {n}" for n, row in enumerate(earliest)]
+        cases = [
+            f"WHEN cluster <=> {'NULL' if row.cluster is None else row.cluster} THEN {n}"
+            for n, row in enumerate(earliest)
+        ]
         return clustered.withColumn("label", F.expr(f"CASE {' '.join(cases)} WHEN true THEN -1 END")), len(earliest)
     labelled = relabel_first_seen(counted, "cluster").withColumn("label", F.col("label").cast("int"))
     if keep_noise:

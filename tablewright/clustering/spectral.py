@@ -57,7 +57,9 @@ class Spectral:
         width = summaries.centres.shape[1]
         blur = 1 + 2 * self.gamma * summaries.scatter / summaries.weights / width
         gammas, peaks = self.gamma / blur, blur ** (-width / 2)
-        sums = summaries.toward_centres(blocks, np.add, lambda distance: peaks * np.exp(np.maximum(-gammas * distance**2, -600)))
+        sums = summaries.toward_centres(
+            blocks, np.add, lambda distance: peaks * np.exp(np.maximum(-gammas * distance**2, -600))
+        )
         return sums * (summaries.weights - np.eye(summaries.size))
 
     def _edge_counts(self, rows: DataFrame, summaries: Summaries) -> np.ndarray:
@@ -93,7 +95,9 @@ class _SummaryEdgeSearch(NearestSearch):
         own, (_, found) = self.queries, self.neighbors()
         copies = np.diff(np.minimum(np.cumsum(found["weight"].reshape(own.size, -1), axis=1), self.k), prepend=1)
         width = found["summary"].max() + 1
-        edges = np.bincount(own["summary"][found["query"]] * width + found["summary"], (copies * own["weight"][:, None]).ravel())
+        edges = np.bincount(
+            own["summary"][found["query"]] * width + found["summary"], (copies * own["weight"][:, None]).ravel()
+        )
         pairs = np.flatnonzero(edges)
         yield {"a": pairs // width, "b": pairs % width, "edges": edges[pairs]}
 
@@ -118,7 +122,9 @@ def _discretized_labels(coordinates: np.ndarray, weights: np.ndarray, cluster: n
     """Yu and Shi 2003: alternate between the labels closest to a rotation and the rotation closest to the labels."""
     unit = coordinates / np.linalg.norm(coordinates, axis=1, keepdims=True)
     for _ in range(50):
-        cluster, before = (unit @ _closest_rotation(group_sums(cluster, unit.shape[1], weights, unit))).argmax(axis=1), cluster
+        cluster, before = (
+            unit @ _closest_rotation(group_sums(cluster, unit.shape[1], weights, unit))
+        ).argmax(axis=1), cluster
         if np.array_equal(cluster, before):
             break
     return cluster

@@ -24,7 +24,7 @@ from tablewright.neighbors.nearest import NearestSearch, block_rows_for, team_bl
 
 MAIL_SCHEMA = "block int, sender int, data binary"
 # A point's address is its block number, followed by this many bits for its place in the block.
-_SLOT_BITS = 20
+_SLOT_BITS = 16
 _SLOT_MASK = (1 << _SLOT_BITS) - 1
 
 # From the distances to each point's neighbours, itself first, and their copy counts, to edge strengths (0: no edge).
@@ -76,7 +76,9 @@ def exchange(
     """Deliver mail, and let each patch react to what it received, keyed by sender."""
 
     def deliver(patch: list[tuple], inbox: list[tuple]) -> Columns:
-        return react(patch[0][-1], {sender: letter for _, sender, letter in sorted(inbox, key=lambda record: record[1])})
+        return react(
+            patch[0][-1], {sender: letter for _, sender, letter in sorted(inbox, key=lambda record: record[1])}
+        )
 
     return map_cogroups(patches.table, letters, patches.count, deliver, schema)
 
@@ -106,6 +108,8 @@ class _EdgeSearch(NearestSearch):
 
 
 def _addresses(block: Block) -> np.ndarray:
+    if block.size > _SLOT_MASK:
+        raise ValueError("too many neighbours: their blocks cannot be addressed")
     return (block.number << _SLOT_BITS) + np.arange(block.size)
 
 
@@ -134,7 +138,9 @@ def neighbor_patches(index: PointIndex, k: int, strengths: Strengths, symmetrize
         adjacent = {number: rows for number, rows in _rows_by_block(other).items() if number != own.number}
         borders = {number: np.flatnonzero(np.bincount(slot[rows])) for number, rows in adjacent.items()}
         by_slot = np.argsort(slot.astype(np.min_scalar_type(own.size)), kind="stable")
-        patch = Patch(own, np.bincount(slot, minlength=own.size), targets[by_slot], symmetrize(*directions)[by_slot], borders)
+        patch = Patch(
+            own, np.bincount(slot, minlength=own.size), targets[by_slot], symmetrize(*directions)[by_slot], borders
+        )
         yield {"block": [own.number], "data": [patch]}
 
     pieces = index.search(
@@ -143,10 +149,14 @@ def neighbor_patches(index: PointIndex, k: int, strengths: Strengths, symmetrize
         team_blocks=team_blocks_for(k),
     )
     blocks = index.blocks
-    return Blocks(map_groups(pieces, blocks.count, assemble, BLOCK_SCHEMA, order=["turn"]), blocks.count, blocks.rows).materialize()
+    return Blocks(
+        map_groups(pieces, blocks.count, assemble, BLOCK_SCHEMA, order=["turn"]), blocks.count, blocks.rows
+    ).materialize()
 
 
-def solve_scales(excess: Callable[[np.ndarray], np.ndarray], low: np.ndarray, high: np.ndarray, steps: int = 13) -> np.ndarray:
+def solve_scales(
+    excess: Callable[[np.ndarray], np.ndarray], low: np.ndarray, high: np.ndarray, steps: int = 13
+) -> np.ndarray:
     """Per row, the scale between ``low`` and ``high`` at which the increasing function ``excess`` crosses zero."""
     for _ in range(steps):
         middle = np.sqrt(low * high)

@@ -140,7 +140,9 @@ class _Descent:
         """Each letter holds halo positions, a random crowd and the size of the patch that the crowd stands for."""
         own, size, nothing = patch.points.number, len(positions), positions[:0]
         offsets = 1 + random.choice(self.patches - 1, min(self.patches - 1, CROWD_PATCHES), replace=False)
-        crowds = {int(own + offset) % self.patches: random.choice(positions, CROWD // len(offsets)) for offset in offsets}
+        crowds = {
+            int(own + offset) % self.patches: random.choice(positions, CROWD // len(offsets)) for offset in offsets
+        }
         halos = {own: positions} | {number: positions[border] for number, border in patch.borders.items()}
         return mail(own, {to: (halos.get(to, nothing), crowds.get(to, nothing), size) for to in halos | crowds})
 
@@ -163,7 +165,12 @@ class _Descent:
         return [self._descend(layout.copy(), pullers, pushers, push_weights, rates) for layout in layouts]
 
     def _descend(
-        self, positions: np.ndarray, pullers: np.ndarray, pushers: np.ndarray, push_weights: np.ndarray, rates: np.ndarray
+        self,
+        positions: np.ndarray,
+        pullers: np.ndarray,
+        pushers: np.ndarray,
+        push_weights: np.ndarray,
+        rates: np.ndarray,
     ) -> np.ndarray:
         a, b, own = self.a, self.b, positions[: pullers.shape[-1]]
         velocity = np.zeros_like(own)
@@ -198,6 +205,8 @@ def _sample_edges(patch: Patch, draws: int, random: np.random.Generator) -> np.n
     totals = np.diff(ends, prepend=0)
     # Evenly spaced marks with a random start: each edge is drawn as often as marks fall into its share.
     share_so_far = (running - np.repeat(ends, patch.degrees)) / np.repeat(totals, patch.degrees)
-    marks = np.floor(share_so_far * draws + np.repeat(np.arange(1, size + 1) * draws + random.random(size), patch.degrees))
+    marks = np.floor(
+        share_so_far * draws + np.repeat(np.arange(1, size + 1) * draws + random.random(size), patch.degrees)
+    )
     drawn = np.repeat(patch.targets, np.diff(marks, prepend=0).astype(np.intp))
     return drawn.reshape(size, draws).T[random.permutation(draws)]

@@ -49,13 +49,17 @@ def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) ->
     if "layer" not in edges.columns:
         return connected_components(edges.withColumn("layer", F.lit(0)), finish_edges).drop("layer")
     edges, size = materialize_counted(edges.select("layer", "src", "dst"))
-    if size <= finish_edges:
+    if size <= finish_edges or _largest_layer(edges) <= finish_edges:
         return _finish(edges)
     labelled = store(_contract(edges, finish_edges, depth=0))
     lowest = store(labelled.groupBy("layer", "component").agg(F.min("node").alias("lowest")))
     return labelled.join(lowest, ["layer", "component"]).selectExpr("layer", "node", "lowest AS component")
 
 
+def _largest_layer(edges: DataFrame) -> int:
+    return edges.groupBy("layer").count().agg(F.max("count")).first()[0] or 0
+
+
 def _finish(edges: DataFrame) -> DataFrame:
     ship_package(edges.sparkSession)
     return edges.groupBy("layer").applyInArrow(lambda table: pa.table(_stars(Block.from_arrow(table), None)), _STARS)
@@ -70,6 +74,6 @@ def _contract(edges: DataFrame, finish_edges: int, depth: int) -> DataFrame:
     homes = store(stars.groupBy("layer", "node").agg(F.min("component").alias("home")))
     links = stars.join(homes, ["layer", "node"]).where("component != home")
     links = store(links.selectExpr("layer", "component AS src", "home AS dst").distinct())
-    merged = _finish(links) if links.count() <= finish_edges else _contract(links, finish_edges, depth + 1)
+    merged = _finish(links) if _largest_layer(links) <= finish_edges else _contract(links, finish_edges, depth + 1)
     joined = homes.join(merged.withColumnRenamed("node", "home"), ["layer", "home"], "left")
     return joined.selectExpr("layer", "node", "coalesce(component, home) AS component")

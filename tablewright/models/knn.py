@@ -59,8 +59,12 @@ class KnnModel:
         """Add ``prediction`` to rows with a unique ``row_id``."""
         total = "aggregate({}, 0D, (total, x) -> total + x)"
         weighted = total.format("zip_with(shares, neighbor_label, (share, label) -> share * label)")
-        shares = self._neighbors(rows.select("row_id", "features")).withColumn("shares", F.expr(_SHARES[self.settings.weights]))
-        return rows.join(shares.selectExpr("row_id", f"{weighted} / {total.format('shares')} AS prediction"), "row_id", "left")
+        shares = self._neighbors(rows.select("row_id", "features")).withColumn(
+            "shares", F.expr(_SHARES[self.settings.weights])
+        )
+        return rows.join(
+            shares.selectExpr("row_id", f"{weighted} / {total.format('shares')} AS prediction"), "row_id", "left"
+        )
 
     def error_curves(self, rows: DataFrame, *, rounded: bool = False) -> DataFrame:
         """``weights``, ``k`` and ``rmse`` on labelled rows, for both weightings and every k up to this model's.
@@ -82,6 +86,8 @@ class KnnModel:
                 "rows": np.full(2 * largest, batch.size),
             }
 
-        lists = self._neighbors(rows.select("row_id", "features", "label")).select("label", "neighbor_distance", "neighbor_label")
+        lists = self._neighbors(rows.select("row_id", "features", "label")).select(
+            "label", "neighbor_distance", "neighbor_label"
+        )
         sums = map_batches(lists, squared_errors, "weights string, k int, squares double, rows bigint")
         return sums.groupBy("weights", "k").agg(F.sqrt(F.sum("squares") / F.sum("rows")).alias("rmse"))

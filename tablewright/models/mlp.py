@@ -126,7 +126,9 @@ class _Training:
         random, sizes = np.random.default_rng(fit.settings.seed), (width, *fit.settings.hidden_layers, 1)
         glorot = [random.uniform(-1, 1, (m + 1) * n) * math.sqrt(6 / (m + n)) for m, n in pairwise(sizes)]
         parameters = np.concatenate(glorot).astype(np.float32)
-        return cls(fit, rows, MlpModel(sizes, fit.settings.activation, parameters), np.zeros((2, len(parameters)), np.float32))
+        return cls(
+            fit, rows, MlpModel(sizes, fit.settings.activation, parameters), np.zeros((2, len(parameters)), np.float32)
+        )
 
     @property
     def steps_per_epoch(self) -> int:
@@ -164,7 +166,9 @@ class _Training:
                 parameters -= rate * mean / (np.sqrt(square) + 1e-8)
         return loss * own.size / self.rows, state * (own.size / self.rows)
 
-    def _backpropagate(self, layers: list, slopes: list, points: np.ndarray, labels: np.ndarray, penalty: float) -> None:
+    def _backpropagate(
+        self, layers: list, slopes: list, points: np.ndarray, labels: np.ndarray, penalty: float
+    ) -> None:
         derivative, outputs = ACTIVATIONS[self.model.activation][1], self.model.outputs(layers, points)
         error = (outputs.pop() - labels) / len(labels)
         for (weights, _), (weight_slope, bias_slope) in zip(reversed(layers), reversed(slopes)):

@@ -131,7 +131,9 @@ class Svr(BatchLearner):
                 measured, steps = zip(steps, blocks.aggregate(partial(_normal_equations, maps, running))), {}
                 for number, (curvature, descent, moved, count) in measured:
                     settings = fits[number].settings
-                    if count and (steps_taken == 0 or moved > count * settings.tol**2) and steps_taken < settings.max_iter:
+                    if count and (
+                        steps_taken == 0 or moved > count * settings.tol**2
+                    ) and steps_taken < settings.max_iter:
                         steps[number] = _step(weights[number], curvature, descent) * (OVERSHOOT if steps_taken else 1)
                         weights[number] = weights[number] + steps[number]
                 steps_taken += 1
@@ -159,7 +161,9 @@ def _feature_maps(blocks: Blocks, kernels: list[_Kernel], tolerance: float) -> d
 
     def merge(some: list[np.ndarray], more: list[np.ndarray]) -> list[np.ndarray]:
         pools = map(np.concatenate, zip(some, more))
-        return [k.landmarks(pool, tolerance) if len(pool) > LANDMARK_CANDIDATES else pool for k, pool in zip(kernels, pools)]
+        return [
+            k.landmarks(pool, tolerance) if len(pool) > LANDMARK_CANDIDATES else pool for k, pool in zip(kernels, pools)
+        ]
 
     pools = blocks.aggregate(propose, merge)
     return {kernel: _FeatureMap.of(kernel, kernel.landmarks(pool, tolerance)) for kernel, pool in zip(kernels, pools)}

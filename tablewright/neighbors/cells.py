@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
-from tablewright.neighbors.distances import Cloud, box_distance, lengths
+from tablewright.neighbors.distances import box_distance, lengths
+
+CURVE_BITS = 48
 
 
 @dataclass(frozen=True)
@@ -40,6 +43,10 @@ class CellTree:
             pending += [(points[above], node, 1), (points[~above], node, 0)]
         return cls(np.array(features), np.array(thresholds), np.array(children))
 
+    @property
+    def cells(self) -> int:
+        return len(self.feature)
+
     def cell_of(self, points: np.ndarray) -> np.ndarray:
         """The cell of each point."""
         node, moving = np.zeros(len(points), np.int64), np.arange(len(points))
@@ -66,38 +73,82 @@ def _best_cut(points: np.ndarray) -> tuple[int, float] | None:
     return feature, middle if middle < values[place + 1] else values[place]
 
 
+@dataclass(frozen=True)
+class CellCurves:
+    """A space-filling curve through each cell: it keeps halving the widest side of the box of the cell's sample."""
+
+    tree: CellTree
+    low: np.ndarray
+    span: np.ndarray
+    halved: np.ndarray
+
+    @classmethod
+    def fit(cls, tree: CellTree, sample: np.ndarray) -> CellCurves:
+        cell, shape = tree.cell_of(sample), (tree.cells, sample.shape[1])
+        low, high = np.full(shape, np.inf), np.full(shape, -np.inf)
+        np.minimum.at(low, cell, sample)
+        np.maximum.at(high, cell, sample)
+        sides, halved = high - low, np.empty((CURVE_BITS, tree.cells), np.int32)
+        for features in halved:
+            features[:] = sides.argmax(axis=1)
+            sides[np.arange(tree.cells), features] /= 2
+        return cls(tree, low, np.where(high > low, high - low, 1), halved)
+
+    def place_of(self, points: np.ndarray) -> np.ndarray:
+        """Each point's cell, and how far along that cell's curve it lies."""
+        cell, rows = self.tree.cell_of(points), np.arange(len(points))
+        shares, key = (points - self.low[cell]) / self.span[cell], np.zeros(len(points), np.int64)
+        for feature in self.halved[:, cell]:
+            upper = shares[rows, feature] >= 0.5
+            shares[rows, feature] += shares[rows, feature] - upper
+            key = 2 * key + upper
+        return np.column_stack([cell, key])
+
+
+class Reach(NamedTuple):
+    """The balls in which some queries look for neighbours."""
+
+    points: np.ndarray
+    radius: np.ndarray
+    order: float
+
+    def touched(self, low: np.ndarray, high: np.ndarray, least_radius: np.ndarray | float = -1.0) -> list[int]:
+        """The boxes that a ball touches. Toward each box, a radius counts as at least that box's ``least_radius``."""
+        if len(self.points) == 0:
+            return []
+        least_radius, widest_first = np.broadcast_to(least_radius, len(low)), np.argsort(-self.radius)
+        points, radius = np.asfortranarray(self.points[widest_first]), self.radius[widest_first]
+        gap = box_distance(points.min(axis=0), points.max(axis=0), low, high, self.order)
+
+        def any_touches(box: int, some: slice) -> bool:
+            gaps = box_distance(points[some], points[some], low[box], high[box], self.order)
+            return bool((gaps <= np.maximum(radius[some], least_radius[box])).any())
+
+        def is_touched(box: int) -> bool:
+            able = len(radius) if gap[box] <= least_radius[box] else np.count_nonzero(radius >= gap[box])
+            # The few widest balls settle most boxes.
+            return any_touches(box, slice(32)) or (able > 32 and any_touches(box, slice(32, able)))
+
+        return list(filter(is_touched, np.flatnonzero(gap <= np.maximum(radius[0], least_radius)).tolist()))
+
+
 @dataclass(frozen=True)
 class Directory:
-    """Each cell's bounding box and row count. The blocks of cell c are ``first_block[c]`` up to ``first_block[c + 1]``."""
+    """Each cell's bounding box, row count and first block."""
 
     low: np.ndarray
     high: np.ndarray
     rows: np.ndarray
     first_block: np.ndarray
 
+    def blocks_of(self, cell: int) -> range:
+        return range(self.first_block[cell], self.first_block[cell + 1])
+
     def cell_of_block(self, block: int) -> int:
         return cell_of_block(self.first_block, block)
 
-    def blocks_near(
-        self, queries: Cloud, radius: np.ndarray, order: float, cell_radius: np.ndarray | float = -1.0
-    ) -> set[int]:
-        """The blocks of every cell that is within some query's ``radius``, or within its own ``cell_radius`` of one."""
-        cell_radius = np.broadcast_to(cell_radius, len(self.rows))
-        gap = box_distance(*queries.box, self.low, self.high, order)
-        blocks: set[int] = set()
-        widest_first = np.argsort(-radius)
-        points, radius = np.asfortranarray(queries.points[widest_first]), radius[widest_first]
-
-        def reaches(cell: int, some: slice) -> bool:
-            gaps = box_distance(points[some], points[some], self.low[cell], self.high[cell], order)
-            return bool((gaps <= np.maximum(radius[some], cell_radius[cell])).any())
-
-        for cell in np.flatnonzero(gap <= np.maximum(radius[0], cell_radius)):
-            able = len(radius) if gap[cell] <= cell_radius[cell] else np.count_nonzero(radius >= gap[cell])
-            # The few widest searches settle most cells, and the rest need no look.
-            if reaches(cell, slice(32)) or (able > 32 and reaches(cell, slice(32, able))):
-                blocks.update(range(self.first_block[cell], self.first_block[cell + 1]))
-        return blocks
+    def cells_within(self, reach: Reach, least_radius: np.ndarray | float = -1.0) -> set[int]:
+        return set(reach.touched(self.low, self.high, least_radius))
 
     def radius_holding(self, points: np.ndarray, k: int, order: float) -> np.ndarray:
         """For each point, a radius that surely holds k indexed rows: it covers enough whole cells."""
@@ -112,3 +163,8 @@ class Directory:
 def cell_of_block(first_block: np.ndarray, block: int) -> int:
     """The cell that a block belongs to."""
     return int(np.searchsorted(first_block, block, side="right")) - 1
+
+
+def takes_charge(own: int, other: int | np.ndarray) -> bool | np.ndarray:
+    """Exactly one of two cells or blocks does the work that they share. Alternating gives each half of its partners."""
+    return (own == other) | ((own < other) == ((own + other) % 2 == 0))

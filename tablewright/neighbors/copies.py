@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.operators.joins import broadcast_if_small
 from tablewright.runtime import materialize_counted
 
 
@@ -35,7 +36,8 @@ class DistinctPoints:
         if self.count == self.total_weight:
             return self.points.selectExpr("row_id", "row_id AS point")
         copied = self.points.where("weight > 1").selectExpr("features", "row_id AS point")
-        return self.rows.join(copied, "features", "left").selectExpr("row_id", "coalesce(point, row_id) AS point")
+        matched = self.rows.join(broadcast_if_small(copied), "features", "left")
+        return matched.selectExpr("row_id", "coalesce(point, row_id) AS point")
 
     def expand(self, results: DataFrame) -> DataFrame:
         """Repeat results that are keyed by a point's ``row_id`` for all its copies. Spark splits the skewed joins."""

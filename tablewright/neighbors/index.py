@@ -1,8 +1,10 @@
 """A spatial join between blocks of points.
 
-Rows are partitioned into cells of feature space. Each block of query points works out, from the cells' bounding boxes,
-which blocks it can have neighbours in. An equi-join delivers just those, and a task streams them past the queries.
-Nothing is compared with everything, and a task holds one delivered batch at a time.
+Rows are partitioned into cells of feature space. Each block of query points works out, from bounding boxes, which
+blocks it can have neighbours in. An equi-join delivers just those, and a task streams them past the queries.
+
+The boxes of the cells are broadcast, so their number is capped. In a table too large for one block per cell, each
+cell's rows are sorted along a space-filling curve and cut into blocks, whose boxes stay in a distributed table.
 """
 
 from __future__ import annotations
@@ -18,47 +20,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.blocks import Block, Blocks, Columns, Ragged, map_groups, map_records, per_vector
-from tablewright.neighbors.cells import CellTree, Directory, cell_of_block
+from tablewright.neighbors.cells import CellCurves, CellTree, Directory, Reach, cell_of_block
 from tablewright.neighbors.distances import Cloud
+from tablewright.operators.joins import join_on_groups
+from tablewright.operators.ordering import number_rows
 from tablewright.operators.splits import sample_rows
-from tablewright.runtime import materialize, parallelism
+from tablewright.runtime import materialize, parallelism, small_table
 
 BLOCK_ROWS = 1_536
-# These two bound the sample, and with it the tree and the directory. Larger tables get larger cells, which are then
-# divided among several blocks by hash.
-MAX_CELLS = 1 << 15
+# These two bound the sample, and with it everything that is broadcast.
+MAX_CELLS = 1 << 14
 SAMPLE_PER_CELL = 32
 # Neighbouring query blocks form a team that shares one task and one copy of each delivered block.
 TEAM_BLOCKS = 16
-# A task copies a block for this many teams at most, however many want it.
+# One task serves the requests of this many teams at most for a block or a cell, however many want it.
 FAN_OUT = 256
 
 
 class Search(ABC):
-    """What one block of queries does with the indexed blocks that it has asked for."""
+    """What one block of queries does with the indexed blocks that lie in its ``cells`` and within its reach."""
+
+    cells: set[int]
 
-    wanted: set[int]
+    @abstractmethod
+    def reach_into(self, cell: int) -> Reach:
+        """How far the queries look into one of their cells."""
 
     @abstractmethod
     def meet(self, other: Block, cloud: Cloud) -> Iterable[Columns]:
-        """Take in one wanted block, whose features are ``cloud``, and return any results that are final already."""
+        """Take in one block, whose features are ``cloud``, and return any results that are final already."""
 
     def finish(self) -> Iterable[Columns]:
-        """The remaining results, once every wanted block has been met."""
+        """The remaining results, once every block within reach has been met."""
         return ()
 
 
-# Starts a search from the query block, an indexed block of the same cell and the directory.
+# Starts a search from the query block, an indexed block near it and the directory.
 Planner = Callable[[Block, Block, Directory], Search]
 
 
 @dataclass(frozen=True)
 class PointIndex:
-    """Rows with ``row_id``, finite ``features`` and any further numeric columns, checkpointed as blocks of nearby rows."""
+    """Rows with ``row_id``, finite ``features`` and any further numbers, checkpointed as blocks of nearby rows.
+
+    ``curves`` and ``block_boxes`` exist only where cells are larger than blocks.
+    """
 
     blocks: Blocks
     tree: CellTree
     directory: Broadcast[Directory]
+    curves: CellCurves | None = None
+    block_boxes: DataFrame | None = None
 
     @classmethod
     def build(cls, rows: DataFrame, total: int | None = None, block_rows: int = BLOCK_ROWS) -> PointIndex:
@@ -71,21 +83,24 @@ class PointIndex:
         rows_per_point = max(total, 1) / max(len(sample), 1)
         tree = CellTree.fit(sample, cell_rows / rows_per_point)
 
-        first_block = _first_blocks(np.bincount(tree.cell_of(sample)) * rows_per_point, block_rows)
-        blocks = _pack_by_cell(rows, tree, first_block, total).materialize()
-        return cls(blocks, tree, rows.sparkSession.sparkContext.broadcast(_measure_cells(blocks, first_block)))
+        curves = CellCurves.fit(tree, sample) if cell_rows > block_rows else None
+        sizes = _count_by_cell(rows, tree) if curves else np.bincount(tree.cell_of(sample)) * rows_per_point
+        blocks, first_block = _pack_by_cell(rows, tree, curves, sizes, block_rows)
+        blocks = replace(blocks, rows=total).materialize()
+        directory = rows.sparkSession.sparkContext.broadcast(_measure_cells(blocks, first_block))
+        return cls(blocks, tree, directory, curves, _measure_blocks(blocks, first_block) if curves else None)
 
     def with_blocks(self, table: DataFrame) -> PointIndex:
-        """The index over new versions of its blocks, whose points must be among the old ones."""
+        """The index over new versions of its blocks, which must hold the same points."""
         return replace(self, blocks=replace(self.blocks, table=materialize(table)))
 
     def search(
         self, plan: Planner, schema: str, queries: DataFrame | None = None, team_blocks: int = TEAM_BLOCKS
     ) -> DataFrame:
         """Run a search for every block of ``queries``, or of the index itself, and return all that they produce."""
-        spark, directory = self.blocks.table.sparkSession, self.directory
+        spark, directory, whole_cells = self.blocks.table.sparkSession, self.directory, self.block_boxes is None
         if self.blocks.rows == 0:
-            return spark.createDataFrame([], schema)
+            return small_table(spark, [], schema)
         if queries is None:
             count, beside_home = self.blocks.count, self.blocks.table.select("data")
         else:
@@ -93,9 +108,12 @@ class PointIndex:
         teams = max(1, min(count, parallelism(spark)), math.ceil(count / team_blocks))
 
         def start(block: Block, home: Block | None = None) -> Iterator[Columns]:
-            search = plan(block, block if home is None else home, directory.value)
-            wanted = Ragged(np.array([len(search.wanted)]), np.array(sorted(search.wanted), np.int32))
-            yield {"team": [block.number * teams // count], "wanted": wanted, "data": [search]}
+            home = block if home is None else home
+            search, wanted = plan(block, home, directory.value), {home.number}
+            for cell in search.cells if whole_cells else ():
+                wanted.update(directory.value.blocks_of(cell))
+            listed = Ragged(np.array([len(wanted)]), np.array(sorted(wanted)))
+            yield {"team": [block.number * teams // count], "wanted": listed, "data": [search]}
 
         def run_team(records: Iterator[tuple]) -> Iterator[Columns]:
             searches: list[Search] = []
@@ -103,58 +121,97 @@ class PointIndex:
                 if number is None:
                     searches.append(item)
                     continue
-                cloud = Cloud(item["features"])
+                cell, cloud = directory.value.cell_of_block(number), Cloud(item["features"])
                 for search in searches:
-                    if number in search.wanted:
+                    if cell in search.cells:
                         yield from search.meet(item, cloud)
             while searches:
                 yield from searches.pop().finish()
 
         planned = materialize(map_records(beside_home, start, "team int, wanted array<int>, data binary"))
-        inputs = planned.selectExpr("team", "int(NULL) AS block", "data").union(self._deliver(planned, teams))
+        requests = planned.select("team", F.explode("wanted").alias("block"))
+        if not whole_cells:
+            requests = requests.union(self._narrow(planned, teams))
+        inputs = planned.selectExpr("team", "int(NULL) AS block", "data").union(self._deliver(requests, teams))
         # Searches sort first. Blocks follow roughly nearest first, so that search radii shrink early.
         nearness = F.abs(F.col("block") - (F.col("team") + 0.5) * (self.blocks.count / teams))
         return map_groups(inputs, teams, run_team, schema, order=[nearness.asc_nulls_first(), "block"])
 
-    def _deliver(self, planned: DataFrame, teams: int) -> DataFrame:
+    def _narrow(self, planned: DataFrame, teams: int) -> DataFrame:
+        """Bring each search's reach to the block boxes of its cells, and return the blocks that it touches."""
+        fan_out = FAN_OUT
+
+        def probe(team: int, search: Search) -> Iterator[Columns]:
+            for cell in search.cells:
+                yield {"cell": [cell], "lane": [team // fan_out], "team": [team], "data": [search.reach_into(cell)]}
+
+        def match(records: Iterator[tuple]) -> Iterator[Columns]:
+            for *_, team, item in records:
+                if team is None:
+                    boxes = item
+                else:
+                    touched = boxes["block"][item.touched(boxes["low"], boxes["high"])]
+                    yield {"team": np.full(len(touched), team), "block": touched}
+
+        probes = map_records(planned.select("team", "data"), probe, "cell int, lane int, team int, data binary")
+        lanes = self.block_boxes.join(probes.select("cell", "lane").distinct(), "cell")
+        both = probes.unionByName(lanes, allowMissingColumns=True)
+        grouped = both.select(F.pmod(F.hash("cell", "lane"), F.lit(teams)).alias("group"), "*")
+        return map_groups(grouped, teams, match, "team int, block int", order=["cell", "lane", "team"])
+
+    def _deliver(self, requests: DataFrame, teams: int) -> DataFrame:
         """One copy of a block for each team that wants it."""
-        requests = planned.select("team", F.explode("wanted").alias("block"))
-        requests = requests.groupBy("block", F.expr(f"team div {FAN_OUT} AS lane")).agg(F.collect_set("team").alias("teams"))
-        copies = requests.hint("shuffle_hash").join(self.blocks.table, "block")
+        lane = F.expr(f"team div {FAN_OUT} AS lane")
+        takers = requests.groupBy("block", lane).agg(F.collect_set("team").alias("teams"))
+        copies = takers.hint("shuffle_hash").join(self.blocks.table, "block")
         if teams > FAN_OUT:
-            copies = copies.repartition(teams, "block", "lane")
+            copies = copies.hint("rebalance", "block", "lane")
         return copies.select(F.explode("teams").alias("team"), "block", "data")
 
     def _place(self, queries: DataFrame) -> tuple[int, DataFrame]:
-        """Pack other rows by this index's cells, each block beside an indexed block of its cell."""
-        spark, directory = queries.sparkSession, self.directory
-        sizes = np.zeros(len(directory.value.rows))
-        for cell, rows in queries.groupBy(per_vector(spark, self.tree.cell_of, "int")).count().collect():
-            sizes[cell] = rows
-        first_block = _first_blocks(sizes, BLOCK_ROWS)
-        packed = _pack_by_cell(queries, self.tree, first_block, int(sizes.sum()))
+        """Pack other rows by this index's cells, each block beside the indexed block at the same place in its cell."""
+        directory, sizes = self.directory, _count_by_cell(queries, self.tree)
+        packed, first_block = _pack_by_cell(queries, self.tree, self.curves, sizes, BLOCK_ROWS)
 
         def address(number: int, block: Block) -> Iterator[Columns]:
-            yield {"block": [directory.value.first_block[cell_of_block(first_block, number)]], "queries": [block]}
+            cell = cell_of_block(first_block, number)
+            share = (number + 0.5 - first_block[cell]) / (first_block[cell + 1] - first_block[cell])
+            homes = directory.value.blocks_of(cell)
+            yield {"block": [homes[int(share * len(homes))]], "queries": [block]}
 
         addressed = map_records(packed.table, address, "block int, queries binary")
         return packed.count, addressed.join(self.blocks.table.hint("merge"), "block").select("queries", "data")
 
 
-def _first_blocks(cell_rows: np.ndarray, block_rows: int) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(np.ceil(cell_rows / block_rows - 1e-9))]).astype(np.int64)
-
-
-def _pack_by_cell(rows: DataFrame, tree: CellTree, first_block: np.ndarray, total: int) -> Blocks:
-    ranges = np.column_stack([first_block[:-1], np.diff(first_block)])
-    blocks = per_vector(rows.sparkSession, lambda points: ranges[tree.cell_of(points)], "array<bigint>")
-    return Blocks.pack(rows, blocks[0] + F.pmod(F.xxhash64("row_id"), blocks[1]), int(first_block[-1]), total)
+def _count_by_cell(rows: DataFrame, tree: CellTree) -> np.ndarray:
+    counts = dict(rows.groupBy(per_vector(rows.sparkSession, tree.cell_of, "int")).count().collect())
+    return np.array([counts.get(cell, 0) for cell in range(tree.cells)])
+
+
+def _pack_by_cell(
+    rows: DataFrame, tree: CellTree, curves: CellCurves | None, sizes: np.ndarray, block_rows: int
+) -> tuple[Blocks, np.ndarray]:
+    """Blocks of at most about ``block_rows`` rows from cells of the given sizes, and each cell's first block."""
+    spark, parts = rows.sparkSession, np.ceil(sizes / block_rows - 1e-9).astype(np.int64)
+    first_block = np.concatenate([[0], np.cumsum(parts)])
+    if curves is None:
+        # Here a cell outgrows a block only by copies of one point, or with far more queries than indexed rows.
+        ranges = np.column_stack([first_block[:-1], parts])
+        own = per_vector(spark, lambda points: ranges[tree.cell_of(points)], "array<bigint>")
+        numbered = rows.withColumn("block", own[0] + F.pmod(F.xxhash64("row_id"), own[1]))
+    else:
+        place = per_vector(spark, curves.place_of, "array<bigint>")
+        placed = rows.withColumns({"_cell": place[0], "_key": place[1]})
+        cuts = np.column_stack([np.arange(len(sizes)), np.cumsum(sizes) - sizes, sizes, first_block[:-1], parts])
+        cells = small_table(spark, cuts.tolist(), "_cell long, _start long, _size long, _first long, _parts long")
+        ranked = join_on_groups(number_rows(placed, ["_cell", "_key", "row_id"], "_rank"), cells, ["_cell"])
+        numbered = ranked.select(*rows.columns, F.expr("_first + (_rank - _start) * _parts div _size AS block"))
+    return Blocks.pack(numbered, F.col("block"), int(first_block[-1]), round(sizes.sum())), first_block
 
 
 def _measure_cells(blocks: Blocks, first_block: np.ndarray) -> Directory:
     def measure(block: Block) -> dict[int, tuple]:
-        points = block["features"]
-        return {cell_of_block(first_block, block.number): (points.min(axis=0), points.max(axis=0), block.size)}
+        return {cell_of_block(first_block, block.number): (*Cloud(block["features"]).box, block.size)}
 
     def merge(cells: dict[int, tuple], more: dict[int, tuple]) -> dict[int, tuple]:
         for cell, (low, high, rows) in more.items():
@@ -165,3 +222,19 @@ def _measure_cells(blocks: Blocks, first_block: np.ndarray) -> Directory:
     cells = blocks.aggregate(measure, merge) or {}
     low, high, rows = (np.array([cells[cell][part] for cell in range(len(cells))]) for part in range(3))
     return Directory(low, high, rows, first_block)
+
+
+def _measure_blocks(blocks: Blocks, first_block: np.ndarray) -> DataFrame:
+    """One record per cell with the boxes of its blocks."""
+
+    def measure(block: Block) -> Columns:
+        low, high = Cloud(block["features"]).box
+        box = Block({"block": np.array([block.number]), "low": low[None], "high": high[None]})
+        return {"cell": [cell_of_block(first_block, block.number)], "data": [box]}
+
+    def gather(records: Iterator[tuple]) -> Iterator[Columns]:
+        cells, boxes = zip(*records)
+        yield {"cell": [cells[0]], "data": [Block.concat(boxes)]}
+
+    schema = "cell int, data binary"
+    return materialize(map_groups(blocks.to_rows(measure, schema), len(first_block) - 1, gather, schema))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewright.blocks import BLOCK_SCHEMA, Block, Columns, Ragged
 from tablewright.functions.vectors import Metric, minkowski_order
-from tablewright.neighbors.cells import Directory
+from tablewright.neighbors.cells import Directory, Reach
 from tablewright.neighbors.distances import RANK_DECIMALS, RANK_TOLERANCE, Cloud
 from tablewright.neighbors.index import BLOCK_ROWS, TEAM_BLOCKS, PointIndex, Search
 from tablewright.operators.aggregates import top_per_group
@@ -53,16 +53,20 @@ class NearestSearch(Search):
         reach: float = 1.0,
         precise: bool = True,
     ):
-        self.queries, self.home, self.k, self.order, self.carry, self.precise = queries, home.number, k, order, carry, precise
-        points, self.cloud = queries["features"], Cloud(queries["features"])
+        self.queries, self.cloud, self.home = queries, Cloud(queries["features"]), home.number
+        self.k, self.order, self.carry, self.precise = k, order, carry, precise
         if home.size >= k:
-            self.reach, bound = reach, Cloud(home["features"]).kth_distance(points, k, order)
+            self.reach, bound = reach, Cloud(home["features"]).kth_distance(self.cloud.points, k, order)
         else:
-            self.reach, bound = 1.0, directory.radius_holding(points, k, order)
+            self.reach, bound = 1.0, directory.radius_holding(self.cloud.points, k, order)
         self.radius = np.minimum(bound + RANK_TOLERANCE, limit)
-        self.wanted = directory.blocks_near(self.cloud, self.radius * self.reach, order) | {self.home}
+        home_cell = directory.cell_of_block(home.number)
+        self.cells = directory.cells_within(self.reach_into(home_cell)) | {home_cell}
         self.found: list[Block] = []
 
+    def reach_into(self, cell: int) -> Reach:
+        return Reach(self.cloud.points, self.radius * self.reach, self.order)
+
     def meet(self, other: Block, cloud: Cloud) -> Iterable[Columns]:
         gap = self.cloud.gaps_to(cloud, self.order)
         near = np.flatnonzero((gap <= self.radius * self.reach) | (other.number == self.home))
@@ -96,7 +100,9 @@ class NearestSearch(Search):
             ranked = np.lexsort((found["row_id"], found["distance"].round(RANK_DECIMALS), found["query"]))
         else:
             ranked = np.argsort(found["distance"])
-            ranked = ranked[np.argsort(found["query"][ranked].astype(np.min_scalar_type(self.queries.size)), kind="stable")]
+            ranked = ranked[
+                np.argsort(found["query"][ranked].astype(np.min_scalar_type(self.queries.size)), kind="stable")
+            ]
         counts = np.bincount(found["query"], minlength=self.queries.size)
         rank = np.arange(found.size) - np.repeat(segment_starts(counts), counts)
         return np.minimum(counts, self.k), found.take(ranked[rank < self.k])
@@ -149,7 +155,11 @@ def neighbor_lists(
 def _to_edges(lists: DataFrame, *keep: str) -> DataFrame:
     ranked = lists.select("row_id", *keep, F.posexplode(F.arrays_zip("neighbor_row_id", "neighbor_distance")))
     return ranked.selectExpr(
-        "row_id", "pos + 1 AS neighbor_rank", "col.neighbor_row_id AS neighbor_id", "col.neighbor_distance AS distance", *keep
+        "row_id",
+        "pos + 1 AS neighbor_rank",
+        "col.neighbor_row_id AS neighbor_id",
+        "col.neighbor_distance AS distance",
+        *keep,
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tablewright.blocks import Block, Columns
 from tablewright.functions.vectors import Metric, minkowski_order
-from tablewright.neighbors.cells import Directory
+from tablewright.neighbors.cells import Directory, Reach, takes_charge
 from tablewright.neighbors.distances import Cloud, Pairs
 from tablewright.neighbors.index import PointIndex, Search
 
@@ -19,7 +19,11 @@ class RadiusSearch(Search):
 
     def __init__(self, queries: Block, directory: Directory, radius: float, order: float):
         self.queries, self.cloud, self.radius, self.order = queries, Cloud(queries["features"]), radius, order
-        self.wanted = directory.blocks_near(self.cloud, np.full(queries.size, radius), order) if queries.size else set()
+        self.reach = Reach(self.cloud.points, np.full(queries.size, radius), order)
+        self.cells = directory.cells_within(self.reach)
+
+    def reach_into(self, cell: int) -> Reach:
+        return self.reach
 
     def pairs(self, cloud: Cloud) -> Pairs:
         """Query row, row of ``cloud`` and distance of each close pair."""
@@ -33,24 +37,24 @@ class RadiusSearch(Search):
 class _PairSearch(RadiusSearch):
     def __init__(self, queries: Block, directory: Directory, radius: float, order: float):
         super().__init__(queries, directory, radius, order)
-        self.wanted = {number for number in self.wanted if _handles(queries.number, number)}
+        own_cell = directory.cell_of_block(queries.number)
+        self.cells = {cell for cell in self.cells if takes_charge(own_cell, cell)}
+        self.siblings = directory.blocks_of(own_cell)
 
     def meet(self, other: Block, cloud: Cloud) -> Iterable[Columns]:
+        if other.number in self.siblings and not takes_charge(self.queries.number, other.number):
+            return
         rows, columns, distance = self.pairs(cloud)
         once = (rows < columns) | (other.number != self.queries.number)
         own, others = self.queries["row_id"][rows[once]], other["row_id"][columns[once]]
         yield {"src": np.minimum(own, others), "dst": np.maximum(own, others), "distance": distance[once]}
 
 
-def _handles(block: int, other: int) -> bool:
-    """Exactly one of two blocks handles their pairs. Alternating which one gives every block half of its partners."""
-    return block == other or (block < other) == ((block + other) % 2 == 0)
-
-
 def radius_join(rows: DataFrame, radius: float, metric: Metric = "euclidean") -> DataFrame:
     """Each pair of rows at most ``radius`` apart, once: the lower ``row_id`` as ``src``, ``dst`` and ``distance``."""
     order = minkowski_order(metric)
     index = PointIndex.build(rows.select("row_id", "features"))
     return index.search(
-        lambda block, _, directory: _PairSearch(block, directory, radius, order), "src bigint, dst bigint, distance double"
+        lambda block, _, directory: _PairSearch(block, directory, radius, order),
+        "src bigint, dst bigint, distance double",
     )

@@ -58,13 +58,17 @@ class _Labellings:
 
         lane = F.col("labelling") * lanes + F.pmod(F.xxhash64("row_id"), F.lit(lanes))
         scored = Blocks.pack(sample_share(rows, share), lane, labellings * lanes, math.ceil(size * share)).table
-        scored = scored.selectExpr(f"explode(sequence(block * {bands}, (block + 1) * {bands} - 1)) AS tile", "0 AS turn", "data")
+        scored = scored.selectExpr(
+            f"explode(sequence(block * {bands}, (block + 1) * {bands} - 1)) AS tile", "0 AS turn", "data"
+        )
         first_tile = f"labelling * {lanes * bands} + int(pmod(xxhash64(first_row), {bands}))"
         tiles = f"explode(sequence({first_tile}, {first_tile} + {(lanes - 1) * bands}, {bands}))"
         strips = _strips(rows).selectExpr(tiles, "1", "data")
         sums = map_groups(scored.union(strips), labellings * lanes * bands, _tile_sums, _SUMS, order=["turn"])
 
-        per_label = sums.groupBy("labelling", "row_id", "own", "label").agg(F.sum("total").alias("total"), F.sum("size").alias("size"))
+        per_label = sums.groupBy("labelling", "row_id", "own", "label").agg(
+            F.sum("total").alias("total"), F.sum("size").alias("size")
+        )
         per_row = per_label.groupBy("labelling", "row_id", "own").agg(
             F.expr("max(if(label = own, try_divide(total, size - 1), NULL)) AS a"),
             F.expr("min(if(label != own, total / size, NULL)) AS b"),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from tablewright.blocks import Block, Columns
 from tablewright.functions.vectors import Metric, minkowski_order
 from tablewright.graph.spanning_forest import forest_rows, spanning_forest
-from tablewright.neighbors.cells import Directory
+from tablewright.neighbors.cells import Directory, Reach, takes_charge
 from tablewright.neighbors.distances import RANK_DECIMALS, RANK_TOLERANCE, Cloud, lengths, paired
 from tablewright.neighbors.index import PointIndex, Search
 
@@ -61,7 +61,9 @@ class _Weights:
         order, links = [0], [0.0]
         while len(waiting):
             last = order[-1]
-            reach = matrix[last][waiting] if all_at_once else self.exact(points, points, np.full_like(waiting, last), waiting)
+            reach = matrix[last][waiting] if all_at_once else self.exact(
+                points, points, np.full_like(waiting, last), waiting
+            )
             place = np.minimum(cost, reach, out=cost).argmin()
             order.append(waiting[place])
             links.append(cost[place])
@@ -92,13 +94,16 @@ class _TreeSearch(Search):
         between_cells = np.empty(landmarks.size)
         between_cells[landmarks["cell"]] = np.minimum(_path_bounds(landmarks["link"], place), weights.limit)
         # Both cells have the same bound, so only one of them needs to search by it.
-        others = np.arange(landmarks.size)
-        between_cells[(others < cell) == ((others + cell) % 2 == 0)] = -1
-        alpha = weights.alpha
-        self.wanted = directory.blocks_near(self.cloud, self.bound * alpha, weights.order, between_cells * alpha)
-        self.floor = {number: between_cells[directory.cell_of_block(number)] for number in self.wanted}
+        between_cells[~takes_charge(cell, np.arange(landmarks.size))] = -1
+        reach = Reach(own["features"], self.bound * weights.alpha, weights.order)
+        self.cells = directory.cells_within(reach, between_cells * weights.alpha)
+        self.floors = {other: between_cells[other] for other in self.cells}
         self.edges: list[Block] = []
 
+    def reach_into(self, cell: int) -> Reach:
+        radius = np.maximum(self.bound, self.floors[cell]) * self.weights.alpha
+        return Reach(self.cloud.points, radius, self.weights.order)
+
     def meet(self, other: Block, cloud: Cloud) -> Iterable[Columns]:
         rows, columns = self._candidates(other, cloud)
         weight = self.weights.exact(self.own, other, rows, columns)
@@ -123,12 +128,14 @@ class _TreeSearch(Search):
         closest, least = cloud.closest(self.cloud.points[near], bound[near] * weights.alpha, weights.order)
         crossings = weights.exact(own, other, near, closest)
         pivot = crossings.argmin()
-        detour = np.maximum(_path_bounds(own["link"], near[pivot]), max(_just_above(crossings[pivot]), other["link"].max()))
+        detour = np.maximum(
+            _path_bounds(own["link"], near[pivot]), max(_just_above(crossings[pivot]), other["link"].max())
+        )
         return near[least / weights.alpha <= np.minimum(bound, detour)[near]]
 
     def _candidates(self, other: Block, cloud: Cloud) -> tuple[np.ndarray, np.ndarray]:
         """The pairs that no known path beats."""
-        own, bound = self.own, np.maximum(self.bound, self.floor[other.number])
+        own, bound = self.own, np.maximum(self.bound, self.floors[other["cell"][0]])
         near = self._rows_in_reach(other, cloud, bound)
         rows, columns = [near[:0]], [near[:0]]
         for part, weights, error in self.weights.estimates(own.take(near), other, cloud) if len(near) else ():
@@ -142,7 +149,9 @@ class _TreeSearch(Search):
             else:
                 # These rows follow each other in the chain, so a detour over their lightest edge serves them all.
                 crossing = int(weights[pivot].argmin())
-                own_side = np.maximum(_path_bounds(own["link"], some[pivot])[some], _just_above(weights[pivot, crossing] + error))
+                own_side = np.maximum(
+                    _path_bounds(own["link"], some[pivot])[some], _just_above(weights[pivot, crossing] + error)
+                )
                 beaten_above = np.maximum(own_side[:, None], _path_bounds(other["link"], crossing))
             weights -= error
             found = np.flatnonzero((weights <= beaten_above) & (weights <= bound[some, None]))
@@ -181,12 +190,12 @@ def spanning_tree(
     weights = _Weights(minkowski_order(metric), alpha, limit, rounded)
 
     def chain(block: Block) -> Block:
-        return weights.chain(block if "core" in block else block.with_columns(core=np.zeros(block.size)))
+        cell = np.full(block.size, directory.value.cell_of_block(block.number), np.int32)
+        return weights.chain(block.with_columns(core=block.get("core", np.zeros(block.size)), cell=cell))
 
     def landmark(block: Block) -> dict[int, Block]:
-        points, cell = block["features"], directory.value.cell_of_block(block.number)
-        central = np.argmin(block["core"] + lengths(points - np.median(points, axis=0), 2), keepdims=True)
-        return {cell: block.take(central).with_columns(cell=np.array([cell]))}
+        off_centre = lengths(block["features"] - np.median(block["features"], axis=0), 2)
+        return {block["cell"][0]: block.take(np.argmin(block["core"] + off_centre, keepdims=True))}
 
     chained = index.with_blocks(index.blocks.map(chain).table)
     by_cell = chained.blocks.aggregate(landmark, lambda some, more: some | more)

@@ -44,5 +44,7 @@ def mean_with_interval(
         F.max("value").alias("high"),
     )
     # Floating-point error could push the mean of a constant resample just outside the range of the values.
-    ends = [F.expr(f"least(greatest(ends[{end}], low), high) AS {name}") for end, name in enumerate(("ci_low", "ci_high"))]
+    ends = [
+        F.expr(f"least(greatest(ends[{end}], low), high) AS {name}") for end, name in enumerate(("ci_low", "ci_high"))
+    ]
     return join_on_groups(exact, intervals, keys).select(*keys, "row_count", "mean", *ends)

@@ -110,9 +110,13 @@ def density_curve(rows: DataFrame, value: str, points: int = 200) -> DataFrame:
     binning = Binning.fit(sample)
     bandwidth = _sample_deviation(sample, binning.rows) * binning.rows**-0.2 if binning.span > 0 else 1.0
     place = F.col("point") * binning.span / (points - 1) + binning.low
-    terms = sample.table.where(F.lit(binning.span > 0)).withColumn("point", F.expr(f"explode(sequence(0, {points - 1}))"))
+    terms = sample.table.where(F.lit(binning.span > 0)).withColumn(
+        "point", F.expr(f"explode(sequence(0, {points - 1}))")
+    )
     mean_kernel = F.sum(F.col("copies") * normal_density(place, F.col("value"), bandwidth)) / F.sum("copies")
-    curve = terms.groupBy("point").agg(F.when(mean_kernel < SMALLEST_DENSITY, 0.0).otherwise(mean_kernel).alias("density"))
+    curve = terms.groupBy("point").agg(
+        F.when(mean_kernel < SMALLEST_DENSITY, 0.0).otherwise(mean_kernel).alias("density")
+    )
     area = binning.rows * binning.span / max(binning.bins, 1)
     return curve.select("point", place.alias(value), "density", (F.col("density") * area).alias("scaled_count"))
 
@@ -130,7 +134,9 @@ def joint_counts(rows: DataFrame, first: str, second: str) -> DataFrame:
     """
     names = (first, second)
     pairs = materialize(group_count(rows.where(is_finite(first) & is_finite(second)), names, "_rows"))
-    fitted = concurrently(rows.sparkSession, lambda name: Binning.fit(Frequencies.of(pairs, name, weight="_rows")), names)
+    fitted = concurrently(
+        rows.sparkSession, lambda name: Binning.fit(Frequencies.of(pairs, name, weight="_rows")), names
+    )
     binnings = dict(zip(names, fitted))
     axes = [f"{name}_bin" for name in names]
     binned = pairs.withColumns({f"{name}_bin": binning.bin_of(name) for name, binning in binnings.items()})

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.runtime import parallelism
+from tablewright.runtime import materialize_counted, parallelism
 
 # A key that yields more pairs than this is cut into tiles of about this many.
 TILE_PAIRS = 100_000
@@ -15,9 +15,20 @@ MAX_TILES_PER_KEY = 1 << 16
 # The tiling plan is broadcast. It lists this many key hashes at most, so any other key holds under 0.01% of the work.
 MAX_HOT_KEYS = 10_000
 MAX_INLINE_VALUES = 1_000
+MAX_BROADCAST_BYTES = 8 << 20
 
 
-def join_on_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def broadcast_if_small(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Materialize one side of a join, and mark it for broadcast if its measured size allows.
+
+    Left to itself, Spark would shuffle the large side before it finds out. A side that is too large joins by shuffle,
+    where Spark splits skewed partitions.
+    """
+    stored, _, size = materialize_counted(side, F.sum(F.octet_length(F.struct("*").cast("string"))))
+    return F.broadcast(stored) if (size or 0) <= max_bytes else stored.hint("merge")
+
+
+def join_on_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach a table with one row per group to ``rows``; null is a key like any other.
 
     Without keys, ``per_group`` is the single row of a whole-table aggregate and is read as a scalar.
@@ -27,19 +38,16 @@ def join_on_groups(rows: DataFrame, per_group: DataFrame, keys: Sequence[str], h
         return rows.withColumn("_whole", whole).select("*", "_whole.*").drop("_whole")
     renamed = {key: f"_group_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return rows.join(per_group.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    return rows.join(broadcast_if_small(per_group.withColumnsRenamed(renamed)), condition).drop(*renamed.values())
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, value: str, order: str = "row_id") -> DataFrame:
     """Add the ``value`` that ``lookup`` holds for each row's key, keeping the number of rows.
 
     The last entry in ``order`` wins for a repeated key, even if its value is null. Null and unknown keys give null.
-    Spark broadcasts the lookup if its measured size allows, and otherwise splits skewed partitions of ``rows``.
     """
     latest = lookup.where(F.col(key).isNotNull()).groupBy(key).agg(F.max_by(value, order).alias(value))
-    # Adaptive skew handling needs a shuffle right below the join, so the aggregate's partitioning must not be reused.
-    latest = latest.select(F.struct(key).alias("_key"), value)
-    return rows.join(latest, F.struct(key) == F.col("_key"), "left").drop("_key")
+    return rows.join(broadcast_if_small(latest), key, "left")
 
 
 def salted_join(
@@ -103,6 +111,8 @@ def _plan_grids(sizes: DataFrame, tile_pairs: int) -> DataFrame:
 
 def _spread(rows: DataFrame, key: str, grids: DataFrame, slices: str, copies: str, tile: str) -> DataFrame:
     """Give each row one of its key's ``slices``, copy it ``copies`` times and shuffle the copies by key and tile."""
+    # A fixed number keeps Spark from merging partitions whose input is small but whose output is not.
+    partitions = max(parallelism(rows.sparkSession), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # The salt must not depend on the order of rows, which may differ when a lost task runs again.
     salt = F.xxhash64(*(rows[name] for name in rows.columns), F.spark_partition_id())
     return (
@@ -112,7 +122,7 @@ def _spread(rows: DataFrame, key: str, grids: DataFrame, slices: str, copies: st
         .withColumn("_copy", F.expr(f"explode(sequence(0, {copies} - 1))"))
         .withColumn("_tile", F.struct(F.col(key).alias("key"), F.expr(tile).alias("number")))
         .drop("_hash", "_rows", "_slice", "_copy")
-        .repartition(parallelism(rows.sparkSession), "_tile")
+        .repartition(partitions, "_tile")
     )
 
 

@@ -53,7 +53,9 @@ def _both_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def age_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twelve extended features of labelled and unlabelled specimens in one table; missing entries stay null."""
     kept = ["weight5", "weight_ratio"]
-    table = assemble(with_feature_columns(_both_tables(spark, data_dir)), EXTENDED_FEATURES, "age", keep=["source", *kept])
+    table = assemble(
+        with_feature_columns(_both_tables(spark, data_dir)), EXTENDED_FEATURES, "age", keep=["source", *kept]
+    )
     return table.select("source", "row_id", *kept, "features", "label")
 
 

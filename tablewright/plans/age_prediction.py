@@ -36,7 +36,9 @@ NETWORK = Mlp(hidden_layers=(64, 128, 64), activation="tanh", max_epochs=10_000,
 NETWORK_GRID = {"batch_size": (512, 1024)}
 
 
-def read_labelled(spark: SparkSession, path: str, share: float, features: tuple[str, ...] = BASIC_FEATURES) -> DataFrame:
+def read_labelled(
+    spark: SparkSession, path: str, share: float, features: tuple[str, ...] = BASIC_FEATURES
+) -> DataFrame:
     """The usable rows of a labelled CSV, with their roles and folds."""
     specimens = read_csv(spark, path, schemas.AGE_TRAIN, position_column="row_id")
     return holdout_split(usable(specimen_features(specimens, features)), share)

@@ -39,7 +39,10 @@ def sweep_age_neighbors(
 
     def error_curves(p: int) -> dict[tuple[str, int], float]:
         model = KnnRegressor(MAX_NEIGHBORS, p=p).fit(in_role(labelled, TRAIN))
-        return {(row.weights, row.k): row.rmse for row in model.error_curves(in_role(labelled, HOLDOUT), rounded=True).collect()}
+        return {
+            (row.weights, row.k): row.rmse
+            for row in model.error_curves(in_role(labelled, HOLDOUT), rounded=True).collect()
+        }
 
     # One neighbour join per metric serves every trial.
     errors = dict(zip(ORDERS, concurrently(spark, error_curves, ORDERS)))
@@ -51,7 +54,10 @@ def sweep_age_neighbors(
     sweep = Sweep(NEIGHBOR_SPACE, f"{output_dir}/trials", subject, maximize=False, random_trials=5, seed=SEED)
     finished = sweep.run(spark, holdout_error, trials)
     best = sweep.ranked(finished)[:1]
-    rows = [(trial.trial, *(trial.params[name] for name in NEIGHBOR_SPACE), trial.score, trial in best) for trial in finished]
+    rows = [
+        (trial.trial, *(trial.params[name] for name in NEIGHBOR_SPACE), trial.score, trial in best)
+        for trial in finished
+    ]
     return small_table(spark, rows, "trial int, k int, weights string, p int, rmse double, is_best boolean")
 
 

@@ -20,7 +20,9 @@ from tablewright.sources.delimited import read_csv
 
 def _read(spark: SparkSession, departments_path: str, *employee_paths: str) -> tuple[DataFrame, DataFrame]:
     inputs = [(departments_path, schemas.DEPARTMENTS), *((path, schemas.EMPLOYEES) for path in employee_paths)]
-    departments, *shards = concurrently(spark, lambda source: read_csv(spark, *source, position_column="row_id"), inputs)
+    departments, *shards = concurrently(
+        spark, lambda source: read_csv(spark, *source, position_column="row_id"), inputs
+    )
     return nullify_missing(departments), nullify_missing(union_tagged(dict(enumerate(shards)), "file"))
 
 

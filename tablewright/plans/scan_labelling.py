@@ -58,7 +58,11 @@ def load_scan_matrix(spark: SparkSession, input_path: str, output_dir: str) -> D
 
 
 def label_scans_by_density(
-    spark: SparkSession, input_path: str, output_dir: str, eps: float = DENSITY.eps, min_samples: int = DENSITY.min_samples
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    eps: float = DENSITY.eps,
+    min_samples: int = DENSITY.min_samples,
 ) -> DataFrame:
     """DBSCAN on the raw readings under Chebyshev distance. Returns each scan's kind and label; noise shares one label."""
     scans = _read_scans(spark, input_path, output_dir)
@@ -101,27 +105,39 @@ def sweep_scan_clusters(
         layout, clusterer = tuned.configured(params)
         layouts = layout.layouts(shared, {"embedding": layout.n_components, "chart": 3})
         scored, table = cluster_and_score(materialize(scans.join(layouts, "row_id")), clusterer), unique_name("labels")
-        kept = project(scored.rows.withColumnRenamed("row_id", "scan_id"), ["scan_id", "embedding"], ["exemplar_id", "label", "chart"])
+        kept = project(
+            scored.rows.withColumnRenamed("row_id", "scan_id"),
+            ["scan_id", "embedding"],
+            ["exemplar_id", "label", "chart"],
+        )
         kept.write.parquet(f"{output_dir}/charts/table={table}")
         return scored.silhouette, {"label_count": scored.label_count, "table": table}
 
     subject = f"{method} on {input_path}"
-    sweep = Sweep({**LAYOUT_SPACE, **tuned.space}, f"{output_dir}/trials", subject, maximize=True, parallel=parallel, seed=SEED)
+    sweep = Sweep(
+        {**LAYOUT_SPACE, **tuned.space}, f"{output_dir}/trials", subject, maximize=True, parallel=parallel, seed=SEED
+    )
     finished = [trial for trial in sweep.ranked(sweep.run(spark, silhouette, trials)) if not trial.failure]
     rows = [(t.details["table"], t.trial, json.dumps(t.params), t.score, t is finished[0]) for t in finished]
     outcomes = small_table(spark, rows, "table string, trial int, params string, silhouette double, is_best boolean")
     labels = spark.read.parquet(f"{output_dir}/charts").join(F.broadcast(outcomes), "table")
-    return project(labels, ["trial", "scan_id", "params", "embedding"], ["exemplar_id", "label", "silhouette", "is_best"])
+    return project(
+        labels, ["trial", "scan_id", "params", "embedding"], ["exemplar_id", "label", "silhouette", "is_best"]
+    )
 
 
 def compare_scan_clusterers(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Run all ten methods on one shared embedding, rank them by silhouette, and write the winner's labels."""
     embedded = _embed(_read_scans(spark, input_path, output_dir), COMPARISON_LAYOUT)
     results = concurrently(spark, lambda clusterer: cluster_and_score(embedded, clusterer), COMPARED.values())
-    ranking: list[tuple[str, ScoredLabels]] = sorted(zip(COMPARED, results), key=lambda entry: -(entry[1].silhouette or 0))
+    ranking: list[tuple[str, ScoredLabels]] = sorted(
+        zip(COMPARED, results), key=lambda entry: -(entry[1].silhouette or 0)
+    )
     _write_labels(ranking[0][1].rows, output_dir)
     rows = [
         (name, json.dumps(asdict(COMPARED[name])), scored.label_count, scored.silhouette, rank, rank == 1)
         for rank, (name, scored) in enumerate(ranking, 1)
     ]
-    return small_table(spark, rows, "method string, params string, label_count int, silhouette double, rank int, is_best boolean")
+    return small_table(
+        spark, rows, "method string, params string, label_count int, silhouette double, rank int, is_best boolean"
+    )

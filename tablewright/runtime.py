@@ -112,14 +112,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def parallelism(spark: SparkSession) -> int:
-    """The number of partitions for a stage whose work is far larger than its input suggests."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """How many tasks a stage needs to keep the cluster busy."""
+    return spark.sparkContext.defaultParallelism
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster if it has fewer files than there are cores; larger scans are left unshuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if len(rows.inputFiles()) < cores else rows
+    """Spread a scan that is too small to split over all cores. A larger scan is left unshuffled."""
+    cores = parallelism(rows.sparkSession)
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def concurrently(

@@ -98,7 +98,9 @@ def read_matrix(spark: SparkSession, path: str) -> Matrix:
     """
     key, *readings = read_header(spark, path)
     rows = read_csv(spark, path, {key: "bigint", **dict.fromkeys(readings, "float")})
-    checked_key = F.coalesce(column(key), F.raise_error(F.lit(f"a row of {path} has no whole number in its first column")))
+    checked_key = F.coalesce(
+        column(key), F.raise_error(F.lit(f"a row of {path} has no whole number in its first column"))
+    )
     rows = rows.select(checked_key.alias("row_id"), vector(readings, "float").alias("features"))
     numbered = number_rows(rows, ["row_id"], "position").select("row_id", "position", "features")
     usable = all_finite("features")

@@ -31,12 +31,16 @@ def score_arriving_specimens(
     The labelled rows, in the same ``file_format``, are indexed once per run. They stay distributed: every batch is
     joined with the index blocks that it needs.
     """
-    labelled = read_csv(spark, train_path, schemas.AGE_TRAIN) if file_format == "csv" else spark.read.parquet(train_path)
+    labelled = read_csv(
+        spark, train_path, schemas.AGE_TRAIN
+    ) if file_format == "csv" else spark.read.parquet(train_path)
     model = NEIGHBORS.fit(usable(specimen_features(labelled)))
 
     def score(specimens: DataFrame, batch: int) -> None:
         age = round_half_even("prediction").alias("predicted_age")
-        commit_batch(model.transform(specimens).select("row_id", F.col("prediction").alias("estimate"), age), output_path, batch)
+        commit_batch(
+            model.transform(specimens).select("row_id", F.col("prediction").alias("estimate"), age), output_path, batch
+        )
 
     arriving = specimen_features(read_arrivals(spark, input_dir, schemas.AGE_TEST, file_format, files_per_batch))
     run_stream(arriving.writeStream.foreachBatch(score), checkpoint_path, poll_seconds)

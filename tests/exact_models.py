@@ -45,7 +45,9 @@ def nearest_standardised_mean(points, labels, queries):
 
 def macro_f1(labels, predictions):
     def f1(name):
-        return 2 * ((labels == name) & (predictions == name)).sum() / ((labels == name).sum() + (predictions == name).sum())
+        return 2 * ((labels == name) & (predictions == name)).sum() / (
+            (labels == name).sum() + (predictions == name).sum()
+        )
 
     return np.mean([f1(name) for name in np.union1d(labels, predictions)])
 
@@ -99,7 +101,9 @@ def boosted_classes(settings, points, labels):
             for side in sides:
                 grow(side, depth + 1, column, gradient, hessian)
         else:
-            scores[rows, column] -= settings.learning_rate * gradient[rows].sum() / (hessian[rows].sum() + settings.l2_penalty)
+            scores[rows, column] -= settings.learning_rate * gradient[rows].sum() / (
+                hessian[rows].sum() + settings.l2_penalty
+            )
 
     for _ in range(settings.n_estimators):
         chances = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)

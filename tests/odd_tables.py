@@ -9,15 +9,39 @@ import pyarrow.parquet as pq
 
 from tablewright.sources import schemas
 
-ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "float": pa.float32(), "string": pa.string()}
+ARROW_TYPES = {
+    "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "float": pa.float32(), "string": pa.string()
+}
 TABLES = schemas.BY_TABLE | {
     "documents": {"doc_id": "bigint", "text": "string"},
     "part": {"p_partkey": "bigint", "p_brand": "string", "p_retailprice": "double"},
 }
-NAMES = ["TBA"] * 7 + ["", " ", "Ash, B.", 'Jo "J" K.', "back\\slash\\", "two\nlines", "cr\r\nlf", "\r", "é", "é", "～", "😀", "#1"]
+NAMES = ["TBA"] * 7 + [
+    "", " ", "Ash, B.", 'Jo "J" K.', "back\\slash\\", "two\nlines", "cr\r\nlf", "\r", "é", "é", "～", "😀", "#1"
+]
 FARE_LINES = [
-    "Ticket,Fare", "", "A1,30", "A1,30.5", '"B,2","31"', '"say ""hi""",-4.25', ",", '"",""', " pad ,99", "007,", '"open,5',
-    'mid"quote,5', "1,2,3", "alone", "A,1e3", "A,.5", "A,5.", "A, 5", "A,٣٤", '"two\nlines",40', "A,40\n", '"' + 'x""' * 3000 + '",77',
+    "Ticket,Fare",
+    "",
+    "A1,30",
+    "A1,30.5",
+    '"B,2","31"',
+    '"say ""hi""",-4.25',
+    ",",
+    '"",""',
+    " pad ,99",
+    "007,",
+    '"open,5',
+    'mid"quote,5',
+    "1,2,3",
+    "alone",
+    "A,1e3",
+    "A,.5",
+    "A,5.",
+    "A, 5",
+    "A,٣٤",
+    '"two\nlines",40',
+    "A,40\n",
+    '"' + 'x""' * 3000 + '",77',
 ]
 TEXTS = ["", "a b a", "A a\tb\x1cb", "b c\u0085c  c\r\n", "zero​width a.", "😀 😀"]
 NOT_FINITE = [math.nan, math.inf, -math.inf]

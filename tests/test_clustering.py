@@ -37,7 +37,9 @@ def cluster(spark, method, points):
 def rings(count=600):
     random, truth = np.random.default_rng(0), np.arange(count) % 2
     angles = random.uniform(0, 2 * np.pi, count)
-    return (2 + 4 * truth[:, None]) * np.column_stack([np.cos(angles), np.sin(angles)]) + random.normal(0, 0.1, (count, 2)), truth
+    return (2 + 4 * truth[:, None]) * np.column_stack(
+        [np.cos(angles), np.sin(angles)]
+    ) + random.normal(0, 0.1, (count, 2)), truth
 
 
 @pytest.mark.parametrize("method", EVERY_METHOD, ids=lambda method: type(method).__name__)
@@ -64,7 +66,8 @@ def test_bisecting_strategy_decides_which_cluster_splits(spark):
 
 
 @pytest.mark.parametrize(
-    "covariance, init", [("spherical", "kmeans"), ("diag", "k-means++"), ("full", "random_from_data"), ("full", "random")]
+    "covariance, init",
+    [("spherical", "kmeans"), ("diag", "k-means++"), ("full", "random_from_data"), ("full", "random")],
 )
 def test_mixture_separates_a_narrow_cloud_from_the_wide_one_around_it(spark, covariance, init):
     truth = np.arange(900) % 2
@@ -84,7 +87,9 @@ def test_linkages_against_the_textbook_method(spark, linkage):
     expected, gaps = exact.agglomerative(points, 6, linkage), brute.distances(points, points)
     merged = merge_closest(gaps**2 / 2 if linkage == "ward" else gaps, np.ones(len(points)), linkage, 6)
     assert first_seen(merged) == first_seen(expected)
-    assert sum_of_squares(points, cluster(spark, Agglomerative(6, linkage), points)) <= 1.1 * sum_of_squares(points, expected)
+    assert sum_of_squares(
+        points, cluster(spark, Agglomerative(6, linkage), points)
+    ) <= 1.1 * sum_of_squares(points, expected)
 
 
 def test_single_linkage_is_exact_with_ties_and_copies(spark):
@@ -103,7 +108,9 @@ def test_birch_summaries_respect_the_threshold(spark):
     assert adjusted_rand(by_row(result, "cluster"), truth) == 1
 
 
-@pytest.mark.parametrize("affinity, assignment", [("rbf", "cluster_qr"), ("rbf", "kmeans"), ("nearest_neighbors", "discretize")])
+@pytest.mark.parametrize(
+    "affinity, assignment", [("rbf", "cluster_qr"), ("rbf", "kmeans"), ("nearest_neighbors", "discretize")]
+)
 def test_spectral_clustering_separates_rings(spark, affinity, assignment):
     points, truth = rings()
     method = Spectral(2, affinity, gamma=1.0, graph_neighbors=20, assign_labels=assignment)
@@ -114,7 +121,9 @@ def test_spectral_cut_of_one_connected_cloud_is_close_to_the_exact_one(spark):
     points = np.random.default_rng(0).uniform(0, 8, (900, 2))
     labels = cluster(spark, Spectral(5, gamma=1.7, assign_labels="cluster_qr"), points)
     assert len(set(labels)) == 5
-    assert exact.normalized_cut(points, labels, 1.7) <= exact.normalized_cut(points, exact.spectral(points, 5, 1.7), 1.7) + 0.1
+    assert exact.normalized_cut(points, labels, 1.7) <= exact.normalized_cut(
+        points, exact.spectral(points, 5, 1.7), 1.7
+    ) + 0.1
 
 
 def test_affinity_propagation_costs_no_more_than_the_full_method(spark):
@@ -122,7 +131,9 @@ def test_affinity_propagation_costs_no_more_than_the_full_method(spark):
     chosen = by_row(AffinityPropagation(damping=0.8).fit_predict(to_frame(spark, points)), "exemplar_id")
     exemplars = np.searchsorted(row_ids(len(points)), np.unique(chosen))
     assert (np.unique(chosen)[brute.distances(points[exemplars], points).argmin(axis=0)] == chosen).all()
-    assert exact.exemplar_cost(points, exemplars) <= 1.1 * exact.exemplar_cost(points, exact.affinity_exemplars(points, 0.8))
+    assert exact.exemplar_cost(points, exemplars) <= 1.1 * exact.exemplar_cost(
+        points, exact.affinity_exemplars(points, 0.8)
+    )
 
 
 def test_dbscan_is_exact_at_every_radius(spark):
@@ -142,7 +153,9 @@ def test_a_row_between_two_clusters_follows_the_lower_or_the_nearer_one(spark):
 
 
 @pytest.mark.parametrize(
-    "method", [Hdbscan(12, 6), Hdbscan(25, 10, "chebyshev", 0.4), Hdbscan(12, 6, finish_edges=300)], ids=["plain", "scaled", "joins"]
+    "method",
+    [Hdbscan(12, 6), Hdbscan(25, 10, "chebyshev", 0.4), Hdbscan(12, 6, finish_edges=300)],
+    ids=["plain", "scaled", "joins"],
 )
 def test_hdbscan_is_exact(spark, method):
     points = np.vstack([awkward_points(150, width=2), blobs([120, 80, 60, 40, 30, 20], width=2, spread=7, seed=3)[0]])

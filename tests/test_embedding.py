@@ -30,7 +30,9 @@ def test_patches_hold_the_exact_symmetric_graph(spark):
     ranked, distance = nearest(points, points, 6)
     expected = distance.sum(axis=1) + np.bincount(ranked.ravel(), distance.ravel())
     assert patches.count > 3
-    np.testing.assert_allclose(by_row(patches.to_rows(totals, "row_id bigint, total double"), "total"), expected, rtol=1e-5)
+    np.testing.assert_allclose(
+        by_row(patches.to_rows(totals, "row_id bigint, total double"), "total"), expected, rtol=1e-5
+    )
 
 
 @pytest.mark.parametrize("method", [Umap(n_neighbors=20), Tsne()], ids=["umap", "tsne"])

@@ -42,7 +42,9 @@ def test_radius_scan_counts_exactly_and_marks_the_best_radius(spark, medium_dir,
 def test_raw_kmeans_reports_distances_to_its_own_means(spark, medium_dir, scans):
     result = in_order(scan_structure.kmeans_of_raw_scans(spark, medium_dir), scans)
     assert result.label.tolist() == brute.first_seen(result.label.values) and result.label.max() == 18
-    np.testing.assert_allclose(result.distance, np.linalg.norm(scans - scans.groupby(result.label).transform("mean"), axis=1))
+    np.testing.assert_allclose(
+        result.distance, np.linalg.norm(scans - scans.groupby(result.label).transform("mean"), axis=1)
+    )
     np.testing.assert_allclose(result.inertia, (result.distance**2).sum())
     serial = [exact.lloyd(scans.values, 19, np.random.default_rng(seed)) for seed in range(5)]
     assert result.inertia.max() <= np.median([brute.sum_of_squares(scans.values, labels) for labels in serial])
@@ -64,7 +66,9 @@ def test_single_linkage_merges_and_clusters(spark, medium_dir, scans, tmp_path):
 
 
 def test_scan_layout_keeps_neighbours(spark, medium_dir, scans):
-    assert brute.trustworthiness(scans.values, in_order(scan_structure.scan_layout(spark, medium_dir), scans).values) > 0.95
+    assert brute.trustworthiness(
+        scans.values, in_order(scan_structure.scan_layout(spark, medium_dir), scans).values
+    ) > 0.95
 
 
 def test_crop_layout_keeps_neighbours(spark, medium_dir):
@@ -76,7 +80,9 @@ def test_crop_layout_keeps_neighbours(spark, medium_dir):
 def test_approximate_graph_finds_nearly_all_true_neighbours(spark, medium_dir):
     plots = finite_rows(medium_dir, "crop_train", list(CROP_FEATURES))
     edges = in_order(crop_features.approx_neighbor_graph(spark, medium_dir), plots)
-    np.testing.assert_allclose(edges.distance, np.linalg.norm(plots.loc[edges.index].values - plots.loc[edges.neighbor_id], axis=1))
+    np.testing.assert_allclose(
+        edges.distance, np.linalg.norm(plots.loc[edges.index].values - plots.loc[edges.neighbor_id], axis=1)
+    )
     true_limit = brute.nearest(plots.values, plots.values, 17)[1][:, -1:]
     assert (edges.distance.values.reshape(-1, 16) <= true_limit + 1e-9).mean() >= 0.9
 

@@ -43,7 +43,9 @@ def test_survivors_arrive_in_order_of_age(spark, small_dir, many_partitions):
 )
 def test_no_product_no_single_partition_and_no_row_udf(spark, small_dir, capsys, report):
     plan = plan_of(report(spark, small_dir), capsys)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython") if step in plan]
+    assert not [
+        step for step in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython") if step in plan
+    ]
 
 
 def test_passes_merge_in_a_tree_and_survive_losing_the_cache(spark, monkeypatch):

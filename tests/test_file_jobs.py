@@ -35,7 +35,9 @@ def test_passenger_file_keeps_unknown_columns_and_needs_the_known_ones(spark, tm
     assert cleaned.columns == ["survived", "pclass1", "pclass2", "pclass3", "age", "Note"]
     assert_same_rows(cleaned.collect(), [(1, 0, 1, 0, "old", "a"), (1, 0, 0, 0, "young", "c")])
     with pytest.raises(ValueError, match="cabin"):
-        passengers.clean_passenger_file(spark, write(tmp_path / "bad.csv", raw.replace("Cabin", "Room")), str(tmp_path / "no"))
+        passengers.clean_passenger_file(
+            spark, write(tmp_path / "bad.csv", raw.replace("Cabin", "Room")), str(tmp_path / "no")
+        )
 
 
 def test_top_earner_ties_go_to_the_earlier_record(spark, tmp_path):
@@ -67,7 +69,10 @@ def specimens(tmp_path):
         (age_prediction.predict_age_by_neighbors, {}),
         (age_prediction.predict_age_by_svr, {"holdout_share": 0.1}),
         (age_prediction.search_age_svr, {"grid": {"kernel": ["poly", "sigmoid"], "degree": [2], "tol": [0.01]}}),
-        (age_prediction.search_age_network, {"grid": {"hidden_layers": [(8,), (9, 9)], "learning_rate": [0.05], "max_epochs": [400]}}),
+        (
+            age_prediction.search_age_network,
+            {"grid": {"hidden_layers": [(8,), (9, 9)], "learning_rate": [0.05], "max_epochs": [400]}},
+        ),
     ],
     ids=["neighbors", "svr", "svr-search", "network-search"],
 )
@@ -131,7 +136,9 @@ def scans(tmp_path):
     rows = pd.DataFrame(points.astype(np.float32)).add_prefix("reading")
     rows.loc[1, "reading2"] = np.nan
     rows.insert(0, "key", np.arange(300) * 10)
-    return (write(tmp_path / "scans.csv", rows[::-1]), str(tmp_path / "out")), np.delete(points, 1, 0), np.delete(truth, 1)
+    return (
+        write(tmp_path / "scans.csv", rows[::-1]), str(tmp_path / "out")
+    ), np.delete(points, 1, 0), np.delete(truth, 1)
 
 
 @pytest.mark.parametrize(

@@ -11,7 +11,10 @@ from tablewright.functions.vectors import all_finite, distance, minkowski_order
 
 
 def evaluate(spark, expression, values, kind):
-    return [row[0] for row in spark.createDataFrame([(value,) for value in values], f"x {kind}").select(expression).collect()]
+    return [
+        row[0]
+        for row in spark.createDataFrame([(value,) for value in values], f"x {kind}").select(expression).collect()
+    ]
 
 
 def test_words_break_exactly_where_python_does(spark):
@@ -28,7 +31,9 @@ def test_whole_numbers(spark):
 
 def test_threshold_label_leaves_missing_values_unlabelled(spark):
     label = threshold_label("x", 65, "young", "old")
-    assert evaluate(spark, label, [64.9, 65.0, math.inf, math.nan, None], "double") == ["young", "old", "old", None, None]
+    assert evaluate(
+        spark, label, [64.9, 65.0, math.inf, math.nan, None], "double"
+    ) == ["young", "old", "old", None, None]
 
 
 def test_all_finite(spark):

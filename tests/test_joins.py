@@ -30,7 +30,8 @@ def test_pairs_of_one_huge_group_are_spread_over_the_tasks(spark):
 
 def test_lookup_takes_the_last_entry_even_if_null(spark):
     lookup = spark.createDataFrame(
-        [(1, 1, "old"), (5, 1, "new"), (2, 2, "old"), (3, 2, None), (4, None, "keyless")], "row_id int, key int, value string"
+        [(1, 1, "old"), (5, 1, "new"), (2, 2, "old"), (3, 2, None), (4, None, "keyless")],
+        "row_id int, key int, value string",
     )
     rows = spark.createDataFrame([(1,), (1,), (2,), (3,), (None,)], "key int")
     expected = [(1, "new"), (1, "new"), (2, None), (3, None), (None, None)]

@@ -40,10 +40,14 @@ def rms(errors):
     return np.sqrt(np.mean(errors**2))
 
 
-@pytest.mark.parametrize("settings", [KnnRegressor(5, "uniform", 1), KnnRegressor(17, "distance"), KnnRegressor(500, "distance")])
+@pytest.mark.parametrize(
+    "settings", [KnnRegressor(5, "uniform", 1), KnnRegressor(17, "distance"), KnnRegressor(500, "distance")]
+)
 def test_knn_equals_brute_force_and_skips_unusable_rows(spark, settings):
     (points, labels), queries = curved(300), np.vstack([curved(40, seed=1)[0], curved(300)[0][:3], [np.nan, 0, 0]])
-    predicted = by_row(settings.fit(to_frame(spark, points, label=labels)).transform(to_frame(spark, queries)), "prediction")
+    predicted = by_row(
+        settings.fit(to_frame(spark, points, label=labels)).transform(to_frame(spark, queries)), "prediction"
+    )
     assert predicted[-1] is None
     for prediction, ranked, distance in zip(predicted, *nearest(queries[:-1], points, settings.k, settings.p)):
         shares = None if settings.weights == "uniform" else distance == 0 if distance[0] == 0 else 1 / distance
@@ -52,7 +56,10 @@ def test_knn_equals_brute_force_and_skips_unusable_rows(spark, settings):
 
 def test_svr_agrees_with_the_dual_optimum(spark):
     (points, labels), (queries, truth) = curved(500), curved(200, seed=1)
-    learners = [Svr(kernel, c=1.2, epsilon=0.3, gamma=0.5, coef0=0.8, degree=5) for kernel in ("linear", "poly", "rbf", "sigmoid")]
+    learners = [
+        Svr(kernel, c=1.2, epsilon=0.3, gamma=0.5, coef0=0.8, degree=5)
+        for kernel in ("linear", "poly", "rbf", "sigmoid")
+    ]
     *models, sigmoid = Svr.fit_many(to_frame(spark, points, label=labels), [Fit(learner) for learner in learners])
     for learner, model in zip(learners, models):
         assert np.abs(model.predict(queries) - exact.dual_svr(learner, points, labels, queries)).mean() < 0.03
@@ -63,7 +70,9 @@ def test_svr_agrees_with_the_dual_optimum(spark):
 def test_network_beats_least_squares_on_held_out_rows(spark, activation):
     (points, labels), (queries, truth) = curved(1500), curved(300, seed=1)
     learner = Mlp((24, 24), activation, batch_size=128, learning_rate=0.02, max_epochs=150)
-    predicted = by_row(learner.fit(to_frame(spark, points, label=labels)).transform(to_frame(spark, queries)), "prediction")
+    predicted = by_row(
+        learner.fit(to_frame(spark, points, label=labels)).transform(to_frame(spark, queries)), "prediction"
+    )
     assert rms(predicted - truth) < 0.4 * rms(exact.least_squares(points, labels, queries) - truth)
     assert len(set(predicted[::9])) == 1
 
@@ -80,7 +89,9 @@ def plots(spark):
 def test_tree_has_the_leaves_of_exhaustive_best_first_growth(plots, monkeypatch, max_leaves, max_depth):
     monkeypatch.setattr(tree, "CELLS_PER_PASS", 7000)
     points, labels, fit = plots
-    leaves = fit(DecisionTree("entropy", max_depth=max_depth, min_samples_leaf=15, max_leaf_nodes=max_leaves)).leaves(points)
+    leaves = fit(
+        DecisionTree("entropy", max_depth=max_depth, min_samples_leaf=15, max_leaf_nodes=max_leaves)
+    ).leaves(points)
     expected = exact.best_first_leaves(points, labels, max_leaves, max_depth, 15)
     assert {tuple(np.flatnonzero(leaves == leaf)) for leaf in set(leaves)} == set(map(tuple, expected))
 
@@ -96,9 +107,14 @@ def test_each_tree_limit_shrinks_the_tree(plots):
 
 def test_balanced_weights_favour_rare_classes_and_random_splits_still_learn(plots):
     points, labels, fit = plots
-    rare = [(fit(DecisionTree(max_depth=1, class_weight=weights)).predict(points) == 3).sum() for weights in (None, "balanced")]
+    rare = [
+        (fit(DecisionTree(max_depth=1, class_weight=weights)).predict(points) == 3).sum()
+        for weights in (None, "balanced")
+    ]
     assert rare[0] < rare[1]
-    assert (fit(DecisionTree(splitter="random", max_features="sqrt", max_depth=9)).predict(points) == labels).mean() > 0.85
+    assert (
+        fit(DecisionTree(splitter="random", max_features="sqrt", max_depth=9)).predict(points) == labels
+    ).mean() > 0.85
 
 
 def test_boosting_equals_exhaustive_search_across_checkpoints_and_folds(spark, monkeypatch):
@@ -106,9 +122,13 @@ def test_boosting_equals_exhaustive_search_across_checkpoints_and_folds(spark, m
     points, labels = checkered(600)
     fold = np.arange(600, dtype=np.int32) % 3
     settings = BoostedTrees(n_estimators=5, max_depth=3, min_child_weight=6, min_gain=0.5)
-    whole, partial = BoostedTrees.fit_many(to_frame(spark, points, label=labels, fold=fold), [Fit(settings), Fit(settings, 1)])
+    whole, partial = BoostedTrees.fit_many(
+        to_frame(spark, points, label=labels, fold=fold), [Fit(settings), Fit(settings, 1)]
+    )
     assert (whole.predict(points) == exact.boosted_classes(settings, points, labels)).all()
-    assert (partial.predict(points[fold != 1]) == exact.boosted_classes(settings, points[fold != 1], labels[fold != 1])).all()
+    assert (
+        partial.predict(points[fold != 1]) == exact.boosted_classes(settings, points[fold != 1], labels[fold != 1])
+    ).all()
 
 
 def test_boosting_with_feature_sampling_beats_the_baseline_on_held_out_rows(spark):

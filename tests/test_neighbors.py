@@ -2,11 +2,11 @@ import numpy as np
 import pytest
 
 from tablewright.neighbors import index as index_module
-from tablewright.neighbors import silhouette
+from tablewright.neighbors import nearest, silhouette
 from tablewright.neighbors.copies import DistinctPoints
 from tablewright.neighbors.index import PointIndex
 from tablewright.neighbors.nearest import knn_join, neighbor_graph, with_core_distances
-from tablewright.neighbors.radius import radius_join
+from tablewright.neighbors.radius import RadiusSearch, radius_join
 from tablewright.neighbors.spanning_tree import spanning_tree
 from tests import points as brute
 from tests.compare import assert_same_rows
@@ -34,24 +34,42 @@ def test_neighbor_graph_with_few_rows_or_long_lists(spark, count, k):
     assert_same_rows(neighbor_graph(to_frame(spark, points), k).collect(), expected_graph(points, k) if count else [])
 
 
-def test_cells_split_into_several_blocks_once_the_directory_is_full(spark, monkeypatch):
+@pytest.fixture
+def few_cells(monkeypatch):
+    """Make a small table as large as any, by the standards of the index."""
     monkeypatch.setattr(index_module, "MAX_CELLS", 2)
     monkeypatch.setattr(index_module, "FAN_OUT", 2)
-    points = blobs([150, 150, 100])[0]
-    rows = to_frame(spark, points)
-    index = PointIndex.build(rows)
-    assert index.blocks.count > len(index.directory.value.rows)
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 20)
+
+
+def test_joins_stay_exact_when_cells_hold_many_blocks(spark, few_cells):
+    points, ids = awkward_points(), row_ids(450).tolist()
+    rows, matrix = to_frame(spark, points), brute.distances(points, points)
     assert_same_rows(neighbor_graph(rows, 5).collect(), expected_graph(points, 5))
-    ids = row_ids(len(points))
-    merges = [(int(ids[a]), int(ids[b]), gap) for a, b, gap in brute.kruskal(brute.distances(points, points))]
-    assert_same_rows(spanning_tree(index).collect(), merges)
+    assert radius_join(rows, 1.0).distinct().count() == radius_join(rows, 1.0).count() == np.triu(matrix <= 1, 1).sum()
+    merges = [(ids[a], ids[b], gap) for a, b, gap in brute.kruskal(matrix, rounded=True)]
+    tree = spanning_tree(PointIndex.build(rows, block_rows=40), rounded=True)
+    assert_same_rows(tree.drop("weight").collect(), merges)
+
+
+def test_a_search_in_a_large_cell_meets_only_nearby_blocks(spark, few_cells):
+    class CountingSearch(RadiusSearch):
+        def meet(self, other, cloud):
+            yield {"block": [other.number]}
+
+    index = PointIndex.build(to_frame(spark, np.random.default_rng(0).random((4000, 2))), block_rows=20)
+    met = index.search(lambda block, _, cells: CountingSearch(block, cells, 0.01, 2), "block int", team_blocks=1)
+    assert index.tree.cells < 5 and index.blocks.count >= 200
+    assert met.count() < 10 * index.blocks.count
 
 
 def test_knn_join_finds_neighbours_of_rows_far_from_the_indexed_ones(spark):
     points, queries = awkward_points(), np.vstack([awkward_points(90, seed=5), awkward_points()[:40], [[1e7] * 4]])
     ranked, distance = brute.nearest(queries, points, 4)
     ids = row_ids(len(points)).tolist()
-    expected = [(ids[q], r + 1, ids[ranked[q, r]], float(distance[q, r])) for q in range(len(queries)) for r in range(4)]
+    expected = [
+        (ids[q], r + 1, ids[ranked[q, r]], float(distance[q, r])) for q in range(len(queries)) for r in range(4)
+    ]
     assert_same_rows(knn_join(to_frame(spark, queries), to_frame(spark, points), 4).collect(), expected)
 
 
@@ -83,7 +101,7 @@ def test_spanning_tree_under_mutual_reachability(spark, order, k, alpha, limit):
     weights = np.maximum(matrix[:, first] / alpha, np.maximum.outer(core, core))
     ids = row_ids(len(points))[first].tolist()
     expected = [(ids[a], ids[b], weight) for a, b, weight in brute.kruskal(np.where(weights <= limit, weights, np.inf))]
-    assert_same_rows(spanning_tree(index, order, alpha, limit).collect(), expected)
+    assert_same_rows(spanning_tree(index, order, alpha, limit).drop("unrounded").collect(), expected)
 
 
 @pytest.mark.parametrize("labels", [1, 3, 60])

@@ -23,7 +23,9 @@ from tests.compare import assert_same_rows
 def samples():
     random = np.random.default_rng(0)
     mostly_one_value = np.where(random.random(5000) < 0.4, 1.0, random.exponential(size=5000))
-    return {"smooth": random.normal(size=30_001), "lumpy": mostly_one_value, "pair": np.array([3.0, -1.0]), None: np.ones(1)}
+    return {
+        "smooth": random.normal(size=30_001), "lumpy": mostly_one_value, "pair": np.array([3.0, -1.0]), None: np.ones(1)
+    }
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +36,9 @@ def readings(spark, samples):
 
 
 def test_exact_quantiles_across_many_runs(readings, samples, many_partitions):
-    expected = [(name, at, float(np.percentile(values, at))) for name, values in samples.items() for at in range(0, 101, 5)]
+    expected = [
+        (name, at, float(np.percentile(values, at))) for name, values in samples.items() for at in range(0, 101, 5)
+    ]
     assert_same_rows(Frequencies.of(readings, "value", ["series"]).quantiles().collect(), expected)
 
 
@@ -97,7 +101,9 @@ def test_constant_features_scale_to_zero_and_unseen_ones_to_null(spark, name):
 
 
 def test_cleaning_steps(spark):
-    rows = spark.createDataFrame([(1, 2.9, "a"), (None, math.inf, "b"), (0, math.nan, "")], "k int, x double, `s.t` string")
+    rows = spark.createDataFrame(
+        [(1, 2.9, "a"), (None, math.inf, "b"), (0, math.nan, "")], "k int, x double, `s.t` string"
+    )
     assert [row.k for row in cleaning.drop_where(rows, F.col("k") == 0).collect()] == [1, None]
     assert cleaning.drop_missing(rows.drop("k")).count() == 2
     assert cleaning.drop_missing(rows.drop("k"), finite=True).count() == 1
@@ -111,8 +117,12 @@ def test_cleaning_steps(spark):
 
 
 def test_categories_are_reused_for_later_rows(spark, tmp_path):
-    Categories.fit(spark.createDataFrame([("b",), ("a.1",), (None,), ("b",)], "g string"), "g").save(spark, str(tmp_path / "g"))
-    encoded = Categories.load(spark, str(tmp_path / "g")).to_columns(spark.createDataFrame([("b",), ("new",)], "g string"))
+    Categories.fit(
+        spark.createDataFrame([("b",), ("a.1",), (None,), ("b",)], "g string"), "g"
+    ).save(spark, str(tmp_path / "g"))
+    encoded = Categories.load(spark, str(tmp_path / "g")).to_columns(
+        spark.createDataFrame([("b",), ("new",)], "g string")
+    )
     assert (encoded.columns, encoded.collect()) == (["g_a.1", "g_b"], [(0, 1), (0, 0)])
 
 
@@ -123,7 +133,9 @@ def test_unions(spark):
 
 
 def test_aggregates_with_ties_and_nan(spark):
-    rows = spark.createDataFrame([(1, "p", 2.0), (1, "q", math.nan), (2, "q", 2.0), (2, None, 1.0)], "k int, c string, x double")
+    rows = spark.createDataFrame(
+        [(1, "p", 2.0), (1, "q", math.nan), (2, "q", 2.0), (2, None, 1.0)], "k int, c string, x double"
+    )
     assert_same_rows(group_max(rows, ["k"], "x", "x").collect(), [(1, 2.0), (2, 2.0)])
     assert rows_at_maximum(rows.dropna(subset="x"), "x").count() == 2
     table = pivot_mean(rows, "k", "c", "x")

@@ -22,7 +22,9 @@ TEXT = st.none() | st.text(st.sampled_from(list('a ,"\\\n\r\t#é😀')), max_siz
 def test_csv_keeps_every_value_but_missing_ones(spark, records):
     records = [*records, (None, None, None)]
     written = write_csv(spark.createDataFrame(records, "a string, b double, c string"), scratch_path(spark, "csv"))
-    assert_same_rows(written.collect(), [(a or None, None if b is None or math.isnan(b) else b, c or None) for a, b, c in records])
+    assert_same_rows(
+        written.collect(), [(a or None, None if b is None or math.isnan(b) else b, c or None) for a, b, c in records]
+    )
 
 
 def test_csv_keeps_null_rows_of_a_single_column(spark, tmp_path):
@@ -59,7 +61,9 @@ def test_csv_becomes_a_table_with_inferred_types_and_back(spark, tmp_path):
     table = unique_name("tickets")
     stored = catalog.csv_to_table(spark, str(tmp_path / "in.csv"), table)
     assert stored.dtypes == [("Ticket", "string"), ("Fare", "double"), ("Seats", "bigint")]
-    assert_same_rows(catalog.table_to_csv(spark, table, str(tmp_path / "out")).collect(), [("A,1", 7.5, 2), ("B", None, 3)])
+    assert_same_rows(
+        catalog.table_to_csv(spark, table, str(tmp_path / "out")).collect(), [("A,1", 7.5, 2), ("B", None, 3)]
+    )
 
 
 def test_creating_an_existing_table_fails_and_changes_nothing(spark):

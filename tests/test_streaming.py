@@ -44,4 +44,6 @@ def test_streamed_ages_equal_batch_predictions(spark, odd_dir, tmp_path):
     rows, train_path = load_table(spark, odd_dir, "age_test"), f"{odd_dir}/age_train.parquet"
     result = run_with_a_crash(lambda *paths: score_arriving_specimens(spark, train_path, *paths), rows, tmp_path)
     model = NEIGHBORS.fit(usable(specimen_features(spark.read.parquet(train_path))))
-    assert_same_rows(result.drop("predicted_age").collect(), model.transform(specimen_features(rows)).drop("features").collect())
+    assert_same_rows(
+        result.drop("predicted_age").collect(), model.transform(specimen_features(rows)).drop("features").collect()
+    )
