@@ -138,7 +138,7 @@ def map_batches(rows: DataFrame, work: Callable[[Block], Columns], schema: str)
 
 
 def map_records(records: DataFrame, work: Callable[..., Iterable[Columns]], schema: str) -> DataFrame:
-    """Call ``work`` with the fields of each record. Binary fields are unpacked on the way in and packed on the way out."""
+    """Call ``work`` with the fields of each record. Binary fields hold packed objects, on the way in and out."""
     return _map_partitions(records, lambda batches: (made for row in _records(batches) for made in work(*row)), schema)
 
 
@@ -156,13 +156,13 @@ def map_groups(
             yield from work(group)
 
     key = records.columns[0]
-    return _map_partitions(_deal(records, key, groups).sortWithinPartitions(key, *order), each_group, schema)
+    return _map_partitions(deal(records, key, groups).sortWithinPartitions(key, *order), each_group, schema)
 
 
 def map_cogroups(
-    left: DataFrame, right: DataFrame, groups: int, work: Callable[[list[tuple], list[tuple]], Columns], schema: str
+    left: DataFrame, right: DataFrame, work: Callable[[list[tuple], list[tuple]], Columns], schema: str
 ) -> DataFrame:
-    """Bring together the records of two tables that share their first column. Groups without a left side are skipped."""
+    """Bring together the records of two dealt tables by their first column. Groups without a left side are skipped."""
     ship_package(left.sparkSession)
     spark_schema, arrow_schema = _schemas(schema)
 
@@ -170,7 +170,7 @@ def map_cogroups(
         sides = [list(_records(table.to_batches())) for table in (first, second)]
         return pa.Table.from_batches([_to_batch(work(*sides), arrow_schema)] if sides[0] else [], arrow_schema)
 
-    first, second = (_deal(side, side.columns[0], groups).groupBy(side.columns[0]) for side in (left, right))
+    first, second = (side.groupBy(side.columns[0]) for side in (left, right))
     return first.cogroup(second).applyInArrow(each_group, spark_schema)
 
 
@@ -178,7 +178,7 @@ def _partitions(spark: SparkSession, groups: int) -> int:
     return max(1, min(groups, MAX_PARTITIONS, max(parallelism(spark), groups // GROUPS_PER_TASK)))
 
 
-def _deal(rows: DataFrame, key: str, groups: int) -> DataFrame:
+def deal(rows: DataFrame, key: str, groups: int) -> DataFrame:
     """Deal numbered groups evenly over partitions. Hashing would pile up a few, and Spark would merge small ones."""
     return rows.repartitionById(_partitions(rows.sparkSession, groups), key)
 
@@ -236,7 +236,7 @@ class Blocks:
             block = Block.from_arrow(table.drop_columns("block").sort_by(order), key[0].as_py())
             return pa.Table.from_batches([_to_batch({"block": [block.number], "data": [block]}, arrow_schema)])
 
-        numbered = _deal(rows.withColumn("block", number.cast("int")), "block", count)
+        numbered = deal(rows.withColumn("block", number.cast("int")), "block", count)
         return cls(numbered.groupBy("block").applyInArrow(one_block, spark_schema), count, total)
 
     @classmethod

@@ -97,7 +97,7 @@ def _median_squared_distance(summaries: Summaries) -> float:
 
 
 def _best_members(blocks: Blocks, centres: np.ndarray) -> Block:
-    """For the rows nearest to each centre, the one with the least squared distance to all: that closest to their mean."""
+    """Of the rows nearest to each centre, the one closest to their mean, which is their best exemplar."""
 
     def totals(block: Block) -> np.ndarray:
         member = nearest_centre(block["features"], centres)[0]

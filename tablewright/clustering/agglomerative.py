@@ -62,7 +62,7 @@ class Agglomerative:
 
 
 def merge_closest(heights: np.ndarray, weights: np.ndarray, linkage: str, clusters: int) -> np.ndarray:
-    """The cluster of each item, by following chains of nearest neighbours with Lance-Williams updates (Murtagh 1983)."""
+    """The cluster of each item, from nearest-neighbour chains with Lance-Williams updates (Murtagh 1983)."""
     heights, weights, merges, chain = np.maximum(heights, heights.T), weights.astype(np.float64), [], []
     np.fill_diagonal(heights, np.inf)
     while len(merges) < len(weights) - 1:
@@ -88,7 +88,7 @@ def merge_closest(heights: np.ndarray, weights: np.ndarray, linkage: str, cluste
 
 
 def single_linkage(rows: DataFrame, clusters: int) -> DataFrame:
-    """The exact single-linkage merges as ``src``, ``dst`` and ``distance``; ``is_cut`` marks the last ``clusters - 1``."""
+    """The exact merges as ``src``, ``dst`` and ``distance``; ``is_cut`` marks the last ``clusters - 1``."""
     distinct = DistinctPoints.of(rows)
     tree = spanning_tree(PointIndex.build(distinct.points, distinct.count), rounded=True)
     copies = distinct.owners().where("row_id != point").selectExpr("point", "row_id", "0D", "0D")

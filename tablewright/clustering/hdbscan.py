@@ -96,7 +96,7 @@ class Hdbscan:
             graph = store(merge_nodes(graph, components))
 
     def _contract_in_one_task(self, members: DataFrame, tree: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """``_contract`` for a tree of at most ``finish_edges`` edges. Remaining edges travel as members without copies."""
+        """``_contract`` for at most ``finish_edges`` edges. Those that remain travel as members without copies."""
         least = self.min_cluster_size
 
         def contract(member_table: pa.Table, edge_table: pa.Table) -> pa.Table:
@@ -157,7 +157,8 @@ class _ClusterTree:
 
     def entered_by(self, members: Block) -> np.ndarray:
         """The cluster that each member joins: the one that holds its leaf at its level."""
-        cluster, level, rising = np.searchsorted(self.leaves, members["node"]), members["level"], np.arange(members.size)
+        cluster, level = np.searchsorted(self.leaves, members["node"]), members["level"]
+        rising = np.arange(members.size)
         while len(rising):
             at = cluster[rising]
             rising = rising[(self.parent[at] != at) & (self.formed_at[self.parent[at]] <= level[rising])]

@@ -48,7 +48,10 @@ class Spectral:
             if blocks.rows == 0:
                 return no_labels(rows)
             summaries = Summaries.fit(blocks, self.max_summaries, self.n_clusters, self.seed)
-            directed = self._kernel_sums(blocks, summaries) if self.affinity == "rbf" else self._edge_counts(rows, summaries)
+            if self.affinity == "rbf":
+                directed = self._kernel_sums(blocks, summaries)
+            else:
+                directed = self._edge_counts(rows, summaries)
         cluster = self._assign(self._coordinates((directed + directed.T) / 2, summaries.weights), summaries.weights)
         return label_rows(rows, lambda points: cluster[summaries.member_of(points)])
 

@@ -93,7 +93,7 @@ class Summaries:
     def toward_centres(
         self, blocks: Blocks, combine: np.ufunc, of_distance: Callable[[np.ndarray], np.ndarray] | None = None
     ) -> np.ndarray:
-        """One pass for the matrix whose entry (a, b) is taken over the rows of a and their distances to the centre of b.
+        """One pass for the matrix whose entry (a, b) combines the distances from the rows of a to the centre of b.
 
         ``combine`` is ``np.add`` for the weighted sum or ``np.maximum`` for the largest, after ``of_distance`` if given.
         """

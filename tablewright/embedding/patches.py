@@ -8,19 +8,20 @@ still, and one shuffle that tells every patch where its halo has gone.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tablewright.blocks import BLOCK_SCHEMA, Block, Blocks, Columns, map_cogroups, map_groups
+from tablewright.blocks import BLOCK_SCHEMA, Block, Blocks, Columns, deal, map_cogroups, map_groups
 from tablewright.embedding.pca import PrincipalAxes
 from tablewright.neighbors.cells import Directory
 from tablewright.neighbors.copies import DistinctPoints
 from tablewright.neighbors.distances import CACHE_ENTRIES, Cloud, chunks
 from tablewright.neighbors.index import PointIndex
 from tablewright.neighbors.nearest import NearestSearch, block_rows_for, team_blocks_for
+from tablewright.runtime import materialize
 
 MAIL_SCHEMA = "block int, sender int, data binary"
 # A point's address is its block number, followed by this many bits for its place in the block.
@@ -80,7 +81,7 @@ def exchange(
             patch[0][-1], {sender: letter for _, sender, letter in sorted(inbox, key=lambda record: record[1])}
         )
 
-    return map_cogroups(patches.table, letters, patches.count, deliver, schema)
+    return map_cogroups(patches.table, deal(letters, "block", patches.count), deliver, schema)
 
 
 class _EdgeSearch(NearestSearch):
@@ -121,7 +122,10 @@ def _rows_by_block(addresses: np.ndarray) -> dict[int, np.ndarray]:
 
 
 def neighbor_patches(index: PointIndex, k: int, strengths: Strengths, symmetrize: Symmetrize) -> Blocks:
-    """The patches of the exact graph that links each indexed point to its k nearest, itself included."""
+    """The patches of the exact graph that links each indexed point to its k nearest, itself included.
+
+    They come dealt by block, so that all exchanges can share one shuffle of them.
+    """
 
     def assemble(records: Iterator[tuple]) -> Iterator[Columns]:
         own, outgoing = next(records)[-1]
@@ -148,10 +152,9 @@ def neighbor_patches(index: PointIndex, k: int, strengths: Strengths, symmetrize
         "block int, turn int, data binary",
         team_blocks=team_blocks_for(k),
     )
-    blocks = index.blocks
-    return Blocks(
-        map_groups(pieces, blocks.count, assemble, BLOCK_SCHEMA, order=["turn"]), blocks.count, blocks.rows
-    ).materialize()
+    count = index.blocks.count
+    patches = materialize(map_groups(pieces, count, assemble, BLOCK_SCHEMA, order=["turn"]))
+    return replace(index.blocks, table=deal(patches, "block", count))
 
 
 def solve_scales(

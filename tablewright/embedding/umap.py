@@ -26,6 +26,8 @@ from tablewright.embedding.patches import (
     solve_scales,
 )
 from tablewright.embedding.pca import PrincipalAxes
+from tablewright.neighbors.distances import lengths
+from tablewright.settings import require_between, require_positive
 
 NEGATIVE_RATE = 5
 GRADIENT_CLIP = 4.0
@@ -51,10 +53,8 @@ class Umap:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.n_neighbors < 2 or self.n_components < 1 or not 0 <= self.min_dist <= 1:
-            raise ValueError(f"need n_neighbors >= 2, n_components >= 1 and min_dist in 0..1: {self}")
-        if not 1 <= self.exchanges <= self.epochs:
-            raise ValueError(f"need between 1 and epochs exchanges: {self}")
+        require_positive(self, "n_components")
+        require_between(self, n_neighbors=(2, math.inf), min_dist=(0, 1), exchanges=(1, self.epochs))
 
     def fit_transform(self, rows: DataFrame) -> DataFrame:
         """``row_id`` and ``embedding`` for rows with ``row_id`` and finite ``features``."""
@@ -183,8 +183,8 @@ class _Descent:
             force = np.einsum("si,sij->ij", pull, gaps)
 
             near, others = own - own[0], positions[strangers] - own[0]
-            squares = np.einsum("ij,ij->i", others, others)[:, None] - 2 * others @ near.T + np.einsum("ij,ij->i", near, near)
-            np.maximum(squares, 1e-8, out=squares)
+            squares = np.add.outer(lengths(others, 2) ** 2, lengths(near, 2) ** 2) - 2 * others @ near.T
+            squares.clip(1e-8, np.inf, out=squares)
             push = np.minimum(2 * b / ((0.001 + squares) * (1 + a * squares**b)), GRADIENT_CLIP / np.sqrt(squares))
             force += (push_weights @ push)[:, None] * near - push.T @ (push_weights[:, None] * others)
 

@@ -57,7 +57,7 @@ def merge_nodes(graph: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def spanning_forest(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
-    """The rows of ``edges`` that form the minimum spanning forest, materialized. Each step at least halves the nodes."""
+    """The ``edges`` of the minimum spanning forest, materialized. Each step at least halves the nodes."""
     ship_package(edges.sparkSession)
     graph, size = materialize_counted(uncontracted(edges))
     found = []

@@ -17,7 +17,7 @@ from tablewright.runtime import materialize_counted
 
 @dataclass(frozen=True)
 class DistinctPoints:
-    """``points`` has each vector of ``rows`` once, under its lowest ``row_id``, with its number of rows as ``weight``."""
+    """``points`` has each vector of ``rows`` once, under its lowest ``row_id``, with its row count as ``weight``."""
 
     rows: DataFrame
     points: DataFrame

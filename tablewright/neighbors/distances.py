@@ -129,7 +129,7 @@ class Cloud:
             yield part, total, 1e-13 * total.max()
 
     def closest(self, queries: np.ndarray, radius: np.ndarray, order: float) -> tuple[np.ndarray, np.ndarray]:
-        """For each query, a near own point, and a lower bound on the distance to all that is sharp around ``radius``."""
+        """For each query, a near own point and a lower bound on all distances, which is sharp around ``radius``."""
         first, second, _ = self._factors_for(queries, radius)
         columns, least = np.empty(len(queries), np.intp), np.empty(len(queries))
         for part in chunks(len(queries), len(self.points), 2 * CACHE_ENTRIES):

@@ -29,7 +29,7 @@ BAND_ROWS = 262_144
 STRIP_ROWS = 1_024
 # An estimate starts from this many rows, or as many as this number of pairs allows if that is more.
 FIRST_SAMPLE = 2_000
-FIRST_SAMPLE_PAIRS = 3e8
+FIRST_SAMPLE_PAIRS = 1.5e9
 _SUMS = "labelling int, row_id bigint, own bigint, label bigint, total double, size bigint"
 
 
@@ -54,7 +54,7 @@ class _Labellings:
         share = min(1.0, sample_size / size)
         bands = math.ceil(size / BAND_ROWS)
         enough_tasks = min(parallelism(rows.sparkSession) / labellings / bands, size * share / 512)
-        lanes = math.ceil(max(size * share / LANE_ROWS, enough_tasks, 2))
+        lanes = math.ceil(max(size * share / LANE_ROWS, enough_tasks, 2 / labellings))
 
         lane = F.col("labelling") * lanes + F.pmod(F.xxhash64("row_id"), F.lit(lanes))
         scored = Blocks.pack(sample_share(rows, share), lane, labellings * lanes, math.ceil(size * share)).table

@@ -69,8 +69,7 @@ class Binning:
         at = {row.percent: row.quantile_value for row in sample.quantiles([0, 25, 75, 100]).collect()}
         if not at:
             return cls(rows=0, low=0.0, span=0.0, bins=0)
-        rows = sample.table.agg(F.sum("copies")).first()[0]
-        span, spread = at[100] - at[0], at[75] - at[25]
+        rows, span, spread = sample.rows, at[100] - at[0], at[75] - at[25]
         sturges = math.ceil(math.log2(rows) + 1)
         freedman_diaconis = math.ceil(span * math.cbrt(rows) / (2 * spread)) if spread > 0 else 0
         return cls(rows, at[0], span, max(sturges, freedman_diaconis) if span > 0 else 1)
@@ -108,7 +107,7 @@ def density_curve(rows: DataFrame, value: str, points: int = 200) -> DataFrame:
     """
     sample = Frequencies.of(rows, value)
     binning = Binning.fit(sample)
-    bandwidth = _sample_deviation(sample, binning.rows) * binning.rows**-0.2 if binning.span > 0 else 1.0
+    bandwidth = _sample_deviation(sample, binning.low) * binning.rows**-0.2 if binning.span > 0 else 1.0
     place = F.col("point") * binning.span / (points - 1) + binning.low
     terms = sample.table.where(F.lit(binning.span > 0)).withColumn(
         "point", F.expr(f"explode(sequence(0, {points - 1}))")
@@ -121,10 +120,11 @@ def density_curve(rows: DataFrame, value: str, points: int = 200) -> DataFrame:
     return curve.select("point", place.alias(value), "density", (F.col("density") * area).alias("scaled_count"))
 
 
-def _sample_deviation(sample: Frequencies, rows: int) -> float:
-    mean = sample.table.agg(F.expr("sum(double(value) * copies) / sum(copies) AS mean"))
-    squares = join_on_groups(sample.table, mean, []).agg(F.expr("sum(copies * pow(value - mean, 2))")).first()[0]
-    return math.sqrt(squares / (rows - 1))
+def _sample_deviation(sample: Frequencies, origin: float) -> float:
+    """The standard deviation, from sums about one of the values, which keeps them from cancelling."""
+    offset, copies = F.col("value") - origin, F.col("copies")
+    total, squares = sample.table.agg(F.sum(copies * offset), F.sum(copies * offset * offset)).first()
+    return math.sqrt((squares - total**2 / sample.rows) / (sample.rows - 1))
 
 
 def joint_counts(rows: DataFrame, first: str, second: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.values import ColumnOrName
 from tablewright.operators.joins import salted_join
-from tablewright.runtime import materialize, side_by_side
+from tablewright.runtime import materialize_counted, side_by_side
 
 RUN = "_run"
 _PLACE = "_place_in_run"
@@ -29,11 +29,11 @@ def sorted_runs(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
 def number_and_count(rows: DataFrame, order: Sequence[ColumnOrName], name: str) -> tuple[DataFrame, int]:
     """As ``number_rows``, together with the number of rows."""
     place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    runs = materialize(sorted_runs(rows, order).withColumn(_PLACE, place))
-    sizes = dict(runs.groupBy(RUN).count().collect())
-    starts = list(accumulate((sizes.get(run, 0) for run in range(max(sizes, default=0) + 1)), initial=0))
+    runs, total, last_run = materialize_counted(sorted_runs(rows, order).withColumn(_PLACE, place), F.max(RUN))
+    sizes = dict(runs.groupBy(RUN).count().collect()) if last_run else {}
+    starts = accumulate((sizes.get(run, 0) for run in range(last_run or 0)), initial=0)
     number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{RUN}] + {_PLACE}")
-    return runs.withColumn(name, number).drop(RUN, _PLACE), starts[-1]
+    return runs.withColumn(name, number).drop(RUN, _PLACE), total
 
 
 def number_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "id") -> DataFrame:

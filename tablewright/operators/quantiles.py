@@ -11,21 +11,24 @@ from pyspark.sql import functions as F
 from tablewright.functions.values import ColumnOrName, column, is_finite
 from tablewright.operators.joins import join_on_groups
 from tablewright.operators.ordering import RUN, sorted_runs
-from tablewright.runtime import materialize
+from tablewright.runtime import materialize, materialize_counted
 
 EVERY_FIFTH_PERCENT = range(0, 101, 5)
+# Spark's exact percentile holds all distinct values of a group in one task, so it gets at most this many.
+MAX_AGGREGATED_VALUES = 250_000
 
 
 @dataclass(frozen=True)
 class Frequencies:
-    """How often each finite ``value`` occurs in each group (``copies``), stored in sorted runs.
+    """How often each finite ``value`` occurs in each group, as ``copies``.
 
-    Spark's own ``percentile`` holds all distinct values of a group in one task. Here equal values are combined before
-    the shuffle and a large group spans many runs, so neither a frequent value nor a large group meets in one place.
+    Equal values are combined before the shuffle, so a frequent value costs no more than a rare one.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
+    distinct: int
+    rows: int
 
     @classmethod
     def of(
@@ -34,19 +37,27 @@ class Frequencies:
         """Count the values in one scan of ``rows``; ``weight`` names a column by which rows are already counted."""
         copies = F.sum(weight) if weight else F.count("*")
         counted = rows.where(is_finite(value)).groupBy(*keys, column(value).alias("value")).agg(copies.alias("copies"))
-        return cls(materialize(sorted_runs(counted, [*keys, "value"])), tuple(keys))
+        table, distinct, total = materialize_counted(counted, F.sum("copies"))
+        return cls(table, tuple(keys), distinct, total or 0)
 
     def quantiles(self, percents: Iterable[int] = EVERY_FIFTH_PERCENT) -> DataFrame:
-        """The keys, ``percent`` and the exact, linearly interpolated ``quantile_value``.
-
-        Run totals tell which runs hold a wanted position. Only those are walked.
-        """
+        """The keys, ``percent`` and the exact, linearly interpolated ``quantile_value``."""
+        percents = list(percents)
+        listed = f"array({', '.join(map(str, percents))})"
+        if self.distinct > MAX_AGGREGATED_VALUES:
+            return self._quantiles_from_runs(listed)
+        exact = F.expr(f"percentile(value, array({', '.join(f'{at / 100}D' for at in percents)}), copies) AS found")
+        found = self.table.groupBy(*self.keys).agg(exact).select(*self.keys, F.posexplode("found"))
+        return found.select(*self.keys, F.expr(f"{listed}[pos] AS percent"), F.expr("col AS quantile_value"))
+
+    def _quantiles_from_runs(self, listed: str) -> DataFrame:
+        """Sort the values into runs, find from the run totals which runs hold a wanted position, and walk those."""
+        ordered = materialize(sorted_runs(self.table, [*self.keys, "value"]))
         group = Window.partitionBy(*self.keys)
-        listed = f"array({', '.join(str(percent) for percent in percents)})"
         touched = "filter({}, wanted -> wanted.position > {} - 1 AND wanted.position < {})"
         positions = f"transform({listed}, percent -> struct(percent, (total - 1) * percent / 100 AS position))"
         runs = (
-            self.table.groupBy(*self.keys, RUN)
+            ordered.groupBy(*self.keys, RUN)
             .agg(F.sum("copies").alias("size"))
             .withColumns({"run_end": F.sum("size").over(group.orderBy(RUN)), "total": F.sum("size").over(group)})
             .withColumn("in_run", F.expr(touched.format(positions, "run_end - size", "run_end")))
@@ -54,7 +65,7 @@ class Frequencies:
         )
         so_far = Window.partitionBy(*self.keys, RUN).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
         return (
-            join_on_groups(self.table, runs, [*self.keys, RUN])
+            join_on_groups(ordered, runs, [*self.keys, RUN])
             .withColumn("value_end", F.expr("run_end - size") + F.sum("copies").over(so_far))
             .select(*self.keys, "value", F.inline(F.expr(touched.format("in_run", "value_end - copies", "value_end"))))
             .groupBy(*self.keys, "percent", "position")

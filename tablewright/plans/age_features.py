@@ -24,7 +24,7 @@ EXTENDED_FEATURES = (*BASIC_FEATURES, "weight5", "weight_ratio")
 
 
 def with_feature_columns(specimens: DataFrame) -> DataFrame:
-    """Gender flags, finite measurements, the weight lost in dissection (``weight5``) and whole over dissected weight."""
+    """Gender flags, finite measurements, the weight lost in dissection, and whole over dissected weight."""
     return (
         GENDERS.to_columns(specimens)
         .withColumns({name: finite_or_null(name) for name in MEASUREMENTS})

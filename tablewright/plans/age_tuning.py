@@ -66,7 +66,7 @@ def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knn_cross_validated_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three-fold error of all 400 settings, from six neighbour joins. Ties go to lower k, lower p, then 'uniform'."""
+    """The three-fold error of all 400 settings, from six joins. Ties go to lower k, lower p, then 'uniform'."""
     training = in_role(_labelled(spark, data_dir), TRAIN)
     folds = [F.col("fold") == fold for fold in range(FOLDS)]
     models = concurrently(spark, lambda fold: KnnRegressor(MAX_NEIGHBORS).fit(training.where(~fold)), folds)

@@ -64,7 +64,7 @@ def label_scans_by_density(
     eps: float = DENSITY.eps,
     min_samples: int = DENSITY.min_samples,
 ) -> DataFrame:
-    """DBSCAN on the raw readings under Chebyshev distance. Returns each scan's kind and label; noise shares one label."""
+    """Each scan's kind and label by DBSCAN on the raw readings under Chebyshev distance; noise shares one label."""
     scans = _read_scans(spark, input_path, output_dir)
     clusters = replace(DENSITY, eps=eps, min_samples=min_samples).fit_predict(scans)
     labelled, _ = number_clusters(materialize(scans.drop("features").join(clusters, "row_id")))

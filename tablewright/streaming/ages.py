@@ -1,4 +1,4 @@
-"""Scoring newly measured specimens as they arrive. Run the job again with the same paths to pick up where it stopped."""
+"""Scoring newly measured specimens as they arrive. Run the job again with the same paths to resume."""
 
 from __future__ import annotations
 

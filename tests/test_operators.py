@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators import cleaning
+from tablewright.operators import cleaning, quantiles
 from tablewright.operators.aggregates import group_max, pivot_mean, rows_at_maximum
 from tablewright.operators.bootstrap import mean_with_interval
 from tablewright.operators.distributions import auto_histogram, density_curve
@@ -35,7 +35,9 @@ def readings(spark, samples):
     return spark.createDataFrame(pa.table({"series": names, "value": values})).repartition(5)
 
 
-def test_exact_quantiles_across_many_runs(readings, samples, many_partitions):
+@pytest.mark.parametrize("aggregated", [0, 100_000], ids=["sorted-runs", "aggregate"])
+def test_exact_quantiles(readings, samples, many_partitions, monkeypatch, aggregated):
+    monkeypatch.setattr(quantiles, "MAX_AGGREGATED_VALUES", aggregated)
     expected = [
         (name, at, float(np.percentile(values, at))) for name, values in samples.items() for at in range(0, 101, 5)
     ]
