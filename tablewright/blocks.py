@@ -37,7 +37,7 @@ SHARD_ROWS = 65_536
 SMALL_SHARD_ROWS = 1_024
 SMALL_SHARDS = 8
 # No task, and no collect, merges more partial results than this.
-FAN_IN = 16
+FAN_IN = 8
 GROUPS_PER_TASK = 16
 MAX_PARTITIONS = 200_000
 

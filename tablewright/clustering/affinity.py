@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.blocks import Block, Blocks
-from tablewright.clustering.summaries import Summaries, group_sums, label_rows, no_labels, weighted_blocks
+from tablewright.clustering.kmeans import cluster_means, cluster_totals
+from tablewright.clustering.summaries import Summaries, label_rows, no_labels, weighted_blocks
 from tablewright.neighbors.distances import nearest_centre, pairwise
 from tablewright.settings import require_between, require_positive
 
+FIRST_SUMMARIES = 256
+SUMMARIES_PER_EXEMPLAR = 3
+
 
 @dataclass(frozen=True)
 class AffinityPropagation:
@@ -29,7 +33,7 @@ class AffinityPropagation:
     damping: float = 0.5
     max_iter: int = 200
     convergence_iter: int = 15
-    max_summaries: int = 256
+    max_summaries: int = 4096
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -40,13 +44,22 @@ class AffinityPropagation:
         with weighted_blocks(rows) as blocks:
             if blocks.rows == 0:
                 return no_labels(rows, "exemplar_id")
-            summaries = Summaries.fit(blocks, self.max_summaries, seed=self.seed)
-            exemplars = _best_members(blocks, summaries.centres[self._elect(summaries)])
+            exemplars = _best_members(blocks, self._elected_centres(blocks))
         labelled = label_rows(
             rows, lambda points: exemplars["row_id"][nearest_centre(points, exemplars["features"])[0]]
         )
         return labelled.withColumn("exemplar_id", F.col("cluster"))
 
+    def _elected_centres(self, blocks: Blocks) -> np.ndarray:
+        """Messages cost the square of the number of micro-clusters, so that grows only while exemplars are crowded."""
+        size = min(FIRST_SUMMARIES, self.max_summaries)
+        while True:
+            summaries = Summaries.fit(blocks, size, seed=self.seed)
+            elected = self._elect(summaries)
+            if size == self.max_summaries or summaries.size < size or len(elected) * SUMMARIES_PER_EXEMPLAR <= size:
+                return summaries.centres[elected]
+            size = min(2 * size, self.max_summaries)
+
     def _elect(self, summaries: Summaries) -> np.ndarray:
         """The exemplars with the highest net similarity that the messages pass through; they may never come to rest."""
         squares, price = pairwise(summaries.centres, summaries.centres)[0] ** 2, _median_squared_distance(summaries)
@@ -101,11 +114,9 @@ def _best_members(blocks: Blocks, centres: np.ndarray) -> Block:
 
     def totals(block: Block) -> np.ndarray:
         member = nearest_centre(block["features"], centres)[0]
-        return group_sums(
-            member, len(centres), block["weight"], np.column_stack([np.ones(block.size), block["features"]])
-        )
+        return cluster_totals(member, len(centres), block["weight"], block["features"])
 
-    sums = blocks.aggregate(totals)
+    means = cluster_means(blocks.aggregate(totals), centres)
 
     def closest(rows: Block) -> Block:
         ranked = np.lexsort((rows["row_id"], rows["gap"]))
@@ -113,7 +124,7 @@ def _best_members(blocks: Blocks, centres: np.ndarray) -> Block:
 
     def candidates(block: Block) -> Block:
         member = nearest_centre(block["features"], centres)[0]
-        gap = ((block["features"] - sums[member, 1:] / sums[member, :1]) ** 2).sum(axis=1)
+        gap = ((block["features"] - means[member]) ** 2).sum(axis=1)
         return closest(block.with_columns(member=member, gap=gap))
 
     return blocks.aggregate(candidates, lambda some, more: closest(Block.concat([some, more])))

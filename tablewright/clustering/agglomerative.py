@@ -32,10 +32,11 @@ class Agglomerative:
     n_clusters: int = 2
     linkage: str = "ward"
     max_summaries: int = 1024
+    rows_per_summary: int = 3
     seed: int = 0
 
     def __post_init__(self) -> None:
-        require_positive(self, "n_clusters", "max_summaries")
+        require_positive(self, "n_clusters", "max_summaries", "rows_per_summary")
         require_choice(self, linkage=LINKAGES)
 
     def fit_predict(self, rows: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ class Agglomerative:
         with weighted_blocks(rows) as blocks:
             if blocks.rows == 0:
                 return no_labels(rows)
-            summaries = Summaries.fit(blocks, self.max_summaries, self.n_clusters, self.seed)
+            summaries = Summaries.fit(blocks, self.max_summaries, self.n_clusters, self.seed, self.rows_per_summary)
             heights = self._first_heights(blocks, summaries)
         cluster = merge_closest(heights, summaries.weights, self.linkage, self.n_clusters)
         return label_rows(rows, lambda points: cluster[summaries.member_of(points)])

@@ -39,9 +39,8 @@ class Birch:
         nearest = neighbor_lists(PointIndex.build(centres, count), distinct.points, k=1)
         members = materialize(nearest.selectExpr("row_id", "weight", "neighbor_row_id[0] AS subcluster"))
         sizes = members.groupBy(F.col("subcluster").alias("row_id")).agg(F.sum("weight").alias("weight"))
-        merged = Agglomerative(self.n_clusters, "ward", seed=self.seed).fit_predict(
-            materialize(centres.join(sizes, "row_id"))
-        )
+        ward = Agglomerative(self.n_clusters, "ward", rows_per_summary=1, seed=self.seed)
+        merged = ward.fit_predict(materialize(centres.join(sizes, "row_id")))
         labelled = members.join(merged.withColumnRenamed("row_id", "subcluster"), "subcluster")
         return distinct.expand(labelled.select("row_id", "cluster", "subcluster"))
 

@@ -22,13 +22,18 @@ from tablewright.neighbors.cells import Directory
 from tablewright.neighbors.copies import DistinctPoints
 from tablewright.neighbors.distances import Cloud
 from tablewright.neighbors.index import PointIndex
-from tablewright.neighbors.nearest import with_core_distances
+from tablewright.neighbors.nearest import block_rows_for, with_core_distances
 from tablewright.neighbors.radius import RadiusSearch
 from tablewright.neighbors.spanning_tree import spanning_tree
 from tablewright.runtime import materialize, side_by_side
 from tablewright.settings import require_between, require_positive
 
 
+def _index_with_cores(distinct: DistinctPoints, min_samples: int, order: float, radius: float) -> PointIndex:
+    index = PointIndex.build(distinct.points, distinct.count, block_rows_for(min_samples))
+    return with_core_distances(index, min_samples, order, radius)
+
+
 class _BorderSearch(RadiusSearch):
     """For each point that is not core at every radius: the cores that reach it at a radius where it is not.
 
@@ -59,11 +64,11 @@ def density_layers(
     """DBSCAN at several radii: ``layer`` (the place in ``radii``), ``row_id``, ``kind`` and ``cluster``.
 
     A row is 'core' if ``min_samples`` rows, itself included, lie within the radius. Linked cores form a cluster, named
-    by its lowest core ``row_id``. A 'border' row joins the lowest cluster in reach, or with ``nearest_core`` that of the
-    core that reaches it first. The rest is 'noise'.
+    by its lowest core ``row_id``. A 'border' row joins the lowest cluster in reach, or with ``nearest_core`` that of
+    the core that reaches it first. The rest is 'noise'.
     """
     order, distinct = minkowski_order(metric), DistinctPoints.of(rows)
-    index = with_core_distances(PointIndex.build(distinct.points, distinct.count), min_samples, metric, max(radii))
+    index = _index_with_cores(distinct, min_samples, order, max(radii))
     each_radius = F.expr(
         f"posexplode(array({', '.join(f'{float(radius)!r}D' for radius in radii)})) AS (layer, radius)"
     )
@@ -159,7 +164,7 @@ class Optics:
         distance is null where it would exceed ``max_eps``.
         """
         radius, order, distinct = self.max_eps, minkowski_order(self.p), DistinctPoints.of(rows)
-        index = with_core_distances(PointIndex.build(distinct.points, distinct.count), self.min_samples, order, radius)
+        index = _index_with_cores(distinct, self.min_samples, order, radius)
         found = index.search(
             lambda block, _, directory: _ReachabilitySearch(block, directory, radius, order),
             "row_id bigint, neighbor_count bigint, core_distance double, reachability double",

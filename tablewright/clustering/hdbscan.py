@@ -1,12 +1,13 @@
 """HDBSCAN (Campello, Moulavi and Sander 2013), exact.
 
 The spanning tree under mutual reachability is contracted until only the edges that separate two clusters of the minimum
-size are left. Each point then knows its leaf cluster and the *level*, the edge weight, from which on it belongs to it.
+size are left. Each point is then a *member* of a leaf cluster, its ``node``, from some edge weight, its ``level``, on.
 Only the tree of clusters, which is the fitted model, leaves the executors.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,21 +16,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.blocks import Block, Columns, map_batches
+from tablewright.clustering.cluster_tree import NOISE, ClusterTree
 from tablewright.clustering.summaries import no_labels
 from tablewright.functions.vectors import Metric, minkowski_order
 from tablewright.graph.components import FINISH_EDGES, connected_components, label_components
 from tablewright.graph.spanning_forest import lightest_edges, merge_nodes, uncontracted
 from tablewright.neighbors.copies import DistinctPoints
 from tablewright.neighbors.index import PointIndex
-from tablewright.neighbors.nearest import with_core_distances
+from tablewright.neighbors.nearest import block_rows_for, with_core_distances
 from tablewright.neighbors.spanning_tree import spanning_tree
 from tablewright.operators.aggregates import top_per_group
 from tablewright.runtime import collect_bounded, materialize, store
 from tablewright.settings import require_between, require_positive
 
 MAX_LEAF_CLUSTERS = 2_000_000
-# Density is 1 / level; copies meet at level 0, which counts as this.
-LOWEST_LEVEL = 1e-150
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class Hdbscan:
     finish_edges: int = FINISH_EDGES
 
     def __post_init__(self) -> None:
-        require_between(self, min_cluster_size=(2, np.inf))
+        require_between(self, min_cluster_size=(2, math.inf))
         require_positive(self, "min_samples", "alpha")
         minkowski_order(self.metric)
 
@@ -55,23 +55,19 @@ class Hdbscan:
         distinct = DistinctPoints.of(rows)
         if distinct.total_weight < 2 * self.min_cluster_size:
             return no_labels(rows)
-        index = PointIndex.build(distinct.points, distinct.count)
-        index = with_core_distances(index, min(self.min_samples, distinct.total_weight), self.metric)
+        k = min(self.min_samples, distinct.total_weight)
+        index = PointIndex.build(distinct.points, distinct.count, block_rows_for(k))
+        index = with_core_distances(index, k, self.metric)
         tree = spanning_tree(index, self.metric, self.alpha).drop("unrounded")
+
         points = index.blocks.to_rows(lambda block: block, "row_id bigint, core double, weight bigint")
         members = points.selectExpr("row_id", "row_id AS node", "core AS level", "weight AS copies")
-        contract = self._contract_in_one_task if distinct.count <= self.finish_edges else self._contract
-        members, splits = contract(members, tree)
-        splits = collect_bounded(splits, MAX_LEAF_CLUSTERS, "leaf clusters; raise min_cluster_size")
-        if not splits:
+        contract = self._contract_small if distinct.count <= self.finish_edges else self._contract
+        members, remaining = contract(members, tree)
+        merges = collect_bounded(remaining, MAX_LEAF_CLUSTERS, "leaf clusters; raise min_cluster_size")
+        if not merges:
             return no_labels(rows)
-        return distinct.expand(_label_members(members, _ClusterTree.of(self._leaf_levels(members), splits)))
-
-    def _leaf_levels(self, members: DataFrame) -> dict[int, float]:
-        """The level at which each leaf reaches the minimum size. Below it, its members belong to no cluster."""
-        earliest = top_per_group(members, ["node"], ["level"], self.min_cluster_size)
-        grown = earliest.withColumn("mass", F.sum("copies").over(Window.partitionBy("node").orderBy("level")))
-        return dict(grown.where(F.col("mass") >= self.min_cluster_size).groupBy("node").min("level").collect())
+        return distinct.expand(_label_members(members, ClusterTree.of(self._leaf_levels(members), merges)))
 
     def _contract(self, members: DataFrame, tree: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Dissolve every node that is still too small when its lightest edge joins it to another, until none is left.
@@ -80,124 +76,66 @@ class Hdbscan:
         """
         graph = uncontracted(tree)
         while True:
-            members, lightest = store(members), store(lightest_edges(graph).select("node", "other", "edge.weight"))
-            masses = members.join(lightest, "node").groupBy("node", "other", "weight")
-            small = masses.agg(F.expr("sum(if(level < weight, copies, 0)) AS mass")).where(
-                F.col("mass") < self.min_cluster_size
-            )
-            small = store(small)
+            members = store(members)
+            lightest = store(lightest_edges(graph).select("node", "other", "edge.weight"))
+            mass = F.expr("sum(if(level < weight, copies, 0)) AS mass")
+            masses = members.join(lightest, "node").groupBy("node", "other", "weight").agg(mass)
+            small = store(masses.where(F.col("mass") < self.min_cluster_size))
             if small.isEmpty():
                 return members, graph.select("a", "b", "edge.weight")
             components = store(connected_components(small.selectExpr("node AS src", "other AS dst"), self.finish_edges))
-            moves = store(components.join(small, "node", "left"))
-            members = members.join(moves, "node", "left").selectExpr(
+            moved = members.join(store(components.join(small, "node", "left")), "node", "left")
+            members = moved.selectExpr(
                 "row_id", "coalesce(component, node) AS node", "greatest(level, weight) AS level", "copies"
             )
             graph = store(merge_nodes(graph, components))
 
-    def _contract_in_one_task(self, members: DataFrame, tree: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """``_contract`` for at most ``finish_edges`` edges. Those that remain travel as members without copies."""
-        least = self.min_cluster_size
+    def _contract_small(self, members: DataFrame, tree: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``_contract`` in one step, for at most ``finish_edges`` edges."""
 
         def contract(member_table: pa.Table, edge_table: pa.Table) -> pa.Table:
-            points, edges = Block.from_arrow(member_table.sort_by("row_id")), Block.from_arrow(
-                edge_table.sort_by("weight")
-            )
-            ids, level, node = points["row_id"], points["level"], np.arange(points.size)
-            ends, weight = np.searchsorted(ids, [edges["src"], edges["dst"]]), edges["weight"]
-            while True:
-                lightest = np.full(points.size, len(weight))
-                np.minimum.at(lightest, ends.ravel(), np.tile(np.arange(len(weight)), 2))
-                joins_at = np.append(weight, np.inf)[lightest]
-                small = (
-                    np.bincount(node, points["copies"] * (level < joins_at[node]), points.size) < least
-                ) & (joins_at < np.inf)
-                if not small.any():
-                    break
-                level = np.where(small[node], np.maximum(level, joins_at[node]), level)
-                component = label_components(*ends[:, lightest[small]], points.size)
-                node, ends = component[node], component[ends]
-                ends, weight = ends[:, ends[0] != ends[1]], weight[ends[0] != ends[1]]
-            splits = Block({"row_id": ids[ends[0]], "node": ids[ends[1]], "level": weight, "copies": 0 * ends[0]})
-            return pa.table(Block.concat([points.with_columns(node=ids[node], level=level), splits]))
+            points, edges = member_table.sort_by("row_id"), edge_table.sort_by("weight")
+            return pa.table(_dissolve(Block.from_arrow(points), Block.from_arrow(edges), self.min_cluster_size))
 
         both = materialize(members.groupBy().cogroup(tree.groupBy()).applyInArrow(contract, members.schema))
         return both.where("copies > 0"), both.where("copies = 0").drop("copies")
 
+    def _leaf_levels(self, members: DataFrame) -> dict[int, float]:
+        """The level at which each leaf reaches the minimum size."""
+        earliest = top_per_group(members, ["node"], ["level"], self.min_cluster_size)
+        grown = earliest.withColumn("mass", F.sum("copies").over(Window.partitionBy("node").orderBy("level")))
+        return dict(grown.where(F.col("mass") >= self.min_cluster_size).groupBy("node").min("level").collect())
 
-@dataclass(frozen=True)
-class _ClusterTree:
-    """Clusters are numbered leaves first, then by the level at which their two children merge; the last is the root."""
-
-    leaves: np.ndarray
-    parent: np.ndarray
-    formed_at: np.ndarray
-    # A far ancestor of each cluster, placed so that any ancestor is found in logarithmically many hops.
-    jump: np.ndarray
-
-    @classmethod
-    def of(cls, leaf_levels: dict[int, float], splits: list[tuple[int, int, float]]) -> _ClusterTree:
-        first, second, levels = zip(*sorted(splits, key=lambda split: (split[2], split[0], split[1])))
-        leaves, ends = np.unique([first, second], return_inverse=True)
-        size = 2 * len(leaves) - 1
-        parent, top = list(range(size)), list(range(size))
-        for merged, pair in enumerate(ends.T.tolist(), len(leaves)):
-            for cluster in pair:
-                while top[cluster] != cluster:
-                    top[cluster], cluster = merged, top[cluster]
-                parent[cluster] = top[cluster] = merged
-        jump, depth = [size - 1] * size, [0] * size
-        for cluster in reversed(range(size - 1)):
-            up = parent[cluster]
-            even = depth[up] - depth[jump[up]] == depth[jump[up]] - depth[jump[jump[up]]]
-            jump[cluster], depth[cluster] = jump[jump[up]] if even else up, depth[up] + 1
-        return cls(
-            leaves, np.array(parent), np.array([*map(leaf_levels.get, leaves.tolist()), *levels]), np.array(jump)
-        )
-
-    def entered_by(self, members: Block) -> np.ndarray:
-        """The cluster that each member joins: the one that holds its leaf at its level."""
-        cluster, level = np.searchsorted(self.leaves, members["node"]), members["level"]
-        rising = np.arange(members.size)
-        while len(rising):
-            at = cluster[rising]
-            rising = rising[(self.parent[at] != at) & (self.formed_at[self.parent[at]] <= level[rising])]
-            far, near = self.jump[cluster[rising]], self.parent[cluster[rising]]
-            cluster[rising] = np.where(self.formed_at[far] <= level[rising], far, near)
-        return cluster
-
-    def excess_density(self, cluster: np.ndarray, level: np.ndarray) -> np.ndarray:
-        """The range of densities over which a member from ``level`` on belongs to the cluster."""
-        begins = np.maximum(level, self.formed_at[cluster])
-        ends = self.formed_at[self.parent[cluster]]
-        return 1 / np.maximum(begins, LOWEST_LEVEL) - 1 / np.maximum(ends, LOWEST_LEVEL)
-
-    def select(self, entries: Block) -> np.ndarray:
-        """For each cluster, the chosen cluster that contains it, or -1, from the rows and stability entering each."""
-        size, parent = len(self.parent), self.parent.tolist()
-        rows, stability = (
-            np.bincount(entries["cluster"], entries[name], size).tolist() for name in ("rows", "stability")
-        )
-        inherited = self.excess_density(np.arange(size), self.formed_at).tolist()
-        best_below = [0.0] * size
-        for cluster, up in enumerate(parent[:-1]):
-            rows[up] += rows[cluster]
-            stability[up] += rows[cluster] * inherited[up]
-            best_below[up] += max(stability[cluster], best_below[cluster])
-        chosen = [-1] * size
-        for cluster in reversed(range(size - 1)):
-            above = chosen[parent[cluster]]
-            chosen[cluster] = cluster if above < 0 and stability[cluster] >= best_below[cluster] else above
-        return np.array(chosen)
-
-
-def _label_members(members: DataFrame, clusters: _ClusterTree) -> DataFrame:
+
+def _dissolve(members: Block, edges: Block, min_size: int) -> Block:
+    """The members after contraction, followed by the remaining edges in the shape of members without copies."""
+    ids, level, node = members["row_id"], members["level"], np.arange(members.size)
+    ends, weight = np.searchsorted(ids, [edges["src"], edges["dst"]]), edges["weight"]
+    while True:
+        lightest = np.full(members.size, len(weight))
+        for end in ends:
+            np.minimum.at(lightest, end, np.arange(len(weight)))
+        joins_at = np.append(weight, np.inf)[lightest]
+        mass = np.bincount(node, members["copies"] * (level < joins_at[node]), members.size)
+        small = (mass < min_size) & (joins_at < np.inf)
+        if not small.any():
+            break
+        level = np.where(small[node], np.maximum(level, joins_at[node]), level)
+        component = label_components(*ends[:, lightest[small]], members.size)
+        node, ends = component[node], component[ends]
+        crossing = ends[0] != ends[1]
+        ends, weight = ends[:, crossing], weight[crossing]
+    remaining = Block({"row_id": ids[ends[0]], "node": ids[ends[1]], "level": weight, "copies": 0 * ends[0]})
+    return Block.concat([members.with_columns(node=ids[node], level=level), remaining])
+
+
+def _label_members(members: DataFrame, clusters: ClusterTree) -> DataFrame:
     context = members.sparkSession.sparkContext
     tree = context.broadcast(clusters)
 
     def enter(batch: Block) -> Columns:
         cluster = tree.value.entered_by(batch)
-        stability = batch["copies"] * tree.value.excess_density(cluster, batch["level"])
+        stability = batch["copies"] * tree.value.density_range(cluster, batch["level"])
         return {"cluster": cluster, "rows": batch["copies"], "stability": stability}
 
     entries = map_batches(members, enter, "cluster bigint, rows bigint, stability double").groupBy("cluster")
@@ -205,6 +143,7 @@ def _label_members(members: DataFrame, clusters: _ClusterTree) -> DataFrame:
     chosen = context.broadcast(clusters.select(Block.from_arrow(totals.toArrow())))
 
     def label(batch: Block) -> Columns:
-        return {"row_id": batch["row_id"], "cluster": np.ma.masked_less(chosen.value[tree.value.entered_by(batch)], 0)}
+        cluster = chosen.value[tree.value.entered_by(batch)]
+        return {"row_id": batch["row_id"], "cluster": np.ma.masked_equal(cluster, NOISE)}
 
     return map_batches(members, label, "row_id bigint, cluster bigint")

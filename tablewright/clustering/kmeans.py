@@ -1,13 +1,14 @@
-"""k-means with restarts, and bisecting k-means.
+"""k-means with restarts.
 
-MLlib runs one start per call and has no choice of which cluster to bisect. Here every pass over the rows serves all
-starts, or all splits, at once, and starts are settled on micro-clusters first so that few passes are needed.
+MLlib runs one start per call. Here every pass over the rows serves all starts at once, and each start is first settled
+on micro-clusters, so that few passes are needed.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,51 +16,16 @@ from pyspark.sql import DataFrame
 from tablewright.blocks import Block, Blocks
 from tablewright.clustering.summaries import Summaries, group_sums, label_rows, no_labels, weighted_blocks
 from tablewright.neighbors.distances import nearest_centre
-from tablewright.settings import require_choice, require_positive
+from tablewright.settings import require_positive
 
 START_SUMMARIES = 512
 # Passes end once no more than this share of the rows changes cluster.
 SETTLED_SHARE = 0.001
-STRATEGIES = ("biggest_inertia", "largest_cluster")
-
-
-def spread_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ on weighted points: up to k of them, far apart."""
-    chosen, squares = [], np.full(len(points), np.inf)
-    odds, tries = weights, 1
-    while len(chosen) < k and odds.sum() > 0:
-        options = random.choice(len(points), tries, p=odds / odds.sum())
-        outcomes = np.minimum(squares, ((points - points[options, None]) ** 2).sum(axis=2))
-        best = int((outcomes @ weights).argmin())
-        chosen.append(options[best])
-        squares, odds, tries = outcomes[best], outcomes[best] * weights, 2 + int(np.log(k))
-    return points[chosen]
-
-
-def settle_centres(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """One k-means run on a small weighted set: its inertia and centres."""
-    centres, before = spread_centres(points, weights, k, random), None
-    for _ in range(100):
-        member, squares = nearest_centre(points, centres)
-        if np.array_equal(member, before):
-            break
-        before, centres = member, _means(_totals(member, len(centres), weights, points), centres)
-    return float(squares @ weights), centres
-
-
-def _totals(member: np.ndarray, count: int, weights: np.ndarray, points: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.bincount(member, weights, count), group_sums(member, count, weights, points)])
-
-
-def _means(totals: np.ndarray, fallback: np.ndarray) -> np.ndarray:
-    return np.divide(totals[..., 1:], totals[..., :1], out=fallback.copy(), where=totals[..., :1] > 0)
 
 
 @dataclass(frozen=True)
 class KMeans:
-    """The best of ``n_init`` runs of Lloyd's method, by the sum of squared distances."""
+    """The best of ``n_init`` runs of Lloyd's method, by inertia: the sum of squared distances to the centres."""
 
     n_clusters: int = 8
     n_init: int = 3
@@ -79,116 +45,78 @@ class KMeans:
     def fit_centres(self, blocks: Blocks) -> np.ndarray:
         """The centres for non-empty weighted blocks."""
         summaries = Summaries.fit(blocks, START_SUMMARIES, self.n_clusters, self.seed)
-        random = np.random.default_rng(self.seed)
-        starts = dict(
-            settle_centres(summaries.centres, summaries.weights, self.n_clusters, random) for _ in range(self.n_init)
-        )
-        running, finished = [(centres, None) for centres in starts.values()], {}
+        random, few_rows = np.random.default_rng(self.seed), SETTLED_SHARE * summaries.weights.sum()
+        starts = settled_starts(summaries.centres, summaries.weights, self.n_clusters, self.n_init, random)
+        running, by_inertia = [_Run(centres) for centres in starts], {}
         for passes_left in reversed(range(self.max_iter)):
-            measured = zip(running, blocks.aggregate(partial(_lloyd_pass, running)))
+            measured = zip(running, blocks.aggregate(partial(_measure_runs, running)))
             running = []
-            for (centres, _), (totals, inertia, moved) in measured:
-                empty = np.flatnonzero(totals[:, 0] == 0)
-                if passes_left == 0 or (moved <= SETTLED_SHARE * totals[:, 0].sum() and len(empty) == 0):
-                    finished[inertia] = centres
-                    continue
-                means, seeds = _means(totals, centres), summaries.seeds["features"]
-                means[empty] = seeds[np.argsort(-nearest_centre(seeds, means)[1])[: len(empty)]]
-                running.append((means, centres))
+            for run, (totals, inertia, moved) in measured:
+                if passes_left == 0 or (moved <= few_rows and totals[:, 0].all()):
+                    by_inertia[inertia] = run.centres
+                else:
+                    running.append(run.advanced(totals, summaries.seeds["features"]))
             if not running:
                 break
-        return finished[min(finished)]
+        return by_inertia[min(by_inertia)]
 
 
-def _lloyd_pass(runs: list[tuple[np.ndarray, np.ndarray | None]], block: Block) -> list[tuple]:
-    points, weights, results = block["features"], block["weight"], []
-    for centres, previous in runs:
-        member, squares = nearest_centre(points, centres)
-        moved = weights if previous is None else weights[member != nearest_centre(points, previous)[0]]
-        results.append((_totals(member, len(centres), weights, points), squares @ weights, moved.sum()))
-    return results
+class _Run(NamedTuple):
+    centres: np.ndarray
+    previous: np.ndarray | None = None
 
+    def measure(self, block: Block) -> tuple[np.ndarray, float, float]:
+        """A block's cluster totals, its inertia, and the weight of its rows that have changed cluster."""
+        points, weights = block["features"], block["weight"]
+        member, squares = nearest_centre(points, self.centres)
+        moved = weights if self.previous is None else weights[member != nearest_centre(points, self.previous)[0]]
+        return cluster_totals(member, len(self.centres), weights, points), squares @ weights, moved.sum()
 
-@dataclass(frozen=True)
-class _Bisections:
-    """Split i divides cluster ``parents[i]`` between ``centres[i]``; the second side becomes cluster i + 1."""
+    def advanced(self, totals: np.ndarray, spare_points: np.ndarray) -> _Run:
+        """Centres move to their means. One without rows restarts at the spare point that is served worst."""
+        means, empty = cluster_means(totals, self.centres), np.flatnonzero(totals[:, 0] == 0)
+        means[empty] = spare_points[np.argsort(-nearest_centre(spare_points, means)[1])[: len(empty)]]
+        return _Run(means, self.centres)
 
-    parents: list[int]
-    centres: np.ndarray
 
-    def route(self, points: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        cluster, visits = np.zeros(len(points), np.int64), []
-        for split, (parent, pair) in enumerate(zip(self.parents, self.centres)):
-            inside = np.flatnonzero(cluster == parent)
-            side = nearest_centre(points[inside], pair)[0]
-            cluster[inside[side == 1]] = split + 1
-            visits.append((inside, side))
-        return cluster, visits
+def _measure_runs(runs: list[_Run], block: Block) -> list[tuple]:
+    return [run.measure(block) for run in runs]
 
-    def measure(self, previous: _Bisections | None, block: Block) -> tuple[np.ndarray, float]:
-        points, weights = block["features"], block["weight"]
-        cluster, visits = self.route(points)
-        moved = weights if previous is None else weights[cluster != previous.route(points)[0]]
-        return np.array([_totals(side, 2, weights[inside], points[inside]) for inside, side in visits]), moved.sum()
 
+def cluster_totals(member: np.ndarray, count: int, weights: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """One row per cluster: its weight, followed by the weighted sum of its points."""
+    return np.column_stack([np.bincount(member, weights, count), group_sums(member, count, weights, points)])
 
-@dataclass(frozen=True)
-class BisectingKMeans:
-    """Repeatedly splits the cluster with most inertia, or most rows, by the best of ``n_init`` 2-means runs.
 
-    The splits are chosen on micro-clusters. Passes over all rows then move the centres of every split until they settle.
-    """
+def cluster_means(totals: np.ndarray, fallback: np.ndarray) -> np.ndarray:
+    """The means behind ``cluster_totals``, or ``fallback`` for a cluster without rows."""
+    return np.divide(totals[..., 1:], totals[..., :1], out=fallback.copy(), where=totals[..., :1] > 0)
 
-    n_clusters: int = 8
-    n_init: int = 1
-    strategy: str = "biggest_inertia"
-    max_iter: int = 300
-    seed: int = 0
 
-    def __post_init__(self) -> None:
-        require_positive(self, "n_clusters", "n_init", "max_iter")
-        require_choice(self, strategy=STRATEGIES)
+def spread_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Greedy k-means++ on a few weighted points: up to k of them, far apart."""
+    chosen, squares = [], np.full(len(points), np.inf)
+    odds, tries = weights, 1
+    while len(chosen) < k and odds.sum() > 0:
+        options = random.choice(len(points), tries, p=odds / odds.sum())
+        outcomes = np.minimum(squares, ((points - points[options, None]) ** 2).sum(axis=2))
+        best = int((outcomes @ weights).argmin())
+        chosen.append(options[best])
+        squares, odds, tries = outcomes[best], outcomes[best] * weights, 2 + int(np.log(k))
+    return points[chosen]
 
-    def fit_predict(self, rows: DataFrame) -> DataFrame:
-        with weighted_blocks(rows) as blocks:
-            if blocks.rows == 0:
-                return no_labels(rows)
-            splits, previous = self._choose(
-                Summaries.fit(blocks, 2 * START_SUMMARIES, self.n_clusters, self.seed)
-            ), None
-            for _ in range(self.max_iter if splits.parents else 0):
-                totals, moved = blocks.aggregate(partial(splits.measure, previous))
-                if not totals[..., 0].all():
-                    splits = previous or splits
-                    break
-                if moved <= SETTLED_SHARE * totals[0, :, 0].sum():
-                    break
-                splits, previous = _Bisections(splits.parents, _means(totals, splits.centres)), splits
-        return label_rows(rows, lambda points: splits.route(points)[0])
-
-    def _choose(self, summaries: Summaries) -> _Bisections:
-        random = np.random.default_rng(self.seed)
-
-        def priority(members: np.ndarray) -> float:
-            centres, weights = summaries.centres[members], summaries.weights[members]
-            if len(members) == 1:
-                return -1.0
-            if self.strategy == "largest_cluster":
-                return weights.sum()
-            between = weights @ ((centres - np.average(centres, axis=0, weights=weights)) ** 2).sum(axis=1)
-            return between + summaries.scatter[members].sum()
-
-        clusters, parents, pairs = [np.arange(summaries.size)], [], []
-        while len(clusters) < min(self.n_clusters, summaries.size):
-            parent = int(np.argmax([priority(members) for members in clusters]))
-            members = clusters[parent]
-            runs = dict(
-                settle_centres(summaries.centres[members], summaries.weights[members], 2, random)
-                for _ in range(self.n_init)
-            )
-            side = nearest_centre(summaries.centres[members], runs[min(runs)])[0]
-            clusters[parent] = members[side == 0]
-            clusters.append(members[side == 1])
-            parents.append(parent)
-            pairs.append(runs[min(runs)])
-        return _Bisections(parents, np.array(pairs))
+
+def settled_starts(
+    points: np.ndarray, weights: np.ndarray, k: int, starts: int, random: np.random.Generator
+) -> list[np.ndarray]:
+    """The different sets of centres that k-means reaches on a few weighted points, lowest inertia first."""
+    by_inertia = {}
+    for _ in range(starts):
+        centres, before = spread_centres(points, weights, k, random), None
+        for _ in range(100):
+            member, squares = nearest_centre(points, centres)
+            if np.array_equal(member, before):
+                break
+            centres, before = cluster_means(cluster_totals(member, len(centres), weights, points), centres), member
+        by_inertia[float(squares @ weights)] = centres
+    return [by_inertia[inertia] for inertia in sorted(by_inertia)]

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.neighbors.silhouette import mean_silhouettes
 from tablewright.operators.ordering import relabel_first_seen
-from tablewright.runtime import materialize
+from tablewright.runtime import materialize, small_table
 
 SILHOUETTE_TOLERANCE = 0.02
 MAX_INLINE_CLUSTERS = 256
@@ -56,3 +56,30 @@ def cluster_and_score(embedded: DataFrame, method: Clusterer) -> ScoredLabels:
     if count < 2:
         return ScoredLabels(labelled, count, -1.0 if count else None)
     return ScoredLabels(labelled, count, mean_silhouettes(labelled, SILHOUETTE_TOLERANCE)[0])
+
+
+class LayerQuality(NamedTuple):
+    clusters: int
+    noise_rows: int
+    silhouette: float
+
+
+def judge_layers(rows: DataFrame, layers: DataFrame) -> dict[int, LayerQuality]:
+    """Judge a few clusterings of the same rows, given as ``layer``, ``row_id`` and ``cluster``.
+
+    Clusters must be named by a ``row_id`` of theirs. Noise is scored as one more cluster.
+    """
+    figures = layers.groupBy("layer").agg(
+        F.count_distinct("cluster").alias("clusters"),
+        F.expr("count_if(cluster IS NULL) AS noise_rows"),
+        F.expr("min(if(cluster IS NULL, row_id, NULL)) AS noise_name"),
+    )
+    counts = figures.collect()
+    # A single label scores -1 without a look at any distance.
+    mixed = [count for count in counts if count.clusters + (count.noise_rows > 0) > 1]
+    numbering = [(count.layer, number, count.noise_name) for number, count in enumerate(mixed)]
+    numbers = small_table(rows.sparkSession, numbering, "layer int, labelling int, noise_name bigint")
+    labels = layers.join(F.broadcast(numbers), "layer").withColumn("label", F.coalesce("cluster", "noise_name"))
+    scores = mean_silhouettes(labels.join(rows, "row_id"), SILHOUETTE_TOLERANCE)
+    by_layer = {count.layer: scores[number] for number, count in enumerate(mixed)}
+    return {layer: LayerQuality(clusters, noise, by_layer.get(layer, -1.0)) for layer, clusters, noise, _ in counts}

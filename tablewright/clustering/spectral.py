@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.blocks import Block, Blocks, Columns, per_vector
-from tablewright.clustering.kmeans import settle_centres
+from tablewright.clustering.kmeans import settled_starts
 from tablewright.clustering.summaries import Summaries, group_sums, label_rows, no_labels, weighted_blocks
 from tablewright.neighbors.copies import DistinctPoints
 from tablewright.neighbors.distances import nearest_centre
@@ -87,8 +87,8 @@ class Spectral:
     def _assign(self, coordinates: np.ndarray, weights: np.ndarray) -> np.ndarray:
         if self.assign_labels == "kmeans":
             random = np.random.default_rng(self.seed)
-            runs = dict(settle_centres(coordinates, weights, self.n_clusters, random) for _ in range(self.n_init))
-            return nearest_centre(coordinates, runs[min(runs)])[0]
+            centres = settled_starts(coordinates, weights, self.n_clusters, self.n_init, random)[0]
+            return nearest_centre(coordinates, centres)[0]
         cluster = _pivoted_labels(coordinates)
         return _discretized_labels(coordinates, weights, cluster) if self.assign_labels == "discretize" else cluster
 

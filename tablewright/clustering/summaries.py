@@ -18,6 +18,7 @@ from tablewright.blocks import Block, Blocks, per_vector, scramble
 from tablewright.neighbors.distances import nearest_centre, pairwise
 
 SEEDING_PASSES = 3
+FEWEST_SUMMARIES = 64
 
 
 @contextmanager
@@ -62,9 +63,12 @@ class Summaries:
     scatter: np.ndarray
 
     @classmethod
-    def fit(cls, blocks: Blocks, at_most: int, at_least: int = 1, seed: int = 0) -> Summaries:
-        """Condense non-empty weighted blocks. There are fewer than ``at_least`` only with fewer distinct points."""
-        size = max(3 * at_least, min(at_most, blocks.rows // 3), 64)
+    def fit(cls, blocks: Blocks, at_most: int, at_least: int = 1, seed: int = 0, rows_each: int = 3) -> Summaries:
+        """Condense non-empty weighted blocks into micro-clusters of ``rows_each`` rows or more on average.
+
+        There are fewer than ``at_least`` only with fewer distinct points.
+        """
+        size = max(3 * at_least, min(at_most, blocks.rows // rows_each), FEWEST_SUMMARIES)
         seeds = None
         for passes_left in range(SEEDING_PASSES, 0, -1):
             wanted = (size - (seeds.size if seeds else 0)) // passes_left
@@ -95,7 +99,8 @@ class Summaries:
     ) -> np.ndarray:
         """One pass for the matrix whose entry (a, b) combines the distances from the rows of a to the centre of b.
 
-        ``combine`` is ``np.add`` for the weighted sum or ``np.maximum`` for the largest, after ``of_distance`` if given.
+        ``combine`` is ``np.add`` for the weighted sum or ``np.maximum`` for the largest, after ``of_distance`` if
+        given.
         """
 
         def measure(block: Block, step: int = 1024) -> np.ndarray:

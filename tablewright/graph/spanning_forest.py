@@ -1,7 +1,8 @@
 """Minimum spanning forests of edge tables, by Boruvka's method.
 
 Edges are ordered by ``weight``, then ``src``, then ``dst``, which makes the forest unique. While a graph is being
-contracted, each row holds the nodes ``a`` and ``b`` that it now joins and the original ``edge``, a struct in that order.
+contracted, each row holds the nodes ``a`` and ``b`` that it now joins and the original ``edge``, a struct in that
+order.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +26,7 @@ LANDMARK_CANDIDATES = 2_048
 CHUNK_ROWS = 1_024
 # The corners of the loss are smoothed over this many times the tolerance.
 SMOOTHING = 10
-# Each step minimises a quadratic upper bound of the objective, so any multiple of it below 2 still descends.
+# Any multiple of a step below 2 still descends, and a large one converges fastest.
 OVERSHOOT = 1.8
 
 
@@ -124,31 +124,44 @@ class Svr(BatchLearner):
             # What the landmarks miss moves a prediction by about c * sqrt(rows) times the unexplained kernel value.
             tolerance = 0.05 / (max(fit.settings.c for fit in fits) * math.sqrt(blocks.rows))
             maps = _feature_maps(blocks, sorted({fit.settings._kernel for fit in fits}), tolerance)
-            weights = [np.zeros(maps[fit.settings._kernel].projection.shape[1] + 1) for fit in fits]
-            steps, steps_taken = {number: np.zeros_like(start) for number, start in enumerate(weights)}, 0
-            while steps:
-                running = [(fits[number], weights[number], step) for number, step in steps.items()]
-                measured, steps = zip(steps, blocks.aggregate(partial(_normal_equations, maps, running))), {}
-                for number, (curvature, descent, moved, count) in measured:
-                    settings = fits[number].settings
-                    if count and (
-                        steps_taken == 0 or moved > count * settings.tol**2
-                    ) and steps_taken < settings.max_iter:
-                        steps[number] = _step(weights[number], curvature, descent) * (OVERSHOOT if steps_taken else 1)
-                        weights[number] = weights[number] + steps[number]
-                steps_taken += 1
-        return [SvrModel(maps[fit.settings._kernel], fitted) for fit, fitted in zip(fits, weights)]
+            solvers = [_Solver(fit, maps[fit.settings._kernel]) for fit in fits]
+            while running := [solver for solver in solvers if not solver.done]:
+                for solver, sums in zip(running, blocks.aggregate(partial(_measure, running))):
+                    solver.advance(*sums)
+        return [SvrModel(solver.features, solver.weights) for solver in solvers]
 
     @property
     def _kernel(self) -> _Kernel:
         return _Kernel(self.kernel, self.gamma, self.coef0, self.degree, self.max_landmarks)
 
-    def _bound(self, features: np.ndarray, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Curvature and descent direction of a quadratic that touches the loss at these errors and lies above it."""
-        corners = np.stack([errors - self.epsilon, errors + self.epsilon])
-        stiffness = self.c / 2 / np.maximum(np.abs(corners), SMOOTHING * self.tol)
+
+class _Solver:
+    """One model in the making. Each step minimises a quadratic that lies above the loss and touches it."""
+
+    def __init__(self, fit: Fit[Svr], features: _FeatureMap):
+        self.settings, self.left_out, self.features = fit.settings, fit.left_out, features
+        self.weights = np.zeros(features.projection.shape[1] + 1)
+        self.last_step, self.steps, self.done = self.weights, 0, False
+
+    def measure(self, rows: Block, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, int]:
+        """The quadratic's curvature and descent, the squared moves of the predictions, and the number of rows."""
+        settings, trains = self.settings, rows["fold"] != self.left_out
+        features = features[trains]
+        errors = rows["label"][trains] - features @ self.weights
+        corners = np.stack([errors - settings.epsilon, errors + settings.epsilon])
+        stiffness = settings.c / 2 / np.maximum(np.abs(corners), SMOOTHING * settings.tol)
         scaled = features * np.sqrt(stiffness.sum(axis=0))[:, None]
-        return scaled.T @ scaled, (stiffness * corners).sum(axis=0) @ features
+        moves = features @ self.last_step
+        return scaled.T @ scaled, (stiffness * corners).sum(axis=0) @ features, moves @ moves, len(features)
+
+    def advance(self, curvature: np.ndarray, descent: np.ndarray, squared_moves: float, rows: int) -> None:
+        at_rest = self.steps > 0 and squared_moves <= rows * self.settings.tol**2
+        self.done = rows == 0 or at_rest or self.steps == self.settings.max_iter
+        if not self.done:
+            penalised = np.append(np.ones(len(self.weights) - 1), 0)
+            step = np.linalg.solve(curvature + np.diag(penalised), descent - penalised * self.weights)
+            self.last_step = step * OVERSHOOT if self.steps else step
+            self.weights, self.steps = self.weights + self.last_step, self.steps + 1
 
 
 def _feature_maps(blocks: Blocks, kernels: list[_Kernel], tolerance: float) -> dict[_Kernel, _FeatureMap]:
@@ -159,29 +172,23 @@ def _feature_maps(blocks: Blocks, kernels: list[_Kernel], tolerance: float) -> d
         candidates = points[np.concatenate([outward[:half], outward[half :: math.ceil(block.size / half)]])]
         return [kernel.landmarks(candidates, tolerance) for kernel in kernels]
 
+    def thinned(kernel: _Kernel, pool: np.ndarray) -> np.ndarray:
+        return kernel.landmarks(pool, tolerance) if len(pool) > LANDMARK_CANDIDATES else pool
+
     def merge(some: list[np.ndarray], more: list[np.ndarray]) -> list[np.ndarray]:
-        pools = map(np.concatenate, zip(some, more))
-        return [
-            k.landmarks(pool, tolerance) if len(pool) > LANDMARK_CANDIDATES else pool for k, pool in zip(kernels, pools)
-        ]
+        return [thinned(kernel, np.concatenate(pools)) for kernel, *pools in zip(kernels, some, more)]
 
     pools = blocks.aggregate(propose, merge)
     return {kernel: _FeatureMap.of(kernel, kernel.landmarks(pool, tolerance)) for kernel, pool in zip(kernels, pools)}
 
 
-def _normal_equations(maps: dict[_Kernel, _FeatureMap], running: list[tuple], block: Block) -> list:
-    totals = [(0.0, 0.0, 0.0, 0)] * len(running)
-    for start in range(0, block.size, CHUNK_ROWS):
-        chunk = block.take(slice(start, start + CHUNK_ROWS))
-        mapped = {kernel: maps[kernel](chunk["features"]) for kernel in {fit.settings._kernel for fit, _, _ in running}}
-        for place, ((settings, left_out), weights, step) in enumerate(running):
-            trains = chunk["fold"] != left_out
-            features = mapped[settings._kernel][trains]
-            bound = settings._bound(features, chunk["label"][trains] - features @ weights)
-            totals[place] = add(totals[place], (*bound, ((features @ step) ** 2).sum(), len(features)))
-    return totals
+def _measure(solvers: list[_Solver], block: Block) -> list:
+    """All solvers' sums over a block. Those with the same kernel share its features."""
 
+    def measure_chunk(start: int) -> list[tuple]:
+        rows = block.take(slice(start, start + CHUNK_ROWS))
+        mapped = {kernel: features(rows["features"]) for kernel, features in maps.items()}
+        return [solver.measure(rows, mapped[solver.features.kernel]) for solver in solvers]
 
-def _step(weights: np.ndarray, curvature: np.ndarray, descent: np.ndarray) -> np.ndarray:
-    penalised = np.append(np.ones(len(weights) - 1), 0)
-    return np.linalg.solve(curvature + np.diag(penalised), descent - penalised * weights)
+    maps = {solver.features.kernel: solver.features for solver in solvers}
+    return reduce(add, map(measure_chunk, range(0, block.size, CHUNK_ROWS)))

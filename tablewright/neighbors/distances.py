@@ -160,8 +160,8 @@ class Cloud:
     ) -> Pairs:
         """Query, own point and distance of the pairs within each query's ``radius``, in query order.
 
-        With ``k``, pairs that are certainly not among a query's k nearest may be left out. Unless ``precise``, Euclidean
-        distances may carry the rounding error of a matrix product.
+        With ``k``, pairs that are certainly not among a query's k nearest may be left out. Unless ``precise``,
+        Euclidean distances may carry the rounding error of a matrix product.
         """
         reach = radius / self._euclidean_share(order)
         confirm, width = precise or order != 2, len(self.points)

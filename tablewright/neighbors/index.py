@@ -161,10 +161,10 @@ class PointIndex:
 
     def _deliver(self, requests: DataFrame, teams: int) -> DataFrame:
         """One copy of a block for each team that wants it."""
-        lane = F.expr(f"team div {FAN_OUT} AS lane")
-        takers = requests.groupBy("block", lane).agg(F.collect_set("team").alias("teams"))
+        lanes = [F.expr(f"team div {FAN_OUT} AS lane")] if teams > FAN_OUT else []
+        takers = requests.groupBy("block", *lanes).agg(F.collect_set("team").alias("teams"))
         copies = takers.hint("shuffle_hash").join(self.blocks.table, "block")
-        if teams > FAN_OUT:
+        if lanes:
             copies = copies.hint("rebalance", "block", "lane")
         return copies.select(F.explode("teams").alias("team"), "block", "data")
 

@@ -100,9 +100,8 @@ class NearestSearch(Search):
             ranked = np.lexsort((found["row_id"], found["distance"].round(RANK_DECIMALS), found["query"]))
         else:
             ranked = np.argsort(found["distance"])
-            ranked = ranked[
-                np.argsort(found["query"][ranked].astype(np.min_scalar_type(self.queries.size)), kind="stable")
-            ]
+            query = found["query"][ranked].astype(np.min_scalar_type(self.queries.size))
+            ranked = ranked[np.argsort(query, kind="stable")]
         counts = np.bincount(found["query"], minlength=self.queries.size)
         rank = np.arange(found.size) - np.repeat(segment_starts(counts), counts)
         return np.minimum(counts, self.k), found.take(ranked[rank < self.k])

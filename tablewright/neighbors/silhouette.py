@@ -3,16 +3,20 @@
 For a row, a is its mean distance to the other rows of its label and b its least mean distance to another label. It
 scores (b - a) / max(a, b), or 0 if it is alone in its label or both are 0. With a single label, every row scores -1.
 
-A score needs the distance to every row, so scored rows meet all rows in a grid of bounded tiles. Only sums per label
-leave a tile, never pairs.
+A score needs the distance to every row. The scored rows are therefore dealt into *lanes* and all rows into *bands*,
+and each lane meets each band in a tile of bounded size. Only sums per label leave a tile, never pairs.
+
+Inputs have ``row_id``, finite ``features`` and a whole-number ``label``. To judge several labellings at once, repeat
+the rows under the numbers 0, 1, ... in a column ``labelling``.
 """
 
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -23,67 +27,19 @@ from tablewright.neighbors.distances import Cloud
 from tablewright.operators.splits import sample_share
 from tablewright.runtime import parallelism
 
-# A tile sets up to LANE_ROWS scored rows against about BAND_ROWS rows, which it receives in strips.
 LANE_ROWS = 8_192
 BAND_ROWS = 262_144
 STRIP_ROWS = 1_024
-# An estimate starts from this many rows, or as many as this number of pairs allows if that is more.
+# An estimate starts from this many rows, or from as many as this number of pairs allows if that is more.
 FIRST_SAMPLE = 2_000
 FIRST_SAMPLE_PAIRS = 1.5e9
-_SUMS = "labelling int, row_id bigint, own bigint, label bigint, total double, size bigint"
-
-
-@dataclass(frozen=True)
-class _Labellings:
-    """``count`` labellings of ``size`` rows each."""
-
-    rows: DataFrame
-    count: int
-    size: float
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> _Labellings:
-        labelling = "int(labelling)" if "labelling" in rows.columns else "0"
-        rows = rows.selectExpr(f"{labelling} AS labelling", "bigint(label) AS label", "row_id", "features")
-        total, last = rows.agg(F.count("*"), F.max("labelling")).first()
-        count = (last or 0) + 1
-        return cls(rows.withColumn("features", F.col("features").cast("array<double>")), count, max(total / count, 1))
-
-    def scores(self, sample_size: float) -> DataFrame:
-        rows, labellings, size = self.rows, self.count, self.size
-        share = min(1.0, sample_size / size)
-        bands = math.ceil(size / BAND_ROWS)
-        enough_tasks = min(parallelism(rows.sparkSession) / labellings / bands, size * share / 512)
-        lanes = math.ceil(max(size * share / LANE_ROWS, enough_tasks, 2 / labellings))
-
-        lane = F.col("labelling") * lanes + F.pmod(F.xxhash64("row_id"), F.lit(lanes))
-        scored = Blocks.pack(sample_share(rows, share), lane, labellings * lanes, math.ceil(size * share)).table
-        scored = scored.selectExpr(
-            f"explode(sequence(block * {bands}, (block + 1) * {bands} - 1)) AS tile", "0 AS turn", "data"
-        )
-        first_tile = f"labelling * {lanes * bands} + int(pmod(xxhash64(first_row), {bands}))"
-        tiles = f"explode(sequence({first_tile}, {first_tile} + {(lanes - 1) * bands}, {bands}))"
-        strips = _strips(rows).selectExpr(tiles, "1", "data")
-        sums = map_groups(scored.union(strips), labellings * lanes * bands, _tile_sums, _SUMS, order=["turn"])
-
-        per_label = sums.groupBy("labelling", "row_id", "own", "label").agg(
-            F.sum("total").alias("total"), F.sum("size").alias("size")
-        )
-        per_row = per_label.groupBy("labelling", "row_id", "own").agg(
-            F.expr("max(if(label = own, try_divide(total, size - 1), NULL)) AS a"),
-            F.expr("min(if(label != own, total / size, NULL)) AS b"),
-        )
-        score = "CASE WHEN b IS NULL THEN -1D WHEN a IS NULL OR a = b THEN 0D ELSE (b - a) / greatest(a, b) END"
-        return per_row.selectExpr("labelling", "row_id", "own AS label", f"{score} AS score")
+STANDARD_ERRORS = 4
+_SUMS = "labelling int, row_id bigint, label bigint, other bigint, total double, size bigint"
 
 
 def silhouette_scores(rows: DataFrame) -> DataFrame:
-    """``labelling``, ``row_id``, ``label`` and the exact ``score`` of every row. The work is quadratic by definition.
-
-    The input has ``row_id``, finite ``features`` and a whole-number ``label``. To judge several labellings at once,
-    repeat the rows under the numbers 0, 1, ... in a column ``labelling``.
-    """
-    return _Labellings.of(rows).scores(math.inf)
+    """``labelling``, ``row_id``, ``label`` and the exact ``score`` of every row, at a quadratic cost."""
+    return _Labellings.of(rows).scores(share=1.0)
 
 
 def mean_silhouettes(rows: DataFrame, tolerance: float) -> dict[int, float]:
@@ -92,57 +48,113 @@ def mean_silhouettes(rows: DataFrame, tolerance: float) -> dict[int, float]:
     The mean is taken over the exact scores of a sample, which grows until four standard errors fit in the tolerance.
     """
     table = _Labellings.of(rows)
-    sample_size = max(FIRST_SAMPLE, FIRST_SAMPLE_PAIRS / max(table.size * table.count, 1))
+    sample_size = max(FIRST_SAMPLE, FIRST_SAMPLE_PAIRS / (table.size * table.count))
     while True:
+        scores = table.scores(min(1.0, sample_size / table.size))
         # Rounding lets equal labellings tie, in whatever order their distances were summed.
-        figures = [F.round(F.avg("score"), 10), F.var_pop("score")]
-        measured = table.scores(sample_size).groupBy("labelling").agg(*figures).collect()
-        unlimited = max((16 * variance / tolerance**2 for _, _, variance in measured), default=0)
-        needed = unlimited / (1 + unlimited / table.size)
+        measured = scores.groupBy("labelling").agg(F.round(F.avg("score"), 10), F.var_pop("score")).collect()
+        variance = max((variance for _, _, variance in measured), default=0)
+        with_replacement = variance * (STANDARD_ERRORS / tolerance) ** 2
+        needed = with_replacement / (1 + with_replacement / table.size)
         if needed <= sample_size:
             return {labelling: mean for labelling, mean, _ in measured}
         sample_size = 1.1 * needed
 
 
+@dataclass(frozen=True)
+class _Labellings:
+    """``count`` labellings of ``size`` rows each."""
+
+    rows: DataFrame
+    count: int
+    size: float
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> _Labellings:
+        labelling = F.col("labelling") if "labelling" in rows.columns else F.lit(0)
+        rows = rows.select(
+            labelling.cast("int").alias("labelling"),
+            F.col("label").cast("bigint"),
+            "row_id",
+            F.col("features").cast("array<double>"),
+        )
+        total, last = rows.agg(F.count("*"), F.max("labelling")).first()
+        count = (last or 0) + 1
+        return cls(rows, count, max(total / count, 1))
+
+    def scores(self, share: float) -> DataFrame:
+        """The exact scores of a random share of the rows."""
+        row = ["labelling", "row_id", "label"]
+        sums = self._tile_sums(share).groupBy(*row, "other").agg(*(F.sum(n).alias(n) for n in ("total", "size")))
+        means = sums.groupBy(*row).agg(
+            F.expr("max(if(other = label, try_divide(total, size - 1), NULL)) AS a"),
+            F.expr("min(if(other != label, total / size, NULL)) AS b"),
+        )
+        score = "CASE WHEN b IS NULL THEN -1D WHEN a IS NULL OR a = b THEN 0D ELSE (b - a) / greatest(a, b) END"
+        return means.selectExpr(*row, f"{score} AS score")
+
+    def _tile_sums(self, share: float) -> DataFrame:
+        scored_rows, bands = math.ceil(self.size * share), math.ceil(self.size / BAND_ROWS)
+        tasks = max(2, min(parallelism(self.rows.sparkSession), scored_rows * self.count / 512))
+        lanes = math.ceil(max(scored_rows / LANE_ROWS, tasks / (self.count * bands)))
+
+        lane = F.expr(f"labelling * {lanes} + pmod(xxhash64(row_id), {lanes})")
+        scored = Blocks.pack(sample_share(self.rows, share), lane, self.count * lanes, scored_rows).table
+        scored = scored.selectExpr("block AS lane", f"explode(sequence(0, {bands - 1})) AS band", "0 AS turn", "data")
+        strips = _strips(self.rows).selectExpr(
+            f"explode(sequence(labelling * {lanes}, (labelling + 1) * {lanes} - 1)) AS lane",
+            f"pmod(hash(first_row), {bands}) AS band",
+            "1 AS turn",
+            "data",
+        )
+        tiles = scored.union(strips).selectExpr(f"lane * {bands} + band AS tile", "turn", "data")
+        return map_groups(tiles, self.count * lanes * bands, _sum_tile, _SUMS, order=["turn"])
+
+
 def _strips(rows: DataFrame) -> DataFrame:
-    """Runs of rows in label order. Only a run's first and last label can continue in another run."""
+    """Short runs of rows in label order. Only a strip's first and last label can continue in another strip."""
 
     def cut(batch: Block) -> Columns:
-        borders = np.union1d(np.flatnonzero(np.diff(batch["labelling"])) + 1, np.arange(0, batch.size, STRIP_ROWS))
-        strips = [batch.take(slice(*ends)) for ends in zip(borders, [*borders[1:], batch.size])]
-        return {"labelling": batch["labelling"][borders], "first_row": batch["row_id"][borders], "data": strips}
+        starts = np.union1d(np.flatnonzero(np.diff(batch["labelling"])) + 1, np.arange(0, batch.size, strip_rows))
+        strips = [batch.take(slice(start, end)) for start, end in pairwise([*starts, batch.size])]
+        return {"labelling": batch["labelling"][starts], "first_row": batch["row_id"][starts], "data": strips}
+
+    strip_rows, ordered = STRIP_ROWS, rows.orderBy("labelling", "label", "row_id")
+    return map_batches(ordered, cut, "labelling int, first_row bigint, data binary")
 
-    order = ["labelling", "label", "row_id"]
-    return map_batches(rows.orderBy(*order), cut, "labelling int, first_row bigint, data binary")
 
+def _sum_tile(records: Iterator[tuple]) -> Iterator[Columns]:
+    """Each scored row's distance sums toward the labels that can still matter to it.
 
-def _tile_sums(records: Iterator[tuple]) -> Iterator[Columns]:
-    """Distance sums for each row's own label, for the nearest whole label, and for labels that other tiles share."""
+    A label that lies wholly inside one strip matters only if it is the row's own or the nearest so far, so the output
+    stays small however many labels there are.
+    """
     scored = next(records)[-1]
-    own, everyone = scored["label"], np.arange(scored.size)
-    shared: dict[int, np.ndarray] = defaultdict(lambda: np.zeros((2, scored.size)))
-    at_home, nearest = np.zeros((2, scored.size)), np.zeros((2, scored.size))
-    nearest_label, nearest_mean = own.copy(), np.full(scored.size, np.inf)
-    for _, _, strip in records:
+    points, keys = scored["features"], Block({name: scored[name] for name in ("labelling", "row_id", "label")})
+
+    def toward(other: np.ndarray | int, total: np.ndarray | float, size: np.ndarray | int) -> Block:
+        sums = {"other": other, "total": total, "size": size}
+        return keys.with_columns(**{name: np.full(keys.size, value) for name, value in sums.items()})
+
+    open_totals, open_sizes = defaultdict(float), Counter()
+    nearest, everyone = toward(0, np.inf, 1), np.arange(keys.size)
+    for *_, strip in records:
         labels, starts, sizes = np.unique(strip["label"], return_index=True, return_counts=True)
-        totals = _label_totals(scored["features"], strip["features"], starts)
-        for edge in {0, len(labels) - 1}:
-            shared[labels[edge]] += [totals[:, edge], np.full(scored.size, sizes[edge])]
-        if len(labels) > 2:
-            labels, sizes, totals = labels[1:-1], sizes[1:-1], totals[:, 1:-1]
-            place = np.searchsorted(labels, own).clip(max=len(labels) - 1)
-            inside = np.flatnonzero(labels[place] == own)
-            at_home[:, inside] = totals[inside, place[inside]], sizes[place[inside]]
-            totals[inside, place[inside]] = np.inf
-            best = (totals / sizes).argmin(axis=1)
-            better = np.flatnonzero(totals[everyone, best] / sizes[best] < nearest_mean)
-            nearest[:, better] = totals[better, best[better]], sizes[best[better]]
-            nearest_label[better], nearest_mean[better] = labels[best[better]], np.divide(*nearest[:, better])
-
-    parts = [(own, at_home), (nearest_label, nearest)]
-    for label, (total, size) in parts + [(np.full(scored.size, label), sums) for label, sums in shared.items()]:
-        yield scored.with_columns(own=own, label=label, total=total, size=size.astype(np.int64)).take(size > 0)
-
-
-def _label_totals(points: np.ndarray, others: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.add.reduceat(chunk, starts, axis=1) for _, chunk, _ in Cloud(others).distances(points)])
+        pieces = Cloud(strip["features"]).distances(points)
+        totals = np.concatenate([np.add.reduceat(distances, starts, axis=1) for _, distances, _ in pieces])
+        for end in {0, len(labels) - 1}:
+            open_totals[labels[end]] += totals[:, end]
+            open_sizes[labels[end]] += sizes[end]
+        if len(labels) <= 2:
+            continue
+        labels, sizes, totals = labels[1:-1], sizes[1:-1], totals[:, 1:-1]
+        is_own = keys["label"][:, None] == labels
+        own, closest = is_own.argmax(axis=1), np.where(is_own, np.inf, totals / sizes).argmin(axis=1)
+        yield toward(labels[own], totals[everyone, own], sizes[own]).take(is_own[everyone, own])
+        rival = toward(labels[closest], totals[everyone, closest], sizes[closest])
+        nearer = ~is_own[everyone, closest] & (rival["total"] / rival["size"] < nearest["total"] / nearest["size"])
+        nearest = Block({name: np.where(nearer, rival[name], nearest[name]) for name in nearest})
+
+    yield nearest.take(nearest["total"] < np.inf)
+    for label, total in open_totals.items():
+        yield toward(label, total, open_sizes[label])

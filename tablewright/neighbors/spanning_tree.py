@@ -8,7 +8,7 @@ must look, so one spatial join finds a small superset of the tree, which ``spann
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -48,31 +48,34 @@ class _Weights:
         distance = paired(left["features"], right["features"], rows, columns, self.order) / self.alpha
         return np.maximum(distance, np.maximum(left["core"][rows], right["core"][columns]))
 
-    def chain(self, points: Block, all_at_once: bool = True) -> Block:
-        """Sort points in Prim's order, adding ``link``, just above the weight at which each was attached.
-
-        The heaviest edge on the tree path between two points is then below the largest ``link`` between them.
-        """
-        matrix, error = [], 0.0
-        for _, weights, off_by in self.estimates(points, points, Cloud(points["features"])) if all_at_once else ():
-            matrix.extend(weights)
-            error = max(error, off_by)
-        waiting, cost = np.arange(1, points.size), np.full(points.size - 1, np.inf)
-        order, links = [0], [0.0]
-        while len(waiting):
-            last = order[-1]
-            reach = matrix[last][waiting] if all_at_once else self.exact(
-                points, points, np.full_like(waiting, last), waiting
-            )
-            place = np.minimum(cost, reach, out=cost).argmin()
-            order.append(waiting[place])
-            links.append(cost[place])
-            waiting[place], cost[place] = waiting[-1], cost[-1]
-            waiting, cost = waiting[:-1], cost[:-1]
-        return points.take(np.array(order)).with_columns(link=_just_above(np.array(links) + error))
-
-
-def _just_above(weight):
+    def chain_block(self, points: Block) -> Block:
+        """``_chain`` for a block, from one matrix of weights."""
+        _, pieces, errors = zip(*self.estimates(points, points, Cloud(points["features"])))
+        matrix = np.concatenate(pieces)
+        return _chain(points, lambda row, others: matrix[row, others], max(errors))
+
+    def chain_landmarks(self, points: Block) -> Block:
+        """``_chain`` for points whose matrix would be too large."""
+        return _chain(points, lambda row, others: self.exact(points, points, np.full_like(others, row), others), 0.0)
+
+
+def _chain(points: Block, weights_from: Callable[[int, np.ndarray], np.ndarray], error: float) -> Block:
+    """Sort points in Prim's order, adding ``link``, just above the weight at which each was attached.
+
+    The heaviest edge on the tree path between two points is then below the largest ``link`` between them.
+    """
+    waiting, cost = np.arange(1, points.size), np.full(points.size - 1, np.inf)
+    order, links = [0], [0.0]
+    while len(waiting):
+        place = np.minimum(cost, weights_from(order[-1], waiting), out=cost).argmin()
+        order.append(waiting[place])
+        links.append(cost[place])
+        waiting[place], cost[place] = waiting[-1], cost[-1]
+        waiting, cost = waiting[:-1], cost[:-1]
+    return points.take(np.array(order)).with_columns(link=_just_above(np.array(links) + error))
+
+
+def _just_above(weight: np.ndarray) -> np.ndarray:
     return weight * (1 + 1e-12) + RANK_TOLERANCE
 
 
@@ -191,7 +194,7 @@ def spanning_tree(
 
     def chain(block: Block) -> Block:
         cell = np.full(block.size, directory.value.cell_of_block(block.number), np.int32)
-        return weights.chain(block.with_columns(core=block.get("core", np.zeros(block.size)), cell=cell))
+        return weights.chain_block(block.with_columns(core=block.get("core", np.zeros(block.size)), cell=cell))
 
     def landmark(block: Block) -> dict[int, Block]:
         off_centre = lengths(block["features"] - np.median(block["features"], axis=0), 2)
@@ -199,7 +202,7 @@ def spanning_tree(
 
     chained = index.with_blocks(index.blocks.map(chain).table)
     by_cell = chained.blocks.aggregate(landmark, lambda some, more: some | more)
-    landmarks = spark.sparkContext.broadcast(weights.chain(Block.concat(list(by_cell.values())), all_at_once=False))
+    landmarks = spark.sparkContext.broadcast(weights.chain_landmarks(Block.concat(list(by_cell.values()))))
     return spanning_forest(
         chained.search(lambda block, _, cells: _TreeSearch(block, cells, landmarks.value, weights), EDGE_SCHEMA)
     )

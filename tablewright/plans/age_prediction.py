@@ -22,7 +22,7 @@ from tablewright.operators.sets import union_tagged
 from tablewright.operators.splits import HOLDOUT, HOLDOUT_SHARE, SCORED, SEED, TRAIN, holdout_split, in_role
 from tablewright.plans.age_features import BASIC_FEATURES, EXTENDED_FEATURES, specimen_features
 from tablewright.runtime import materialize, side_by_side
-from tablewright.sources import schemas
+from tablewright.sources import files, schemas
 from tablewright.sources.delimited import read_csv, write_predictions
 from tablewright.tuning.cross_validation import RMSE, search
 from tablewright.tuning.spaces import Grid, grid_candidates, random_candidates
@@ -94,6 +94,7 @@ def predict_age_by_neighbors(
     spark: SparkSession, train_path: str, scoring_path: str, output_dir: str, holdout_share: float = HOLDOUT_SHARE
 ) -> DataFrame:
     """Predict from the 17 nearest training specimens. Returns the held-out and the scored rows."""
+    files.require_absent(spark, f"{output_dir}/predictions")
     labelled, unlabelled = _read_both(spark, train_path, scoring_path, holdout_share, BASIC_FEATURES)
     evaluation, scored = _evaluate_and_score(NEIGHBORS.fit(in_role(labelled, TRAIN)), labelled, unlabelled, output_dir)
     return evaluation.beside(scored)
@@ -103,6 +104,7 @@ def predict_age_by_svr(
     spark: SparkSession, train_path: str, scoring_path: str, output_dir: str, holdout_share: float = HOLDOUT_SHARE
 ) -> DataFrame:
     """Evaluate polynomial support vector regression on the hold-out, then refit it on all labelled rows and score."""
+    files.require_absent(spark, f"{output_dir}/predictions")
     labelled, unlabelled = _read_both(spark, train_path, scoring_path, holdout_share, BASIC_FEATURES)
     evaluation = _Evaluation.of(POLYNOMIAL_SVR.fit(in_role(labelled, TRAIN)), labelled)
     return evaluation.beside(_score(POLYNOMIAL_SVR.fit(labelled), unlabelled, output_dir))
@@ -121,6 +123,7 @@ def search_age_svr(
     The grid may list values for any of kernel, degree, gamma, coef0, c, epsilon and tol. The job also writes
     ``fold_scores`` and ``holdout_predictions``.
     """
+    files.require_absent(spark, f"{output_dir}/predictions")
     labelled, unlabelled = _read_both(spark, train_path, scoring_path, holdout_share, EXTENDED_FEATURES)
     result = search(SEARCHED_SVR, grid_candidates(grid or SVR_GRID), in_role(labelled, TRAIN), RMSE)
     result.fold_table(spark).write.parquet(f"{output_dir}/fold_scores")
@@ -142,6 +145,7 @@ def search_age_network(
 
     Returns the held-out and the scored rows beside the winning settings. The job also writes ``fold_scores``.
     """
+    files.require_absent(spark, f"{output_dir}/predictions")
     labelled, unlabelled = _read_both(spark, train_path, scoring_path, holdout_share, EXTENDED_FEATURES)
     result = search(NETWORK, random_candidates(grid or NETWORK_GRID, candidates, SEED), in_role(labelled, TRAIN), RMSE)
     result.fold_table(spark).write.parquet(f"{output_dir}/fold_scores")

@@ -133,7 +133,8 @@ fitted AS (
            unnest([1, NULL, stddev_pop(x), max(x) - min(x), quantile_cont(x, 0.75) - quantile_cont(x, 0.25)]) AS divisor
     FROM entries WHERE role = 'train' GROUP BY i),
 scaled AS (
-    SELECT scaler, row_id, role, age, list((x - centre) / coalesce(nullif(coalesce(divisor, norm), 0), 1) ORDER BY i) AS v
+    SELECT scaler, row_id, role, age,
+           list((x - centre) / coalesce(nullif(coalesce(divisor, norm), 0), 1) ORDER BY i) AS v
     FROM entries JOIN fitted USING (i) GROUP BY ALL),
 nearest AS (
     SELECT scaler, q.row_id, q.age, t.age AS other_age, list_distance(q.v, t.v) AS d

@@ -65,6 +65,7 @@ def label_scans_by_density(
     min_samples: int = DENSITY.min_samples,
 ) -> DataFrame:
     """Each scan's kind and label by DBSCAN on the raw readings under Chebyshev distance; noise shares one label."""
+    files.require_absent(spark, f"{output_dir}/labels")
     scans = _read_scans(spark, input_path, output_dir)
     clusters = replace(DENSITY, eps=eps, min_samples=min_samples).fit_predict(scans)
     labelled, _ = number_clusters(materialize(scans.drop("features").join(clusters, "row_id")))
@@ -79,6 +80,7 @@ def label_embedded_scans(
 
     ``params``, such as those of a sweep's best trial, replace the method's tuned settings.
     """
+    files.require_absent(spark, f"{output_dir}/labels")
     layout, clusterer = method_named(method).configured(params or {})
     scored = cluster_and_score(_embed(_read_scans(spark, input_path, output_dir), layout), clusterer)
     _write_labels(scored.rows, output_dir)
@@ -128,6 +130,7 @@ def sweep_scan_clusters(
 
 def compare_scan_clusterers(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Run all ten methods on one shared embedding, rank them by silhouette, and write the winner's labels."""
+    files.require_absent(spark, f"{output_dir}/labels")
     embedded = _embed(_read_scans(spark, input_path, output_dir), COMPARISON_LAYOUT)
     results = concurrently(spark, lambda clusterer: cluster_and_score(embedded, clusterer), COMPARED.values())
     ranking: list[tuple[str, ScoredLabels]] = sorted(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from tablewright.clustering import kmeans, mixture, spectral
+from tablewright.clustering import bisecting, kmeans, mixture, spectral
 from tablewright.clustering.affinity import AffinityPropagation
 from tablewright.clustering.agglomerative import LINKAGES, Agglomerative
 from tablewright.clustering.birch import Birch
@@ -39,8 +39,8 @@ METHODS = {
     ),
     "bisecting_kmeans": Method(
         Umap(n_neighbors=467, min_dist=0.028, n_components=15),
-        kmeans.BisectingKMeans(n_clusters=9, n_init=18, strategy="biggest_inertia"),
-        {"n_clusters": _CLUSTERS, "n_init": _STARTS, "strategy": Choice(kmeans.STRATEGIES)},
+        bisecting.BisectingKMeans(n_clusters=9, n_init=18, strategy="biggest_inertia"),
+        {"n_clusters": _CLUSTERS, "n_init": _STARTS, "strategy": Choice(bisecting.STRATEGIES)},
     ),
     "gaussian_mixture": Method(
         Umap(n_neighbors=290, min_dist=0.168, n_components=15),

@@ -19,7 +19,7 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names of a CSV."""
-    return spark.read.options(**DIALECT).csv(path, multiLine=True).columns
+    return spark.read.options(**DIALECT).csv(path).columns
 
 
 def read_csv(

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Fail now if an output path is taken, rather than after the work is done."""
+    if exists(spark, path):
+        raise FileExistsError(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The entries of ``folder`` that Spark's readers would see; none if the folder is absent."""
     system, location = _locate(spark, folder)
@@ -44,9 +50,8 @@ def publish(spark: SparkSession, folder: str, name: str, write: Callable[[str],
 
     ``write`` fills a hidden path, which then gets its final name. A run that stops halfway leaves only the hidden path.
     """
+    require_absent(spark, f"{folder}/{name}")
     system, target = _locate(spark, f"{folder}/{name}")
-    if system.exists(target):
-        raise FileExistsError(f"{folder}/{name}")
     pending = f"{folder}/_pending_{uuid.uuid4().hex}"
     write(pending)
     if not system.rename(_locate(spark, pending)[1], target):

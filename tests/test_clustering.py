@@ -5,9 +5,10 @@ from tablewright.clustering import labels as labels_module
 from tablewright.clustering.affinity import AffinityPropagation
 from tablewright.clustering.agglomerative import Agglomerative, merge_closest, single_linkage
 from tablewright.clustering.birch import Birch
+from tablewright.clustering.bisecting import BisectingKMeans
 from tablewright.clustering.density import Dbscan, Optics, density_layers
 from tablewright.clustering.hdbscan import Hdbscan
-from tablewright.clustering.kmeans import BisectingKMeans, KMeans
+from tablewright.clustering.kmeans import KMeans
 from tablewright.clustering.labels import number_clusters
 from tablewright.clustering.mixture import GaussianMixture
 from tablewright.clustering.spectral import Spectral
