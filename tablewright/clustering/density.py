@@ -29,9 +29,11 @@ from tablewright.runtime import materialize, side_by_side
 from tablewright.settings import require_between, require_positive
 
 
-def _index_with_cores(distinct: DistinctPoints, min_samples: int, order: float, radius: float) -> PointIndex:
+def _index_with_cores(
+    distinct: DistinctPoints, min_samples: int, order: float, limit: float, floor: float = 0.0
+) -> PointIndex:
     index = PointIndex.build(distinct.points, distinct.count, block_rows_for(min_samples))
-    return with_core_distances(index, min_samples, order, radius)
+    return with_core_distances(index, min_samples, order, limit, floor)
 
 
 class _BorderSearch(RadiusSearch):
@@ -68,7 +70,7 @@ def density_layers(
     the core that reaches it first. The rest is 'noise'.
     """
     order, distinct = minkowski_order(metric), DistinctPoints.of(rows)
-    index = _index_with_cores(distinct, min_samples, order, max(radii))
+    index = _index_with_cores(distinct, min_samples, order, limit=max(radii), floor=min(radii))
     each_radius = F.expr(
         f"posexplode(array({', '.join(f'{float(radius)!r}D' for radius in radii)})) AS (layer, radius)"
     )
@@ -152,7 +154,7 @@ class Optics:
         require_between(self, p=(1, math.inf))
 
     def fit_predict(self, rows: DataFrame) -> DataFrame:
-        """The flat clusters at ``max_eps``. A border row follows the core from which its reachability is least."""
+        """The flat clusters at ``max_eps``. A border row follows its nearest core."""
         return density_layers(
             rows, [self.max_eps], self.min_samples, self.p, nearest_core=True
         ).select("row_id", "cluster")

@@ -186,23 +186,38 @@ def neighbor_graph(rows: DataFrame, k: int, metric: Metric = "euclidean", *, rea
 
 
 class _CoreSearch(NearestSearch):
+    """Points whose own block already shows k rows within ``floor`` need not search at all."""
+
+    def __init__(self, block: Block, directory: Directory, k: int, order: float, limit: float, floor: float):
+        points, self.block, self.floor = block["features"], block, floor
+        self.searching = np.ones(block.size, bool)
+        if floor > 0 and block.size >= k:
+            most_per_euclidean = max(1.0, points.shape[1] ** (1 / order - 0.5))
+            # The first point searches in any case, so that the search is never empty.
+            self.searching[1:] = Cloud(points).kth_distance(points[1:], k, 2) * most_per_euclidean > floor
+        queries = block.take(self.searching)
+        super().__init__(queries, block, directory, k=k, order=order, carry=["weight"], limit=limit)
+
     def finish(self) -> Iterable[Columns]:
         counts, found = self.neighbors()
-        mass = np.concatenate([[0], np.cumsum(found["weight"])])
-        starts = segment_starts(counts)
+        mass, starts = np.concatenate([[0], np.cumsum(found["weight"])]), segment_starts(counts)
         kth = np.searchsorted(mass, mass[starts] + self.k) - 1
-        core = np.where(kth < starts + counts, found["distance"].take(kth, mode="clip"), np.inf)
-        yield {"block": [self.queries.number], "data": [self.queries.with_columns(core=core)]}
+        core = np.zeros(self.block.size)
+        core[self.searching] = np.where(kth < starts + counts, found["distance"].take(kth, mode="clip"), np.inf)
+        core[core <= self.floor] = 0
+        yield {"block": [self.block.number], "data": [self.block.with_columns(core=core)]}
 
 
-def with_core_distances(index: PointIndex, k: int, metric: Metric, limit: float = math.inf) -> PointIndex:
+def with_core_distances(
+    index: PointIndex, k: int, metric: Metric, limit: float = math.inf, floor: float = 0.0
+) -> PointIndex:
     """Add ``core`` to an index of weighted points: the radius that holds k rows, the point's own copies included.
 
-    It is infinite where that radius would exceed ``limit``.
+    It is given as infinite above ``limit`` and as 0 up to ``floor``, which spares most of the search.
     """
     order = minkowski_order(metric)
 
-    def plan(block: Block, home: Block, directory: Directory) -> Search:
-        return _CoreSearch(block, home, directory, k=k, order=order, carry=["weight"], limit=limit)
+    def plan(block: Block, _home: Block, directory: Directory) -> Search:
+        return _CoreSearch(block, directory, k, order, limit, floor)
 
     return index.with_blocks(index.search(plan, BLOCK_SCHEMA, team_blocks=team_blocks_for(k)))

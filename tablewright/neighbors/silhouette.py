@@ -3,7 +3,7 @@
 For a row, a is its mean distance to the other rows of its label and b its least mean distance to another label. It
 scores (b - a) / max(a, b), or 0 if it is alone in its label or both are 0. With a single label, every row scores -1.
 
-A score needs the distance to every row. The scored rows are therefore dealt into *lanes* and all rows into *bands*,
+A score may need the distance to every row. The scored rows are therefore dealt into *lanes* and all rows into *bands*,
 and each lane meets each band in a tile of bounded size. Only sums per label leave a tile, never pairs.
 
 Inputs have ``row_id``, finite ``features`` and a whole-number ``label``. To judge several labellings at once, repeat
@@ -13,32 +13,35 @@ the rows under the numbers 0, 1, ... in a column ``labelling``.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.blocks import Block, Blocks, Columns, map_batches, map_groups
 from tablewright.neighbors.distances import Cloud
+from tablewright.neighbors.label_bounds import LabelBounds
 from tablewright.operators.splits import sample_share
-from tablewright.runtime import parallelism
+from tablewright.runtime import materialize_counted, parallelism
 
 LANE_ROWS = 8_192
 BAND_ROWS = 262_144
 STRIP_ROWS = 1_024
-# An estimate starts from this many rows, or from as many as this number of pairs allows if that is more.
+# Measuring this many pairs costs less than the further jobs that could avoid it.
+CHEAP_PAIRS = 1.5e9
 FIRST_SAMPLE = 2_000
-FIRST_SAMPLE_PAIRS = 1.5e9
 STANDARD_ERRORS = 4
 _SUMS = "labelling int, row_id bigint, label bigint, other bigint, total double, size bigint"
 
 
 def silhouette_scores(rows: DataFrame) -> DataFrame:
-    """``labelling``, ``row_id``, ``label`` and the exact ``score`` of every row, at a quadratic cost."""
+    """``labelling``, ``row_id``, ``label`` and the exact ``score`` of every row, at up to quadratic cost."""
     return _Labellings.of(rows).scores(share=1.0)
 
 
@@ -47,27 +50,32 @@ def mean_silhouettes(rows: DataFrame, tolerance: float) -> dict[int, float]:
 
     The mean is taken over the exact scores of a sample, which grows until four standard errors fit in the tolerance.
     """
-    table = _Labellings.of(rows)
-    sample_size = max(FIRST_SAMPLE, FIRST_SAMPLE_PAIRS / (table.size * table.count))
+    table, means = _Labellings.of(rows), {}
+    sample_size = max(FIRST_SAMPLE, CHEAP_PAIRS / (table.size * table.count))
     while True:
-        scores = table.scores(min(1.0, sample_size / table.size))
+        scores, needed = table.scores(min(1.0, sample_size / table.size), skip=list(means)), []
         # Rounding lets equal labellings tie, in whatever order their distances were summed.
-        measured = scores.groupBy("labelling").agg(F.round(F.avg("score"), 10), F.var_pop("score")).collect()
-        variance = max((variance for _, _, variance in measured), default=0)
-        with_replacement = variance * (STANDARD_ERRORS / tolerance) ** 2
-        needed = with_replacement / (1 + with_replacement / table.size)
-        if needed <= sample_size:
-            return {labelling: mean for labelling, mean, _ in measured}
-        sample_size = 1.1 * needed
+        figures = scores.groupBy("labelling").agg(F.round(F.avg("score"), 10), F.var_pop("score"))
+        for labelling, mean, variance in figures.collect():
+            with_replacement = variance * (STANDARD_ERRORS / tolerance) ** 2
+            if (enough := with_replacement / (1 + with_replacement / table.size)) <= sample_size:
+                means[labelling] = mean
+            else:
+                needed.append(enough)
+        if not needed:
+            return means
+        sample_size = 1.1 * max(needed)
 
 
 @dataclass(frozen=True)
 class _Labellings:
-    """``count`` labellings of ``size`` rows each."""
+    """``count`` labellings of ``size`` rows each, as plain ``rows`` and as ``strips``."""
 
     rows: DataFrame
     count: int
     size: float
+    strips: DataFrame
+    bounds: Broadcast[LabelBounds | None]
 
     @classmethod
     def of(cls, rows: DataFrame) -> _Labellings:
@@ -78,14 +86,19 @@ class _Labellings:
             "row_id",
             F.col("features").cast("array<double>"),
         )
-        total, last = rows.agg(F.count("*"), F.max("labelling")).first()
+        rows, total, last = materialize_counted(rows, F.max("labelling"))
         count = (last or 0) + 1
-        return cls(rows, count, max(total / count, 1))
-
-    def scores(self, share: float) -> DataFrame:
-        """The exact scores of a random share of the rows."""
+        size, strips, bounds = max(total / count, 1), _strips(rows), None
+        if total * size > CHEAP_PAIRS:
+            strips, strip_count = materialize_counted(strips)
+            bounds = LabelBounds.of(Blocks(strips, strip_count, total))
+        return cls(rows, count, size, strips, rows.sparkSession.sparkContext.broadcast(bounds))
+
+    def scores(self, share: float, skip: Sequence[int] = ()) -> DataFrame:
+        """The exact scores of a random share of the rows, in all labellings but those to ``skip``."""
         row = ["labelling", "row_id", "label"]
-        sums = self._tile_sums(share).groupBy(*row, "other").agg(*(F.sum(n).alias(n) for n in ("total", "size")))
+        sums = self._tile_sums(share, ~F.col("labelling").isin(*skip)).groupBy(*row, "other")
+        sums = sums.agg(F.sum("total").alias("total"), F.sum("size").alias("size"))
         means = sums.groupBy(*row).agg(
             F.expr("max(if(other = label, try_divide(total, size - 1), NULL)) AS a"),
             F.expr("min(if(other != label, total / size, NULL)) AS b"),
@@ -93,22 +106,22 @@ class _Labellings:
         score = "CASE WHEN b IS NULL THEN -1D WHEN a IS NULL OR a = b THEN 0D ELSE (b - a) / greatest(a, b) END"
         return means.selectExpr(*row, f"{score} AS score")
 
-    def _tile_sums(self, share: float) -> DataFrame:
+    def _tile_sums(self, share: float, wanted: Column) -> DataFrame:
         scored_rows, bands = math.ceil(self.size * share), math.ceil(self.size / BAND_ROWS)
         tasks = max(2, min(parallelism(self.rows.sparkSession), scored_rows * self.count / 512))
         lanes = math.ceil(max(scored_rows / LANE_ROWS, tasks / (self.count * bands)))
 
         lane = F.expr(f"labelling * {lanes} + pmod(xxhash64(row_id), {lanes})")
-        scored = Blocks.pack(sample_share(self.rows, share), lane, self.count * lanes, scored_rows).table
+        scored = Blocks.pack(sample_share(self.rows.where(wanted), share), lane, self.count * lanes, scored_rows).table
         scored = scored.selectExpr("block AS lane", f"explode(sequence(0, {bands - 1})) AS band", "0 AS turn", "data")
-        strips = _strips(self.rows).selectExpr(
+        strips = self.strips.where(wanted).selectExpr(
             f"explode(sequence(labelling * {lanes}, (labelling + 1) * {lanes} - 1)) AS lane",
             f"pmod(hash(first_row), {bands}) AS band",
             "1 AS turn",
             "data",
         )
         tiles = scored.union(strips).selectExpr(f"lane * {bands} + band AS tile", "turn", "data")
-        return map_groups(tiles, self.count * lanes * bands, _sum_tile, _SUMS, order=["turn"])
+        return map_groups(tiles, self.count * lanes * bands, partial(_sum_tile, self.bounds), _SUMS, order=["turn"])
 
 
 def _strips(rows: DataFrame) -> DataFrame:
@@ -123,38 +136,53 @@ def _strips(rows: DataFrame) -> DataFrame:
     return map_batches(ordered, cut, "labelling int, first_row bigint, data binary")
 
 
-def _sum_tile(records: Iterator[tuple]) -> Iterator[Columns]:
-    """Each scored row's distance sums toward the labels that can still matter to it.
+def _sum_tile(bounds: Broadcast[LabelBounds | None], records: Iterator[tuple]) -> Iterator[Columns]:
+    tile = _Tile(next(records)[-1], bounds.value)
+    for *_, strip in records:
+        tile.add(strip)
+    return tile.sums()
+
+
+class _Tile:
+    """Each scored row's distance total and row count toward the labels that can still matter to it.
 
     A label that lies wholly inside one strip matters only if it is the row's own or the nearest so far, so the output
     stays small however many labels there are.
     """
-    scored = next(records)[-1]
-    points, keys = scored["features"], Block({name: scored[name] for name in ("labelling", "row_id", "label")})
 
-    def toward(other: np.ndarray | int, total: np.ndarray | float, size: np.ndarray | int) -> Block:
-        sums = {"other": other, "total": total, "size": size}
-        return keys.with_columns(**{name: np.full(keys.size, value) for name, value in sums.items()})
+    def __init__(self, rows: Block, bounds: LabelBounds | None):
+        self.rows, self.contenders = rows, bounds and bounds.for_rows(rows)
+        self.own, self.nearest = self._no_sums(), self._no_sums()
+        self.nearest_mean = np.full(rows.size, np.inf)
+        self.continued: dict[int, Block] = defaultdict(self._no_sums)
 
-    open_totals, open_sizes = defaultdict(float), Counter()
-    nearest, everyone = toward(0, np.inf, 1), np.arange(keys.size)
-    for *_, strip in records:
+    def _no_sums(self) -> Block:
+        counts = np.zeros(self.rows.size, np.int64)
+        return self.rows.with_columns(other=counts.copy(), size=counts, total=np.zeros(self.rows.size))
+
+    def add(self, strip: Block) -> None:
         labels, starts, sizes = np.unique(strip["label"], return_index=True, return_counts=True)
-        pieces = Cloud(strip["features"]).distances(points)
+        matters = self.contenders.among(labels) if self.contenders else np.ones((self.rows.size, len(labels)), bool)
+        if len(rows := np.flatnonzero(matters.any(axis=1))) == 0:
+            return
+        matters, pieces = matters[rows], Cloud(strip["features"]).distances(self.rows["features"][rows])
         totals = np.concatenate([np.add.reduceat(distances, starts, axis=1) for _, distances, _ in pieces])
+
+        def record(sums: Block, which: np.ndarray, column: np.ndarray | int) -> None:
+            sums["other"][rows[which]] = labels[column]
+            sums["total"][rows[which]] += totals[which, column]
+            sums["size"][rows[which]] += sizes[column]
+
         for end in {0, len(labels) - 1}:
-            open_totals[labels[end]] += totals[:, end]
-            open_sizes[labels[end]] += sizes[end]
-        if len(labels) <= 2:
-            continue
-        labels, sizes, totals = labels[1:-1], sizes[1:-1], totals[:, 1:-1]
-        is_own = keys["label"][:, None] == labels
-        own, closest = is_own.argmax(axis=1), np.where(is_own, np.inf, totals / sizes).argmin(axis=1)
-        yield toward(labels[own], totals[everyone, own], sizes[own]).take(is_own[everyone, own])
-        rival = toward(labels[closest], totals[everyone, closest], sizes[closest])
-        nearer = ~is_own[everyone, closest] & (rival["total"] / rival["size"] < nearest["total"] / nearest["size"])
-        nearest = Block({name: np.where(nearer, rival[name], nearest[name]) for name in nearest})
-
-    yield nearest.take(nearest["total"] < np.inf)
-    for label, total in open_totals.items():
-        yield toward(label, total, open_sizes[label])
+            record(self.continued[labels[end]], np.flatnonzero(matters[:, end]), end)
+            matters[:, end] = False
+        is_own = self.rows["label"][rows, None] == labels
+        record(self.own, *np.nonzero(matters & is_own))
+        means = np.where(matters & ~is_own, totals / sizes, np.inf)
+        nearer = np.flatnonzero(means.min(axis=1) < self.nearest_mean[rows])
+        self.nearest_mean[rows[nearer]] = means[nearer].min(axis=1)
+        self.nearest["total"][rows[nearer]] = self.nearest["size"][rows[nearer]] = 0
+        record(self.nearest, nearer, means[nearer].argmin(axis=1))
+
+    def sums(self) -> Iterator[Columns]:
+        return (sums.take(sums["size"] > 0) for sums in (self.own, self.nearest, *self.continued.values()))

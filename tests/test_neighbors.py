@@ -8,6 +8,7 @@ from tablewright.neighbors.index import PointIndex
 from tablewright.neighbors.nearest import knn_join, neighbor_graph, with_core_distances
 from tablewright.neighbors.radius import RadiusSearch, radius_join
 from tablewright.neighbors.spanning_tree import spanning_tree
+from tablewright.operators.sets import union_tagged
 from tests import points as brute
 from tests.compare import assert_same_rows
 from tests.points import awkward_points, blobs, by_row, row_ids, to_frame
@@ -115,6 +116,21 @@ def test_silhouette_scores_are_exact_across_tiles(spark, monkeypatch, labels):
     np.testing.assert_allclose(scores, brute.silhouettes(points, label), atol=1e-9)
 
 
+def test_skipping_distant_labels_changes_no_score(spark, monkeypatch):
+    for name, value in {"CHEAP_PAIRS": 0, "BAND_ROWS": 400, "STRIP_ROWS": 70}.items():
+        monkeypatch.setattr(silhouette, name, value)
+    points, truth = blobs([200, 90, *[12] * 30, 1], spread=3)
+    points[::3] = points[0]
+    labellings = [truth, np.where(truth % 4 == 1, -1, truth), truth * 0]
+    rows = union_tagged(
+        {number: to_frame(spark, points, label=label) for number, label in enumerate(labellings)}, "labelling"
+    )
+    scores = [row.score for row in sorted(silhouette.silhouette_scores(rows).collect())]
+    np.testing.assert_allclose(
+        scores, np.concatenate([brute.silhouettes(points, label) for label in labellings]), atol=1e-9
+    )
+
+
 def test_silhouette_of_identical_rows_is_zero(spark):
     rows = to_frame(spark, np.full((40, 3), 123.456), label=np.arange(40) % 2)
     assert silhouette.mean_silhouettes(rows, tolerance=0.01) == {0: 0.0}
@@ -122,7 +138,7 @@ def test_silhouette_of_identical_rows_is_zero(spark):
 
 def test_sampled_silhouette_grows_its_sample_to_meet_the_tolerance(spark, monkeypatch):
     monkeypatch.setattr(silhouette, "FIRST_SAMPLE", 30)
-    monkeypatch.setattr(silhouette, "FIRST_SAMPLE_PAIRS", 0)
+    monkeypatch.setattr(silhouette, "CHEAP_PAIRS", 0)
     points, truth = blobs([1500, 900, 600], spread=25)
     estimate = silhouette.mean_silhouettes(to_frame(spark, points, label=truth), tolerance=0.03)[0]
     assert estimate == pytest.approx(brute.silhouettes(points, truth).mean(), abs=0.03)
