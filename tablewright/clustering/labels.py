@@ -50,7 +50,7 @@ class ScoredLabels:
 
 
 def cluster_and_score(embedded: DataFrame, method: Clusterer) -> ScoredLabels:
-    """Cluster rows by their ``embedding``, and judge the labels by the silhouette of their original ``features``."""
+    """Cluster rows by their ``embedding``, and score the labels by the silhouette of their original ``features``."""
     clusters = method.fit_predict(embedded.selectExpr("row_id", "embedding AS features"))
     labelled, count = number_clusters(materialize(embedded.join(clusters, "row_id")))
     if count < 2:
@@ -64,8 +64,8 @@ class LayerQuality(NamedTuple):
     silhouette: float
 
 
-def judge_layers(rows: DataFrame, layers: DataFrame) -> dict[int, LayerQuality]:
-    """Judge a few clusterings of the same rows, given as ``layer``, ``row_id`` and ``cluster``.
+def score_layers(rows: DataFrame, layers: DataFrame) -> dict[int, LayerQuality]:
+    """Score a few clusterings of the same rows, given as ``layer``, ``row_id`` and ``cluster``.
 
     Clusters must be named by a ``row_id`` of theirs. Noise is scored as one more cluster.
     """

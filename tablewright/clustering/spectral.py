@@ -56,7 +56,7 @@ class Spectral:
         return label_rows(rows, lambda points: cluster[summaries.member_of(points)])
 
     def _kernel_sums(self, blocks: Blocks, summaries: Summaries) -> np.ndarray:
-        """Each row's affinity to the rows of a micro-cluster, taken as a round Gaussian cloud, other than itself."""
+        """Each row's affinity to the rows of a micro-cluster, taken as a spherical Gaussian, other than itself."""
         width = summaries.centres.shape[1]
         blur = 1 + 2 * self.gamma * summaries.scatter / summaries.weights / width
         gammas, peaks = self.gamma / blur, blur ** (-width / 2)

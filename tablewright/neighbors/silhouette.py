@@ -6,7 +6,7 @@ scores (b - a) / max(a, b), or 0 if it is alone in its label or both are 0. With
 A score may need the distance to every row. The scored rows are therefore dealt into *lanes* and all rows into *bands*,
 and each lane meets each band in a tile of bounded size. Only sums per label leave a tile, never pairs.
 
-Inputs have ``row_id``, finite ``features`` and a whole-number ``label``. To judge several labellings at once, repeat
+Inputs have ``row_id``, finite ``features`` and a whole-number ``label``. To score several labellings at once, repeat
 the rows under the numbers 0, 1, ... in a column ``labelling``.
 """
 

@@ -152,8 +152,8 @@ def box_stats(rows: DataFrame, value: ColumnOrName, keys: Sequence[str], reach:
     """
     sample = Frequencies.of(rows, value, keys)
     inside = F.expr(f"value BETWEEN q1 - {reach}D * (q3 - q1) AND q3 + {reach}D * (q3 - q1)")
-    judged = join_on_groups(sample.table, sample.quartiles(), keys).withColumn("inside", inside)
-    return judged.groupBy(*keys).agg(
+    fenced = join_on_groups(sample.table, sample.quartiles(), keys).withColumn("inside", inside)
+    return fenced.groupBy(*keys).agg(
         F.sum("copies").alias("row_count"),
         *(F.max(name).alias(name) for name in ("q1", "median", "q3")),
         F.expr("least(min(if(inside, value, NULL)), max(q1)) AS whisker_low"),

@@ -72,14 +72,14 @@ WITH {_COMPLETE},
 boxes AS (
     SELECT survived, quantile_cont(age, 0.25) AS q1, quantile_cont(age, 0.5) AS median, quantile_cont(age, 0.75) AS q3
     FROM complete GROUP BY 1),
-judged AS (
+fenced AS (
     SELECT *, age BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
     FROM complete JOIN boxes USING (survived))
 SELECT survived, count(*) AS row_count, q1, median, q3,
        least(min(age) FILTER (inside), q1) AS whisker_low, greatest(max(age) FILTER (inside), q3) AS whisker_high,
        count(*) FILTER (NOT inside) AS outlier_count,
        coalesce(list_sort(list(DISTINCT age) FILTER (NOT inside)), []) AS outlier_ages
-FROM judged GROUP BY survived, q1, median, q3
+FROM fenced GROUP BY survived, q1, median, q3
 """
 
 
