@@ -31,6 +31,13 @@ def test_bayesian_search_beats_random_search(spark, tmp_path):
     assert best[0] < min(0.05, best[1])
 
 
+def test_a_search_tries_the_incumbent_first(spark, tmp_path):
+    incumbent = {"x": 0.7, "n": 10, "kind": "b"}
+    sweep = Sweep(SPACE, str(tmp_path), "bowl", maximize=False, incumbent=incumbent)
+    best = sweep.ranked(sweep.run(spark, bowl, 5))[0]
+    assert (best.trial, best.params, best.score) == (0, incumbent, 0)
+
+
 def test_a_stopped_search_resumes_without_repeating_trials(spark, tmp_path):
     sweep, evaluated = Sweep(SPACE, str(tmp_path / "stopped"), "bowl", maximize=False, parallel=2), []
 
