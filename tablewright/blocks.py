@@ -103,14 +103,14 @@ def _schemas(schema: str) -> tuple[StructType, pa.Schema]:
 
 
 @cache
-def _spare_imports_from_collection() -> None:
+def spare_imports_from_collection() -> None:
     """Spark runs a full garbage collection after every task, which takes longer than a short pass unless the objects of
     the imported libraries are exempt from it."""
     gc.freeze()
 
 
 def _to_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
-    _spare_imports_from_collection()
+    spare_imports_from_collection()
     return pa.RecordBatch.from_arrays([_to_arrow(columns[field.name], field.type) for field in schema], schema=schema)
 
 

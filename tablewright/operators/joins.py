@@ -50,6 +50,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, value: str, order:
     return rows.join(broadcast_if_small(latest), key, "left")
 
 
+def attach_by_key(
+    rows: DataFrame, per_key: DataFrame, key: str, sizes: DataFrame, how: str = "inner", slice_rows: int = TILE_PAIRS
+) -> DataFrame:
+    """An inner or left join with a table of any size that has one row per key, where one key may fill most ``rows``.
+
+    ``sizes`` gives ``key`` and ``count``, its number of rows, at least for the frequent keys. Those are salted into
+    slices of about ``slice_rows`` rows. Spark remains free to choose the kind of join and to split what is left.
+    """
+    heavy = sizes.where(F.col("count") > slice_rows).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
+    slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(MAX_TILES_PER_KEY)).cast("int")
+    plan = F.broadcast(heavy.select(key, slices.alias("_slices")))
+    left, right = (side.join(plan, key, "left").fillna(1, ["_slices"]) for side in (rows, per_key))
+    left = left.withColumn("_slice", F.spark_partition_id() % F.col("_slices")).drop("_slices")
+    right = right.withColumn("_slice", F.expr("explode(sequence(0, _slices - 1))")).drop("_slices")
+    return left.join(right, [key, "_slice"], how).drop("_slice")
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

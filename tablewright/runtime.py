@@ -8,11 +8,12 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import resources
 from importlib.resources.abc import Traversable
-from typing import Any, TypeVar
+from typing import Any, Self, TypeVar
 
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
@@ -27,6 +28,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -85,11 +87,65 @@ def store(rows: DataFrame) -> DataFrame:
     A checkpoint inherits the size estimate of its plan, and every join multiplies estimates, so in a loop they grow
     until planning stalls. A table is measured afresh.
     """
-    path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    return write_table(rows, scratch_path(rows.sparkSession, "table"))
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a new Parquet table and return it. The shuffle files that led to it are given back at once."""
+    with _prompt_shuffle_cleanup(rows.sparkSession):
+        rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """By default, shuffle files stay until a garbage collection. A choice that the session has made is left alone."""
+    with _setup_lock:
+        chosen = spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is not None
+        if not chosen:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(SHUFFLE_CLEANUP_SETTING)
+
+
+class Workspace:
+    """The intermediate tables of one job, which are removed when its ``with`` block ends.
+
+    Whatever the job returns must therefore be stored outside the workspace.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._paths)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As ``store``, for as long as the workspace lasts."""
+        path = scratch_path(self._spark, "table")
+        table = write_table(rows, path)
+        self._paths[table] = path
+        return table
+
+    def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """``store``, together with the number of rows."""
+        observation = Observation()
+        return self.store(rows.observe(observation, F.count("*").alias("rows"))), observation.get["rows"]
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove superseded tables early. Any that this workspace did not store are left alone."""
+        for table in tables:
+            if table in self._paths:
+                files.remove(self._spark, self._paths.pop(table))
+
+
 def materialize_counted(rows: DataFrame, *figures: Column) -> tuple[DataFrame, int, *tuple[Any, ...]]:
     """``materialize``, followed by the number of rows and any further aggregates, all from the same job."""
     observation = Observation()

@@ -1,4 +1,4 @@
-"""Small files and folders on whatever file system Spark is configured for. Nothing here overwrites or deletes."""
+"""Small files and folders on whatever file system Spark is configured for. Nothing here overwrites."""
 
 from __future__ import annotations
 
@@ -20,6 +20,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI, which names the same place on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def remove(spark: SparkSession, scratch: str) -> None:
+    """Delete a scratch folder that this run has made."""
+    system, location = _locate(spark, scratch)
+    system.delete(location, True)
+
+
 def require_absent(spark: SparkSession, path: str) -> None:
     """Fail now if an output path is taken, rather than after the work is done."""
     if exists(spark, path):

@@ -8,7 +8,8 @@ import pytest
 from tablewright import blocks as blocks_module
 from tablewright.blocks import Blocks
 from tablewright.plans import company, crop_features, passenger_profile, passengers, readings
-from tablewright.runtime import collect_bounded, shared_folder
+from tablewright.runtime import SHUFFLE_CLEANUP_SETTING, Workspace, collect_bounded, shared_folder, store
+from tablewright.sources import files
 from tests.points import to_frame
 
 
@@ -68,3 +69,14 @@ def test_a_cluster_must_name_its_shared_folder(spark):
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_workspace_removes_its_own_tables_and_no_others(spark):
+    lasting = store(spark.range(3))
+    with Workspace(spark) as work:
+        early, (late, size) = work.store(lasting), work.store_counted(lasting)
+        paths = [table.inputFiles()[0] for table in (lasting, early, late)]
+        work.release(early, lasting)
+        assert size == 3 and [files.exists(spark, path) for path in paths] == [True, False, True]
+    assert [files.exists(spark, path) for path in paths] == [True, False, False]
+    assert spark.conf.get(SHUFFLE_CLEANUP_SETTING, None) is None

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import lookup_join, ordered_pairs, pair_with_values, salted_join
+from tablewright.operators.joins import attach_by_key, lookup_join, ordered_pairs, pair_with_values, salted_join
 from tests.compare import assert_same_rows
 
 LEFT_KEYS = ["hot"] * 60 + ["left-heavy"] * 90 + ["right-heavy", "unmatched"] + ["alone"] * 70 + [None] * 80
@@ -43,3 +43,13 @@ def test_pairing_with_short_long_and_empty_value_lists(spark, values, max_inline
     rows = spark.createDataFrame([("a",), ("a",), (None,)], "name string")
     expected = [(name, value) for name in ("a", "a", None) for value in range(values) or [None]]
     assert_same_rows(pair_with_values(rows, spark.range(values), max_inline=max_inline).collect(), expected)
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_attaching_by_key_splits_a_key_that_fills_the_table(spark, many_partitions, how):
+    rows = spark.range(0, 9000, numPartitions=12).selectExpr("id", "nullif(if(id % 3 = 0, id % 30, 1), 3) AS key")
+    per_key = spark.range(20).selectExpr("id AS key", "-id AS value").hint("merge")
+    joined = attach_by_key(rows, per_key, "key", rows.groupBy("key").count(), how, slice_rows=500)
+    found = joined.select("*", F.spark_partition_id().alias("task")).collect()
+    assert_same_rows([row[:-1] for row in found], rows.join(per_key, "key", how).collect())
+    assert len({row.task for row in found if row.key == 1}) > 3
