@@ -22,7 +22,7 @@ from tablewright.sources.parquet import load_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn from the labelled documents and drop those that score as toxic. Null and empty texts have no toxic words."""
+    """Learn from the labelled documents and drop the toxic ones. Null and empty texts have no toxic words."""
     return Toxicity().fit(docs, load_table(spark, sf_dir, "labels")).drop_toxic(docs, TOXIC_THRESHOLD)
 
 

@@ -26,7 +26,7 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 
 def _steps(lengths: np.ndarray, direction: str) -> list[np.ndarray]:
-    """The rows that each step reads, longest sequence first, so that the running sequences are always the leading ones."""
+    """The rows that each step reads, longest sequence first, so that those still running always lead."""
     order = np.argsort(-lengths, kind="stable")
     offsets = offsets_of(lengths)
     running = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))

@@ -82,7 +82,8 @@ class Decontamination:
     def _benchmark_windows(self, benchmark: DataFrame) -> DataFrame:
         """One row per distinct window, so that wording common to many items cannot multiply the join."""
         width = F.greatest(F.least(F.size("words"), F.lit(self.window)), F.lit(self.shortest_item))
-        windows = _windows(benchmark.select("item_id", "text"), [_shape(True, F.lit(self.window)), _shape(False, width)])
+        shapes = [_shape(True, F.lit(self.window)), _shape(False, width)]
+        windows = _windows(benchmark.select("item_id", "text"), shapes)
         # A template that is mostly slots would match any table of figures or list of names.
         telling = windows.where(2 * F.size(F.filter("form", lambda token: token.isin(*SLOTS))) <= F.col("width"))
         owner = F.min(F.struct("length", "item_id", "start", "wording")).alias("item")

@@ -32,4 +32,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         reach = F.pow(2, level).cast("int")
         return F.transform(totals, lambda x, i: F.when(i >= reach, combine(F.get(totals, i - reach), x)).otherwise(x))
 
-    return let(values, lambda array: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(array) + 1))), array, widen))
+    def scan(array: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(array) + 1))), array, widen)
+
+    return let(values, scan)

@@ -19,16 +19,19 @@ from tablewright.llm.words import ASCII_FOLDED, Words
 # Elements, and words in classes, ids and roles, by which authors mark the parts around an article.
 CLUTTER_TAGS = frozenset("aside button dialog footer form label menu nav select".split())
 CLUTTER_NAMES = frozenset(
-    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent
+    """
+    ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies copyright dialog discussion foot footer gdpr legal login masthead menu modal nav navbar
     navigation newsletter notice pager pagination popup promo recommended related replies reply respond responses search
-    share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget""".split()
+    share sharing side sidebar signup social sponsor sponsored subscribe tags toolbar topbar widget
+    """.split()
 )
 # Words by which they mark the article itself.
 ARTICLE_NAMES = frozenset("article entry post story".split())
 PROSE_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 # Elements that group prose without setting it apart from the text around it.
 _GROUPING_TAGS = PROSE_TAGS - {"td"} | {"dl", "figure", "ol", "ul"}
+_WRAPPER_TAGS = ("article", "div", "form")
 
 PATH_WIDTH, OWN_WIDTH, WORD_WIDTH, FIGURES = 128, 32, 64, 13
 WIDTH = PATH_WIDTH + OWN_WIDTH + WORD_WIDTH + FIGURES
@@ -71,7 +74,7 @@ class Outline:
         return any(place.in_article and not place.in_clutter for place in self.places)
 
     def figures(self) -> list[tuple[float, ...]]:
-        marked = self.marks_article
+        marked, before = self.marks_article, self.places[:1] + self.places
         return [
             (
                 math.log1p(len(leaf.text)) / 3 - 1,
@@ -88,7 +91,7 @@ class Outline:
                 place.with_headline,
                 marked,
             )
-            for leaf, place, previous, share in zip(self.leaves, self.places, self.places[:1] + self.places, self.shares)
+            for leaf, place, previous, share in zip(self.leaves, self.places, before, self.shares)
         ]
 
 
@@ -106,7 +109,7 @@ def _places(page: Page) -> dict[Element | None, Place]:
         above.append(element)
     headline_box = next((box for box in above if box.tag != "header" and box.chars > len(headline.text)), None)
     # A wrapper around the headline and most of the text is no sidebar, even if its class says that it has one.
-    wrappers = {box for box in above if 2 * box.chars > page.elements[0].chars and box.tag in ("div", "form", "article")}
+    wrappers = {box for box in above if 2 * box.chars > page.elements[0].chars and box.tag in _WRAPPER_TAGS}
 
     places: dict[Element | None, Place] = {None: Place(0, 0, None, False, False, False, False)}
     for element in page.elements:

@@ -1,7 +1,8 @@
 """Training labels for the block labeller, without annotators.
 
-Pages whose markup says where the article is label themselves. Their prose is also set into random layouts, from semantic
-to anonymous, in which every label is known; these teach the network to find an article from structure and context alone.
+Pages whose markup says where the article is label themselves. Their prose is also set into random layouts, from
+semantic to anonymous, in which every label is known; these teach the network to find an article from structure and
+context alone.
 """
 
 from __future__ import annotations
@@ -153,7 +154,8 @@ class Layouts:
         return "".join(self._random.choices(string.ascii_lowercase, k=5)) if self._chance(0.7) else ""
 
     def _links(self, part: str, most_words: int) -> str:
-        outer, inner = self._random.choice([("<ul>{}</ul>", "<li>{}")] * 2 + [("<div>{}</div>", "{} | "), ("{}", "<p>{}</p>")])
+        shapes = [("<ul>{}</ul>", "<li>{}")] * 2 + [("<div>{}</div>", "{} | "), ("{}", "<p>{}</p>")]
+        outer, inner = self._random.choice(shapes)
         return outer.format("".join(inner.format(self._link(part, most_words)) for _ in range(self._size(2, 9))))
 
     def _link(self, part: str, most_words: int) -> str:

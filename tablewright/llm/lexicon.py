@@ -41,7 +41,8 @@ class Tokens:
         examples = np.zeros(len(distinct), np.int64)
         examples[codes] = np.arange(len(codes))
         starts = words.starts[examples]
-        stems = np.clip(words.ends[examples] - starts, SHORTEST_STEM_BYTES - 1, LONGEST_STEM_BYTES) - SHORTEST_STEM_BYTES + 1
+        longest = np.minimum(words.ends[examples] - starts, LONGEST_STEM_BYTES)
+        stems = np.maximum(longest - SHORTEST_STEM_BYTES + 1, 0)
         stem_hashes = words.hash_bytes(np.repeat(starts, stems), ranges(SHORTEST_STEM_BYTES, stems))
         terms = np.concatenate([scramble(words.hashes[examples], 1), stem_hashes]).view(np.int64)
         return cls(words, codes, terms, np.concatenate([distinct, np.repeat(distinct, stems)]))
@@ -51,7 +52,7 @@ class Tokens:
         return int(self.codes.max(initial=-1)) + 1
 
     def count_terms(self, groups: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct terms, and a row for each with its uses in ``width`` groups of texts. A word counts once a text."""
+        """The distinct terms, and each one's uses in ``width`` groups of texts. A word counts once per text."""
         texts = np.repeat(np.arange(len(groups)), self.words.counts)
         texts, codes = np.divmod(pc.unique(pa.array(texts * self.distinct + self.codes)).to_numpy(), self.distinct or 1)
         by_word = np.bincount(groups[texts] * self.distinct + codes, minlength=width * self.distinct)

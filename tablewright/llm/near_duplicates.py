@@ -131,7 +131,7 @@ class NearDuplicates:
 
         ``rest`` counts the node's shingles from that one on, in order of rising frequency, and bounds their overlap.
         """
-        postings = sets.select("node", "component", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+        postings = sets.selectExpr("node", "component", "size(shingles) AS size", "explode(shingles) AS shingle")
         crossing = work.store(
             postings.groupBy("shingle")
             .agg(F.count("*").alias("count"), (F.min("component") < F.max("component")).alias("crossing"))
@@ -139,7 +139,8 @@ class NearDuplicates:
             .drop("crossing")
         )
         commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-        ranked = attach_by_key(postings, crossing, "shingle", crossing).withColumn("rest", F.row_number().over(commonest_first))
+        shared = attach_by_key(postings, crossing, "shingle", crossing)
+        ranked = shared.withColumn("rest", F.row_number().over(commonest_first))
         return work.store(ranked.where(self._suffices(F.col("rest"), F.col("size"), F.col("rest"))).drop("count"))
 
     def _prefix_pairs(self, sets: DataFrame, work: Workspace) -> DataFrame:

@@ -17,8 +17,8 @@ from tablewright.settings import require_between, require_positive
 def optimal_boundaries(lengths: np.ndarray, counts: np.ndarray, buckets: int) -> np.ndarray:
     """At most ``buckets`` of the ascending ``lengths``, such that padding each sequence up to the next costs least.
 
-    ``cost[j]`` is the fewest padded tokens that hold the ``j`` shortest lengths. The best start of the last bucket never
-    moves left as ``j`` grows, so each further bucket is solved by divide and conquer.
+    ``cost[j]`` is the fewest padded tokens that hold the ``j`` shortest lengths. The best start of the last bucket
+    never moves left as ``j`` grows, so each further bucket is solved by divide and conquer.
     """
     size, shorter = len(lengths), offsets_of(counts)
     if size <= buckets:
@@ -100,7 +100,8 @@ class LengthBuckets:
             lengths, counts = np.array(histogram or [(1, 0)], np.int64).T
             boundaries = optimal_boundaries(lengths, counts, self.buckets)
             bucket = F.size(F.filter(_literal(boundaries), lambda boundary: boundary < length))
-            shuffled = pieces.withColumns({"bucket": bucket, "draw": F.xxhash64(F.lit(self.seed), "doc_id", "token_start")})
+            draw = F.xxhash64(F.lit(self.seed), "doc_id", "token_start")
+            shuffled = pieces.withColumns({"bucket": bucket, "draw": draw})
             numbered = number_rows(shuffled, ["bucket", "draw", *pieces.columns], "number")
 
         capacities = self.token_budget // boundaries

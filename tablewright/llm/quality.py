@@ -115,7 +115,7 @@ def quality_verdict(
 
     def judge(counts: Column) -> Column:
         signals = {name: measure(counts) for name, measure in SIGNALS.items()}
-        failed = [F.when(~signals[rule.signal].between(rule.at_least, rule.at_most), rule.signal) for rule in thresholds]
+        failed = [F.when(~rule.admits(signals[rule.signal]), rule.signal) for rule in thresholds]
         return F.struct(
             counts.alias("counts"),
             F.struct(*(value.alias(name) for name, value in signals.items())).alias("signals"),

@@ -1,7 +1,7 @@
 """Reports that apply one corpus operator each to a folder of Parquet tables.
 
-The folder holds ``documents``, ``pages``, ``labels`` and ``benchmark``. Each ``*_SQL`` constant states the result of the
-function above it in DuckDB's dialect; the tests compare the two.
+The folder holds ``documents``, ``pages``, ``labels`` and ``benchmark``. Each ``*_SQL`` constant states the result of
+the function above it in DuckDB's dialect; the tests compare the two.
 """
 
 from __future__ import annotations
@@ -51,14 +51,17 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAR_DUPLICATE_CLASSES_SQL = r"""
 WITH RECURSIVE words AS (
     SELECT doc_id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+') AS w
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS w
     FROM documents),
 shingles AS (
-    SELECT DISTINCT doc_id, unnest([array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) AS shingle
+    SELECT DISTINCT doc_id,
+           unnest([array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) AS shingle
     FROM words WHERE len(w) > 0),
 sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
 shared AS (
-    SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+    SELECT a.doc_id AS src, b.doc_id AS dst, count(*) AS n
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT src, dst FROM shared JOIN sizes a ON a.doc_id = src JOIN sizes b ON b.doc_id = dst
     WHERE 100 * shared.n >= 80 * (a.n + b.n - shared.n)),
@@ -71,7 +74,7 @@ FROM reached JOIN sizes USING (doc_id) GROUP BY doc_id, n
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity and toxic passages. The labels of the ``held_out`` quarter of the ids are not learned."""
+    """Each document's toxicity and toxic passages. Labels of the ``held_out`` quarter of the ids are not learned."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     docs = _documents(spark, data_dir)
     scored = Toxicity().fit(docs, load_table(spark, data_dir, "labels").where(~held_out)).score(docs)
@@ -141,9 +144,11 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REPEATED_PASSAGES_SQL = r"""
 WITH texts AS MATERIALIZED (
-    SELECT row_number() OVER () AS n, doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS w FROM documents),
+    SELECT row_number() OVER () AS n, doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS w
+    FROM documents),
 windows AS (
-    SELECT n, unnest(range(1, len(w) - 33)) AS i, unnest([array_to_string(w[j:j + 34], ' ') FOR j IN range(1, len(w) - 33)]) AS wording
+    SELECT n, unnest(range(1, len(w) - 33)) AS i,
+           unnest([array_to_string(w[j:j + 34], ' ') FOR j IN range(1, len(w) - 33)]) AS wording
     FROM texts),
 repeated AS (SELECT n, i FROM windows QUALIFY count(*) OVER (PARTITION BY wording) > 1),
 removed AS (SELECT DISTINCT n, unnest(range(i, i + 35)) AS place FROM repeated),

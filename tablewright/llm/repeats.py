@@ -44,7 +44,7 @@ class RepeatedPassages:
         require_positive(self, "window", "minimizer_words")
 
     def remove(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` spans of words, and the ``text`` that is left.
+        """Per row: ``doc_id``, ``n_words``, ``n_removed``, the ``removed`` spans of words and the remaining ``text``.
 
         All occurrences go, each word with the white space after it. A null text counts as empty. Repeated rows repeat
         one another, whatever their ids, and each gets its row. Texts shorter than a window never change.
@@ -77,13 +77,15 @@ class RepeatedPassages:
 
     def _suspects(self, texts: DataFrame, copied: DataFrame, work: Workspace) -> DataFrame:
         """The distinct texts that may hold a repeat, numbered as ``source``, with the ``spans`` where it may start."""
-        stretches = work.store(map_chunks(texts, self._stretches, "minimizer bigint, digest binary, start int, end int"))
+        schema = "minimizer bigint, digest binary, start int, end int"
+        stretches = work.store(map_chunks(texts, self._stretches, schema))
         shared = work.store(
             stretches.groupBy("minimizer")
             .agg(F.count("*").alias("count"), _varies(F.xxhash64("digest", "start")).alias("elsewhere"))
             .where("elsewhere")
         )
-        spans = work.store(_spans_by(attach_by_key(stretches, shared.select("minimizer"), "minimizer", shared), "digest"))
+        suspect = attach_by_key(stretches, shared.select("minimizer"), "minimizer", shared)
+        spans = work.store(_spans_by(suspect, "digest"))
         work.release(stretches, shared)
         suspects = attach_by_key(texts, spans, "digest", copied, slice_rows=TEXT_SLICE_ROWS).dropDuplicates(["digest"])
         return suspects.withColumn("source", F.monotonically_increasing_id())

@@ -130,8 +130,8 @@ def _with_spans(docs: DataFrame, name: str, rules: Sequence[SecretRule], index:
 def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None) -> DataFrame:
     """Per row: ``doc_id`` and ``spans`` of ``kind``, ``start`` and ``end``, in code points with the end excluded.
 
-    Spans are ordered by start and then as the rules are; those of different kinds may overlap. Null and empty texts have
-    none, and repeated rows each get their row. ``index`` is a stored ``trigram_index`` of the same documents.
+    Spans are ordered by start and then as the rules are; those of different kinds may overlap. Null and empty texts
+    have none, and repeated rows each get their row. ``index`` is a stored ``trigram_index`` of the same documents.
     """
     spans = F.transform("spans", lambda span: F.struct(*(span[name].alias(name) for name in ("kind", "start", "end"))))
     return _with_spans(docs.select("doc_id", "text"), "spans", rules, index).select("doc_id", spans.alias("spans"))

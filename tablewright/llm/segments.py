@@ -54,7 +54,7 @@ def maximal_segments(gains: Iterable[tuple[int, float]], drift: float) -> list[S
 
 @dataclass(frozen=True)
 class ExtremeValues:
-    """Among ``n`` ordinary positions, ``K * n * exp(-decay * s)`` segments reach a score ``s`` (Karlin and Altschul, 1990).
+    """In ``n`` ordinary positions, ``K n exp(-decay s)`` segments reach a score ``s`` (Karlin and Altschul, 1990).
 
     The best score therefore has a Gumbel distribution, and a long sequence needs a higher one to stand out.
     """

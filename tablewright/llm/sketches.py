@@ -35,8 +35,8 @@ def similarity_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
     """One row of ``size`` coordinates per set. Two rows agree in a coordinate with the sets' Jaccard similarity.
 
     Each of the first ``size`` passes throws every element into a hashed bin; each of the next ``size`` throws all into
-    one fixed bin, so no coordinate of a non-empty set stays ``EMPTY``. A bin keeps the lowest value of the earliest pass
-    that reaches it, so a set is finished once its bins are full, a large one after a single pass. The number of
+    one fixed bin, so no coordinate of a non-empty set stays ``EMPTY``. A bin keeps the lowest value of the earliest
+    pass that reaches it, so a set is finished once its bins are full, a large one after a single pass. The number of
     agreeing coordinates obeys the same Chernoff bounds as ``size`` independent MinHashes.
     """
     sketches = np.full((len(sets), size), EMPTY)
@@ -47,8 +47,9 @@ def similarity_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
         if not len(elements):
             break
         hashed = scramble(elements, throw)
-        bins = (hashed >> _FRACTION_BITS).astype(np.int64) * size >> 64 - _FRACTION_BITS if throw < size else throw - size
-        values = hashed & (1 << _FRACTION_BITS) - 1 | throw << _FRACTION_BITS
+        drawn_bins = ((hashed >> _FRACTION_BITS).astype(np.int64) * size) >> (64 - _FRACTION_BITS)
+        bins = drawn_bins if throw < size else throw - size
+        values = (throw << _FRACTION_BITS) | (hashed & ((1 << _FRACTION_BITS) - 1))
         np.minimum.at(sketches.reshape(-1), owners * size + bins, values)
         unfinished[unfinished] = (sketches[unfinished] == EMPTY).any(axis=1)
         going_on = unfinished[owners]

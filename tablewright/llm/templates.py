@@ -46,6 +46,8 @@ def canonical_forms(text: Column) -> Column:
     """A struct of two equally long arrays, ``words`` and ``template``. Punctuation is dropped; null has no tokens."""
     text = F.coalesce(text, F.lit(""))
     tokens, lowered = (F.regexp_extract_all(form, F.lit(TOKEN), 0) for form in (text, F.lower(text)))
-    return let(
-        lowered, lambda words: F.struct(words.alias("words"), F.zip_with(tokens, words, _slot_or_word).alias("template"))
-    )
+
+    def both(words: Column) -> Column:
+        return F.struct(words.alias("words"), F.zip_with(tokens, words, _slot_or_word).alias("template"))
+
+    return let(lowered, both)

@@ -45,8 +45,8 @@ class TokenFileWriter:
     def write(self, docs: DataFrame, folder: str) -> DataFrame:
         """Write every row to the new ``folder`` in ascending ``doc_id`` order, and return the manifest.
 
-        A null or empty text is just the end id. Null ids come first, and rows with the same id in the order of a hash of
-        their texts, so the order does not depend on partitioning.
+        A null or empty text is just the end id. Null ids come first, and rows with the same id in the order of a hash
+        of their texts, so the order does not depend on partitioning.
         """
         uri = task_files.new_folder(docs.sparkSession, folder)
         width = 2 if max(self.vocabulary.highest_id, self.end_id) < 1 << 16 else 4

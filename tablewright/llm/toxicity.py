@@ -1,9 +1,9 @@
 """Toxicity of whole texts, from their highest-scoring passages.
 
-Words are scored by their log-odds of coming from toxic text, and a linear scan finds every maximal segment. Extreme-value
-statistics turn each segment's score into a p-value that allows for the length of its text, so a short insult is not
-diluted by a long document and a long document does not collect suspicion by chance. The evidence of the significant
-passages is summed, and a logistic curve makes it a probability.
+Words are scored by their log-odds of coming from toxic text, and a linear scan finds every maximal segment.
+Extreme-value statistics turn each segment's score into a p-value that allows for the length of its text, so a short
+insult is not diluted by a long document and a long document does not collect suspicion by chance. The evidence of the
+significant passages is summed, and a logistic curve makes it a probability.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ class ToxicityModel:
     slope: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Per row: ``doc_id``, ``score`` between 0 and 1, and the significant ``passages`` in code points, end excluded.
+        """Per row: ``doc_id``, ``score`` from 0 to 1, and the significant ``passages`` in code points, end excluded.
 
         Only the text is read. One that is null or empty scores like any other without a suspect word.
         """
@@ -141,7 +141,8 @@ class Toxicity:
             return {"buckets": lists(np.full(len(buckets), _COPY_BANDS), buckets.ravel())}
 
         distinct = texts.distinct().withColumn("example", F.xxhash64("toxic", "text"))
-        sketched = work.store(map_chunks(distinct, sketch, "example bigint, toxic int, text string, buckets array<bigint>"))
+        schema = "example bigint, toxic int, text string, buckets array<bigint>"
+        sketched = work.store(map_chunks(distinct, sketch, schema))
         placed = sketched.select("example", "toxic", F.explode("buckets").alias("bucket"))
         first = F.min("example").over(Window.partitionBy("toxic", "bucket"))
         copies = placed.withColumn("first", first).where("example > first").select("example")

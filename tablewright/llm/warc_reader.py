@@ -1,4 +1,4 @@
-"""Reading WARC archives: segments are reassembled across files, transfer framing is undone and revisits are resolved."""
+"""Reading WARC archives: segments are reassembled across files, framing is undone and revisits are resolved."""
 
 from __future__ import annotations
 
@@ -35,13 +35,13 @@ _MAX_BATCH_ROWS = 2_000
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per response, resource or revisit in the archives that the folder's manifest lists, or else in all of them.
+    """One row per response, resource or revisit in the folder's archives; if it has a manifest, in those listed.
 
     Columns: ``page_id``, ``url``, ``record_type``, ``payload_digest`` (hex SHA-1), the whole ``payload``,
     ``payload_bytes``, ``problem`` and ``refers_to``. A revisit has the payload of the response with its digest, and
     refers to that page, the highest if there are several. Damage never drops a row: a missing segment, a wrong total
-    length or digest, broken framing or a missing original gives a ``problem`` and no payload, and the unreadable rest of
-    a file gives one such row. A segment that is stored twice counts once.
+    length or digest, broken framing or a missing original gives a ``problem`` and no payload, and the unreadable rest
+    of a file gives one such row. A segment that is stored twice counts once.
     """
     parsed = store(map_partitions(_archives(spark, folder), _parse_files, _ddl(_PARSED)))
     gathered = (
@@ -145,7 +145,7 @@ def _reassemble_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
 
 
 def _reassemble(head: Record | None, segments: Sequence[Record]) -> Record:
-    """Check that the ordered segments run from 1 to the one that states the total length, and that they add up to it."""
+    """Check that the ordered segments run from 1 to the one that states the total length, and add up to it."""
     if head is None:
         return {"record_type": "continuation", "problem": "missing segment"}
     total = segments[-1]["total_length"]

@@ -38,7 +38,8 @@ class WarcWriter:
     """Writes files of about ``file_bytes``, in which every record is a gzip member of its own.
 
     A block over ``segment_bytes`` goes on in continuation records, which may lie in the next file. Of the pages with
-    equal payloads of at least ``min_revisit_bytes``, the one with the highest id is a response and the others revisit it.
+    equal payloads of at least ``min_revisit_bytes``, the one with the highest id is a response and the others revisit
+    it.
     """
 
     min_revisit_bytes: int = 1000
@@ -97,7 +98,8 @@ class WarcWriter:
 
         block = _HTTP_HEADER + frame_chunks(page["payload"], self.chunk_bytes)
         first, *rest = (block[start : start + self.segment_bytes] for start in range(0, len(block), self.segment_bytes))
-        yield format_record({"WARC-Type": "response", **common, **own, "WARC-Segment-Number": 1 if rest else None}, first)
+        opening = {"WARC-Segment-Number": 1} if rest else {}
+        yield format_record({"WARC-Type": "response", **common, **own, **opening}, first)
         for number, segment in enumerate(rest, start=2):
             continuation = {
                 "WARC-Record-ID": _new_record_id(),

@@ -98,7 +98,7 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def window_minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For every run of ``width`` consecutive hashes, the index of the one with the lowest upper half, leftmost first."""
+    """For every run of ``width`` consecutive hashes, the index of the leftmost with the lowest upper half."""
     index_bits = np.uint64(0xFFFFFFFF)
     ranked = hashes & ~index_bits | np.arange(len(hashes), dtype=np.uint64)
     covered = 1

@@ -65,14 +65,16 @@ def test_inconsistent_slots_and_small_overlaps_are_not_contamination(spark):
 def test_short_items_and_shared_wording(spark):
     texts = ["Name the largest moon of Neptune!", ITEMS[4][1], ITEMS[5][1], ITEMS[6][1], ITEMS[7][1]]
     found = inspect(spark, texts)
-    assert [(row.contaminated, row["items"]) for row in found] == [(True, items) for items in ([2], [4, 5], [5], [6], [])]
+    assert all(row.contaminated for row in found)
+    assert [row["items"] for row in found] == [[2], [4, 5], [5], [6], []]
 
 
 def test_odd_rows_are_judged_one_by_one(spark):
     leaks = [(9007, ORIGINAL), (None, ORIGINAL), (1, ORIGINAL), (1, ORIGINAL), (2, f"{prose(0, 50_000)} {ORIGINAL}")]
     docs = documents(spark, [*leaks, *ODD_ROWS])
     expected = [(row[0], row in leaks) for row in [*leaks, *ODD_ROWS]]
-    assert_same_rows(Decontamination().inspect(docs, benchmark(spark)).select("doc_id", "contaminated").collect(), expected)
+    inspected = Decontamination().inspect(docs, benchmark(spark))
+    assert_same_rows(inspected.select("doc_id", "contaminated").collect(), expected)
     clean = Decontamination().clean(docs, benchmark(spark))
     assert clean.columns == docs.columns
     assert_same_rows(clean.select("doc_id", "text").collect(), ODD_ROWS)
@@ -89,7 +91,8 @@ def test_report_finds_what_a_search_for_long_shared_runs_finds(spark, medium_dir
         return set(zip(*(words[shift:] for shift in range(13))))
 
     known = set().union(*(runs(row.text) for row in load_table(spark, medium_dir, "benchmark").collect()))
-    expected = [(row.doc_id, bool(known & runs(row.text))) for row in load_table(spark, medium_dir, "documents").collect()]
+    docs = load_table(spark, medium_dir, "documents").collect()
+    expected = [(row.doc_id, bool(known & runs(row.text))) for row in docs]
     report = queries.benchmark_contamination(spark, medium_dir)
     assert any(leaked for _, leaked in expected)
     assert_same_rows(report.select("doc_id", "contaminated").collect(), expected)

@@ -16,14 +16,17 @@ from tests.compare import assert_same_rows
 from tests.llm.corpora import documents, prose
 
 PAGES = "page_id bigint, url string, html string"
-LINKS = "<ul>" + "".join(f"<li><a href='/{name}'>{name}</a></li>" for name in ("Start", "World", "Sport", "Shop")) + "</ul>"
+LINKS = "<ul>" + "".join(f"<li><a href='/{to}'>{to}</a></li>" for to in ("Start", "World", "Sport", "Shop")) + "</ul>"
 # Layouts that the labeller has not been trained on.
 LAYOUTS = {
-    "semantic": """<header><h1>The Daily</h1><nav>{links}</nav></header><div role=dialog>{other} <button>OK</button></div>
+    "semantic": """<header><h1>The Daily</h1><nav>{links}</nav></header>
+        <div role=dialog>{other} <button>OK</button></div>
         <main><article><h1>{title}</h1>{body}<aside>{other}</aside><footer>{links}</footer></article>
-        <section id=comments><h2>Comments</h2><article><p>{other}</p></article></section></main><footer>{other}</footer>""",
+        <section id=comments><h2>Comments</h2><article><p>{other}</p></article></section></main>
+        <footer>{other}</footer>""",
     "named": """<body class='has-sidebar'><div id=siteHeader>{links}</div><div class='layout with-sidebar'>
-        <div class=post-body><h1>{title}</h1><div class=ad-slot>{other}</div>{body}</div><div class=sidebar>{links}</div>
+        <div class=post-body><h1>{title}</h1><div class=ad-slot>{other}</div>{body}</div>
+        <div class=sidebar>{links}</div>
         <div class=comment-list><div class=content><p>{other}</p></div></div></div><form><label>Mail</label></form>""",
     "anonymous": """<div class=a1>{links}</div><div class=b2>We use cookies. <a href=#>Accept</a></div>
         <div class=c3><div class=d4><h1>{title}</h1>{body}</div><div class=e5><h3>Related</h3>{links}</div></div>
@@ -47,7 +50,7 @@ def test_leaves(source, leaves):
     assert [leaf.text for leaf in parse_page(source).leaves] == leaves
 
 
-@given(st.lists(st.sampled_from("< > </ <p <li> </p> <td <a href hidden = ' \" <!-- --> & # x <script <br>".split() + [" "])))
+@given(st.lists(st.sampled_from([*"<>='\"&#x ", *"</ <p <li> </p> <td <a href hidden <!-- --> <script <br>".split()])))
 def test_any_string_parses(parts):
     page = parse_page("".join(parts))
     assert page.elements[0].chars == sum(len(leaf.text) for leaf in page.leaves)

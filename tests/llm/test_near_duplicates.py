@@ -87,4 +87,5 @@ def test_empty_table(spark):
 
 
 def test_report_matches_its_sql(spark, medium_dir):
-    assert_matches_sql(queries.near_duplicate_classes(spark, medium_dir), queries.NEAR_DUPLICATE_CLASSES_SQL, medium_dir)
+    report = queries.near_duplicate_classes(spark, medium_dir)
+    assert_matches_sql(report, queries.NEAR_DUPLICATE_CLASSES_SQL, medium_dir)

@@ -24,7 +24,7 @@ def brute_force(doc_id, text):
 
 
 def sentences(template="{}", count=10):
-    return "\n".join(template.format(f"The {prose(seed, 6)} afterwards with {prose(-seed - 1, 3)}") for seed in range(count))
+    return "\n".join(template.format(f"The {prose(n, 6)} afterwards with {prose(-n - 1, 3)}") for n in range(count))
 
 
 def test_counts_equal_a_direct_count(spark):

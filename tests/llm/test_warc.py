@@ -15,12 +15,14 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import documents, prose
 
 PAGES = "page_id bigint, url string, html string"
-MESSAGE = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n5;note=1\r\nhello\r\nB\r\n big world!\r\n0\r\nX: y\r\n\r\n"
+CHUNKS = b"5;note=1\r\nhello\r\nB\r\n big world!\r\n0\r\nX: y\r\n\r\n"
+MESSAGE = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n" + CHUNKS
 
 
 def record(kind, block, **fields):
     lines = "".join(f"WARC-{name.replace('_', '-')}: {value}\r\n" for name, value in fields.items())
-    return f"WARC/1.0\r\nWARC-Type: {kind}\r\n{lines}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    header = f"WARC/1.0\r\nWARC-Type: {kind}\r\n{lines}Content-Length: {len(block)}\r\n\r\n"
+    return header.encode() + block + b"\r\n\r\n"
 
 
 def segments(name, total=len(MESSAGE)):
@@ -36,22 +38,27 @@ def test_chunked_framing_round_trips(payload, size):
     assert join_chunks(frame_chunks(payload, size)) == payload
 
 
-@pytest.mark.parametrize("body", [b"", b"5\r\nabc", b"3\r\nabcd\r\n0\r\n\r\n", b"3\r\nabc\r\n", b"zz\r\n", b"f" * 30 + b"\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"5\r\nabc", b"3\r\nabcd\r\n0\r\n\r\n", b"3\r\nabc\r\n", b"zz\r\n", b"f" * 30 + b"\r\n"]
+)
 def test_broken_framing_is_refused(body):
     with pytest.raises(FormatError):
         join_chunks(body)
 
 
 def test_transfer_codings_are_undone_in_reverse():
-    message = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: gzip,\r\n chunked\r\n\r\n" + frame_chunks(gzip.compress(b"body"), 7)
+    header = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: gzip,\r\n chunked\r\n\r\n"
+    message = header + frame_chunks(gzip.compress(b"body"), 7)
     assert http_payload(message) == http_payload(b"HTTP/1.0 200 OK\n\nbody") == b"body"
 
 
 def test_round_trip_with_segments_across_files(spark, tmp_path):
     large, small, tricky = "é" * 500, "x" * 999, "\r\n\r\nWARC/1.1\r\n0\r\n\r\n𝒳\x00" * 300
-    responses = [(9, large), (9, large), (3, small), (4, small), (5, None), (6, ""), (None, tricky), (7, prose(0, 50_000))]
+    responses = [(9, large), (9, large), (3, small), (4, small), (5, None), (6, ""), (None, tricky)]
+    responses.append((7, prose(0, 50_000)))
     revisits = [(1, large), (2, large), (2, large), (None, large)]
-    pages = documents(spark, [(i, None if i == 5 else "http://a.example/ü\r\n b", html) for i, html in responses + revisits], PAGES)
+    urls = {page_id: "http://a.example/ü\r\n b" for page_id, _ in responses + revisits} | {5: None}
+    pages = documents(spark, [(page_id, urls[page_id], html) for page_id, html in responses + revisits], PAGES)
     folder = str(tmp_path / "my archives")
     assert WarcWriter(chunk_bytes=333, segment_bytes=700, file_bytes=40_000).write(pages, folder).count() > 8
 
@@ -60,19 +67,21 @@ def test_round_trip_with_segments_across_files(spark, tmp_path):
         for page_id, html in rows:
             payload = (html or "").encode()
             url = "about:blank" if page_id == 5 else "http://a.example/%C3%BC%0D%0A%20b"
-            expected.append((page_id, url, kind, hashlib.sha1(payload).hexdigest(), payload, len(payload), None, original))
+            digest = hashlib.sha1(payload).hexdigest()
+            expected.append((page_id, url, kind, digest, payload, len(payload), None, original))
     assert_same_rows(read_warc(spark, folder).collect(), expected)
 
 
 def test_foreign_archives_with_shuffled_missing_and_damaged_records(spark, tmp_path):
-    whole, gap, unfinished, orphan, wrong = (*map(segments, ("whole", "gap", "unfinished", "orphan")), segments("wrong", 5))
+    whole, gap, unfinished, orphan = map(segments, ("whole", "gap", "unfinished", "orphan"))
+    wrong, digest = segments("wrong", total=5), hashlib.sha1(b"hello big world!").hexdigest()
     (tmp_path / "a b+c.warc").write_bytes(b"".join([whole[2], gap[0], gap[2], *unfinished[:2], *orphan[1:], whole[1]]))
     others = [
         record("request", b"GET / HTTP/1.1\r\n\r\n"),
         record("response", MESSAGE[:-20], Target_URI="cut"),
         record("response", MESSAGE, Target_URI="forged", Payload_Digest="sha1:" + "0" * 40),
         record("revisit", b"", Target_URI="lost", Payload_Digest="sha1:" + "A" * 32),
-        record("revisit", b"", Target_URI="again", Payload_Digest="sha1:" + hashlib.sha1(b"hello big world!").hexdigest()),
+        record("revisit", b"", Target_URI="again", Payload_Digest=f"sha1:{digest}"),
     ]
     members = [whole[1], whole[0], *wrong, *others, record("resource", prose(0, 5000).encode())]
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, members))[:-50])
