@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.values import truncate
-from tablewright.runtime import scratch_path, unique_name
+from tablewright.runtime import output_path, unique_name
 from tablewright.sources import catalog
 from tablewright.sources.parquet import load_table
 
@@ -50,11 +50,15 @@ def load_fare_table(lines: DataFrame, table: str, rejects_path: str, location: s
     return stored
 
 
-def fare_csv_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw ticket lines into a new typed table in the shared folder, setting malformed lines aside there."""
-    lines = load_table(spark, data_dir, "fare_lines")
-    folder = scratch_path(spark, "fares")
-    return load_fare_table(lines, unique_name("fares"), f"{folder}/malformed", f"{folder}/table")
+def fare_csv_to_table(
+    spark: SparkSession, data_dir: str, table: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Load the raw ticket lines into the new typed ``table``, and set malformed lines aside.
+
+    The table's files go to ``<output_dir>/table`` and those lines to ``<output_dir>/malformed``.
+    """
+    lines, folder = load_table(spark, data_dir, "fare_lines"), output_path(spark, output_dir, "fares")
+    return load_fare_table(lines, table or unique_name("fares"), f"{folder}/malformed", f"{folder}/table")
 
 
 LOADED_FARES_SQL = r"""

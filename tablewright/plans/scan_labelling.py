@@ -7,6 +7,7 @@ place among all scans. Silhouettes are always measured on the raw readings.
 
 from __future__ import annotations
 
+import hashlib
 import json
 from dataclasses import asdict, replace
 
@@ -22,9 +23,10 @@ from tablewright.operators.cleaning import project
 from tablewright.operators.splits import SEED
 from tablewright.plans.scan_methods import LAYOUT_SPACE, METHODS, method_named
 from tablewright.plans.scan_structure import DENSITY
-from tablewright.runtime import concurrently, materialize, small_table, unique_name
+from tablewright.runtime import concurrently, materialize, once, small_table, unique_name
 from tablewright.sources import files
-from tablewright.sources.delimited import read_matrix, write_predictions
+from tablewright.sources.delimited import write_predictions
+from tablewright.sources.matrices import read_matrix
 from tablewright.tuning.spaces import Params
 from tablewright.tuning.sweep import Sweep
 
@@ -37,10 +39,19 @@ COMPARED = {name: method.clusterer for name, method in METHODS.items()} | {
 }
 
 
-def _read_scans(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
+def _read_scans(spark: SparkSession, input_path: str, output_dir: str, *, resume: bool = False) -> DataFrame:
+    """The accepted scans. A folder that has rejects already is an error, unless a job resumes on the same input."""
+    origin = f"_from_{hashlib.sha256(files.qualified(spark, input_path).encode()).hexdigest()}"
+    if resume and files.exists(spark, f"{output_dir}/rejected/{origin}"):
+        return read_matrix(spark, input_path).accepted
+    files.require_absent(spark, f"{output_dir}/rejected")
     matrix = read_matrix(spark, input_path)
-    if not files.exists(spark, f"{output_dir}/rejected"):
-        files.publish(spark, output_dir, "rejected", matrix.rejected.toDF("scan_id", "id", "features").write.parquet)
+
+    def write_rejects(path: str) -> None:
+        matrix.rejected.toDF("scan_id", "id", "features").write.parquet(path)
+        files.write_bytes(spark, f"{path}/{origin}", input_path.encode())
+
+    files.publish(spark, output_dir, "rejected", write_rejects)
     return matrix.accepted
 
 
@@ -98,14 +109,15 @@ def sweep_scan_clusters(
 
     Returns every trial's embedding and labels. Trials are recorded in ``<output_dir>/trials``; run the job again to
     resume or to raise the budget. A trial's ``details`` name its table in ``<output_dir>/charts``, which also holds a
-    three-dimensional ``chart`` layout for plotting the labels.
+    three-dimensional ``chart`` layout for plotting the labels. A failed trial has no rows, and a warning names it.
     """
-    tuned, scans = method_named(method), _read_scans(spark, input_path, output_dir)
-    shared = LayoutInput.of(scans, max(LAYOUT_SPACE["n_neighbors"].values))
+    tuned, scans = method_named(method), _read_scans(spark, input_path, output_dir, resume=True)
+    # One graph at the largest neighbourhood serves every trial.
+    shared = once(lambda: LayoutInput.of(scans, max(LAYOUT_SPACE["n_neighbors"].values)).materialize())
 
     def silhouette(params: Params) -> tuple[float | None, dict]:
         layout, clusterer = tuned.configured(params)
-        layouts = layout.layouts(shared, {"embedding": layout.n_components, "chart": 3})
+        layouts = layout.layouts(shared(), {"embedding": layout.n_components, "chart": 3})
         scored, table = cluster_and_score(materialize(scans.join(layouts, "row_id")), clusterer), unique_name("labels")
         kept = project(
             scored.rows.withColumnRenamed("row_id", "scan_id"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import logging
 import tempfile
 import threading
 import uuid
@@ -11,6 +12,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any, Self, TypeVar
@@ -24,6 +26,8 @@ from pyspark.sql.types import StructType
 
 from tablewright.sources import files
 
+logger = logging.getLogger(__name__)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -75,6 +79,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
 
 
+def output_path(spark: SparkSession, chosen: str | None, purpose: str) -> str:
+    """Where a job delivers something: the caller's choice, or else a scratch path, which is reported."""
+    if chosen is None:
+        chosen = scratch_path(spark, purpose)
+        logger.warning("No place was named for the %s; using %s", purpose.replace("_", " "), chosen)
+    return chosen
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, so that they outlive any executor."""
     shared_folder(rows.sparkSession)
@@ -193,6 +205,17 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> tuple:
     return tuple(concurrently(spark, lambda job: job(), jobs, len(jobs)))
 
 
+def once(job: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that runs ``job`` when it is first needed, and never twice, however many threads call it."""
+    remembered, lock = cache(job), threading.Lock()
+
+    def result() -> Result:
+        with lock:
+            return remembered()
+
+    return result
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the executors' Python workers, once per application."""
     context = spark.sparkContext

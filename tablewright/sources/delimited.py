@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.values import column, missing_to_null
-from tablewright.functions.vectors import all_finite, vector
 from tablewright.operators.ordering import number_rows
+from tablewright.sources.fields import infer_types, parse_fields
+from tablewright.sources.records import has_quoted_line_breaks, read_records
 from tablewright.sources.schemas import Schema, ddl
 
 # Spark's own defaults escape quotes with a backslash and trim written values; both would alter text.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_PLACE = "_place"
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -30,29 +31,50 @@ def read_csv(
     required: Iterable[str] | None = None,
     position_column: str | None = None,
 ) -> DataFrame:
-    """Read a CSV, matching ``schema`` to the header by name; without a schema, types are inferred.
+    """Read a CSV, matching ``schema`` to the header by name; without a schema, types are inferred from all values.
 
     Names match in any case and order. The header must have the ``required`` columns, by default all declared ones; only
     ``position_column`` is filled in if absent, with each record's place in the input. Undeclared columns come through
-    as text, and a field that does not parse as its type becomes null. Text fields may hold line breaks, so files that
-    have any are read by one task each; all-numeric files are split freely.
+    as text. A whole number may be written as 1.0, and a field that is not of its type is an error. Every file is split
+    over many tasks, even if its text fields hold line breaks.
     """
-    reader = spark.read.options(**DIALECT)
-    if schema is None:
-        inferred = reader.csv(path, inferSchema=True, multiLine=True).dtypes
-        types = {name: "bigint" if kind == "int" else kind for name, kind in inferred}
-    else:
-        declared = {name.lower(): name for name in schema}
-        names = (declared.get(name.lower(), name) for name in read_header(spark, path))
-        types = {name: schema.get(name, "string") for name in names}
-    if absent := [name for name in required or schema or () if name not in types and name != position_column]:
+    declared = {name.lower(): name for name in schema or ()}
+    names = [declared.get(name.lower(), name) for name in read_header(spark, path)]
+    if absent := [name for name in required or schema or () if name not in names and name != position_column]:
         raise ValueError(f"{path} lacks the columns {absent}")
-    rows = reader.csv(path, ddl(types), multiLine="string" in types.values(), enforceSchema=_is_unnamed(types))
-    if position_column is None or position_column in rows.columns:
+    types = {name: (schema or {}).get(name, "string") for name in names}
+    numbering = position_column is not None and position_column not in names
+    fields = _read_fields(spark, path, types, with_place=numbering)
+    rows = parse_fields(fields, infer_types(fields.drop(_PLACE)) if schema is None else types)
+    if not numbering:
         return rows
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    numbered = number_rows(rows.withColumn("_place", place), ["_place"], position_column)
-    return numbered.select(position_column, *map(column, rows.columns))
+    return number_rows(rows, [_PLACE], position_column).select(position_column, *map(column, names))
+
+
+def place_in_files() -> Column:
+    """For rows that come straight from a scan, a key that sorts them by file name and then as they are stored."""
+    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+
+
+def _read_fields(spark: SparkSession, path: str, types: Schema, *, with_place: bool = False) -> DataFrame:
+    """Every field as text, and null if it is empty."""
+    as_text = ddl(dict.fromkeys(types, "string"))
+    if "string" in types.values() and has_quoted_line_breaks(spark, path):
+        options = {name: str(value) for name, value in DIALECT.items() if name != "header"} | {"mode": "FAILFAST"}
+        fields, place = F.from_csv("record", as_text, options), F.struct("file", "split", "number")
+        is_data = F.expr("split > 0 OR number > 0") | _check_header(fields, list(types)).isNotNull()
+        # As a generator, the parser runs once per record, however many filters use its fields.
+        rows, columns = read_records(spark, path).where(is_data), [F.inline(F.array(fields))]
+    else:
+        rows = spark.read.options(**DIALECT).csv(path, as_text, mode="FAILFAST", enforceSchema=_is_unnamed(types))
+        columns, place = ["*"], place_in_files()
+    return rows.select(*columns, place.alias(_PLACE)) if with_place else rows.select(columns)
+
+
+def _check_header(fields: Column, names: Sequence[str]) -> Column:
+    found = F.lower(F.concat_ws(",", *(fields[name] for name in names)))
+    agrees = F.lit(True) if _is_unnamed(names) else found == F.lower(F.lit(",".join(names)))
+    return F.assert_true(agrees, F.concat(F.lit("the header differs from that of the first file in "), "file"))
 
 
 def _is_unnamed(names: Iterable[str]) -> bool:
@@ -61,7 +83,7 @@ def _is_unnamed(names: Iterable[str]) -> bool:
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows to a new folder of CSV files and return a lazy view of what the files hold.
+    """Write rows to a new folder of CSV files and return a view of what the files hold.
 
     Null, NaN and empty text all become empty fields. No index column is added. An existing path is an error.
     """
@@ -69,7 +91,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     # A lone empty field must be quoted, or its record would be a blank line that readers skip.
     rows.select(fields).write.options(**DIALECT).csv(path, quoteAll=len(fields) == 1)
     types = dict(rows.dtypes)
-    return rows.sparkSession.read.options(**DIALECT).csv(path, ddl(types), multiLine="string" in types.values())
+    return parse_fields(_read_fields(rows.sparkSession, path, types), types)
 
 
 def write_predictions(rows: DataFrame, path: str, *, value: str, header: str, position: str | None = None) -> None:
@@ -81,27 +103,3 @@ def write_predictions(rows: DataFrame, path: str, *, value: str, header: str, po
         position = "position"
         rows = number_rows(rows.select("row_id", value), ["row_id"], position)
     write_csv(rows.select(F.col(position).alias("ID"), F.col(value).alias(header)).sortWithinPartitions("ID"), path)
-
-
-@dataclass(frozen=True)
-class Matrix:
-    """A numeric file as ``row_id``, ``position`` and ``features``, split by whether all features are finite."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-
-
-def read_matrix(spark: SparkSession, path: str) -> Matrix:
-    """Read an all-numeric CSV whose first column is a unique whole-number key and whose others are 32-bit floats.
-
-    ``position`` is the place of the key among all rows, so rejected rows use up their number.
-    """
-    key, *readings = read_header(spark, path)
-    rows = read_csv(spark, path, {key: "bigint", **dict.fromkeys(readings, "float")})
-    checked_key = F.coalesce(
-        column(key), F.raise_error(F.lit(f"a row of {path} has no whole number in its first column"))
-    )
-    rows = rows.select(checked_key.alias("row_id"), vector(readings, "float").alias("features"))
-    numbered = number_rows(rows, ["row_id"], "position").select("row_id", "position", "features")
-    usable = all_finite("features")
-    return Matrix(numbered.where(usable), numbered.where(~usable))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tablewright.sources import files
 from tablewright.sources.delimited import DIALECT
+from tablewright.sources.fields import parse_fields
 from tablewright.sources.schemas import Schema, ddl
 
 _BATCH_PREFIX = "batch="
@@ -15,13 +16,17 @@ _BATCH_PREFIX = "batch="
 def read_arrivals(
     spark: SparkSession, folder: str, schema: Schema, file_format: str = "parquet", files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet or CSV files that appear in ``folder``, as a stream under a declared schema."""
-    reader = spark.readStream.format(file_format).schema(ddl(schema))
-    if file_format == "csv":
-        reader = reader.options(**DIALECT, multiLine=True, enforceSchema=False)
+    """The Parquet or CSV files that appear in ``folder``, as a stream under a declared schema.
+
+    CSV fields are parsed as in batch jobs, but each arriving CSV file is one task.
+    """
+    reader = spark.readStream.format(file_format)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    if file_format != "csv":
+        return reader.schema(ddl(schema)).load(folder)
+    reader = reader.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return parse_fields(reader.schema(ddl(dict.fromkeys(schema, "string"))).load(folder), schema)
 
 
 def run_stream(writer: DataStreamWriter, checkpoint_path: str, poll_seconds: int | None = None) -> None:

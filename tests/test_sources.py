@@ -1,15 +1,20 @@
+import csv
 import math
+import random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tablewright.plans.company import create_staff_table
-from tablewright.plans.fares import load_fare_table
+from tablewright.plans.fares import fare_csv_to_table
+from tablewright.plans.imports import load_unknown_csv, stack_matrix_files
 from tablewright.runtime import scratch_path, unique_name
 from tablewright.sources import catalog, files
-from tablewright.sources.delimited import read_csv, read_matrix, write_csv
+from tablewright.sources.delimited import read_csv, write_csv
+from tablewright.sources.matrices import read_matrix
 from tablewright.sources.parquet import load_table
 from tests.compare import assert_same_rows
 from tests.odd_tables import NAMES
@@ -40,7 +45,7 @@ def test_csv_is_never_overwritten(spark, tmp_path):
 
 
 def test_header_is_matched_by_name_and_position_follows_the_files(spark, tmp_path):
-    (tmp_path / "1.csv").write_bytes(b"Extra,AGE\r\nx,3\r\ny,old\r\n")
+    (tmp_path / "1.csv").write_bytes(b"Extra,AGE\r\nx,3.0\r\ny,NA\r\n")
     (tmp_path / "2.csv").write_bytes(b"Extra,AGE\r\n" + b"z,5\r\n" * 40)
     rows = read_csv(spark, str(tmp_path), {"row_id": "bigint", "age": "int"}, position_column="row_id")
     assert rows.dtypes == [("row_id", "bigint"), ("Extra", "string"), ("age", "int")]
@@ -49,6 +54,75 @@ def test_header_is_matched_by_name_and_position_follows_the_files(spark, tmp_pat
         read_csv(spark, str(tmp_path), {"fare": "double"})
 
 
+def test_whole_numbers_keep_every_digit_however_they_are_written(spark, tmp_path):
+    (tmp_path / "n.csv").write_text(f"n\n{2**63 - 1}.0\n-7.\n +8 \n3.000000000000000000e+00\n1e+16\nNaN\n")
+    numbers = read_csv(spark, str(tmp_path), {"n": "bigint"}).collect()
+    assert [row.n for row in numbers] == [2**63 - 1, -7, 8, 3, 10**16, None]
+
+
+@pytest.mark.parametrize(
+    "content, complaint",
+    [
+        ("old,a", "no int"),
+        ("1.5,a", "no int"),
+        ("4000000000,a", "no int"),
+        ("1,a,surplus", "MALFORMED|FAILED_READ_FILE"),
+        ('1,"two\nlines",surplus', "MALFORMED"),
+        ('1,"open\n2,b', "never closed"),
+    ],
+)
+def test_what_cannot_be_read_is_an_error_and_not_a_null(spark, tmp_path, content, complaint):
+    (tmp_path / "bad.csv").write_text(f"n,text\n{content}\n")
+    with pytest.raises(Exception, match=complaint):
+        read_csv(spark, str(tmp_path), {"n": "int"}).collect()
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices([*'a",\n\né ', "\r\n"], k=draw.randrange(1, 30))) for _ in range(600)]
+    texts[300] = "longer than\nseveral splits" * 300
+    with (tmp_path / "one.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("n", "text"), *enumerate(texts), ()])
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = read_csv(session, str(tmp_path), {"n": "int"})
+    assert sorted(rows.collect()) == list(enumerate(texts))
+    assert rows.select(F.spark_partition_id()).distinct().count() > 10
+    assert read_csv(session, str(tmp_path), {"n": "int"}, position_column="place").where("place != n").isEmpty()
+
+    (tmp_path / "other.csv").write_text("text,n\n5,5\n")
+    with pytest.raises(Exception, match="header differs"):
+        read_csv(spark, str(tmp_path), {}).collect()
+
+
+def test_types_are_inferred_from_all_values(spark, tmp_path):
+    lines = ["id,late,word,none,huge,padded", *[f"{2**53 + 1}.0,1,1,,1,1"] * 3000, '2,1e-3,1d,"",-inf, 1']
+    (tmp_path / "in.csv").write_text("\n".join(lines))
+    loaded = load_unknown_csv(spark, str(tmp_path / "in.csv"), unique_name("loaded")).distinct()
+    types = "bigint,double,string,double,double,string"
+    expected = [(2**53 + 1, 1.0, "1", None, 1.0, "1", types), (2, 0.001, "1d", None, -math.inf, " 1", types)]
+    assert_same_rows(loaded.collect(), expected)
+
+
+def test_matrices_stack_by_position_whatever_their_first_column_holds(spark, tmp_path):
+    contents = {
+        "b.csv": "k,x,y\n0.5,1,2\n0.5,1\n0.5,3,inf\n7,1,2\n",
+        "a.csv": "c0,y,x\n,5,6\n1,2,3,4\n",
+        "c.csv": "k,x\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    paths = [str(tmp_path / name) for name in contents]
+    stacked = stack_matrix_files(spark, paths[:2], str(tmp_path / "out"))
+    assert sorted(stacked.collect()) == [(0, 0, [1, 2]), (3, 0, [1, 2]), (4, 1, [5, 6])]
+    assert sorted(row.id for row in spark.read.parquet(str(tmp_path / "out/rejected")).collect()) == [1, 2, 5]
+    assert sorted(read_matrix(spark, paths[0]).accepted.collect()) == [(0, 0, [1, 2]), (3, 3, [1, 2])]
+    with pytest.raises(ValueError, match="number of columns"):
+        stack_matrix_files(spark, paths, str(tmp_path / "other"))
+
+
 def test_rejected_matrix_rows_use_up_their_position(spark, tmp_path):
     (tmp_path / "m.csv").write_text(f",a,b\n{2**53 + 1},0.5,2\n7,NaN,1\n9,,1\n-3,1,1\n8,x,1\n")
     matrix = read_matrix(spark, str(tmp_path))
@@ -77,13 +151,13 @@ def test_creating_an_existing_table_fails_and_changes_nothing(spark):
 
 def test_every_fare_line_is_loaded_set_aside_or_skipped(spark, odd_dir, tmp_path):
     lines, table = load_table(spark, odd_dir, "fare_lines"), unique_name("fares")
-    loaded = load_fare_table(lines, table, str(tmp_path / "rejects")).collect()
-    malformed = spark.read.parquet(str(tmp_path / "rejects")).collect()
+    loaded = fare_csv_to_table(spark, odd_dir, table, str(tmp_path)).collect()
+    malformed = spark.read.parquet(str(tmp_path / "malformed")).collect()
     skipped = [row for row in lines.collect() if row.line in (None, "", "Ticket,Fare")]
     assert loaded and malformed and skipped
     assert sorted(row.line_no for row in loaded + malformed + skipped) == sorted(row.line_no for row in lines.collect())
     with pytest.raises(AnalysisException, match="already exists"):
-        load_fare_table(lines, table, str(tmp_path / "again"))
+        fare_csv_to_table(spark, odd_dir, table, str(tmp_path / "again"))
 
 
 def test_a_failed_publication_stays_invisible(spark, tmp_path):
