@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -83,6 +84,7 @@ def salted_join(
     The pairs of a heavy key form a grid of tiles: each left row falls in one grid row and is copied along it, each
     right row in one grid column. Every pair meets in exactly one tile, and tiles go to different tasks. The two sides
     must have no column name in common. ``key_sizes`` (``key``, ``left_rows``, ``right_rows``) saves the counting pass.
+    Rows are salted by all their columns, so select the needed ones first.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', not {how!r}")
@@ -107,7 +109,7 @@ def salted_join(
     tiled_right = _spread(right, right_key, grids, "_columns", "_rows", down)
     tiled_right = tiled_right.drop("_columns").withColumnRenamed("_tile", "_right_tile")
 
-    joined = tiled_left.join(tiled_right.hint("merge"), F.expr("_tile = _right_tile"), how)
+    joined = tiled_left.join(tiled_right, F.expr("_tile = _right_tile"), how)
     if how == "left":
         # A key with several grid columns has matches; a copy that met an empty column is not an unmatched row.
         joined = joined.where("_right_tile IS NOT NULL OR _columns = 1")
@@ -128,8 +130,6 @@ def _plan_grids(sizes: DataFrame, tile_pairs: int) -> DataFrame:
 
 def _spread(rows: DataFrame, key: str, grids: DataFrame, slices: str, copies: str, tile: str) -> DataFrame:
     """Give each row one of its key's ``slices``, copy it ``copies`` times and shuffle the copies by key and tile."""
-    # A fixed number keeps Spark from merging partitions whose input is small but whose output is not.
-    partitions = max(parallelism(rows.sparkSession), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # The salt must not depend on the order of rows, which may differ when a lost task runs again.
     salt = F.xxhash64(*(rows[name] for name in rows.columns), F.spark_partition_id())
     return (
@@ -139,21 +139,38 @@ def _spread(rows: DataFrame, key: str, grids: DataFrame, slices: str, copies: st
         .withColumn("_copy", F.expr(f"explode(sequence(0, {copies} - 1))"))
         .withColumn("_tile", F.struct(F.col(key).alias("key"), F.expr(tile).alias("number")))
         .drop("_hash", "_rows", "_slice", "_copy")
-        .repartition(partitions, "_tile")
+        .transform(_by_tile)
     )
 
 
+def _by_tile(rows: DataFrame) -> DataFrame:
+    """A fixed number of partitions keeps Spark from merging those whose input is small but whose output is not."""
+    spark = rows.sparkSession
+    return rows.repartition(max(parallelism(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))), "_tile")
+
+
 def ordered_pairs(rows: DataFrame, group: str, value: str, *, tile_pairs: int = TILE_PAIRS) -> DataFrame:
     """Every pair of rows of one group whose values differ, as ``group``, ``<value>1`` and ``<value>2``, lower first.
 
-    The result is quadratic in the group size by definition; large groups are cut into tiles that many tasks share.
-    Further columns of ``rows``, such as a row id, only help to spread equal values. Null groups and values never pair.
+    The result is quadratic in the group size by definition. A large group is cut into slices, and each two slices meet
+    once, in a tile of their own. Further columns of ``rows``, such as a row id, only help to spread equal values. Null
+    groups and values never pair.
     """
-    first, second = f"{value}1", f"{value}2"
-    members = rows.where(F.col(value).isNotNull()).select(group, value, F.xxhash64("*"))
-    left, right = members.toDF(group, first, "_left_salt"), members.toDF("_group", second, "_right_salt")
-    pairs = salted_join(left, right, group, "_group", tile_pairs=tile_pairs)
-    return pairs.where(F.col(first) < F.col(second)).select(group, first, second)
+    members = rows.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, value, F.xxhash64("*"))
+    members = members.toDF("key", "value", "salt")
+    slices = F.least(F.ceil(F.count("*") / math.sqrt(tile_pairs)), F.lit(math.isqrt(2 * MAX_TILES_PER_KEY)))
+    large = members.groupBy("key").agg(slices.alias("slices")).where("slices > 1")
+    plan = F.broadcast(large.orderBy(F.desc("slices"), "key").limit(MAX_HOT_KEYS))
+    sliced = members.join(plan, "key", "left").fillna(1, ["slices"]).withColumn("own", F.pmod("salt", "slices"))
+
+    def side(others: str, name: str) -> DataFrame:
+        copies = sliced.withColumn("other", F.expr(f"explode({others})"))
+        tile = "struct(key, least(own, other) AS low, greatest(own, other) AS high) AS _tile"
+        return _by_tile(copies.selectExpr(tile, f"value AS {name}"))
+
+    lower, higher = side("sequence(own, slices - 1)", "a"), side("sequence(0, own)", "b")
+    pairs = lower.join(higher.hint("merge"), "_tile").where("a < b OR a > b AND _tile.low < _tile.high")
+    return pairs.selectExpr("_tile.key", "least(a, b)", "greatest(a, b)").toDF(group, f"{value}1", f"{value}2")
 
 
 def pair_with_values(rows: DataFrame, values: DataFrame, *, max_inline: int = MAX_INLINE_VALUES) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewright.functions.values import truncate
 from tablewright.operators.joins import pair_with_values, salted_join
 from tablewright.plans.passengers import summary_columns
-from tablewright.runtime import scratch_path, unique_name
+from tablewright.runtime import output_path, unique_name
 from tablewright.sources import catalog, schemas
 from tablewright.sources.parquet import load_table
 
@@ -22,24 +22,26 @@ def create_staff_table(staff: DataFrame, table: str, location: str | None = None
     return staff.sparkSession.table(table)
 
 
-def company_create_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the company's rows into a new staff table in the shared folder."""
+def company_create_insert(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Copy the company's rows into the new staff ``table``; without a name, into a scratch table."""
     staff = load_table(spark, data_dir, "company")
-    return create_staff_table(staff, unique_name("staff"), scratch_path(spark, "staff"))
+    if table is None:
+        return create_staff_table(staff, unique_name("staff"), output_path(spark, None, "staff"))
+    return create_staff_table(staff, table)
 
 
 STORED_STAFF_SQL = "SELECT employee, department, salary, gender FROM company"
 
 
-def _staff_on_board(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
-    """Match by name. Placeholder names fill a large share of the lists, so the join is salted."""
+def _staff_and_passengers(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """They match by name. Placeholder names fill a large share of the lists, so the joins are salted."""
     passengers = summary_columns(load_table(spark, data_dir, "passengers")).withColumn("age", truncate("age"))
-    return salted_join(load_table(spark, data_dir, "company"), passengers, "employee", "name", how)
+    return load_table(spark, data_dir, "company"), passengers
 
 
 def company_passenger_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """All staff beside the passenger records under the same name; staff without any stay, with nulls."""
-    return _staff_on_board(spark, data_dir, "left")
+    return salted_join(*_staff_and_passengers(spark, data_dir), "employee", "name", "left")
 
 
 COMPANY_PASSENGER_LEFT_JOIN_SQL = """
@@ -51,7 +53,9 @@ FROM company LEFT JOIN passengers ON employee = name
 
 def company_passenger_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary and age of the staff who appear on a passenger list."""
-    return _staff_on_board(spark, data_dir, "inner").select("employee", "salary", "age")
+    staff, passengers = _staff_and_passengers(spark, data_dir)
+    matched = salted_join(staff.select("employee", "salary"), passengers.select("name", "age"), "employee", "name")
+    return matched.drop("name")
 
 
 COMPANY_PASSENGER_INNER_JOIN_SQL = """

@@ -24,6 +24,11 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir, capsys):
     assert "struct<pclass:int,age:double>" in plan_of(passengers.class_average_age(spark, small_dir), capsys)
 
 
+def test_a_salted_join_reads_only_the_columns_that_it_returns(spark, small_dir, capsys):
+    plan = plan_of(company.company_passenger_inner_join(spark, small_dir), capsys)
+    assert not [name for name in ("department", "gender", "pclass", "survived") if name in plan]
+
+
 def test_survivors_arrive_in_order_of_age(spark, small_dir, many_partitions):
     ages = [row.age for row in passengers.young_survivors_by_age(spark, small_dir).collect()]
     assert ages == sorted(ages)
