@@ -1,14 +1,14 @@
 """A feed-forward regression network trained by Adam (Kingma and Ba 2015). MLlib has only a classifier.
 
-One Spark job per mini-batch would spend all its time on scheduling. Instead each random block takes its share of every
-mini-batch for a few hundred steps on its own, and the blocks' weights and moments are averaged after each pass.
+One Spark job per mini-batch would spend all its time on scheduling. Instead each random block steps through
+mini-batches of its own rows for one or a few epochs, and the blocks' weights and moments are averaged after each pass.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from tablewright.blocks import Block
 from tablewright.models.base import BatchLearner, Fit, RowModel, training_blocks
-from tablewright.settings import require_between, require_choice, require_positive
+from tablewright.settings import require_between, require_choice, require_positive, warn_unconverged
 
 # Each activation, with its derivative in terms of its output.
 ACTIVATIONS = {
@@ -25,9 +25,8 @@ ACTIVATIONS = {
     "relu": (lambda inputs: np.maximum(inputs, 0), lambda output: output > 0),
     "logistic": (lambda inputs: (1 + np.tanh(inputs / 2)) / 2, lambda output: output * (1 - output)),
 }
+# A pass runs whole epochs until a block has taken this many steps, but never more than the patience.
 STEPS_PER_PASS = 200
-# With very many blocks, a block's share of a mini-batch is raised to this many rows.
-MIN_BLOCK_BATCH = 64
 _DECAY, _SQUARE_DECAY = 0.9, 0.999
 
 
@@ -60,7 +59,8 @@ class MlpModel(RowModel):
 class Mlp(BatchLearner):
     """Minimises half the squared error plus an L2 penalty ``alpha``.
 
-    Training stops when the loss has not improved by ``tol`` for ``patience`` epochs, and keeps the best weights seen.
+    Every step uses ``batch_size`` rows, whatever the size of the table. Training stops when the loss of more than
+    ``patience`` epochs in a row has not improved on the best before it by ``tol``.
     """
 
     hidden_layers: tuple[int, ...] = (100,)
@@ -83,101 +83,90 @@ class Mlp(BatchLearner):
         width = rows.selectExpr("max(size(features))").first()[0]
         with training_blocks(rows).cached() as blocks:
             sizes = blocks.aggregate(lambda block: [int((block["fold"] != fit.left_out).sum()) for fit in fits])
-            trainings = [_Training.start(fit, width, size) for fit, size in zip(fits, sizes)]
-            best = [_Best(training.model) for training in trainings]
-            running = [number for number, size in enumerate(sizes) if size]
-            while running:
-                outcomes = blocks.aggregate(partial(_train_all, [trainings[number] for number in running]))
-                for number, (loss, state) in zip(running, outcomes):
-                    best[number].consider(trainings[number], loss)
-                    trainings[number] = trainings[number].after_pass(state)
-                running = [number for number in running if not best[number].final]
-        return [outcome.model for outcome in best]
+            trainings = [_Training.start(fit, width, size, blocks.count) for fit, size in zip(fits, sizes)]
+            while running := [training for training in trainings if training.goes_on]:
+                for training, (losses, state) in zip(running, blocks.aggregate(partial(_train_all, running))):
+                    training.absorb(losses, state)
+        return [training.model for training in trainings]
 
 
 @dataclass
-class _Best:
-    model: MlpModel
-    loss: float = math.inf
-    epoch: int = 0
-    final: bool = False
-
-    def consider(self, training: _Training, loss: float) -> None:
-        settings, waited = training.fit.settings, training.epoch - self.epoch
-        if loss < self.loss - settings.tol * max(1, training.epochs_per_pass):
-            self.epoch, waited = training.epoch, 0
-        if loss < self.loss:
-            self.model, self.loss = training.model, loss
-        self.final = waited >= settings.patience or training.epoch >= settings.max_epochs
-
-
-@dataclass(frozen=True)
 class _Training:
     """A network between two passes. ``moments`` are Adam's running means of the gradient and of its square."""
 
     fit: Fit[Mlp]
     rows: int
+    blocks: int
     model: MlpModel
     moments: np.ndarray
     epoch: int = 0
+    best_loss: float = math.inf
+    stalled: int = 0
 
     @classmethod
-    def start(cls, fit: Fit[Mlp], width: int, rows: int) -> _Training:
+    def start(cls, fit: Fit[Mlp], width: int, rows: int, blocks: int) -> _Training:
         random, sizes = np.random.default_rng(fit.settings.seed), (width, *fit.settings.hidden_layers, 1)
         glorot = [random.uniform(-1, 1, (m + 1) * n) * math.sqrt(6 / (m + n)) for m, n in pairwise(sizes)]
-        parameters = np.concatenate(glorot).astype(np.float32)
-        return cls(
-            fit, rows, MlpModel(sizes, fit.settings.activation, parameters), np.zeros((2, len(parameters)), np.float32)
-        )
+        model = MlpModel(sizes, fit.settings.activation, np.concatenate(glorot).astype(np.float32))
+        return cls(fit, rows, blocks, model, np.zeros((2, len(model.parameters)), np.float32))
 
     @property
-    def steps_per_epoch(self) -> int:
-        return math.ceil(self.rows / self.fit.settings.batch_size)
+    def goes_on(self) -> bool:
+        return self.rows > 0 and self.stalled <= self.fit.settings.patience and self.epochs_per_pass > 0
 
     @property
     def epochs_per_pass(self) -> int:
-        return min(math.ceil(STEPS_PER_PASS / self.steps_per_epoch), self.fit.settings.max_epochs - self.epoch)
-
-    def after_pass(self, state: np.ndarray) -> _Training:
-        model = MlpModel(self.model.sizes, self.model.activation, state[0])
-        return _Training(self.fit, self.rows, model, state[1:], self.epoch + self.epochs_per_pass)
-
-    def run(self, block: Block) -> tuple[float, np.ndarray]:
-        """The loss before this pass and the state after it, both weighted by the block's share of the rows."""
+        settings = self.fit.settings
+        steps_per_epoch = math.ceil(self.rows / self.blocks / settings.batch_size)
+        return min(math.ceil(STEPS_PER_PASS / steps_per_epoch), settings.patience, settings.max_epochs - self.epoch)
+
+    def absorb(self, losses: np.ndarray, state: np.ndarray) -> None:
+        settings = self.fit.settings
+        self.model, self.moments = replace(self.model, parameters=state[0]), state[1:]
+        self.epoch += len(losses)
+        for loss in losses:
+            self.stalled = 0 if loss < self.best_loss - settings.tol else self.stalled + 1
+            self.best_loss = min(self.best_loss, loss)
+        if self.epoch == settings.max_epochs and self.stalled <= settings.patience:
+            warn_unconverged(settings, "max_epochs")
+
+    def run(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
+        """The loss of each epoch of this pass and the state after it, weighted by the block's share of the rows."""
         settings, own = self.fit.settings, block.take(block["fold"] != self.fit.left_out)
-        state = np.vstack([self.model.parameters, self.moments])
-        if own.size == 0:
-            return 0.0, state * 0
+        state, losses = np.vstack([self.model.parameters, self.moments]), np.zeros(self.epochs_per_pass)
         points, labels = own["features"].astype(np.float32), own["label"].astype(np.float32)[:, None]
         (parameters, mean, square), gradient = state, np.empty_like(state[0])
         layers, slopes = self.model.layers(parameters), self.model.layers(gradient)
-        penalty = settings.alpha / min(settings.batch_size, self.rows)
-        loss = np.mean((self.model.outputs(layers, points)[-1] - labels) ** 2, dtype=np.float64) / 2
-        loss += penalty / 2 * sum(float(np.vdot(weights, weights)) for weights, _ in layers)
 
-        steps = min(self.steps_per_epoch, math.ceil(own.size / min(MIN_BLOCK_BATCH, settings.batch_size)))
-        for epoch in range(self.epoch, self.epoch + self.epochs_per_pass):
+        size, steps = min(settings.batch_size, own.size), math.ceil(own.size / settings.batch_size)
+        for epoch in range(self.epoch, self.epoch + len(losses)):
             shuffled = np.random.default_rng([settings.seed, block.number, epoch]).permutation(own.size)
-            for step, batch in enumerate(np.array_split(shuffled, steps), epoch * steps + 1):
-                self._backpropagate(layers, slopes, points[batch], labels[batch], penalty)
+            # The last batch is filled up from the first, but no row counts twice in the loss.
+            for number, batch in enumerate(np.resize(shuffled, (steps, size))):
+                by_row = self._backpropagate(layers, slopes, points[batch], labels[batch], settings.alpha / size)
+                losses[epoch - self.epoch] += by_row[: own.size - number * size].sum(dtype=np.float64)
                 mean += (1 - _DECAY) * (gradient - mean)
                 square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
+                step = epoch * steps + number + 1
                 rate = settings.learning_rate * math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _DECAY**step)
                 parameters -= rate * mean / (np.sqrt(square) + 1e-8)
-        return loss * own.size / self.rows, state * (own.size / self.rows)
+        return losses / self.rows, state * (own.size / self.rows)
 
     def _backpropagate(
         self, layers: list, slopes: list, points: np.ndarray, labels: np.ndarray, penalty: float
-    ) -> None:
+    ) -> np.ndarray:
+        """Fill ``slopes`` with the gradient of the batch's mean loss, and return the loss of each row."""
         derivative, outputs = ACTIVATIONS[self.model.activation][1], self.model.outputs(layers, points)
-        error = (outputs.pop() - labels) / len(labels)
+        residuals = outputs.pop() - labels
+        error = residuals / len(labels)
         for (weights, _), (weight_slope, bias_slope) in zip(reversed(layers), reversed(slopes)):
             inputs = outputs.pop()
             np.add(inputs.T @ error, penalty * weights, out=weight_slope)
             error.sum(axis=0, out=bias_slope)
             if outputs:
                 error = (error @ weights.T) * derivative(inputs)
+        return (residuals**2 + penalty * sum(float(np.vdot(weights, weights)) for weights, _ in layers)) / 2
 
 
-def _train_all(trainings: list[_Training], block: Block) -> list[tuple[float, np.ndarray]]:
+def _train_all(trainings: list[_Training], block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
     return [training.run(block) for training in trainings]

@@ -1,15 +1,15 @@
 """Support vector regression, solved in the primal on Nystrom features (Williams and Seeger 2001).
 
 The dual problem needs a kernel value for every pair of rows. Instead, the executors pick landmark rows until these span
-the kernel's feature space closely enough, and all rows then fit the weights by reweighted least squares, one pass per
-step. The sigmoid kernel is not positive definite; only its positive part is used.
+the kernel's feature space closely enough at every row, and all rows then fit the weights by reweighted least squares,
+one pass per step. The sigmoid kernel is not positive definite; only its positive part is used.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame
 from tablewright.blocks import Block, Blocks, add
 from tablewright.models.base import BatchLearner, Fit, RowModel, training_blocks
 from tablewright.neighbors.distances import chunks, lengths, pairwise, whole_power
-from tablewright.settings import require_between, require_choice, require_positive
+from tablewright.settings import require_between, require_choice, require_positive, warn_unconverged
 
 KERNELS = ("linear", "poly", "rbf", "sigmoid")
+# In one pass, a block picks its new landmarks among this many of the rows that still need one.
 LANDMARK_CANDIDATES = 2_048
 CHUNK_ROWS = 1_024
+# This share of a kernel value is lost in rounding, and needs no explaining.
+ROUNDING = 1e-10
 # The corners of the loss are smoothed over this many times the tolerance.
 SMOOTHING = 10
 # Any multiple of a step below 2 still descends, and a large one converges fastest.
@@ -48,20 +51,54 @@ class _Kernel(NamedTuple):
         shifted = self.gamma * products + self.coef0
         return whole_power(shifted, self.degree) if self.name == "poly" else np.tanh(shifted)
 
-    def landmarks(self, points: np.ndarray, tolerance: float) -> np.ndarray:
-        """Pivoted Cholesky: keep taking the point that those taken so far explain least."""
-        if self.name == "sigmoid":
-            return self._replace(name="rbf").landmarks(points, tolerance)
-        unexplained = np.ones(len(points)) if self.name == "rbf" else self._of_products(lengths(points, 2) ** 2)
-        tolerance = max(tolerance, 1e-13 * unexplained.max())
-        factors, taken = np.empty((min(self.max_landmarks, len(points)), len(points))), []
-        while len(taken) < len(factors) and unexplained[pivot := int(unexplained.argmax())] > tolerance:
-            known = factors[: len(taken)]
-            column = self(points[[pivot]], points)[0] - known[:, pivot] @ known
-            factors[len(taken)] = column / math.sqrt(unexplained[pivot])
-            unexplained = unexplained - factors[len(taken)] ** 2
+    def diagonal(self, points: np.ndarray) -> np.ndarray:
+        return np.ones(len(points)) if self.name == "rbf" else self._of_products(lengths(points, 2) ** 2)
+
+
+@dataclass(frozen=True)
+class _Landmarks:
+    """Points, and the matrix that turns kernel values against them into orthonormal coordinates."""
+
+    kernel: _Kernel
+    tolerance: float
+    points: np.ndarray
+    whitening: np.ndarray
+
+    @classmethod
+    def none(cls, kernel: _Kernel, tolerance: float, width: int) -> _Landmarks:
+        definite = kernel._replace(name="rbf") if kernel.name == "sigmoid" else kernel
+        return cls(definite, tolerance, np.empty((0, width)), np.empty((0, 0)))
+
+    def coordinates(self, points: np.ndarray) -> np.ndarray:
+        return self.kernel(points, self.points) @ self.whitening if len(self.points) else np.empty((len(points), 0))
+
+    def shortfall(self, points: np.ndarray) -> np.ndarray:
+        """By how much the part of each point's kernel value that the landmarks miss exceeds the tolerance."""
+        parts = chunks(len(points), 1, CHUNK_ROWS)
+        explained = np.concatenate([[], *(lengths(self.coordinates(points[part]), 2) ** 2 for part in parts)])
+        return self.kernel.diagonal(points) * (1 - ROUNDING) - explained - self.tolerance
+
+    def extended(self, candidates: np.ndarray) -> _Landmarks:
+        """Pivoted Cholesky: keep taking the candidate that the landmarks so far explain least."""
+        known, shortfall, taken = len(self.points), self.shortfall(candidates), []
+        factors = np.empty((min(self.kernel.max_landmarks, known + len(candidates)), len(candidates)))
+        factors[:known] = self.coordinates(candidates).T
+        while (done := known + len(taken)) < len(factors) and shortfall[pivot := int(shortfall.argmax())] > 0:
+            column = self.kernel(candidates[[pivot]], candidates)[0] - factors[:done, pivot] @ factors[:done]
+            factors[done] = column / math.sqrt(column[pivot])
+            shortfall -= factors[done] ** 2
             taken.append(pivot)
-        return points[taken or [0]]
+        across, own = factors[:known, taken], np.linalg.inv(np.triu(factors[known:done, taken]))
+        whitening = np.block([[self.whitening, -self.whitening @ across @ own], [np.zeros((len(taken), known)), own]])
+        return replace(self, points=np.concatenate([self.points, candidates[taken]]), whitening=whitening)
+
+    def wanted_among(self, points: np.ndarray) -> np.ndarray:
+        """New landmarks for the points that need one: chosen among the neediest and an even spread of the others."""
+        shortfall, half = self.shortfall(points), LANDMARK_CANDIDATES // 2
+        needy = np.argsort(-shortfall)[: np.count_nonzero(shortfall > 0)]
+        candidates = points[np.concatenate([needy[:half], needy[half :: len(needy) // half + 1]])]
+        chosen = self.extended(candidates).points[len(self.points) :]
+        return chosen if len(chosen) else candidates[:1]
 
 
 @dataclass(frozen=True)
@@ -100,7 +137,8 @@ class SvrModel(RowModel):
 class Svr(BatchLearner):
     """Minimises half the squared weights plus ``c`` times the errors beyond ``epsilon``.
 
-    Fitting stops once a step moves the predictions by less than ``tol``, as a root mean square.
+    Fitting stops once a step moves the predictions by less than ``tol``, as a root mean square. Landmarks are added
+    until no row needs one. ``max_landmarks`` only guards memory; a fit that reaches it, or ``max_iter``, warns.
     """
 
     kernel: str = "rbf"
@@ -110,7 +148,7 @@ class Svr(BatchLearner):
     degree: int = 3
     coef0: float = 0.0
     tol: float = 1e-3
-    max_landmarks: int = 256
+    max_landmarks: int = 4096
     max_iter: int = 200
 
     def __post_init__(self) -> None:
@@ -119,17 +157,21 @@ class Svr(BatchLearner):
         require_between(self, epsilon=(0, math.inf))
 
     @classmethod
-    def fit_many(cls, rows: DataFrame, fits: Sequence[Fit[Svr]]) -> list[SvrModel]:
+    def fit_many(cls, rows: DataFrame, fits: Sequence[Fit[Svr]], guide: SvrModel | None = None) -> list[SvrModel]:
         with training_blocks(rows).cached() as blocks:
             # What the landmarks miss moves a prediction by about c * sqrt(rows) times the unexplained kernel value.
             tolerance = 0.05 / (max(fit.settings.c for fit in fits) * math.sqrt(blocks.rows))
-            maps = _feature_maps(blocks, sorted({fit.settings._kernel for fit in fits}), tolerance)
-            solvers = [_Solver(fit, maps[fit.settings._kernel]) for fit in fits]
+            maps = _feature_maps(blocks, {fit.settings._kernel: fit.settings for fit in fits}, tolerance)
+            solvers = [_Solver(fit, maps[fit.settings._kernel], guide) for fit in fits]
             while running := [solver for solver in solvers if not solver.done]:
                 for solver, sums in zip(running, blocks.aggregate(partial(_measure, running))):
                     solver.advance(*sums)
         return [SvrModel(solver.features, solver.weights) for solver in solvers]
 
+    def refit(self, model: SvrModel, rows: DataFrame) -> SvrModel:
+        """As ``fit``, in fewer steps, by starting from the predictions of a similar model."""
+        return self.fit_many(rows, [Fit(self)], guide=model)[0]
+
     @property
     def _kernel(self) -> _Kernel:
         return _Kernel(self.kernel, self.gamma, self.coef0, self.degree, self.max_landmarks)
@@ -138,8 +180,8 @@ class Svr(BatchLearner):
 class _Solver:
     """One model in the making. Each step minimises a quadratic that lies above the loss and touches it."""
 
-    def __init__(self, fit: Fit[Svr], features: _FeatureMap):
-        self.settings, self.left_out, self.features = fit.settings, fit.left_out, features
+    def __init__(self, fit: Fit[Svr], features: _FeatureMap, guide: SvrModel | None):
+        self.settings, self.left_out, self.features, self.guide = fit.settings, fit.left_out, features, guide
         self.weights = np.zeros(features.projection.shape[1] + 1)
         self.last_step, self.steps, self.done = self.weights, 0, False
 
@@ -149,14 +191,18 @@ class _Solver:
         features = features[trains]
         errors = rows["label"][trains] - features @ self.weights
         corners = np.stack([errors - settings.epsilon, errors + settings.epsilon])
-        stiffness = settings.c / 2 / np.maximum(np.abs(corners), SMOOTHING * settings.tol)
+        touching = corners - self.guide.predict(rows["features"][trains]) if self.guide else corners
+        stiffness = settings.c / 2 / np.maximum(np.abs(touching), SMOOTHING * settings.tol)
         scaled = features * np.sqrt(stiffness.sum(axis=0))[:, None]
         moves = features @ self.last_step
         return scaled.T @ scaled, (stiffness * corners).sum(axis=0) @ features, moves @ moves, len(features)
 
     def advance(self, curvature: np.ndarray, descent: np.ndarray, squared_moves: float, rows: int) -> None:
         at_rest = self.steps > 0 and squared_moves <= rows * self.settings.tol**2
-        self.done = rows == 0 or at_rest or self.steps == self.settings.max_iter
+        self.done, self.guide = rows == 0 or at_rest, None
+        if not self.done and self.steps == self.settings.max_iter:
+            warn_unconverged(self.settings, "max_iter")
+            self.done = True
         if not self.done:
             penalised = np.append(np.ones(len(self.weights) - 1), 0)
             step = np.linalg.solve(curvature + np.diag(penalised), descent - penalised * self.weights)
@@ -164,22 +210,30 @@ class _Solver:
             self.weights, self.steps = self.weights + self.last_step, self.steps + 1
 
 
-def _feature_maps(blocks: Blocks, kernels: list[_Kernel], tolerance: float) -> dict[_Kernel, _FeatureMap]:
-    def propose(block: Block) -> list[np.ndarray]:
-        """Outlying rows need landmarks most; an even spread of the others stands for the rest."""
-        points, half = block["features"], LANDMARK_CANDIDATES // 2
-        outward = np.argsort(-lengths((points - points.mean(axis=0)) / (points.std(axis=0) + 1e-300), 2))
-        candidates = points[np.concatenate([outward[:half], outward[half :: math.ceil(block.size / half)]])]
-        return [kernel.landmarks(candidates, tolerance) for kernel in kernels]
+def _feature_maps(blocks: Blocks, kernels: dict[_Kernel, Svr], tolerance: float) -> dict[_Kernel, _FeatureMap]:
+    """Add landmarks, pass by pass, until no row of any block needs one."""
+    width = blocks.aggregate(lambda block: block["features"].shape[1], max)
+    growing, maps = {kernel: _Landmarks.none(kernel, tolerance, width) for kernel in kernels}, {}
+    while growing:
+        asked = list(growing.values())
+        pools = blocks.aggregate(partial(_propose_landmarks, asked), partial(_pool_landmarks, asked))
+        for (kernel, known), pool in zip(list(growing.items()), pools):
+            growing[kernel] = known.extended(pool)
+            if len(growing[kernel].points) == len(known.points):
+                if len(pool) and len(known.points) == kernel.max_landmarks:
+                    warn_unconverged(kernels[kernel], "max_landmarks")
+                del growing[kernel]
+                maps[kernel] = _FeatureMap.of(kernel, known.points if len(known.points) else np.zeros((1, width)))
+    return maps
+
 
-    def thinned(kernel: _Kernel, pool: np.ndarray) -> np.ndarray:
-        return kernel.landmarks(pool, tolerance) if len(pool) > LANDMARK_CANDIDATES else pool
+def _propose_landmarks(asked: list[_Landmarks], block: Block) -> list[np.ndarray]:
+    return [known.wanted_among(block["features"]) for known in asked]
 
-    def merge(some: list[np.ndarray], more: list[np.ndarray]) -> list[np.ndarray]:
-        return [thinned(kernel, np.concatenate(pools)) for kernel, *pools in zip(kernels, some, more)]
 
-    pools = blocks.aggregate(propose, merge)
-    return {kernel: _FeatureMap.of(kernel, kernel.landmarks(pool, tolerance)) for kernel, pool in zip(kernels, pools)}
+def _pool_landmarks(asked: list[_Landmarks], some: list[np.ndarray], more: list[np.ndarray]) -> list[np.ndarray]:
+    pools = map(np.concatenate, zip(some, more))
+    return [known.wanted_among(pool) if len(pool) > LANDMARK_CANDIDATES else pool for known, pool in zip(asked, pools)]
 
 
 def _measure(solvers: list[_Solver], block: Block) -> list:

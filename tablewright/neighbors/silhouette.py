@@ -35,7 +35,8 @@ BAND_ROWS = 262_144
 STRIP_ROWS = 1_024
 # Measuring this many pairs costs less than the further jobs that could avoid it.
 CHEAP_PAIRS = 1.5e9
-FIRST_SAMPLE = 2_000
+# The first sample is large enough for scores with this standard deviation.
+FIRST_DEVIATION = 0.25
 STANDARD_ERRORS = 4
 _SUMS = "labelling int, row_id bigint, label bigint, other bigint, total double, size bigint"
 
@@ -49,9 +50,10 @@ def mean_silhouettes(rows: DataFrame, tolerance: float) -> dict[int, float]:
     """The mean score of each labelling, within ``tolerance``, at a cost that is linear in the number of rows.
 
     The mean is taken over the exact scores of a sample, which grows until four standard errors fit in the tolerance.
+    Its size follows from the tolerance and the spread of the scores alone. ``silhouette_scores`` is exact.
     """
     table, means = _Labellings.of(rows), {}
-    sample_size = max(FIRST_SAMPLE, CHEAP_PAIRS / (table.size * table.count))
+    sample_size = (STANDARD_ERRORS * FIRST_DEVIATION / tolerance) ** 2
     while True:
         scores, needed = table.scores(min(1.0, sample_size / table.size), skip=list(means)), []
         # Rounding lets equal labellings tie, in whatever order their distances were summed.

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Collection
 
 
+class ConvergenceWarning(UserWarning):
+    """A fit ran into one of its limits before it met its tolerance."""
+
+
+def warn_unconverged(settings: object, limit: str) -> None:
+    """Say that the setting named ``limit`` has ended a fit."""
+    message = f"{type(settings).__name__} reached {limit}={getattr(settings, limit)} before it converged"
+    warnings.warn(message, ConvergenceWarning, stacklevel=2)
+
+
 def require_positive(settings: object, *names: str) -> None:
     """Fail unless each named attribute is above zero."""
     for name in names:

@@ -6,15 +6,17 @@ from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.tuning import ParamGridBuilder, TrainValidationSplit
 
+from tablewright import blocks as blocks_module
 from tablewright.models import boosting, tree
 from tablewright.models.base import Fit
 from tablewright.models.boosting import BoostedTrees
-from tablewright.models.histograms import binned_blocks
+from tablewright.models.histograms import Bins, binned_blocks
 from tablewright.models.knn import KnnRegressor
 from tablewright.models.mlp import Mlp
 from tablewright.models.spark_ml import LearnerStage, ScorerEvaluator
 from tablewright.models.svr import Svr
 from tablewright.models.tree import DecisionTree
+from tablewright.settings import ConvergenceWarning
 from tablewright.tuning.cross_validation import ACCURACY
 from tests import exact_models as exact
 from tests.points import by_row, nearest, to_frame
@@ -66,6 +68,46 @@ def test_svr_agrees_with_the_dual_optimum(spark):
     assert rms(sigmoid.predict(queries) - truth) < truth.std()
 
 
+def test_landmarks_grow_until_every_row_is_explained(spark):
+    points = np.random.default_rng(0).uniform(-3, 3, (900, 3))
+    rows, learner = to_frame(spark, points, label=np.sin(points).sum(axis=1)), Svr("rbf", gamma=0.5)
+    model = learner.fit(rows)
+    landmarks = model.features.landmarks
+    across, among = (exact.kernel_matrix("rbf", landmarks, other, 0.5, 0, 0) for other in (points, landmarks))
+    assert len(landmarks) > 300
+    assert (1 - (across * np.linalg.solve(among, across)).sum(axis=0)).max() <= 0.05 / 900**0.5
+    assert np.abs(learner.refit(model, rows).predict(points) - model.predict(points)).mean() < 0.01
+
+
+@pytest.mark.parametrize(
+    "learner, limit",
+    [
+        (Svr(max_landmarks=3, tol=0.1), "max_landmarks"),
+        (Svr(max_iter=1), "max_iter"),
+        (Mlp(max_epochs=2), "max_epochs"),
+    ],
+)
+def test_a_fit_that_is_cut_short_says_so(spark, learner, limit):
+    points, labels = curved(200)
+    with pytest.warns(ConvergenceWarning, match=limit):
+        learner.fit(to_frame(spark, points, label=labels))
+
+
+def test_the_batch_size_holds_however_many_blocks_there_are(spark, monkeypatch):
+    monkeypatch.setattr(blocks_module, "SHARD_ROWS", 2048)
+    points, labels = curved(16 * 2048)
+    fits = [Fit(Mlp((8,), alpha=0, batch_size=size, tol=100, patience=2)) for size in (512, 1024)]
+    small, large = Mlp.fit_many(to_frame(spark, points, label=labels), fits)
+    assert rms(small.predict(points) - labels) < rms(large.predict(points) - labels)
+
+
+def test_bins_follow_the_quantiles_of_all_rows(spark):
+    rows = spark.range(400_000).selectExpr("id AS row_id", "array(double(id)) AS features")
+    (edges,) = Bins.fit(rows, 256).edges
+    np.testing.assert_allclose(edges, np.arange(1, 256) * 400_000 / 256, atol=400_000 / 256 / 8 + 1)
+
+
+@pytest.mark.filterwarnings("ignore::tablewright.settings.ConvergenceWarning")
 @pytest.mark.parametrize("activation", ["tanh", "relu", "logistic"])
 def test_network_beats_least_squares_on_held_out_rows(spark, activation):
     (points, labels), (queries, truth) = curved(1500), curved(300, seed=1)
