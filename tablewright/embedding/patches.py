@@ -1,37 +1,26 @@
-"""A symmetric neighbour graph, partitioned like the spatial index, and the shuffle by which its parts move together.
-
-A *patch* owns the points of one index block and all their edges. Most edges stay inside the patch; the far ends of the
-others are its *halo*. A layout alternates between moving each patch's own points for several steps, with the halo held
-still, and one shuffle that tells every patch where its halo has gone.
-"""
+"""The neighbour graph from which layouts are made. It is found by probing, so its cost per row is bounded."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
-from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from tablewright.blocks import BLOCK_SCHEMA, Block, Blocks, Columns, deal, map_cogroups, map_groups
+from tablewright.blocks import Block, Blocks, Columns, map_records
 from tablewright.embedding.pca import PrincipalAxes
-from tablewright.neighbors.cells import Directory
+from tablewright.graph.patches import PIECE_SCHEMA, Symmetrize, assemble_patches, edge_pieces
 from tablewright.neighbors.copies import DistinctPoints
-from tablewright.neighbors.distances import CACHE_ENTRIES, Cloud, chunks
+from tablewright.neighbors.distances import CACHE_ENTRIES, chunks
 from tablewright.neighbors.index import PointIndex
-from tablewright.neighbors.nearest import NearestSearch, block_rows_for, team_blocks_for
-from tablewright.runtime import materialize
+from tablewright.neighbors.nearest import block_rows_for
+from tablewright.neighbors.probing import nearest_lists
 
-MAIL_SCHEMA = "block int, sender int, data binary"
-# A point's address is its block number, followed by this many bits for its place in the block.
-_SLOT_BITS = 16
-_SLOT_MASK = (1 << _SLOT_BITS) - 1
+_CARRIED = ("weight", "address")
 
 # From the distances to each point's neighbours, itself first, and their copy counts, to edge strengths (0: no edge).
 Strengths = Callable[[np.ndarray, np.ndarray], np.ndarray]
-# From the strengths of an edge's two directions to one strength.
-Symmetrize = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -39,122 +28,32 @@ class LayoutInput:
     """What all layouts of one table share, whatever their settings."""
 
     distinct: DistinctPoints
-    index: PointIndex
+    lists: Blocks
     axes: PrincipalAxes
 
     @classmethod
     def of(cls, rows: DataFrame, neighbors: int) -> LayoutInput:
-        """Prepare rows with ``row_id`` and finite ``features`` for graphs of about ``neighbors`` edges per point."""
+        """Prepare rows with ``row_id`` and finite ``features`` for graphs of up to ``neighbors`` edges per point."""
         distinct = DistinctPoints.of(rows)
         index = PointIndex.build(distinct.points, distinct.count, block_rows_for(neighbors))
-        return cls(distinct, index, PrincipalAxes.fit(index.blocks))
+        return cls(distinct, nearest_lists(index, neighbors, _CARRIED), PrincipalAxes.fit(index.blocks))
 
+    def materialize(self) -> LayoutInput:
+        """Search for the neighbours now, and only once, for several graphs."""
+        return replace(self, lists=self.lists.materialize())
 
-@dataclass(frozen=True)
-class Patch:
-    """Edges sorted by their own end. A target counts through the own points first and the halo after them."""
-
-    points: Block
-    degrees: np.ndarray
-    targets: np.ndarray
-    strengths: np.ndarray
-    # For each adjacent block in ascending order, the own points that are in its halo.
-    borders: dict[int, np.ndarray]
-
-    def with_halo(self, own: np.ndarray, received: dict[int, np.ndarray]) -> np.ndarray:
-        """Stack the own positions and those that adjacent blocks sent, in the order that ``targets`` counts them."""
-        return np.concatenate([own, *(received[number] for number in self.borders)])
-
-
-def mail(sender: int, letters: dict[int, Any]) -> Columns:
-    """Records that carry each value to the block it is keyed by."""
-    return {"block": list(letters), "sender": [sender] * len(letters), "data": list(letters.values())}
-
-
-def exchange(
-    patches: Blocks, letters: DataFrame, react: Callable[[Patch, dict[int, Any]], Columns], schema: str = MAIL_SCHEMA
-) -> DataFrame:
-    """Deliver mail, and let each patch react to what it received, keyed by sender."""
-
-    def deliver(patch: list[tuple], inbox: list[tuple]) -> Columns:
-        return react(
-            patch[0][-1], {sender: letter for _, sender, letter in sorted(inbox, key=lambda record: record[1])}
-        )
-
-    return map_cogroups(patches.table, deal(letters, "block", patches.count), deliver, schema)
-
-
-class _EdgeSearch(NearestSearch):
-    """Sends each directed edge to the blocks of both its ends."""
-
-    def __init__(self, queries: Block, directory: Directory, k: int, strengths: Strengths):
-        super().__init__(queries, queries, directory, k=k, order=2.0, carry=["address", "weight"], precise=False)
-        self.strengths = strengths
-
-    def meet(self, other: Block, cloud: Cloud) -> Iterable[Columns]:
-        return super().meet(other.with_columns(address=_addresses(other)), cloud)
-
-    def finish(self) -> Iterable[Columns]:
-        own, (_, found) = self.queries, self.neighbors()
-        distances, copies = found["distance"].reshape(own.size, -1), found["weight"].reshape(own.size, -1)
-        parts = chunks(*distances.shape, 2 * CACHE_ENTRIES)
-        strength = np.concatenate([self.strengths(distances[part], copies[part]).ravel() for part in parts])
-        edges = np.flatnonzero(strength > 0)
-        source, target, strength = _addresses(own)[found["query"][edges]], found["address"][edges], strength[edges]
-        outgoing = Block({"slot": (source & _SLOT_MASK).astype(np.int32), "other": target, "strength": strength})
-        incoming = Block({"slot": (target & _SLOT_MASK).astype(np.int32), "other": source, "strength": strength})
-        yield {"block": [own.number], "turn": [0], "data": [(own, outgoing)]}
-        for number, rows in _rows_by_block(target).items():
-            yield {"block": [number], "turn": [1], "data": [incoming.take(rows)]}
-
-
-def _addresses(block: Block) -> np.ndarray:
-    if block.size > _SLOT_MASK:
-        raise ValueError("too many neighbours: their blocks cannot be addressed")
-    return (block.number << _SLOT_BITS) + np.arange(block.size)
-
-
-def _rows_by_block(addresses: np.ndarray) -> dict[int, np.ndarray]:
-    blocks = addresses >> _SLOT_BITS
-    order = np.argsort(blocks)
-    starts = np.flatnonzero(np.diff(blocks[order], prepend=-1))
-    return dict(zip(blocks[order[starts]].tolist(), np.split(order, starts[1:])))
-
-
-def neighbor_patches(index: PointIndex, k: int, strengths: Strengths, symmetrize: Symmetrize) -> Blocks:
-    """The patches of the exact graph that links each indexed point to its k nearest, itself included.
-
-    They come dealt by block, so that all exchanges can share one shuffle of them.
-    """
-
-    def assemble(records: Iterator[tuple]) -> Iterator[Columns]:
-        own, outgoing = next(records)[-1]
-        edges = Block.concat([outgoing, *(record[-1] for record in records)])
-        pairs, pair_of = np.unique(edges["other"] << _SLOT_BITS | edges["slot"], return_inverse=True)
-        directions = np.zeros((2, len(pairs)), np.float32)
-        directions[0, pair_of[: outgoing.size]] = outgoing["strength"]
-        directions[1, pair_of[outgoing.size :]] = edges["strength"][outgoing.size :]
-
-        slot, other = pairs & _SLOT_MASK, pairs >> _SLOT_BITS
-        foreign = other >> _SLOT_BITS != own.number
-        halo_place = np.cumsum(foreign & (np.diff(other, prepend=-1) > 0)) - 1
-        targets = np.where(foreign, own.size + halo_place, other & _SLOT_MASK).astype(np.int32)
-        adjacent = {number: rows for number, rows in _rows_by_block(other).items() if number != own.number}
-        borders = {number: np.flatnonzero(np.bincount(slot[rows])) for number, rows in adjacent.items()}
-        by_slot = np.argsort(slot.astype(np.min_scalar_type(own.size)), kind="stable")
-        patch = Patch(
-            own, np.bincount(slot, minlength=own.size), targets[by_slot], symmetrize(*directions)[by_slot], borders
-        )
-        yield {"block": [own.number], "data": [patch]}
-
-    pieces = index.search(
-        lambda block, _, directory: _EdgeSearch(block, directory, k, strengths),
-        "block int, turn int, data binary",
-        team_blocks=team_blocks_for(k),
-    )
-    count = index.blocks.count
-    patches = materialize(map_groups(pieces, count, assemble, BLOCK_SCHEMA, order=["turn"]))
-    return replace(index.blocks, table=deal(patches, "block", count))
+    def patches(self, k: int, strengths: Strengths, symmetrize: Symmetrize) -> Blocks:
+        """The patches of the graph that links each point to its k nearest, itself included."""
+
+        def weigh(number: int, block: Block) -> Iterator[Columns]:
+            distances, copies, targets = (block[f"neighbor_{part}"][:, :k] for part in ("distance", *_CARRIED))
+            parts = chunks(*distances.shape, 2 * CACHE_ENTRIES)
+            strength = np.concatenate([strengths(distances[part], copies[part]) for part in parts])
+            exists = strength > 0
+            own = Block({name: block[name] for name in ("row_id", "features", "weight")}, number)
+            return edge_pieces(own, np.nonzero(exists)[0], targets[exists], strength[exists])
+
+        return assemble_patches(map_records(self.lists.table, weigh, PIECE_SCHEMA), self.lists, symmetrize)
 
 
 def solve_scales(

@@ -1,6 +1,6 @@
 """UMAP (McInnes, Healy and Melville 2018) on a partitioned graph.
 
-The fuzzy neighbour graph is exact. The layout descends the usual sampled cross-entropy, with three changes that suit a
+The layout descends the usual sampled cross-entropy of the fuzzy neighbour graph, with three changes that suit a
 cluster: it starts from principal components, all points of a patch step at once, and patches learn of each other's
 moves only at each exchange. Rows with equal features count toward neighbourhoods but share one position.
 """
@@ -16,16 +16,9 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tablewright.blocks import Columns
-from tablewright.embedding.patches import (
-    MAIL_SCHEMA,
-    LayoutInput,
-    Patch,
-    exchange,
-    mail,
-    neighbor_patches,
-    solve_scales,
-)
+from tablewright.embedding.patches import LayoutInput, solve_scales
 from tablewright.embedding.pca import PrincipalAxes
+from tablewright.graph.patches import MAIL_SCHEMA, Patch, exchange, mail
 from tablewright.neighbors.distances import lengths
 from tablewright.settings import require_between, require_positive
 
@@ -62,7 +55,7 @@ class Umap:
 
     def layouts(self, data: LayoutInput, widths: Mapping[str, int]) -> DataFrame:
         """``row_id`` and one layout column per entry of ``widths``. They share the graph and the shuffles."""
-        patches = neighbor_patches(data.index, self.n_neighbors, self._memberships, _fuzzy_union)
+        patches = data.patches(self.n_neighbors, self._memberships, _fuzzy_union)
         descent = _Descent(self, *kernel_shape(self.min_dist), dict(widths), data.axes, patches.count, patches.rows)
         letters = patches.to_rows(descent.start, MAIL_SCHEMA)
         for turn in range(self.exchanges - 1):

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.operators.joins import broadcast_if_small
+from tablewright.operators.joins import attach_by_key, broadcast_if_small
 from tablewright.runtime import materialize_counted
 
 
@@ -40,7 +40,8 @@ class DistinctPoints:
         return matched.selectExpr("row_id", "coalesce(point, row_id) AS point")
 
     def expand(self, results: DataFrame) -> DataFrame:
-        """Repeat results that are keyed by a point's ``row_id`` for all its copies. Spark splits the skewed joins."""
+        """Repeat results, of which each point has one or a few under its ``row_id``, for all its copies."""
         if self.count == self.total_weight:
             return results
-        return self.owners().join(results.withColumnRenamed("row_id", "point").hint("merge"), "point").drop("point")
+        sizes = self.points.selectExpr("row_id AS point", "weight AS count")
+        return attach_by_key(self.owners(), results.withColumnRenamed("row_id", "point"), "point", sizes).drop("point")

@@ -183,6 +183,13 @@ class PointIndex:
         return packed.count, addressed.join(self.blocks.table.hint("merge"), "block").select("queries", "data")
 
 
+def nearby_blocks(rows: DataFrame, total: int, block_rows: int) -> Blocks:
+    """``total`` rows in blocks of about ``block_rows`` nearby ones; one block if that holds them all."""
+    if total <= block_rows:
+        return Blocks.pack(rows, F.lit(0), 1, total)
+    return PointIndex.build(rows, total, block_rows).blocks
+
+
 def _count_by_cell(rows: DataFrame, tree: CellTree) -> np.ndarray:
     counts = dict(rows.groupBy(per_vector(rows.sparkSession, tree.cell_of, "int")).count().collect())
     return np.array([counts.get(cell, 0) for cell in range(tree.cells)])

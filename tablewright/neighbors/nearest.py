@@ -33,57 +33,33 @@ def segment_starts(lengths: np.ndarray) -> np.ndarray:
     return np.cumsum(lengths) - lengths
 
 
-class NearestSearch(Search):
-    """Gathers each query's k nearest indexed rows, shrinking its radius as candidates arrive.
+class Shortlists:
+    """The k nearest candidates of each query. Each ``radius`` starts as any that holds k, and shrinks as they arrive.
 
-    ``carry`` names the neighbours' columns to keep, and ``limit`` caps the distance. A ``reach`` below 1 skips blocks
-    that only the outer part of the radius touches. Unless ``precise``, near ties are settled in single precision.
+    Unless ``precise``, near ties are settled in single precision.
     """
 
-    def __init__(
-        self,
-        queries: Block,
-        home: Block,
-        directory: Directory,
-        *,
-        k: int,
-        order: float,
-        carry: Sequence[str],
-        limit: float = math.inf,
-        reach: float = 1.0,
-        precise: bool = True,
-    ):
-        self.queries, self.cloud, self.home = queries, Cloud(queries["features"]), home.number
-        self.k, self.order, self.carry, self.precise = k, order, carry, precise
-        if home.size >= k:
-            self.reach, bound = reach, Cloud(home["features"]).kth_distance(self.cloud.points, k, order)
-        else:
-            self.reach, bound = 1.0, directory.radius_holding(self.cloud.points, k, order)
-        self.radius = np.minimum(bound + RANK_TOLERANCE, limit)
-        home_cell = directory.cell_of_block(home.number)
-        self.cells = directory.cells_within(self.reach_into(home_cell)) | {home_cell}
+    def __init__(self, radius: np.ndarray, k: int, precise: bool):
+        self.radius, self.k, self.precise = radius.copy(), k, precise
         self.found: list[Block] = []
 
-    def reach_into(self, cell: int) -> Reach:
-        return Reach(self.cloud.points, self.radius * self.reach, self.order)
+    @staticmethod
+    def first_radius(points: np.ndarray, k: int) -> np.ndarray:
+        """For each point of a block, a Euclidean radius that holds k of them, or all points if it has fewer."""
+        if len(points) < k:
+            return np.full(len(points), np.inf)
+        return Cloud(points).kth_distance(points, k, 2) + RANK_TOLERANCE
 
-    def meet(self, other: Block, cloud: Cloud) -> Iterable[Columns]:
-        gap = self.cloud.gaps_to(cloud, self.order)
-        near = np.flatnonzero((gap <= self.radius * self.reach) | (other.number == self.home))
-        if len(near):
-            rows, columns, distance = cloud.within(
-                self.cloud.points[near], self.radius[near], self.order, k=self.k, precise=self.precise
-            )
-            carried = {name: other[name][columns] for name in self.carry}
-            self.found.append(Block({"query": near[rows], "distance": distance, **carried}))
-            if sum(part.size for part in self.found[1:]) >= self.k * self.queries.size:
-                self._shrink()
-        return ()
+    def add(self, candidates: Block) -> None:
+        """Take in candidates, each with the number of its ``query``, its ``distance`` and any further columns."""
+        self.found.append(candidates)
+        if sum(part.size for part in self.found[1:]) >= self.k * len(self.radius):
+            self._shrink()
 
     def _shrink(self) -> None:
         """Lower each radius to the k-th distance so far and drop the candidates beyond it."""
         found = Block.concat(self.found)
-        counts = np.bincount(found["query"], minlength=self.queries.size)
+        counts = np.bincount(found["query"], minlength=len(self.radius))
         full = counts >= self.k
         kth = np.sort(_sort_keys(found))[segment_starts(counts)[full] + self.k - 1]
         rounded_up = (kth.astype(np.uint32) + 1).view(np.float32).astype(np.float64)
@@ -100,12 +76,52 @@ class NearestSearch(Search):
             ranked = np.lexsort((found["row_id"], found["distance"].round(RANK_DECIMALS), found["query"]))
         else:
             ranked = np.argsort(found["distance"])
-            query = found["query"][ranked].astype(np.min_scalar_type(self.queries.size))
+            query = found["query"][ranked].astype(np.min_scalar_type(len(self.radius)))
             ranked = ranked[np.argsort(query, kind="stable")]
-        counts = np.bincount(found["query"], minlength=self.queries.size)
+        counts = np.bincount(found["query"], minlength=len(self.radius))
         rank = np.arange(found.size) - np.repeat(segment_starts(counts), counts)
         return np.minimum(counts, self.k), found.take(ranked[rank < self.k])
 
+
+class NearestSearch(Shortlists, Search):
+    """Gathers each query's exact k nearest indexed rows.
+
+    ``carry`` names the neighbours' columns to keep, and ``limit`` caps the distance.
+    """
+
+    def __init__(
+        self,
+        queries: Block,
+        home: Block,
+        directory: Directory,
+        *,
+        k: int,
+        order: float,
+        carry: Sequence[str],
+        limit: float = math.inf,
+    ):
+        self.queries, self.cloud, self.home = queries, Cloud(queries["features"]), home.number
+        self.order, self.carry = order, carry
+        if home.size >= k:
+            bound = Cloud(home["features"]).kth_distance(self.cloud.points, k, order)
+        else:
+            bound = directory.radius_holding(self.cloud.points, k, order)
+        super().__init__(np.minimum(bound + RANK_TOLERANCE, limit), k, precise=True)
+        home_cell = directory.cell_of_block(home.number)
+        self.cells = directory.cells_within(self.reach_into(home_cell)) | {home_cell}
+
+    def reach_into(self, cell: int) -> Reach:
+        return Reach(self.cloud.points, self.radius, self.order)
+
+    def meet(self, other: Block, cloud: Cloud) -> Iterable[Columns]:
+        gap = self.cloud.gaps_to(cloud, self.order)
+        near = np.flatnonzero((gap <= self.radius) | (other.number == self.home))
+        if len(near):
+            rows, columns, distance = cloud.within(self.cloud.points[near], self.radius[near], self.order, k=self.k)
+            carried = {name: other[name][columns] for name in self.carry}
+            self.add(Block({"query": near[rows], "distance": distance, **carried}))
+        return ()
+
     def finish(self) -> Iterable[Columns]:
         counts, found = self.neighbors()
         lists = {f"neighbor_{name}": Ragged(counts, found[name]) for name in ("distance", *self.carry)}
@@ -131,7 +147,6 @@ def neighbor_lists(
     metric: Metric = "euclidean",
     *,
     values: Sequence[str] = (),
-    reach: float = 1.0,
 ) -> DataFrame:
     """One row per query with the arrays ``neighbor_distance``, ``neighbor_row_id`` and ``neighbor_<value>``.
 
@@ -146,7 +161,7 @@ def neighbor_lists(
     fields += [f"neighbor_{name} array<double>" for name in ("distance", *values)]
 
     def plan(block: Block, home: Block, directory: Directory) -> Search:
-        return NearestSearch(block, home, directory, k=k, order=order, carry=carry, reach=reach)
+        return NearestSearch(block, home, directory, k=k, order=order, carry=carry)
 
     return index.search(plan, ", ".join(fields), queries, team_blocks_for(k))
 
@@ -168,17 +183,15 @@ def knn_join(queries: DataFrame, rows: DataFrame, k: int, metric: Metric = "eucl
     return _to_edges(neighbor_lists(index, queries.select("row_id", "features"), k, metric))
 
 
-def neighbor_graph(rows: DataFrame, k: int, metric: Metric = "euclidean", *, reach: float = 1.0) -> DataFrame:
-    """As ``knn_join`` of a table with itself. A row is not its own neighbour, but its copies are.
-
-    The graph is exact for a ``reach`` of 1. Below that, a block is only searched if it comes within that share of the
-    current k-th distance, so far fewer blocks meet and no reported distance exceeds the true one divided by ``reach``.
-    """
-    if not 0 < reach <= 1:
-        raise ValueError(f"reach must be above 0 and at most 1, not {reach}")
+def neighbor_graph(rows: DataFrame, k: int, metric: Metric = "euclidean") -> DataFrame:
+    """As ``knn_join`` of a table with itself. A row is not its own neighbour, but its copies are."""
     rows = rows.select("row_id", "features")
     index = nearest_index(rows, k + 1)
-    lists = neighbor_lists(index, None if index.blocks.rows == rows.count() else rows, k + 1, metric, reach=reach)
+    return edges_to_others(neighbor_lists(index, None if index.blocks.rows == rows.count() else rows, k + 1, metric), k)
+
+
+def edges_to_others(lists: DataFrame, k: int) -> DataFrame:
+    """From lists of k + 1 neighbours, the ranked edges to the first k that are not the row itself."""
     edges = _to_edges(lists.withColumn("own_rank", F.expr("array_position(neighbor_row_id, row_id)")), "own_rank")
     rank = F.expr("neighbor_rank - int(own_rank BETWEEN 1 AND neighbor_rank)")
     others = edges.where("neighbor_id != row_id").withColumn("neighbor_rank", rank)

@@ -1,8 +1,8 @@
 import numpy as np
 import pytest
 
-from tablewright.embedding.patches import LayoutInput, neighbor_patches
-from tablewright.embedding.tsne import Tsne
+from tablewright.embedding.patches import LayoutInput
+from tablewright.embedding.tsne import Tsne, _Mesh
 from tablewright.embedding.umap import Umap, kernel_shape
 from tablewright.runtime import materialize
 from tests.points import awkward_points, blobs, by_row, nearest, row_ids, to_frame, trustworthiness
@@ -19,10 +19,10 @@ def test_kernel_shape_matches_the_published_constants():
     assert kernel_shape(0.1) == pytest.approx((1.577, 0.895), abs=1e-3)
 
 
-def test_patches_hold_the_exact_symmetric_graph(spark):
+def test_patches_cut_from_longer_lists_hold_the_symmetric_graph(spark):
     points = np.random.default_rng(0).normal(size=(200, 3))
-    index = LayoutInput.of(to_frame(spark, points), 6).index
-    patches = neighbor_patches(index, 6, lambda distances, _: distances, np.add)
+    shared = LayoutInput.of(to_frame(spark, points), 30).materialize()
+    patches = shared.patches(6, lambda distances, _: distances, np.add)
 
     def totals(patch):
         return {**patch.points, "total": np.add.reduceat(patch.strengths, np.cumsum(patch.degrees) - patch.degrees)}
@@ -42,6 +42,14 @@ def test_layouts_keep_neighbours_better_than_principal_components(spark, method)
     assert trustworthiness(points, lay_out(method, to_frame(spark, points))) > max(0.97, trustworthiness(points, flat))
 
 
+@pytest.mark.parametrize("reach", [10, 250])
+def test_close_points_repel_however_wide_the_layout_is(reach):
+    mesh, positions = _Mesh(reach), np.array([0.1, 1.1], np.complex64)
+    nodes, shares = mesh.shares(positions)
+    push = (mesh.repulsion(mesh.mass_and_extent((positions, positions))[0])[nodes] * shares).sum(axis=0)
+    np.testing.assert_allclose(push, [-0.5, 0.5], atol=0.12)
+
+
 def test_copies_share_a_position_and_partitioning_changes_nothing(spark):
     points, method = awkward_points(), Umap(n_neighbors=1000, n_components=6, exchanges=2)
     layout = lay_out(method, to_frame(spark, points))

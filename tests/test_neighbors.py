@@ -1,11 +1,13 @@
 import numpy as np
 import pytest
 
+from tablewright.blocks import map_records
 from tablewright.neighbors import index as index_module
 from tablewright.neighbors import nearest, silhouette
 from tablewright.neighbors.copies import DistinctPoints
 from tablewright.neighbors.index import PointIndex
 from tablewright.neighbors.nearest import knn_join, neighbor_graph, with_core_distances
+from tablewright.neighbors.probing import approximate_neighbor_graph, probe_letters
 from tablewright.neighbors.radius import RadiusSearch, radius_join
 from tablewright.neighbors.spanning_tree import spanning_tree
 from tablewright.operators.sets import union_tagged
@@ -74,13 +76,34 @@ def test_knn_join_finds_neighbours_of_rows_far_from_the_indexed_ones(spark):
     assert_same_rows(knn_join(to_frame(spark, queries), to_frame(spark, points), 4).collect(), expected)
 
 
-def test_short_reach_bounds_the_error_of_every_distance(spark):
-    points = np.random.default_rng(3).normal(size=(1500, 6))
-    found = sorted(neighbor_graph(to_frame(spark, points), 8, reach=0.5).collect())
-    reported = np.array([edge.distance for edge in found]).reshape(-1, 8)
-    true = brute.nearest(points, points, 9)[1][:, 1:]
-    assert (reported <= true / 0.5 + 1e-9).all()
-    assert (reported <= true[:, -1:] + 1e-9).mean() > 0.95
+@pytest.mark.parametrize("count, k", [(0, 3), (1, 3), (5, 16), (450, 7), (450, 120)])
+def test_probing_is_exact_where_few_blocks_are_in_reach(spark, count, k):
+    points = awkward_points()[:count]
+    found = approximate_neighbor_graph(to_frame(spark, points), k).collect()
+    assert_same_rows(found, expected_graph(points, k) if count else [])
+
+
+def recall(graph, points, k, every=1):
+    reported = graph.where(f"(row_id - {2**33}) % {7 * every} = 0").toPandas().sort_values(["row_id", "neighbor_rank"])
+    true_limit = brute.nearest(points[::every], points, k + 1)[1][:, -1:]
+    return (reported.distance.values.reshape(-1, k) <= true_limit + 1e-9).mean()
+
+
+def test_probing_finds_its_way_when_cells_hold_many_blocks(spark, few_cells):
+    points = np.random.default_rng(3).normal(size=(1500, 5))
+    assert recall(approximate_neighbor_graph(to_frame(spark, points), 4), points, 4) > 0.95
+
+
+def test_probing_costs_grow_in_line_with_the_rows_in_twelve_dimensions(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "BLOCK_ROWS", 150)
+    points = np.random.default_rng(3).normal(size=(24_000, 12))
+
+    def probes(count):
+        letters = probe_letters(PointIndex.build(to_frame(spark, points[:count]), block_rows=150), 17, probes=32)
+        return map_records(letters, lambda *letter: [{"n": [letter[-1].size]}], "n int").groupBy().sum().first()[0]
+
+    assert probes(24_000) <= 4.5 * probes(6_000)
+    assert recall(approximate_neighbor_graph(to_frame(spark, points), 16), points, 16, every=100) >= 0.9
 
 
 @pytest.mark.parametrize("order", [1, 2, 5, np.inf])
@@ -137,7 +160,7 @@ def test_silhouette_of_identical_rows_is_zero(spark):
 
 
 def test_sampled_silhouette_grows_its_sample_to_meet_the_tolerance(spark, monkeypatch):
-    monkeypatch.setattr(silhouette, "FIRST_SAMPLE", 30)
+    monkeypatch.setattr(silhouette, "FIRST_DEVIATION", 0.04)
     monkeypatch.setattr(silhouette, "CHEAP_PAIRS", 0)
     points, truth = blobs([1500, 900, 600], spread=25)
     estimate = silhouette.mean_silhouettes(to_frame(spark, points, label=truth), tolerance=0.03)[0]
