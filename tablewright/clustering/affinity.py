@@ -1,26 +1,36 @@
-"""Affinity propagation (Frey and Dueck 2007), in its weighted form for large tables (Zhang, Furtlehner and Sebag 2008).
+"""Affinity propagation (Frey and Dueck 2007), in its hierarchical, weighted form (Zhang, Furtlehner and Sebag 2008).
 
-Messages pass between micro-clusters, each speaking for its rows. Passes over all rows then move every exemplar to the
-row that serves its cluster best.
+Messages pass within blocks of nearby points, all blocks side by side. Each elected exemplar then speaks for the rows
+behind it, and the election is repeated over the exemplars in new blocks until it changes little. Exemplars stay a
+table, however many there are.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.blocks import Block, Blocks
-from tablewright.clustering.kmeans import cluster_means, cluster_totals
-from tablewright.clustering.summaries import Summaries, label_rows, no_labels, weighted_blocks
-from tablewright.neighbors.distances import nearest_centre, pairwise
-from tablewright.settings import require_between, require_positive
+from tablewright.blocks import Block, Blocks, Columns
+from tablewright.clustering.condensing import merge_rows
+from tablewright.clustering.summaries import no_labels
+from tablewright.neighbors.copies import DistinctPoints
+from tablewright.neighbors.distances import lengths, pairwise
+from tablewright.neighbors.index import PointIndex, nearby_blocks
+from tablewright.neighbors.nearest import neighbor_lists
+from tablewright.runtime import materialize_counted, side_by_side
+from tablewright.settings import require_between, require_positive, warn_unconverged
 
-FIRST_SUMMARIES = 256
-SUMMARIES_PER_EXEMPLAR = 3
+MESSAGE_BLOCK_ROWS = 320
+# The first elections charge these shares of the price of an exemplar, which leaves later ones a finer choice.
+EARLY_PRICES = (1 / 32, 1 / 6)
+# Elections at the full price end once one removes less than this share of the exemplars.
+SETTLED_SHARE = 0.05
+RANDOM_PARTNERS = 8
 
 
 @dataclass(frozen=True)
@@ -33,54 +43,79 @@ class AffinityPropagation:
     damping: float = 0.5
     max_iter: int = 200
     convergence_iter: int = 15
-    max_summaries: int = 4096
     seed: int = 0
 
     def __post_init__(self) -> None:
         require_between(self, damping=(0.5, 0.999))
-        require_positive(self, "max_iter", "convergence_iter", "max_summaries")
+        require_positive(self, "max_iter", "convergence_iter")
 
     def fit_predict(self, rows: DataFrame) -> DataFrame:
-        with weighted_blocks(rows) as blocks:
-            if blocks.rows == 0:
-                return no_labels(rows, "exemplar_id")
-            exemplars = _best_members(blocks, self._elected_centres(blocks))
-        labelled = label_rows(
-            rows, lambda points: exemplars["row_id"][nearest_centre(points, exemplars["features"])[0]]
+        distinct = DistinctPoints.of(rows)
+        if distinct.count == 0:
+            return no_labels(rows, "exemplar_id")
+        points = distinct.points.drop("weight")
+        means, index = side_by_side(
+            rows.sparkSession, lambda: self._cluster_means(distinct), lambda: PointIndex.build(points, distinct.count)
         )
-        return labelled.withColumn("exemplar_id", F.col("cluster"))
-
-    def _elected_centres(self, blocks: Blocks) -> np.ndarray:
-        """Messages cost the square of the number of micro-clusters, so that grows only while exemplars are crowded."""
-        size = min(FIRST_SUMMARIES, self.max_summaries)
+        # The row that serves a cluster best is the one closest to its mean.
+        closest = neighbor_lists(index, means, k=1).selectExpr("neighbor_row_id[0] AS row_id")
+        exemplars = PointIndex.build(*materialize_counted(points.join(closest, "row_id", "left_semi")))
+        labelled = neighbor_lists(exemplars, points, k=1).selectExpr("row_id", "neighbor_row_id[0] AS cluster")
+        return distinct.expand(labelled).withColumn("exemplar_id", F.col("cluster"))
+
+    def _cluster_means(self, distinct: DistinctPoints) -> DataFrame:
+        price, discounts = self._median_squared_distance(distinct.rows), list(EARLY_PRICES)
+        speakers, count = distinct.points, distinct.count
         while True:
-            summaries = Summaries.fit(blocks, size, seed=self.seed)
-            elected = self._elect(summaries)
-            if size == self.max_summaries or summaries.size < size or len(elected) * SUMMARIES_PER_EXEMPLAR <= size:
-                return summaries.centres[elected]
-            size = min(2 * size, self.max_summaries)
-
-    def _elect(self, summaries: Summaries) -> np.ndarray:
-        """The exemplars with the highest net similarity that the messages pass through; they may never come to rest."""
-        squares, price = pairwise(summaries.centres, summaries.centres)[0] ** 2, _median_squared_distance(summaries)
-        costs = squares * summaries.weights[:, None]
-        similarity = -costs - price * np.eye(summaries.size)
+            blocks = nearby_blocks(speakers.select("row_id", "features", "weight"), count, MESSAGE_BLOCK_ROWS)
+            share = discounts.pop(0) if discounts and blocks.count > 1 else 1
+            schema = "row_id bigint, features array<double>, weight double, at_rest boolean"
+            elected = blocks.to_rows(partial(self._elect, share * price), schema)
+            speakers, count, at_rest = materialize_counted(elected, F.bool_and("at_rest"))
+            if share == 1 and (blocks.count == 1 or count > (1 - SETTLED_SHARE) * blocks.rows):
+                if not at_rest:
+                    warn_unconverged(self, "max_iter")
+                return speakers.select("row_id", "features")
+
+    def _median_squared_distance(self, rows: DataFrame) -> float:
+        """Estimated from pairing every row with a few random others."""
+
+        def squares(block: Block) -> Columns:
+            random, points = np.random.default_rng([self.seed, block.number]), block["features"]
+            gaps = (points - random.choice(points, block.size) for _ in range(RANDOM_PARTNERS))
+            return {"square": np.concatenate([lengths(gap, 2) ** 2 for gap in gaps])}
+
+        pairs = Blocks.at_random(rows).to_rows(squares, "square double")
+        return pairs.agg(F.percentile_approx("square", 0.5)).first()[0]
+
+    def _elect(self, price: float, block: Block) -> Columns:
+        """One row for each exemplar of a block, with the weight and the mean of the rows that choose it."""
+        squares = pairwise(block["features"], block["features"])[0] ** 2
+        elected, at_rest = self._pass_messages(squares * block["weight"][:, None], price)
+        merged = merge_rows(block, block["row_id"][elected[squares[:, elected].argmin(axis=1)]])
+        return merged.with_columns(at_rest=np.full(merged.size, at_rest))
+
+    def _pass_messages(self, costs: np.ndarray, price: float) -> tuple[np.ndarray, bool]:
+        """The cheapest set of exemplars that the messages pass through, and whether they came to rest."""
+        best = np.argmin(costs.sum(axis=0), keepdims=True)
+        lowest, elected, unchanged = costs[:, best].sum() + price, None, 0
+        if lowest <= 2 * price:
+            return best, True
+        similarity = -costs - price * np.eye(len(costs))
         similarity *= 1 + 1e-9 * np.random.default_rng(self.seed).normal(size=similarity.shape)
         responsibility, availability = np.zeros_like(similarity), np.zeros_like(similarity)
 
         slowdown = 0.5 / (1 - self.damping)
-        best = np.argmin(costs.sum(axis=0), keepdims=True)
-        lowest, elected, unchanged = costs[:, best].sum() + price, None, 0
         for _ in range(math.ceil(self.max_iter * slowdown)):
             responsibility += (1 - self.damping) * (_responsibilities(similarity, availability) - responsibility)
             availability += (1 - self.damping) * (_availabilities(responsibility) - availability)
             elected, before = np.flatnonzero(responsibility.diagonal() + availability.diagonal() > 0), elected
             unchanged = unchanged + 1 if len(elected) and np.array_equal(elected, before) else 0
             if unchanged >= self.convergence_iter * slowdown:
-                break
+                return best, True
             if len(elected) and (cost := costs[:, elected].min(axis=1).sum() + price * len(elected)) < lowest:
                 best, lowest = elected, cost
-        return best
+        return best, False
 
 
 def _responsibilities(similarity: np.ndarray, availability: np.ndarray) -> np.ndarray:
@@ -99,32 +134,3 @@ def _availabilities(responsibility: np.ndarray) -> np.ndarray:
     result = np.minimum(responsibility.diagonal() + totals - support, 0)
     np.fill_diagonal(result, totals)
     return result
-
-
-def _median_squared_distance(summaries: Summaries) -> float:
-    radii = summaries.scatter / summaries.weights
-    squares = pairwise(summaries.centres, summaries.centres)[0] ** 2 + np.add.outer(radii, radii)
-    return float(
-        np.quantile(squares, 0.5, weights=np.outer(summaries.weights, summaries.weights), method="inverted_cdf")
-    )
-
-
-def _best_members(blocks: Blocks, centres: np.ndarray) -> Block:
-    """Of the rows nearest to each centre, the one closest to their mean, which is their best exemplar."""
-
-    def totals(block: Block) -> np.ndarray:
-        member = nearest_centre(block["features"], centres)[0]
-        return cluster_totals(member, len(centres), block["weight"], block["features"])
-
-    means = cluster_means(blocks.aggregate(totals), centres)
-
-    def closest(rows: Block) -> Block:
-        ranked = np.lexsort((rows["row_id"], rows["gap"]))
-        return rows.take(ranked[np.unique(rows["member"][ranked], return_index=True)[1]])
-
-    def candidates(block: Block) -> Block:
-        member = nearest_centre(block["features"], centres)[0]
-        gap = ((block["features"] - means[member]) ** 2).sum(axis=1)
-        return closest(block.with_columns(member=member, gap=gap))
-
-    return blocks.aggregate(candidates, lambda some, more: closest(Block.concat([some, more])))

@@ -1,91 +1,88 @@
-"""Bottom-up hierarchical clustering under Euclidean distance."""
+"""Bottom-up hierarchical clustering under Euclidean distance.
+
+Single linkage is the exact spanning tree. The other linkages work in levels. The clusters, at first all distinct rows,
+are dealt into blocks of nearby ones, and every block proposes its merges of reciprocal nearest clusters. Only those
+below one height, the same for the whole table, are made. The rest wait for the next level, whose blocks have other
+borders.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.blocks import Blocks
-from tablewright.clustering.summaries import Summaries, label_rows, no_labels, weighted_blocks
-from tablewright.graph.components import connected_components, label_components
+from tablewright.blocks import Block, Columns
+from tablewright.clustering.linkage import apply_merges, propose_merges
+from tablewright.graph.components import connected_components
 from tablewright.neighbors.copies import DistinctPoints
-from tablewright.neighbors.distances import pairwise
-from tablewright.neighbors.index import PointIndex
+from tablewright.neighbors.index import PointIndex, nearby_blocks
 from tablewright.neighbors.spanning_tree import spanning_tree
-from tablewright.runtime import materialize
+from tablewright.operators.sets import union_tagged
+from tablewright.runtime import materialize, materialize_counted
 from tablewright.settings import require_choice, require_positive
 
 LINKAGES = ("ward", "complete", "average", "single")
+MERGE_BLOCK_ROWS = 512
+# The share of a level's proposed merges that are made, lowest first.
+MERGED_SHARE = 2 / 3
 
 
 @dataclass(frozen=True)
 class Agglomerative:
     """Merges the two closest clusters until ``n_clusters`` are left.
 
-    Single linkage is exact. The others need all pair distances to be exact, so they start from at most
-    ``max_summaries`` micro-clusters, whose distances to each other are measured in a pass over all rows.
+    A cluster at the border of a block may miss its nearest, but never merges above the height that its level allows.
     """
 
     n_clusters: int = 2
     linkage: str = "ward"
-    max_summaries: int = 1024
-    rows_per_summary: int = 3
-    seed: int = 0
 
     def __post_init__(self) -> None:
-        require_positive(self, "n_clusters", "max_summaries", "rows_per_summary")
+        require_positive(self, "n_clusters")
         require_choice(self, linkage=LINKAGES)
 
     def fit_predict(self, rows: DataFrame) -> DataFrame:
         if self.linkage == "single":
             return clusters_of_merges(rows, single_linkage(rows, self.n_clusters))
-        with weighted_blocks(rows) as blocks:
-            if blocks.rows == 0:
-                return no_labels(rows)
-            summaries = Summaries.fit(blocks, self.max_summaries, self.n_clusters, self.seed, self.rows_per_summary)
-            heights = self._first_heights(blocks, summaries)
-        cluster = merge_closest(heights, summaries.weights, self.linkage, self.n_clusters)
-        return label_rows(rows, lambda points: cluster[summaries.member_of(points)])
-
-    def _first_heights(self, blocks: Blocks, summaries: Summaries) -> np.ndarray:
-        between_centres, weights = pairwise(summaries.centres, summaries.centres)[0], summaries.weights
-        if self.linkage == "ward":
-            return between_centres**2 / np.add.outer(1 / weights, 1 / weights)
-        if self.linkage == "average":
-            to_centres = summaries.toward_centres(blocks, np.add) / weights[:, None]
-        else:
-            to_centres = summaries.toward_centres(blocks, np.maximum)
-        # Each side's spread adds its own excess to the distance between the two centres.
-        return np.sqrt(np.maximum(to_centres**2 + to_centres.T**2 - between_centres**2, 0))
-
-
-def merge_closest(heights: np.ndarray, weights: np.ndarray, linkage: str, clusters: int) -> np.ndarray:
-    """The cluster of each item, from nearest-neighbour chains with Lance-Williams updates (Murtagh 1983)."""
-    heights, weights, merges, chain = np.maximum(heights, heights.T), weights.astype(np.float64), [], []
-    np.fill_diagonal(heights, np.inf)
-    while len(merges) < len(weights) - 1:
-        chain = chain or [int(np.flatnonzero(weights)[0])]
-        last, closest = chain[-1], int(heights[chain[-1]].argmin())
-        if len(chain) == 1 or heights[last, closest] < heights[last, chain[-2]]:
-            chain.append(closest)
-            continue
-        a, b = chain.pop(), chain.pop()
-        merges.append((heights[a, b], a, b))
-        if linkage == "complete":
-            merged = np.maximum(heights[a], heights[b])
-        elif linkage == "average":
-            merged = (weights[a] * heights[a] + weights[b] * heights[b]) / (weights[a] + weights[b])
-        else:
-            spread = (weights + weights[a]) * heights[a] + (weights + weights[b]) * heights[b] - weights * heights[a, b]
-            merged = spread / (weights + weights[a] + weights[b])
-        heights[a] = heights[:, a] = merged
-        heights[b] = heights[:, b] = np.inf
-        weights[a], weights[b] = weights[a] + weights[b], 0
-    lowest = np.array([pair for _, *pair in sorted(merges)[: max(len(weights) - clusters, 0)]], np.intp).reshape(-1, 2)
-    return label_components(*lowest.T, len(weights))
+        distinct = DistinctPoints.of(rows)
+        return distinct.expand(self.merge_weighted(distinct.points))
+
+    def merge_weighted(self, points: DataFrame) -> DataFrame:
+        """``row_id`` and ``cluster`` for points that each stand for ``weight`` rows. Not for single linkage."""
+        one_part = "concat(array(double(weight), 0D), features) AS parts"
+        points = points.selectExpr("row_id", "features", "double(weight) AS weight", one_part)
+        points, count = materialize_counted(points)
+        clusters, levels = points, []
+        while count > self.n_clusters:
+            proposed = nearby_blocks(clusters, count, MERGE_BLOCK_ROWS).map(partial(propose_merges, self.linkage))
+            proposed = proposed.materialize()
+            merges = proposed.to_rows(_as_edges, "src bigint, dst bigint, height double, step bigint")
+            if proposed.count == 1:
+                levels.append(merges)
+                break
+            limit = merges.agg(F.percentile_approx("height", MERGED_SHARE)).first()[0]
+            levels.append(merges.where(F.col("height") <= limit))
+            schema = "row_id bigint, features array<double>, weight double, parts array<double>"
+            clusters, count = materialize_counted(proposed.to_rows(partial(apply_merges, self.linkage, limit), schema))
+        if not levels:
+            return points.selectExpr("row_id", "row_id AS cluster")
+        merges, made = materialize_counted(union_tagged(dict(enumerate(levels)), "level"))
+        undone = made - (points.count() - self.n_clusters)
+        return clusters_of_merges(points, _mark_last(merges, F.struct("level", "height", "step", "src"), undone))
+
+
+def _as_edges(block: Block) -> Columns:
+    edges = block.with_columns(src=block["row_id"], dst=block["row_id"][block["into"]])
+    return edges.take(edges["src"] != edges["dst"])
+
+
+def _mark_last(merges: DataFrame, order: Column, count: int) -> DataFrame:
+    """Add ``is_cut``, which marks the last ``count`` merges."""
+    first_cut = merges.orderBy(order.desc()).limit(count).agg(F.min(order)).scalar()
+    return merges.withColumn("is_cut", F.coalesce(order >= first_cut, F.lit(False)))
 
 
 def single_linkage(rows: DataFrame, clusters: int) -> DataFrame:
@@ -93,11 +90,8 @@ def single_linkage(rows: DataFrame, clusters: int) -> DataFrame:
     distinct = DistinctPoints.of(rows)
     tree = spanning_tree(PointIndex.build(distinct.points, distinct.count), rounded=True)
     copies = distinct.owners().where("row_id != point").selectExpr("point", "row_id", "0D", "0D")
-    merges = materialize(tree.union(copies))
-    order = F.struct("weight", "src", "dst")
-    first_cut = merges.orderBy(order.desc()).limit(clusters - 1).agg(F.min(order)).scalar()
-    is_cut = F.coalesce(order >= first_cut, F.lit(False)).alias("is_cut")
-    return merges.select("src", "dst", F.col("unrounded").alias("distance"), is_cut)
+    merges = _mark_last(materialize(tree.union(copies)), F.struct("weight", "src", "dst"), clusters - 1)
+    return merges.select("src", "dst", F.col("unrounded").alias("distance"), "is_cut")
 
 
 def clusters_of_merges(rows: DataFrame, merges: DataFrame) -> DataFrame:

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.blocks import Block, Columns
 from tablewright.clustering.agglomerative import Agglomerative
+from tablewright.clustering.condensing import Condensed
 from tablewright.neighbors.copies import DistinctPoints
 from tablewright.neighbors.index import PointIndex
 from tablewright.neighbors.nearest import neighbor_lists
-from tablewright.runtime import materialize, materialize_counted
+from tablewright.operators.joins import attach_by_key
+from tablewright.runtime import materialize
 from tablewright.settings import require_positive
 
 
@@ -27,38 +27,18 @@ class Birch:
 
     threshold: float = 0.5
     n_clusters: int = 3
-    seed: int = 0
 
     def __post_init__(self) -> None:
         require_positive(self, "threshold", "n_clusters")
 
     def fit_predict(self, rows: DataFrame) -> DataFrame:
         distinct = DistinctPoints.of(rows)
-        blocks = PointIndex.build(distinct.points, distinct.count).blocks
-        centres, count = materialize_counted(blocks.to_rows(self._condense, "row_id bigint, features array<double>"))
-        nearest = neighbor_lists(PointIndex.build(centres, count), distinct.points, k=1)
+        condensed = Condensed.of(distinct, self.threshold)
+        centres = condensed.summaries.drop("weight")
+        nearest = neighbor_lists(PointIndex.build(centres, condensed.count), distinct.points, k=1)
         members = materialize(nearest.selectExpr("row_id", "weight", "neighbor_row_id[0] AS subcluster"))
-        sizes = members.groupBy(F.col("subcluster").alias("row_id")).agg(F.sum("weight").alias("weight"))
-        ward = Agglomerative(self.n_clusters, "ward", rows_per_summary=1, seed=self.seed)
-        merged = ward.fit_predict(materialize(centres.join(sizes, "row_id")))
-        labelled = members.join(merged.withColumnRenamed("row_id", "subcluster"), "subcluster")
+        sizes = members.groupBy("subcluster").agg(F.sum("weight").alias("weight"), F.count("*").alias("count"))
+        weighted = centres.join(sizes.selectExpr("subcluster AS row_id", "weight"), "row_id")
+        merged = Agglomerative(self.n_clusters, "ward").merge_weighted(weighted).toDF("subcluster", "cluster")
+        labelled = attach_by_key(members, merged, "subcluster", sizes)
         return distinct.expand(labelled.select("row_id", "cluster", "subcluster"))
-
-    def _condense(self, block: Block) -> Columns:
-        """Each point joins the nearest summary if that stays within the threshold, and otherwise starts a new one."""
-        centres, weights, scatter = np.empty_like(block["features"]), np.zeros(block.size), np.zeros(block.size)
-        founders: list[int] = []
-        for row, (point, weight) in enumerate(zip(block["features"], block["weight"].tolist())):
-            if founders:
-                gaps = point - centres[: len(founders)]
-                squares = np.einsum("ij,ij->i", gaps, gaps)
-                best = squares.argmin()
-                total = weights[best] + weight
-                widened = scatter[best] + squares[best] * weights[best] * weight / total
-                if widened <= total * self.threshold**2:
-                    centres[best] += gaps[best] * (weight / total)
-                    weights[best], scatter[best] = total, widened
-                    continue
-            centres[len(founders)], weights[len(founders)] = point, weight
-            founders.append(row)
-        return {"row_id": block["row_id"][founders], "features": centres[: len(founders)]}

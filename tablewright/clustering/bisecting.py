@@ -2,105 +2,166 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from tablewright.blocks import Block, Blocks
-from tablewright.clustering.kmeans import SETTLED_SHARE, cluster_means, cluster_totals, settled_starts
-from tablewright.clustering.summaries import Summaries, label_rows, no_labels, weighted_blocks
-from tablewright.neighbors.distances import nearest_centre
-from tablewright.settings import require_choice, require_positive
+from tablewright.clustering.summaries import label_rows, no_labels, weighted_blocks
+from tablewright.settings import require_choice, require_positive, warn_unconverged
 
 STRATEGIES = ("biggest_inertia", "largest_cluster")
 
+# Split i divides the cluster of that number between two centres; the second side becomes cluster i + 1.
+Split = tuple[int, np.ndarray]
+
+
+@dataclass
+class _Cluster:
+    """Once ``measured``, a cluster has its best pair of ``centres`` and two ``halves``, unless it is one point."""
+
+    weight: float
+    mean: np.ndarray
+    inertia: float
+    measured: bool = False
+    centres: np.ndarray | None = None
+    halves: list[_Cluster] = field(default_factory=list)
+
+    @classmethod
+    def of(cls, moments: np.ndarray, origin: np.ndarray) -> _Cluster:
+        """From the weight, and the weighted sums of squared and of plain offsets from ``origin``."""
+        weight, shift = moments[0], moments[2:] / moments[0]
+        return cls(weight, origin + shift, max(moments[1] - weight * shift @ shift, 0))
+
 
 @dataclass(frozen=True)
 class BisectingKMeans:
     """Repeatedly splits the cluster with most inertia, or most rows, by the best of ``n_init`` 2-means runs.
 
-    The splits are chosen on micro-clusters. Passes over all rows then move the centres of all splits at once.
+    Every run uses all rows of its cluster, and each pass serves all runs of all clusters that may be split next. A run
+    has settled when a pass lowers its inertia by less than the share ``tol``.
     """
 
     n_clusters: int = 8
     n_init: int = 1
     strategy: str = "biggest_inertia"
     max_iter: int = 300
-    max_summaries: int = 1024
+    tol: float = 1e-3
     seed: int = 0
 
     def __post_init__(self) -> None:
-        require_positive(self, "n_clusters", "n_init", "max_iter", "max_summaries")
+        require_positive(self, "n_clusters", "n_init", "max_iter", "tol")
         require_choice(self, strategy=STRATEGIES)
 
     def fit_predict(self, rows: DataFrame) -> DataFrame:
         with weighted_blocks(rows) as blocks:
             if blocks.rows == 0:
                 return no_labels(rows)
-            summaries = Summaries.fit(blocks, self.max_summaries, self.n_clusters, self.seed)
-            splits = self._settle(self._choose(summaries), blocks, summaries.weights.sum())
-        return label_rows(rows, lambda points: splits.route(points)[0])
-
-    def _choose(self, summaries: Summaries) -> _Splits:
-        random = np.random.default_rng(self.seed)
-        clusters, parents, pairs = [np.arange(summaries.size)], [], []
-        while len(clusters) < min(self.n_clusters, summaries.size):
-            parent = int(np.argmax([self._urgency(summaries, members) for members in clusters]))
-            members = clusters[parent]
-            centres = summaries.centres[members]
-            pair = settled_starts(centres, summaries.weights[members], 2, self.n_init, random)[0]
-            side = nearest_centre(centres, pair)[0]
-            clusters[parent] = members[side == 0]
-            clusters.append(members[side == 1])
-            parents.append(parent)
-            pairs.append(pair)
-        return _Splits(parents, np.array(pairs))
-
-    def _urgency(self, summaries: Summaries, members: np.ndarray) -> float:
-        centres, weights = summaries.centres[members], summaries.weights[members]
-        if len(members) < 2:
-            return -1.0
-        if self.strategy == "largest_cluster":
-            return weights.sum()
-        offsets = centres - np.average(centres, axis=0, weights=weights)
-        return weights @ (offsets**2).sum(axis=1) + summaries.scatter[members].sum()
-
-    def _settle(self, splits: _Splits, blocks: Blocks, total_weight: float) -> _Splits:
-        previous = None
-        for _ in range(self.max_iter if splits.parents else 0):
-            totals, moved = blocks.aggregate(partial(splits.measure, previous))
-            if not totals[..., 0].all():
-                # The last move has left one side of a split without rows.
-                return previous or splits
-            if moved <= SETTLED_SHARE * total_weight:
+            weight, total = blocks.aggregate(lambda block: (block["weight"].sum(), block["weight"] @ block["features"]))
+            root = _Cluster(weight, total / weight, np.inf)
+            splits, unmeasured = self._grow(root)
+            while unmeasured:
+                self._bisect(blocks, splits, unmeasured)
+                splits, unmeasured = self._grow(root)
+        return label_rows(rows, partial(_route, splits))
+
+    def _grow(self, root: _Cluster) -> tuple[list[Split], dict[int, _Cluster]]:
+        """The splits that are certain, and by number the clusters that have to be measured before more can be."""
+        clusters, splits = [root], []
+        while len(clusters) < self.n_clusters:
+            urgency = {
+                number: cluster.weight if self.strategy == "largest_cluster" else cluster.inertia
+                for number, cluster in enumerate(clusters)
+                if cluster.halves or not cluster.measured
+            }
+            due = sorted(urgency, key=urgency.get, reverse=True)[: self.n_clusters - len(clusters)]
+            if not due or not clusters[due[0]].measured:
+                return splits, {number: clusters[number] for number in due if not clusters[number].measured}
+            splits.append((due[0], clusters[due[0]].centres))
+            clusters[due[0]], second = clusters[due[0]].halves
+            clusters.append(second)
+        return splits, {}
+
+    def _bisect(self, blocks: Blocks, splits: list[Split], clusters: dict[int, _Cluster]) -> None:
+        """Run 2-means from k-means++ starts. Arrays are indexed by cluster, run and side."""
+        means = np.array([cluster.mean for cluster in clusters.values()])
+        passes = _Passes(splits, list(clusters), means, self.n_init, self.seed)
+        first = blocks.aggregate(partial(passes.draw, None), _earlier)[..., 1:]
+        second = blocks.aggregate(partial(passes.draw, first), _earlier)[..., 1:]
+        centres, inertia = np.stack([first, second], axis=2), np.inf
+        for passes_left in reversed(range(self.max_iter)):
+            moments, before = blocks.aggregate(partial(passes.measure, centres)), inertia
+            weights, shifts = moments[..., 0], moments[..., 2:] / np.maximum(moments[..., :1], 1e-300)
+            inertia = np.maximum(moments[..., 1] - weights * (shifts**2).sum(axis=-1), 0).sum(axis=-1)
+            if (inertia >= (1 - self.tol) * before).all():
                 break
-            splits, previous = _Splits(splits.parents, cluster_means(totals, splits.centres)), splits
-        return splits
+            if passes_left:
+                centres = means[:, None, None] + shifts
+            else:
+                warn_unconverged(self, "max_iter")
+
+        divides = weights.all(axis=-1)
+        best_runs = np.where(divides, inertia, np.inf).argmin(axis=1)
+        for place, (cluster, run) in enumerate(zip(clusters.values(), best_runs)):
+            cluster.measured, cluster.centres = True, centres[place, run]
+            if divides[place, run]:
+                cluster.halves = [_Cluster.of(side, cluster.mean) for side in moments[place, run]]
 
 
 @dataclass(frozen=True)
-class _Splits:
-    """Split i divides the cluster ``parents[i]`` between the two ``centres[i]``; the second side is cluster i + 1."""
-
-    parents: list[int]
-    centres: np.ndarray
-
-    def route(self, points: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        """Each point's cluster, and for each split the points that pass it and their sides."""
-        cluster, visits = np.zeros(len(points), np.int64), []
-        for split, (parent, pair) in enumerate(zip(self.parents, self.centres)):
-            inside = np.flatnonzero(cluster == parent)
-            side = nearest_centre(points[inside], pair)[0]
-            cluster[inside[side == 1]] = split + 1
-            visits.append((inside, side))
-        return cluster, visits
-
-    def measure(self, previous: _Splits | None, block: Block) -> tuple[np.ndarray, float]:
-        """A block's totals on both sides of every split, and the weight of its rows that have changed cluster."""
-        points, weights = block["features"], block["weight"]
-        cluster, visits = self.route(points)
-        totals = [cluster_totals(side, 2, weights[inside], points[inside]) for inside, side in visits]
-        moved = weights if previous is None else weights[cluster != previous.route(points)[0]]
-        return np.array(totals), moved.sum()
+class _Passes:
+    """What one block contributes to the bisection of the clusters with these ``numbers``."""
+
+    splits: list[Split]
+    numbers: list[int]
+    means: np.ndarray
+    runs: int
+    seed: int
+
+    def _members(self, block: Block) -> list[Block]:
+        cluster = _route(self.splits, block["features"])
+        return [block.take(cluster == number) for number in self.numbers]
+
+    def draw(self, away_from: np.ndarray | None, block: Block) -> np.ndarray:
+        """Per cluster and run, the earliest of the rows' random clocks, followed by that row.
+
+        A clock's rate is its row's weight, times its squared distance from the run's first centre if there is one.
+        """
+        random = np.random.default_rng([self.seed, len(self.splits), block.number, away_from is None])
+        drawn = np.zeros((len(self.numbers), self.runs, 1 + self.means.shape[1]))
+        drawn[..., 0] = np.inf
+        for place, rows in enumerate(self._members(block)):
+            for run in range(self.runs if rows.size else 0):
+                squares = 1 if away_from is None else ((rows["features"] - away_from[place, run]) ** 2).sum(axis=1)
+                clocks = random.exponential(size=rows.size) / np.maximum(rows["weight"] * squares, 1e-300)
+                drawn[place, run] = clocks.min(), *rows["features"][clocks.argmin()]
+        return drawn
+
+    def measure(self, centres: np.ndarray, block: Block) -> np.ndarray:
+        """Per cluster, run and side, the moments of its rows about the cluster's mean."""
+        moments = []
+        for rows, mean, pairs in zip(self._members(block), self.means, centres):
+            offsets = rows["features"] - mean
+            values = np.column_stack([np.ones(rows.size), (offsets**2).sum(axis=1), offsets]) * rows["weight"][:, None]
+            second = np.array([_on_second_side(rows["features"], pair) for pair in pairs])
+            moments.append(np.stack([~second @ values, second @ values], axis=1))
+        return np.array(moments)
+
+
+def _earlier(some: np.ndarray, others: np.ndarray) -> np.ndarray:
+    return np.where(some[..., :1] <= others[..., :1], some, others)
+
+
+def _on_second_side(points: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,j->i", points - pair.mean(axis=0), pair[1] - pair[0]) > 0
+
+
+def _route(splits: list[Split], points: np.ndarray) -> np.ndarray:
+    """The cluster of each point."""
+    cluster = np.zeros(len(points), np.int64)
+    for new, (parent, pair) in enumerate(splits, 1):
+        inside = np.flatnonzero(cluster == parent)
+        cluster[inside[_on_second_side(points[inside], pair)]] = new
+    return cluster

@@ -11,7 +11,6 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +18,15 @@ from tablewright.blocks import Block, Columns, map_batches
 from tablewright.clustering.cluster_tree import NOISE, ClusterTree
 from tablewright.clustering.summaries import no_labels
 from tablewright.functions.vectors import Metric, minkowski_order
-from tablewright.graph.components import FINISH_EDGES, connected_components, label_components
+from tablewright.graph.components import connected_components
 from tablewright.graph.spanning_forest import lightest_edges, merge_nodes, uncontracted
 from tablewright.neighbors.copies import DistinctPoints
 from tablewright.neighbors.index import PointIndex
 from tablewright.neighbors.nearest import block_rows_for, with_core_distances
 from tablewright.neighbors.spanning_tree import spanning_tree
 from tablewright.operators.aggregates import top_per_group
-from tablewright.runtime import collect_bounded, materialize, store
+from tablewright.operators.joins import attach_by_key
+from tablewright.runtime import Workspace, collect_bounded, concurrently, materialize
 from tablewright.settings import require_between, require_positive
 
 MAX_LEAF_CLUSTERS = 2_000_000
@@ -44,7 +44,6 @@ class Hdbscan:
     min_samples: int = 5
     metric: Metric = "euclidean"
     alpha: float = 1.0
-    finish_edges: int = FINISH_EDGES
 
     def __post_init__(self) -> None:
         require_between(self, min_cluster_size=(2, math.inf))
@@ -62,43 +61,40 @@ class Hdbscan:
 
         points = index.blocks.to_rows(lambda block: block, "row_id bigint, core double, weight bigint")
         members = points.selectExpr("row_id", "row_id AS node", "core AS level", "weight AS copies")
-        contract = self._contract_small if distinct.count <= self.finish_edges else self._contract
-        members, remaining = contract(members, tree)
-        merges = collect_bounded(remaining, MAX_LEAF_CLUSTERS, "leaf clusters; raise min_cluster_size")
-        if not merges:
-            return no_labels(rows)
-        return distinct.expand(_label_members(members, ClusterTree.of(self._leaf_levels(members), merges)))
-
-    def _contract(self, members: DataFrame, tree: DataFrame) -> tuple[DataFrame, DataFrame]:
+        with Workspace(rows.sparkSession) as work:
+            members, remaining = self._contract(work.store(members), uncontracted(tree), work)
+            merges = collect_bounded(remaining, MAX_LEAF_CLUSTERS, "leaf clusters; raise min_cluster_size")
+            if not merges:
+                return no_labels(rows)
+            labelled = materialize(_label_members(members, ClusterTree.of(self._leaf_levels(members), merges)))
+        return distinct.expand(labelled)
+
+    def _contract(self, members: DataFrame, graph: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
         """Dissolve every node that is still too small when its lightest edge joins it to another, until none is left.
 
         Its members count as part of that other node from the weight of the edge on.
         """
-        graph = uncontracted(tree)
         while True:
-            members = store(members)
-            lightest = store(lightest_edges(graph).select("node", "other", "edge.weight"))
-            mass = F.expr("sum(if(level < weight, copies, 0)) AS mass")
-            masses = members.join(lightest, "node").groupBy("node", "other", "weight").agg(mass)
-            small = store(masses.where(F.col("mass") < self.min_cluster_size))
-            if small.isEmpty():
+            small, count = work.store_counted(self._small_nodes(members, graph))
+            if count == 0:
                 return members, graph.select("a", "b", "edge.weight")
-            components = store(connected_components(small.selectExpr("node AS src", "other AS dst"), self.finish_edges))
-            moved = members.join(store(components.join(small, "node", "left")), "node", "left")
-            members = moved.selectExpr(
+            components = connected_components(small.selectExpr("node AS src", "other AS dst"), size=count)
+            moves = work.store(components.join(small.drop("other"), "node", "left"))
+            moved = attach_by_key(members, moves, "node", members.groupBy("node").count(), "left").selectExpr(
                 "row_id", "coalesce(component, node) AS node", "greatest(level, weight) AS level", "copies"
             )
-            graph = store(merge_nodes(graph, components))
-
-    def _contract_small(self, members: DataFrame, tree: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """``_contract`` in one step, for at most ``finish_edges`` edges."""
-
-        def contract(member_table: pa.Table, edge_table: pa.Table) -> pa.Table:
-            points, edges = member_table.sort_by("row_id"), edge_table.sort_by("weight")
-            return pa.table(_dissolve(Block.from_arrow(points), Block.from_arrow(edges), self.min_cluster_size))
+            superseded = (members, graph, small, moves)
+            contracted = merge_nodes(graph, moves.drop("weight"))
+            members, graph = concurrently(members.sparkSession, work.store, [moved, contracted])
+            work.release(*superseded)
 
-        both = materialize(members.groupBy().cogroup(tree.groupBy()).applyInArrow(contract, members.schema))
-        return both.where("copies > 0"), both.where("copies = 0").drop("copies")
+    def _small_nodes(self, members: DataFrame, graph: DataFrame) -> DataFrame:
+        """Only a node's earliest members can matter, so one that holds most of the table is no burden."""
+        earliest = top_per_group(members, ["node"], ["level"], self.min_cluster_size)
+        lightest = lightest_edges(graph).select("node", "other", "edge.weight")
+        mass = F.expr("sum(if(level < weight, copies, 0)) AS mass")
+        masses = earliest.join(lightest, "node").groupBy("node", "other", "weight").agg(mass)
+        return masses.where(F.col("mass") < self.min_cluster_size).drop("mass")
 
     def _leaf_levels(self, members: DataFrame) -> dict[int, float]:
         """The level at which each leaf reaches the minimum size."""
@@ -107,28 +103,6 @@ class Hdbscan:
         return dict(grown.where(F.col("mass") >= self.min_cluster_size).groupBy("node").min("level").collect())
 
 
-def _dissolve(members: Block, edges: Block, min_size: int) -> Block:
-    """The members after contraction, followed by the remaining edges in the shape of members without copies."""
-    ids, level, node = members["row_id"], members["level"], np.arange(members.size)
-    ends, weight = np.searchsorted(ids, [edges["src"], edges["dst"]]), edges["weight"]
-    while True:
-        lightest = np.full(members.size, len(weight))
-        for end in ends:
-            np.minimum.at(lightest, end, np.arange(len(weight)))
-        joins_at = np.append(weight, np.inf)[lightest]
-        mass = np.bincount(node, members["copies"] * (level < joins_at[node]), members.size)
-        small = (mass < min_size) & (joins_at < np.inf)
-        if not small.any():
-            break
-        level = np.where(small[node], np.maximum(level, joins_at[node]), level)
-        component = label_components(*ends[:, lightest[small]], members.size)
-        node, ends = component[node], component[ends]
-        crossing = ends[0] != ends[1]
-        ends, weight = ends[:, crossing], weight[crossing]
-    remaining = Block({"row_id": ids[ends[0]], "node": ids[ends[1]], "level": weight, "copies": 0 * ends[0]})
-    return Block.concat([members.with_columns(node=ids[node], level=level), remaining])
-
-
 def _label_members(members: DataFrame, clusters: ClusterTree) -> DataFrame:
     context = members.sparkSession.sparkContext
     tree = context.broadcast(clusters)

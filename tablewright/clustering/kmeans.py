@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from tablewright.blocks import Block, Blocks
 from tablewright.clustering.summaries import Summaries, group_sums, label_rows, no_labels, weighted_blocks
 from tablewright.neighbors.distances import nearest_centre
-from tablewright.settings import require_positive
+from tablewright.settings import require_positive, warn_unconverged
 
 START_SUMMARIES = 512
 # Passes end once no more than this share of the rows changes cluster.
@@ -52,13 +52,17 @@ class KMeans:
             measured = zip(running, blocks.aggregate(partial(_measure_runs, running)))
             running = []
             for run, (totals, inertia, moved) in measured:
-                if passes_left == 0 or (moved <= few_rows and totals[:, 0].all()):
-                    by_inertia[inertia] = run.centres
+                settled = moved <= few_rows and totals[:, 0].all()
+                if settled or passes_left == 0:
+                    by_inertia[inertia] = run.centres, settled
                 else:
                     running.append(run.advanced(totals, summaries.seeds["features"]))
             if not running:
                 break
-        return by_inertia[min(by_inertia)]
+        centres, settled = by_inertia[min(by_inertia)]
+        if not settled:
+            warn_unconverged(self, "max_iter")
+        return centres
 
 
 class _Run(NamedTuple):

@@ -14,7 +14,7 @@ from tablewright.blocks import Block, Blocks
 from tablewright.clustering.kmeans import START_SUMMARIES, KMeans, spread_centres
 from tablewright.clustering.summaries import Summaries, label_rows, no_labels, weighted_blocks
 from tablewright.neighbors.distances import nearest_centre
-from tablewright.settings import require_choice, require_positive
+from tablewright.settings import require_choice, require_positive, warn_unconverged
 
 COVARIANCES = ("full", "tied", "diag", "spherical")
 STARTS = ("kmeans", "k-means++", "random", "random_from_data")
@@ -74,6 +74,8 @@ class GaussianMixture:
                 components, likelihood = self._step(blocks, components.means, components.shares)
                 if abs(likelihood - before) < self.tol:
                     break
+            else:
+                warn_unconverged(self, "max_iter")
         return label_rows(rows, lambda points: components.log_densities(points).argmax(axis=0))
 
     def _start(self, blocks: Blocks) -> tuple[np.ndarray, Shares]:

@@ -1,29 +1,41 @@
-"""Spectral clustering on a coarsened affinity graph (Yan, Huang and Jordan 2009).
+"""Spectral clustering: the leading eigenvectors of the normalised affinity, rounded to labels.
 
-All rows add their affinities to a bounded graph of micro-clusters. Its normalised cuts are those of the full graph that
-keep micro-clusters whole, and its eigenvectors are small enough to solve for directly.
+The neighbour affinity is a graph of all distinct rows. The Gaussian affinity is a graph of summaries, as many as it
+takes to keep each narrow against the kernel, with an edge wherever the kernel is not negligible.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.blocks import Block, Blocks, Columns, per_vector
-from tablewright.clustering.kmeans import settled_starts
-from tablewright.clustering.summaries import Summaries, group_sums, label_rows, no_labels, weighted_blocks
+from tablewright.clustering.condensing import Condensed
+from tablewright.clustering.kmeans import KMeans
+from tablewright.clustering.summaries import group_sums, label_rows, no_labels, weighted_blocks
+from tablewright.embedding.patches import LayoutInput
+from tablewright.graph.eigenvectors import LeadingEigenvectors
+from tablewright.graph.patches import PIECE_SCHEMA, assemble_patches, edge_pieces
+from tablewright.neighbors.cells import Directory
 from tablewright.neighbors.copies import DistinctPoints
-from tablewright.neighbors.distances import nearest_centre
+from tablewright.neighbors.distances import Cloud
 from tablewright.neighbors.index import PointIndex
-from tablewright.neighbors.nearest import NearestSearch, block_rows_for, team_blocks_for
-from tablewright.settings import require_choice, require_positive
+from tablewright.neighbors.probing import addresses
+from tablewright.neighbors.radius import RadiusSearch
+from tablewright.runtime import materialize
+from tablewright.settings import require_choice, require_positive, warn_unconverged
 
 AFFINITIES = ("rbf", "nearest_neighbors")
 ASSIGNMENTS = ("kmeans", "discretize", "cluster_qr")
+NEGLIGIBLE_AFFINITY = 1e-6
+# A summary's radius is at most these shares of the kernel's width and of the spread of all rows.
+KERNEL_SHARE, SPREAD_SHARE = 0.15, 0.02
 
 
 @dataclass(frozen=True)
@@ -36,98 +48,116 @@ class Spectral:
     graph_neighbors: int = 10
     assign_labels: str = "kmeans"
     n_init: int = 10
-    max_summaries: int = 1024
+    max_iter: int = 100
     seed: int = 0
 
     def __post_init__(self) -> None:
-        require_positive(self, "n_clusters", "gamma", "graph_neighbors", "n_init", "max_summaries")
+        require_positive(self, "n_clusters", "gamma", "graph_neighbors", "n_init", "max_iter")
         require_choice(self, affinity=AFFINITIES, assign_labels=ASSIGNMENTS)
 
     def fit_predict(self, rows: DataFrame) -> DataFrame:
-        with weighted_blocks(rows) as blocks:
-            if blocks.rows == 0:
-                return no_labels(rows)
-            summaries = Summaries.fit(blocks, self.max_summaries, self.n_clusters, self.seed)
-            if self.affinity == "rbf":
-                directed = self._kernel_sums(blocks, summaries)
-            else:
-                directed = self._edge_counts(rows, summaries)
-        cluster = self._assign(self._coordinates((directed + directed.T) / 2, summaries.weights), summaries.weights)
-        return label_rows(rows, lambda points: cluster[summaries.member_of(points)])
-
-    def _kernel_sums(self, blocks: Blocks, summaries: Summaries) -> np.ndarray:
-        """Each row's affinity to the rows of a micro-cluster, taken as a spherical Gaussian, other than itself."""
-        width = summaries.centres.shape[1]
-        blur = 1 + 2 * self.gamma * summaries.scatter / summaries.weights / width
-        gammas, peaks = self.gamma / blur, blur ** (-width / 2)
-        sums = summaries.toward_centres(
-            blocks, np.add, lambda distance: peaks * np.exp(np.maximum(-gammas * distance**2, -600))
-        )
-        return sums * (summaries.weights - np.eye(summaries.size))
-
-    def _edge_counts(self, rows: DataFrame, summaries: Summaries) -> np.ndarray:
-        k, distinct = self.graph_neighbors, DistinctPoints.of(rows)
-        points = distinct.points.withColumn("summary", per_vector(rows.sparkSession, summaries.member_of, "bigint"))
-        edges = PointIndex.build(points, distinct.count, block_rows_for(k)).search(
-            lambda *start: _SummaryEdgeSearch(*start, k=k, order=2.0, carry=["summary", "weight"], precise=False),
-            "a int, b int, edges double",
-            team_blocks=team_blocks_for(k),
-        )
-        totals = Block.from_arrow(edges.groupBy("a", "b").agg(F.sum("edges").alias("edges")).toArrow())
-        counts = np.zeros((summaries.size, summaries.size))
-        counts[totals["a"], totals["b"]] = totals["edges"]
-        return counts
-
-    def _coordinates(self, affinity: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        # A trace of affinity between all rows ranks disconnected pieces, which would otherwise tie, by their density.
-        affinity = affinity + np.outer(weights, weights) * (1e-8 / weights.sum())
-        scale = affinity.sum(axis=1) ** -0.5
-        return np.linalg.eigh(affinity * np.outer(scale, scale))[1][:, -self.n_clusters :] * scale[:, None]
-
-    def _assign(self, coordinates: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        if rows.isEmpty():
+            return no_labels(rows)
+        if self.affinity == "nearest_neighbors":
+            data = LayoutInput.of(rows, self.graph_neighbors)
+            return data.distinct.expand(self._cut(data.patches(self.graph_neighbors, self._neighbor_affinities, _mean)))
+
+        distinct = DistinctPoints.of(rows)
+        radius = min(KERNEL_SHARE / math.sqrt(self.gamma), SPREAD_SHARE * _spread(distinct.points))
+        condensed = Condensed.of(distinct, radius)
+        index = PointIndex.build(condensed.summaries, condensed.count)
+        pieces = index.search(partial(_KernelSearch, self.gamma), PIECE_SCHEMA, team_blocks=1)
+        labels = self._cut(assemble_patches(pieces, index.blocks, _mean))
+        return distinct.expand(condensed.expand(labels))
+
+    def _neighbor_affinities(self, distances: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        """The pairs of rows behind each edge. Nearer ones count a shade more, so that contraction starts with them."""
+        counted = np.diff(np.minimum(np.cumsum(copies, axis=1), self.graph_neighbors), prepend=1)
+        affinities = counted * copies[:, :1] * np.linspace(1, 0.999, distances.shape[1])
+        affinities[:, 0] += NEGLIGIBLE_AFFINITY**2
+        return affinities.astype(np.float32)
+
+    def _cut(self, patches: Blocks) -> DataFrame:
+        coordinates = _orthonormal(materialize(LeadingEigenvectors(self.n_clusters).of(patches)))
         if self.assign_labels == "kmeans":
-            random = np.random.default_rng(self.seed)
-            centres = settled_starts(coordinates, weights, self.n_clusters, self.n_init, random)[0]
-            return nearest_centre(coordinates, centres)[0]
-        cluster = _pivoted_labels(coordinates)
-        return _discretized_labels(coordinates, weights, cluster) if self.assign_labels == "discretize" else cluster
+            return KMeans(self.n_clusters, self.n_init, seed=self.seed).fit_predict(coordinates)
+        with weighted_blocks(coordinates) as blocks:
+            pivots = blocks.aggregate(lambda block: _pivots(block["features"]), lambda *both: _pivots(np.vstack(both)))
+            rotation = _closest_rotation(pivots)
+            if self.assign_labels == "cluster_qr":
+                return label_rows(coordinates, lambda points: np.abs(points @ rotation).argmax(axis=1))
+            rotation = self._discretize(blocks, rotation)
+        return label_rows(coordinates, lambda points: (points @ rotation).argmax(axis=1))
+
+    def _discretize(self, blocks: Blocks, rotation: np.ndarray) -> np.ndarray:
+        """Yu and Shi 2003: alternate between the labels closest to a rotation and the rotation closest to those."""
+        for _ in range(self.max_iter):
+            rotation, before = _closest_rotation(blocks.aggregate(partial(_direction_sums, rotation))), rotation
+            if np.allclose(rotation, before, atol=1e-3):
+                return rotation
+        warn_unconverged(self, "max_iter")
+        return rotation
+
+
+class _KernelSearch(RadiusSearch):
+    """The total affinity between the rows of any two summaries. A row has none with itself."""
+
+    def __init__(self, gamma: float, block: Block, _home: Block, directory: Directory):
+        super().__init__(block, directory, math.sqrt(-math.log(NEGLIGIBLE_AFFINITY) / gamma), 2.0)
+        self.gamma, self.edges = gamma, []
+
+    def meet(self, other: Block, cloud: Cloud) -> Iterable[Columns]:
+        rows, columns, distance = self.pairs(cloud)
+        itself = self.queries["row_id"][rows] == other["row_id"][columns]
+        pairs = self.queries["weight"][rows] * (other["weight"][columns] - itself)
+        affinity = np.maximum(pairs * np.exp(-self.gamma * distance**2), NEGLIGIBLE_AFFINITY**2)
+        self.edges.append((rows, addresses(other)[columns], affinity.astype(np.float32)))
+        return ()
 
-
-class _SummaryEdgeSearch(NearestSearch):
     def finish(self) -> Iterable[Columns]:
-        own, (_, found) = self.queries, self.neighbors()
-        copies = np.diff(np.minimum(np.cumsum(found["weight"].reshape(own.size, -1), axis=1), self.k), prepend=1)
-        width = found["summary"].max() + 1
-        edges = np.bincount(
-            own["summary"][found["query"]] * width + found["summary"], (copies * own["weight"][:, None]).ravel()
-        )
-        pairs = np.flatnonzero(edges)
-        yield {"a": pairs // width, "b": pairs % width, "edges": edges[pairs]}
+        return edge_pieces(self.queries, *map(np.concatenate, zip(*self.edges)))
+
+
+def _mean(forward: np.ndarray, backward: np.ndarray) -> np.ndarray:
+    return (forward + backward) / 2
+
+
+def _spread(points: DataFrame) -> float:
+    """The root mean square distance from the mean."""
+    variances = points.select(F.posexplode("features")).groupBy("pos").agg(F.var_pop("col").alias("variance"))
+    return math.sqrt(variances.agg(F.sum("variance")).first()[0])
+
+
+def _orthonormal(vectors: DataFrame) -> DataFrame:
+    """The same span in a basis that is orthonormal under the points' ``volume``, scaled to entries near 1."""
+
+    def moments(block: Block) -> tuple[np.ndarray, float]:
+        return (block["features"].T * block["volume"]) @ block["features"], block["volume"].sum()
+
+    gram, volume = Blocks.at_random(vectors).aggregate(moments)
+    sizes, axes = np.linalg.eigh(gram / volume)
+    kept = sizes > 1e-12 * sizes[-1]
+    basis = axes[:, kept] / np.sqrt(sizes[kept])
+    rebased = per_vector(vectors.sparkSession, lambda points: points @ basis, "array<double>")
+    return materialize(vectors.select("row_id", "weight", rebased.alias("features")))
 
 
 def _closest_rotation(directions: np.ndarray) -> np.ndarray:
     """The rotation that best turns the rows of ``directions`` onto the coordinate axes."""
-    left, _, right = np.linalg.svd(directions.T)
+    left, _, right = np.linalg.svd(directions.T, full_matrices=False)
     return left @ right
 
 
-def _pivoted_labels(coordinates: np.ndarray) -> np.ndarray:
-    """Damle, Minden and Ying 2019: the pivots of a QR factorisation each stand for one cluster."""
+def _pivots(coordinates: np.ndarray) -> np.ndarray:
+    """The rows that a pivoted QR factorisation picks; each stands for one cluster (Damle, Minden and Ying 2019)."""
     rest, pivots = coordinates.copy(), []
-    for _ in range(coordinates.shape[1]):
-        pivots.append(np.einsum("ij,ij->i", rest, rest).argmax())
-        axis = rest[pivots[-1]] / np.linalg.norm(rest[pivots[-1]])
+    while len(pivots) < coordinates.shape[1] and (squares := np.einsum("ij,ij->i", rest, rest)).max() > 1e-20:
+        pivots.append(squares.argmax())
+        axis = rest[pivots[-1]] / math.sqrt(squares.max())
         rest -= np.outer(rest @ axis, axis)
-    return np.abs(coordinates @ _closest_rotation(coordinates[pivots])).argmax(axis=1)
-
-
-def _discretized_labels(coordinates: np.ndarray, weights: np.ndarray, cluster: np.ndarray) -> np.ndarray:
-    """Yu and Shi 2003: alternate between the labels closest to a rotation and the rotation closest to the labels."""
-    unit = coordinates / np.linalg.norm(coordinates, axis=1, keepdims=True)
-    for _ in range(50):
-        cluster, before = (
-            unit @ _closest_rotation(group_sums(cluster, unit.shape[1], weights, unit))
-        ).argmax(axis=1), cluster
-        if np.array_equal(cluster, before):
-            break
-    return cluster
+    return coordinates[pivots]
+
+
+def _direction_sums(rotation: np.ndarray, block: Block) -> np.ndarray:
+    unit = block["features"] / np.maximum(np.linalg.norm(block["features"], axis=1, keepdims=True), 1e-300)
+    return group_sums((unit @ rotation).argmax(axis=1), rotation.shape[1], block["weight"], unit)

@@ -1,7 +1,7 @@
-"""Condensing a table of any size into a bounded number of micro-clusters.
+"""What the centre-based methods share: weighted blocks, labelling, and the sketch from which their first centres come.
 
-Methods whose exact form is quadratic take their global decisions on micro-clusters, and iterative methods start from
-them. Seeds are drawn as in k-means|| (Bahmani et al. 2012), so dense regions and far outliers both get some.
+The sketch is drawn as in k-means|| (Bahmani et al. 2012), so dense regions and far outliers both get some seeds. It
+only suggests starting points; every later step uses all rows.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.blocks import Block, Blocks, per_vector, scramble
-from tablewright.neighbors.distances import nearest_centre, pairwise
+from tablewright.neighbors.distances import nearest_centre
 
 SEEDING_PASSES = 3
 FEWEST_SUMMARIES = 64
@@ -63,12 +63,12 @@ class Summaries:
     scatter: np.ndarray
 
     @classmethod
-    def fit(cls, blocks: Blocks, at_most: int, at_least: int = 1, seed: int = 0, rows_each: int = 3) -> Summaries:
-        """Condense non-empty weighted blocks into micro-clusters of ``rows_each`` rows or more on average.
+    def fit(cls, blocks: Blocks, at_most: int, at_least: int = 1, seed: int = 0) -> Summaries:
+        """Condense non-empty weighted blocks into micro-clusters of three rows or more on average.
 
         There are fewer than ``at_least`` only with fewer distinct points.
         """
-        size = max(3 * at_least, min(at_most, blocks.rows // rows_each), FEWEST_SUMMARIES)
+        size = max(3 * at_least, min(at_most, blocks.rows // 3), FEWEST_SUMMARIES)
         seeds = None
         for passes_left in range(SEEDING_PASSES, 0, -1):
             wanted = (size - (seeds.size if seeds else 0)) // passes_left
@@ -86,35 +86,6 @@ class Summaries:
         scatter = np.maximum(squares - weights * (shift**2).sum(axis=1), 0)
         return cls(seeds.take(filled), weights, seeds["features"][filled] + shift, scatter)
 
-    @property
-    def size(self) -> int:
-        return len(self.weights)
-
-    def member_of(self, points: np.ndarray) -> np.ndarray:
-        """The micro-cluster of each point."""
-        return nearest_centre(points, self.seeds["features"])[0]
-
-    def toward_centres(
-        self, blocks: Blocks, combine: np.ufunc, of_distance: Callable[[np.ndarray], np.ndarray] | None = None
-    ) -> np.ndarray:
-        """One pass for the matrix whose entry (a, b) combines the distances from the rows of a to the centre of b.
-
-        ``combine`` is ``np.add`` for the weighted sum or ``np.maximum`` for the largest, after ``of_distance`` if
-        given.
-        """
-
-        def measure(block: Block, step: int = 1024) -> np.ndarray:
-            member, result = self.member_of(block["features"]), np.zeros((self.size, self.size))
-            for rows in np.split(np.argsort(member), np.arange(step, block.size, step)):
-                values = pairwise(block["features"][rows], self.centres)[0]
-                values = of_distance(values) if of_distance else values
-                values = values * block["weight"][rows, None] if combine is np.add else values
-                present, starts = np.unique(member[rows], return_index=True)
-                result[present] = combine(result[present], combine.reduceat(values, starts))
-            return result
-
-        return blocks.aggregate(measure, combine)
-
 
 def _draw_seeds(blocks: Blocks, seeds: Block | None, count: int, salt: int) -> Block:
     """Distinct points without replacement: uniformly at first, later by squared distance to the nearest seed."""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tablewright.blocks import Block, Columns, map_batches, scramble
-from tablewright.runtime import materialize_counted, ship_package, store
+from tablewright.operators.joins import attach_by_key
+from tablewright.runtime import Workspace, materialize_counted, ship_package, store
 
 # A graph is contracted by joins until it has at most this many edges; one task finishes what is left.
 FINISH_EDGES = 250_000
@@ -41,19 +42,33 @@ def _stars(edges: Block, salt: int | None) -> Columns:
     return Block.concat(parts)
 
 
-def connected_components(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, finish_edges: int | None = None, size: int | None = None) -> DataFrame:
     """``node`` and ``component`` for every end of the ``src``-``dst`` edges. A component is named by its lowest node.
 
-    An optional int column ``layer`` keeps several graphs over the same nodes apart, and is returned as well.
+    An optional int column ``layer`` keeps several graphs over the same nodes apart, and is returned as well. Give the
+    ``size`` of edges that are stored already.
     """
     if "layer" not in edges.columns:
-        return connected_components(edges.withColumn("layer", F.lit(0)), finish_edges).drop("layer")
-    edges, size = materialize_counted(edges.select("layer", "src", "dst"))
+        return connected_components(edges.withColumn("layer", F.lit(0)), finish_edges, size).drop("layer")
+    finish_edges = FINISH_EDGES if finish_edges is None else finish_edges
+    edges = edges.select("layer", "src", "dst")
+    if size is None:
+        edges, size = materialize_counted(edges)
     if size <= finish_edges or _largest_layer(edges) <= finish_edges:
         return _finish(edges)
-    labelled = store(_contract(edges, finish_edges, depth=0))
-    lowest = store(labelled.groupBy("layer", "component").agg(F.min("node").alias("lowest")))
-    return labelled.join(lowest, ["layer", "component"]).selectExpr("layer", "node", "lowest AS component")
+    with Workspace(edges.sparkSession) as work:
+        labelled = work.store(_contract(edges, finish_edges, 0, work))
+        lowest = work.store(_group(labelled, "component").agg(F.expr("min(node) lowest"), F.expr("count(*) count")))
+        named = attach_by_key(_keyed(labelled, "component"), lowest, "key", lowest)
+        return store(named.selectExpr("layer", "node", "lowest AS component"))
+
+
+def _keyed(rows: DataFrame, node: str) -> DataFrame:
+    return rows.withColumn("key", F.struct("layer", F.col(node).alias("node")))
+
+
+def _group(rows: DataFrame, node: str) -> GroupedData:
+    return _keyed(rows, node).groupBy("key")
 
 
 def _largest_layer(edges: DataFrame) -> int:
@@ -65,15 +80,18 @@ def _finish(edges: DataFrame) -> DataFrame:
     return edges.groupBy("layer").applyInArrow(lambda table: pa.table(_stars(Block.from_arrow(table), None)), _STARS)
 
 
-def _contract(edges: DataFrame, finish_edges: int, depth: int) -> DataFrame:
+def _contract(edges: DataFrame, finish_edges: int, depth: int, work: Workspace) -> DataFrame:
     """Shrink each batch of edges to stars, then solve the smaller graph of roots that share a node.
 
     Random roots shorten long chains by a constant factor per step. A hub costs one row per batch, not one per edge.
     """
-    stars = store(map_batches(edges, lambda batch: _stars(batch, depth), _STARS))
-    homes = store(stars.groupBy("layer", "node").agg(F.min("component").alias("home")))
+    stars = work.store(map_batches(edges, lambda batch: _stars(batch, depth), _STARS))
+    homes = work.store(stars.groupBy("layer", "node").agg(F.min("component").alias("home")))
     links = stars.join(homes, ["layer", "node"]).where("component != home")
-    links = store(links.selectExpr("layer", "component AS src", "home AS dst").distinct())
-    merged = _finish(links) if _largest_layer(links) <= finish_edges else _contract(links, finish_edges, depth + 1)
-    joined = homes.join(merged.withColumnRenamed("node", "home"), ["layer", "home"], "left")
+    links = work.store(links.selectExpr("layer", "component AS src", "home AS dst").distinct())
+    work.release(stars)
+    small = _largest_layer(links) <= finish_edges
+    merged = _finish(links) if small else _contract(links, finish_edges, depth + 1, work)
+    by_home = _keyed(merged, "node").select("key", "component")
+    joined = attach_by_key(_keyed(homes, "home"), by_home, "key", _group(homes, "home").count(), "left")
     return joined.selectExpr("layer", "node", "coalesce(component, home) AS component")

@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.blocks import Block
-from tablewright.graph.components import FINISH_EDGES, connected_components, label_components
+from tablewright.graph import components as contraction
+from tablewright.graph.components import connected_components, label_components
+from tablewright.operators.joins import attach_by_key
 from tablewright.operators.sets import union_by_position
-from tablewright.runtime import materialize, materialize_counted, ship_package, store
+from tablewright.runtime import Workspace, materialize, materialize_counted, ship_package
 
 _ORDER = ("weight", "src", "dst")
 
@@ -50,28 +52,30 @@ def lightest_edges(graph: DataFrame) -> DataFrame:
 
 def merge_nodes(graph: DataFrame, components: DataFrame) -> DataFrame:
     """Move every node to its component, keeping only the lightest edge between any two."""
-    for end in ("a", "b"):
-        moved = graph.join(components.toDF(end, "component"), end, "left")
+    for end, degrees in [(end, graph.groupBy(end).count()) for end in ("a", "b")]:
+        moved = attach_by_key(graph, components.toDF(end, "component"), end, degrees, "left")
         graph = moved.withColumn(end, F.coalesce("component", end)).drop("component")
     pairs = graph.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return pairs.agg(F.min("edge").alias("edge"))
 
 
-def spanning_forest(edges: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def spanning_forest(edges: DataFrame, finish_edges: int | None = None) -> DataFrame:
     """The ``edges`` of the minimum spanning forest, materialized. Each step at least halves the nodes."""
-    ship_package(edges.sparkSession)
-    graph, size = materialize_counted(uncontracted(edges))
-    found = []
-    while size > finish_edges:
-        picks = store(lightest_edges(graph))
-        found.append(picks.select("edge.*").distinct())
-        components = connected_components(picks.selectExpr("node AS src", "other AS dst"), finish_edges)
-        graph = store(merge_nodes(graph, store(components)))
-        size = graph.count()
 
     def finish(table: pa.Table) -> pa.Table:
         rest = Block.from_arrow(table)
         return table.drop_columns(["a", "b"]).take(forest_rows(rest, rest["a"], rest["b"]))
 
-    last = graph.select("a", "b", "edge.*").groupBy().applyInArrow(finish, graph.schema["edge"].dataType)
-    return materialize(union_by_position([*found, last]).select(edges.columns))
+    ship_package(edges.sparkSession)
+    finish_edges = contraction.FINISH_EDGES if finish_edges is None else finish_edges
+    graph, size = materialize_counted(uncontracted(edges))
+    found = []
+    with Workspace(edges.sparkSession) as work:
+        while size > finish_edges:
+            picks, picked = work.store_counted(lightest_edges(graph))
+            found.append(picks.select("edge.*").distinct())
+            components = work.store(connected_components(picks.toDF("src", "edge", "dst"), finish_edges, picked))
+            earlier, (graph, size) = graph, work.store_counted(merge_nodes(graph, components))
+            work.release(earlier, components)
+        last = graph.select("a", "b", "edge.*").groupBy().applyInArrow(finish, graph.schema["edge"].dataType)
+        return materialize(union_by_position([*found, last]).select(edges.columns))

@@ -1,9 +1,10 @@
 import numpy as np
 import pytest
 
+from tablewright.clustering import affinity, agglomerative
 from tablewright.clustering import labels as labels_module
 from tablewright.clustering.affinity import AffinityPropagation
-from tablewright.clustering.agglomerative import Agglomerative, merge_closest, single_linkage
+from tablewright.clustering.agglomerative import Agglomerative, single_linkage
 from tablewright.clustering.birch import Birch
 from tablewright.clustering.bisecting import BisectingKMeans
 from tablewright.clustering.density import Dbscan, Optics, density_layers
@@ -12,7 +13,9 @@ from tablewright.clustering.kmeans import KMeans
 from tablewright.clustering.labels import number_clusters
 from tablewright.clustering.mixture import GaussianMixture
 from tablewright.clustering.spectral import Spectral
+from tablewright.graph import components
 from tablewright.runtime import materialize
+from tablewright.settings import ConvergenceWarning
 from tests import exact_clustering as exact
 from tests import points as brute
 from tests.compare import assert_same_rows
@@ -83,14 +86,20 @@ def test_tied_mixture_follows_a_shared_slant(spark):
 
 
 @pytest.mark.parametrize("linkage", ["ward", "complete", "average"])
-def test_linkages_against_the_textbook_method(spark, linkage):
+def test_linkages_against_the_textbook_method(spark, monkeypatch, linkage):
     points = blobs([150, 90, 60, 40, 30, 20, 5], spread=4)[0]
-    expected, gaps = exact.agglomerative(points, 6, linkage), brute.distances(points, points)
-    merged = merge_closest(gaps**2 / 2 if linkage == "ward" else gaps, np.ones(len(points)), linkage, 6)
-    assert first_seen(merged) == first_seen(expected)
-    assert sum_of_squares(
-        points, cluster(spark, Agglomerative(6, linkage), points)
-    ) <= 1.1 * sum_of_squares(points, expected)
+    expected = exact.agglomerative(points, 6, linkage)
+    assert cluster(spark, Agglomerative(6, linkage), points).tolist() == first_seen(expected)
+    monkeypatch.setattr(agglomerative, "MERGE_BLOCK_ROWS", 64)
+    over_levels = cluster(spark, Agglomerative(6, linkage), points)
+    assert len(set(over_levels)) == 6
+    assert sum_of_squares(points, over_levels) <= 1.1 * sum_of_squares(points, expected)
+
+
+def test_linkage_can_leave_more_clusters_than_a_block_holds(spark):
+    points, truth = blobs([4] * 1500, spread=0.01)
+    labels = cluster(spark, Agglomerative(1500), points)
+    assert len(set(labels)) == 1500 and adjusted_rand(labels, truth) > 0.98
 
 
 def test_single_linkage_is_exact_with_ties_and_copies(spark):
@@ -110,14 +119,27 @@ def test_birch_summaries_respect_the_threshold(spark):
 
 
 @pytest.mark.parametrize(
-    "affinity, assignment", [("rbf", "cluster_qr"), ("rbf", "kmeans"), ("nearest_neighbors", "discretize")]
+    "kind, assignment", [("rbf", "cluster_qr"), ("rbf", "kmeans"), ("nearest_neighbors", "discretize")]
 )
-def test_spectral_clustering_separates_rings(spark, affinity, assignment):
+def test_spectral_clustering_separates_rings(spark, kind, assignment):
     points, truth = rings()
-    method = Spectral(2, affinity, gamma=1.0, graph_neighbors=20, assign_labels=assignment)
+    method = Spectral(2, kind, gamma=1.0, graph_neighbors=20, assign_labels=assignment)
+    assert adjusted_rand(cluster(spark, method, points), truth) == 1
+
+
+@pytest.mark.parametrize("method", [Spectral(2, "nearest_neighbors"), Spectral(2, gamma=1.0)], ids=["graph", "rbf"])
+def test_spectral_clustering_separates_two_long_lines(spark, method):
+    truth = np.arange(20_000) % 2
+    points = np.column_stack([np.arange(20_000) // 2 * 0.25, truth * 4.0])
     assert adjusted_rand(cluster(spark, method, points), truth) == 1
 
 
+def test_spectral_clustering_keeps_each_of_thousands_of_components_whole(spark):
+    points, truth = blobs([2] * 2000, spread=0.001)
+    labels = cluster(spark, Spectral(3, "nearest_neighbors", graph_neighbors=2, assign_labels="cluster_qr"), points)
+    assert len(set(labels)) == 3 and len(set(zip(truth, labels))) == 2000
+
+
 def test_spectral_cut_of_one_connected_cloud_is_close_to_the_exact_one(spark):
     points = np.random.default_rng(0).uniform(0, 8, (900, 2))
     labels = cluster(spark, Spectral(5, gamma=1.7, assign_labels="cluster_qr"), points)
@@ -127,7 +149,9 @@ def test_spectral_cut_of_one_connected_cloud_is_close_to_the_exact_one(spark):
     ) + 0.1
 
 
-def test_affinity_propagation_costs_no_more_than_the_full_method(spark):
+@pytest.mark.parametrize("block_rows", [320, 50])
+def test_affinity_propagation_costs_no_more_than_the_full_method(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(affinity, "MESSAGE_BLOCK_ROWS", block_rows)
     points = blobs([120, 90, 60, 30], spread=12)[0]
     chosen = by_row(AffinityPropagation(damping=0.8).fit_predict(to_frame(spark, points)), "exemplar_id")
     exemplars = np.searchsorted(row_ids(len(points)), np.unique(chosen))
@@ -153,11 +177,23 @@ def test_a_row_between_two_clusters_follows_the_lower_or_the_nearer_one(spark):
     assert cluster(spark, Optics(min_samples=4, max_eps=1.0, p=5), points).tolist() == [0] * 4 + [1] * 5
 
 
+def test_joins_alone_give_the_same_clusters_when_one_dominates(spark, monkeypatch):
+    monkeypatch.setattr(components, "FINISH_EDGES", 20)
+    points, ids = blobs([400, 30, 20], width=2)[0], row_ids(450).tolist()
+    assert cluster(spark, Dbscan(0.8, 5), points).tolist() == first_seen(exact.dbscan(points, 0.8, 5, 2)[1])
+    expected = [(ids[a], ids[b], gap) for a, b, gap in brute.kruskal(brute.distances(points, points), rounded=True)]
+    assert_same_rows(single_linkage(to_frame(spark, points), 3).drop("is_cut").collect(), expected)
+
+
 @pytest.mark.parametrize(
-    "method",
-    [Hdbscan(12, 6), Hdbscan(25, 10, "chebyshev", 0.4), Hdbscan(12, 6, finish_edges=300)],
-    ids=["plain", "scaled", "joins"],
+    "method", [KMeans(9, max_iter=1), BisectingKMeans(2, max_iter=1), GaussianMixture(3, max_iter=1)], ids=str
 )
+def test_a_method_that_runs_out_of_passes_says_so(spark, method):
+    with pytest.warns(ConvergenceWarning, match="max_iter"):
+        method.fit_predict(to_frame(spark, rings()[0]))
+
+
+@pytest.mark.parametrize("method", [Hdbscan(12, 6), Hdbscan(25, 10, "chebyshev", 0.4)], ids=["plain", "scaled"])
 def test_hdbscan_is_exact(spark, method):
     points = np.vstack([awkward_points(150, width=2), blobs([120, 80, 60, 40, 30, 20], width=2, spread=7, seed=3)[0]])
     order = 2 if method.metric == "euclidean" else np.inf
