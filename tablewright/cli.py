@@ -21,6 +21,8 @@ from tablewright.plans import (
     crop_prediction,
     employees,
     fares,
+    imports,
+    model_choice,
     passenger_profile,
     passengers,
     products,
@@ -42,6 +44,8 @@ FILE_JOBS: tuple[Job, ...] = (
     passengers.scan_passenger_table,
     catalog.csv_to_table,
     catalog.table_to_csv,
+    imports.load_unknown_csv,
+    imports.stack_matrix_files,
     employees.employee_table,
     employees.top_earners,
     employees.highest_salaries,
@@ -54,6 +58,8 @@ FILE_JOBS: tuple[Job, ...] = (
     crop_prediction.classify_crops_by_boosting,
     crop_prediction.sweep_crop_trees,
     crop_prediction.search_crop_boosting,
+    model_choice.predict_age_by_best_model,
+    model_choice.classify_crops_by_best_model,
     scan_labelling.load_scan_matrix,
     scan_labelling.label_scans_by_density,
     scan_labelling.label_embedded_scans,

@@ -13,7 +13,7 @@ from tablewright.operators.encoding import Categories, assemble, usable
 from tablewright.operators.scaling import normalize_rows
 from tablewright.operators.sets import union_tagged
 from tablewright.operators.splits import holdout_split
-from tablewright.runtime import scratch_path
+from tablewright.runtime import output_path
 from tablewright.sources.parquet import load_table
 from tablewright.sources.schemas import MEASUREMENTS
 
@@ -70,10 +70,10 @@ FROM (SELECT * REPLACE ({_FINITE_MEASUREMENTS}) FROM {_BOTH_TABLES})
 def gender_one_hot_fit(spark: SparkSession, data_dir: str, categories_path: str | None = None) -> DataFrame:
     """Encode the gender of all specimens by the categories found among the labelled ones.
 
-    The fitted list is saved for ``Categories.load`` at ``categories_path``, by default in the shared folder.
+    The fitted list is saved for ``Categories.load`` at ``categories_path``, or at a scratch path that is logged.
     """
     genders = Categories.fit(load_table(spark, data_dir, "age_train"), "gender")
-    genders.save(spark, categories_path or scratch_path(spark, "gender_categories"))
+    genders.save(spark, output_path(spark, categories_path, "gender_categories"))
     return genders.to_array(_both_tables(spark, data_dir)).select("source", "row_id", "indicators", "hot_column")
 
 

@@ -6,7 +6,7 @@ to ``<output_dir>/predictions`` as CSV with the header ``ID,Age``. Rows with a m
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from tablewright.runtime import materialize, side_by_side
 from tablewright.sources import files, schemas
 from tablewright.sources.delimited import read_csv, write_predictions
 from tablewright.tuning.cross_validation import RMSE, search
-from tablewright.tuning.spaces import Grid, grid_candidates, random_candidates
+from tablewright.tuning.spaces import Grid, Params, grid_candidates, random_candidates
 
 # The tuned models, and the settings that are searched by default.
 NEIGHBORS = KnnRegressor(k=17, weights="distance", p=2)
@@ -44,11 +44,16 @@ def read_labelled(
     return holdout_split(usable(specimen_features(specimens, features)), share)
 
 
-def _read_both(
+def read_both(
     spark: SparkSession, train_path: str, scoring_path: str, share: float, features: tuple[str, ...]
 ) -> tuple[DataFrame, DataFrame]:
-    unlabelled = read_csv(spark, scoring_path, schemas.AGE_TEST, position_column="row_id").select(*schemas.AGE_TEST)
-    return read_labelled(spark, train_path, share, features), specimen_features(unlabelled, features)
+    """``read_labelled``, and all rows of the unlabelled CSV."""
+    labelled, unlabelled = side_by_side(
+        spark,
+        lambda: read_labelled(spark, train_path, share, features),
+        lambda: read_csv(spark, scoring_path, schemas.AGE_TEST, position_column="row_id"),
+    )
+    return labelled, specimen_features(unlabelled.select(*schemas.AGE_TEST), features)
 
 
 @dataclass(frozen=True)
@@ -91,23 +96,42 @@ def _evaluate_and_score(
 
 
 def predict_age_by_neighbors(
-    spark: SparkSession, train_path: str, scoring_path: str, output_dir: str, holdout_share: float = HOLDOUT_SHARE
+    spark: SparkSession,
+    train_path: str,
+    scoring_path: str,
+    output_dir: str,
+    holdout_share: float = HOLDOUT_SHARE,
+    params: Params | None = None,
 ) -> DataFrame:
-    """Predict from the 17 nearest training specimens. Returns the held-out and the scored rows."""
+    """Predict from the 17 nearest training specimens. Returns the held-out and the scored rows.
+
+    ``params``, such as those of a sweep's best trial, replace the tuned settings.
+    """
     files.require_absent(spark, f"{output_dir}/predictions")
-    labelled, unlabelled = _read_both(spark, train_path, scoring_path, holdout_share, BASIC_FEATURES)
-    evaluation, scored = _evaluate_and_score(NEIGHBORS.fit(in_role(labelled, TRAIN)), labelled, unlabelled, output_dir)
+    learner = replace(NEIGHBORS, **params or {})
+    labelled, unlabelled = read_both(spark, train_path, scoring_path, holdout_share, BASIC_FEATURES)
+    evaluation, scored = _evaluate_and_score(learner.fit(in_role(labelled, TRAIN)), labelled, unlabelled, output_dir)
     return evaluation.beside(scored)
 
 
 def predict_age_by_svr(
-    spark: SparkSession, train_path: str, scoring_path: str, output_dir: str, holdout_share: float = HOLDOUT_SHARE
+    spark: SparkSession,
+    train_path: str,
+    scoring_path: str,
+    output_dir: str,
+    holdout_share: float = HOLDOUT_SHARE,
+    params: Params | None = None,
 ) -> DataFrame:
-    """Evaluate polynomial support vector regression on the hold-out, then refit it on all labelled rows and score."""
+    """Evaluate polynomial support vector regression on the hold-out, then refit it on all labelled rows and score.
+
+    ``params``, such as those of a search's best candidate, replace the tuned settings.
+    """
     files.require_absent(spark, f"{output_dir}/predictions")
-    labelled, unlabelled = _read_both(spark, train_path, scoring_path, holdout_share, BASIC_FEATURES)
-    evaluation = _Evaluation.of(POLYNOMIAL_SVR.fit(in_role(labelled, TRAIN)), labelled)
-    return evaluation.beside(_score(POLYNOMIAL_SVR.fit(labelled), unlabelled, output_dir))
+    learner = replace(POLYNOMIAL_SVR, **params or {})
+    labelled, unlabelled = read_both(spark, train_path, scoring_path, holdout_share, BASIC_FEATURES)
+    model = learner.fit(in_role(labelled, TRAIN))
+    evaluation = _Evaluation.of(model, labelled)
+    return evaluation.beside(_score(learner.refit(model, labelled), unlabelled, output_dir))
 
 
 def search_age_svr(
@@ -124,7 +148,7 @@ def search_age_svr(
     ``fold_scores`` and ``holdout_predictions``.
     """
     files.require_absent(spark, f"{output_dir}/predictions")
-    labelled, unlabelled = _read_both(spark, train_path, scoring_path, holdout_share, EXTENDED_FEATURES)
+    labelled, unlabelled = read_both(spark, train_path, scoring_path, holdout_share, EXTENDED_FEATURES)
     result = search(SEARCHED_SVR, grid_candidates(grid or SVR_GRID), in_role(labelled, TRAIN), RMSE)
     result.fold_table(spark).write.parquet(f"{output_dir}/fold_scores")
     evaluation, _ = _evaluate_and_score(result.model, labelled, unlabelled, output_dir)
@@ -146,7 +170,7 @@ def search_age_network(
     Returns the held-out and the scored rows beside the winning settings. The job also writes ``fold_scores``.
     """
     files.require_absent(spark, f"{output_dir}/predictions")
-    labelled, unlabelled = _read_both(spark, train_path, scoring_path, holdout_share, EXTENDED_FEATURES)
+    labelled, unlabelled = read_both(spark, train_path, scoring_path, holdout_share, EXTENDED_FEATURES)
     result = search(NETWORK, random_candidates(grid or NETWORK_GRID, candidates, SEED), in_role(labelled, TRAIN), RMSE)
     result.fold_table(spark).write.parquet(f"{output_dir}/fold_scores")
     evaluation, scored = _evaluate_and_score(result.model, labelled, unlabelled, output_dir, whole_years=False)

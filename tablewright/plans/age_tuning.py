@@ -5,6 +5,8 @@ Each ``*_SQL`` constant states the result of the function above it in DuckDB's d
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import cache
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +20,38 @@ from tablewright.operators.sets import union_by_name
 from tablewright.operators.splits import FOLDS, HOLDOUT, HOLDOUT_SHARE, SEED, TRAIN, holdout_split, in_role
 from tablewright.plans.age_features import AGE_HOLDOUT_SPLIT_SQL, SPECIMEN_VECTOR_SQL, specimen_features
 from tablewright.plans.age_prediction import NEIGHBORS, read_labelled
-from tablewright.runtime import concurrently, materialize, small_table
+from tablewright.runtime import concurrently, materialize, once, small_table
 from tablewright.sources.parquet import load_table
 from tablewright.tuning.spaces import Choice, IntRange, Params
-from tablewright.tuning.sweep import Sweep
+from tablewright.tuning.sweep import Sweep, Trial
 
 MAX_NEIGHBORS = 100
 ORDERS = (1, 2)
 NEIGHBOR_SPACE = {"k": IntRange(1, MAX_NEIGHBORS), "weights": Choice(WEIGHTINGS), "p": Choice(ORDERS)}
 
 
+def tune_neighbors(
+    spark: SparkSession, labelled: Callable[[], DataFrame], trials_path: str, subject: str, trials: int
+) -> list[Trial]:
+    """Bayesian search for the lowest hold-out error. Returns the trials, best first.
+
+    One neighbour join per metric serves every trial. Neither it nor ``labelled`` runs unless a new trial needs it.
+    """
+    model = once(lambda: KnnRegressor(MAX_NEIGHBORS).fit(in_role(labelled(), TRAIN)))
+
+    @cache
+    def error_curves(p: int) -> dict[tuple[str, int], float]:
+        curves = model().under_order(p).error_curves(in_role(labelled(), HOLDOUT), rounded=True)
+        return {(row.weights, row.k): row.rmse for row in curves.collect()}
+
+    def holdout_error(params: Params) -> tuple[float | None, dict]:
+        return error_curves(params["p"]).get((params["weights"], params["k"])), {}
+
+    subject = f"age neighbours on {subject}"
+    sweep = Sweep(NEIGHBOR_SPACE, trials_path, subject, maximize=False, random_trials=5, seed=SEED)
+    return sweep.ranked(sweep.run(spark, holdout_error, trials))
+
+
 def sweep_age_neighbors(
     spark: SparkSession, train_path: str, output_dir: str, holdout_share: float = HOLDOUT_SHARE, trials: int = 100
 ) -> DataFrame:
@@ -35,30 +59,11 @@ def sweep_age_neighbors(
 
     Trials are recorded in ``<output_dir>/trials``; run the job again to resume or to raise the budget.
     """
-    labelled = read_labelled(spark, train_path, holdout_share)
-
-    def error_curves(p: int) -> dict[tuple[str, int], float]:
-        model = KnnRegressor(MAX_NEIGHBORS, p=p).fit(in_role(labelled, TRAIN))
-        return {
-            (row.weights, row.k): row.rmse
-            for row in model.error_curves(in_role(labelled, HOLDOUT), rounded=True).collect()
-        }
-
-    # One neighbour join per metric serves every trial.
-    errors = dict(zip(ORDERS, concurrently(spark, error_curves, ORDERS)))
-
-    def holdout_error(params: Params) -> tuple[float | None, dict]:
-        return errors[params["p"]].get((params["weights"], params["k"])), {}
-
-    subject = f"age neighbours on {train_path}, holding out {holdout_share}"
-    sweep = Sweep(NEIGHBOR_SPACE, f"{output_dir}/trials", subject, maximize=False, random_trials=5, seed=SEED)
-    finished = sweep.run(spark, holdout_error, trials)
-    best = sweep.ranked(finished)[:1]
-    rows = [
-        (trial.trial, *(trial.params[name] for name in NEIGHBOR_SPACE), trial.score, trial in best)
-        for trial in finished
-    ]
-    return small_table(spark, rows, "trial int, k int, weights string, p int, rmse double, is_best boolean")
+    labelled = once(lambda: read_labelled(spark, train_path, holdout_share))
+    subject = f"{train_path}, holding out {holdout_share}"
+    ranked = tune_neighbors(spark, labelled, f"{output_dir}/trials", subject, trials)
+    rows = [(t.trial, *(t.params[name] for name in NEIGHBOR_SPACE), t.score, t is ranked[0]) for t in ranked]
+    return small_table(spark, sorted(rows), "trial int, k int, weights string, p int, rmse double, is_best boolean")
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,18 @@ import pandas as pd
 import pytest
 
 from tablewright.cli import JOBS, build_parser, main
-from tablewright.plans import age_prediction, age_tuning, crop_prediction, employees, passengers, scan_labelling, texts
+from tablewright.models.knn import KnnRegressor
+from tablewright.plans import (
+    age_prediction,
+    age_tuning,
+    crop_prediction,
+    employees,
+    model_choice,
+    passengers,
+    scan_labelling,
+    texts,
+)
+from tablewright.sources.parquet import load_table
 from tablewright.sources.schemas import MEASUREMENTS
 from tablewright.tuning.sweep import read_trials
 from tests.compare import assert_same_rows
@@ -40,6 +51,15 @@ def test_passenger_file_keeps_unknown_columns_and_needs_the_known_ones(spark, tm
         )
 
 
+def test_a_file_from_pandas_is_cleaned_like_its_table(spark, small_dir, tmp_path):
+    table = load_table(spark, small_dir, "passengers").drop("passenger_id").where("NOT contains(name, '\r')")
+    path = write(tmp_path / "raw.csv", table.toPandas())
+    assert ",1.0," in (tmp_path / "raw.csv").read_text()
+    cleaned = passengers.clean_passenger_file(spark, path, str(tmp_path / "clean")).collect()
+    assert len(cleaned) > 100
+    assert_same_rows(cleaned, passengers.clean_survivors(table).collect())
+
+
 def test_top_earner_ties_go_to_the_earlier_record(spark, tmp_path):
     # The staff are made up for the test.
     paths = [
@@ -93,6 +113,46 @@ def test_age_sweep_continues_with_a_larger_budget(spark, specimens):
     assert more.where("is_best").first().rmse == min(row.rmse for row in more.collect())
 
 
+def test_a_finished_sweep_joins_nothing_and_its_best_trial_can_predict(spark, specimens, monkeypatch):
+    (train, scoring, output), _ = specimens
+    trials = age_tuning.sweep_age_neighbors(spark, train, output, trials=4).collect()
+    with monkeypatch.context() as patched:
+        patched.delattr(KnnRegressor, "fit")
+        assert age_tuning.sweep_age_neighbors(spark, train, output, trials=4).collect() == trials
+    (best,) = (trial for trial in trials if trial.is_best)
+    params = {name: best[name] for name in ("k", "weights", "p")}
+    predicted = age_prediction.predict_age_by_neighbors(spark, train, scoring, output, params=params)
+    assert predicted.first().holdout_rmse == pytest.approx(best.rmse)
+
+
+def check_contest(spark, result, output, measure, truth, header):
+    trials = spark.read.parquet(f"{output}/trials").toPandas()
+    models = result[["model", "params", measure, "is_best"]].drop_duplicates()
+    assert dict(models[["model", "params"]].values) == dict(trials[trials.is_best][["model", "params"]].values)
+    assert not result.duplicated(["model", "role", "row_id"]).any() and models.is_best.sum() == 1
+    scored = result[result.is_best & (result.role == "scored")].sort_values("row_id")[f"predicted_{header.lower()}"]
+    np.testing.assert_array_equal(read_output(output / "predictions")[header], scored)
+    assert (scored == truth).mean() > 0.6
+    return trials, models
+
+
+def test_the_age_model_with_the_lower_error_writes_the_predictions(spark, specimens, tmp_path):
+    paths, ages = specimens
+    result = model_choice.predict_age_by_best_model(spark, *paths, trials=4, grid={"kernel": ["linear", "poly"]})
+    trials, models = check_contest(spark, result.toPandas(), tmp_path / "out", "holdout_rmse", ages, "Age")
+    assert trials.model.value_counts().to_dict() == {"knn": 4, "svr": 2}
+    assert (trials.score == trials.groupby("model").score.transform("min"))[trials.is_best].all()
+    assert models.holdout_rmse[models.is_best].item() == models.holdout_rmse.min()
+
+
+def test_the_crop_model_with_the_higher_score_writes_the_predictions(spark, plots, tmp_path):
+    paths, classes = plots
+    grid = {"n_estimators": [2], "min_child_weight": [1000]}
+    result = model_choice.classify_crops_by_best_model(spark, *paths, trials=2, grid=grid)
+    _, models = check_contest(spark, result.toPandas(), tmp_path / "out", "holdout_f1", classes, "Class")
+    assert models.model[models.is_best].item() == "tree"
+
+
 @pytest.fixture
 def plots(tmp_path):
     points, classes = blobs([500, 400, 300], width=3)
@@ -172,6 +232,16 @@ def test_scan_sweep_resumes_and_keeps_a_chart_for_each_trial(spark, scans):
         assert rows.is_best.all() == (rows.silhouette.iloc[0] == result.silhouette.max())
 
 
+def test_a_reused_folder_cannot_keep_the_rejects_of_another_input(spark, scans, tmp_path):
+    (first, output), *_ = scans
+    second = write(tmp_path / "second.csv", "key,a\n1,NaN\n2,1\n")
+    scan_labelling.load_scan_matrix(spark, first, output)
+    with pytest.raises(FileExistsError):
+        scan_labelling.load_scan_matrix(spark, second, output)
+    with pytest.raises(FileExistsError):
+        scan_labelling.sweep_scan_clusters(spark, second, output, "kmeans", trials=1)
+
+
 def test_command_line_runs_a_job_and_parses_json_options(spark, tmp_path):
     main(["most-frequent-words", "--input-path", write(tmp_path / "a.txt", "a b a"), "--result", str(tmp_path / "top")])
     assert spark.read.parquet(str(tmp_path / "top")).collect() == [("a", 2)]

@@ -8,7 +8,7 @@ from tablewright.models.svr import Svr
 from tablewright.tuning import cross_validation
 from tablewright.tuning.cross_validation import RMSE, cross_validate, search
 from tablewright.tuning.spaces import Choice, FloatRange, IntRange, grid_candidates, random_candidates
-from tablewright.tuning.sweep import Sweep, read_trials
+from tablewright.tuning.sweep import FailedTrialsWarning, Sweep, read_attempts, read_trials
 from tests.points import nearest, to_frame
 
 SPACE = {"x": FloatRange(-2, 2), "n": IntRange(1, 50), "kind": Choice(("a", "b", None))}
@@ -60,13 +60,32 @@ def test_a_stopped_search_resumes_without_repeating_trials(spark, tmp_path):
 
 def test_failed_trials_are_recorded_and_a_small_space_runs_out(spark, tmp_path):
     sweep = Sweep({"n": IntRange(0, 3)}, str(tmp_path / "some"), "inverse", maximize=True)
-    trials = sweep.ranked(sweep.run(spark, lambda params: (1 / params["n"], {}), 10))
+    for _ in range(2):
+        with pytest.warns(FailedTrialsWarning):
+            trials = sweep.ranked(sweep.run(spark, lambda params: (1 / params["n"], {}), 10))
+    assert read_attempts(spark, sweep.trials_path).count() == 4
     assert [trial.params["n"] for trial in trials] == [1, 2, 3, 0]
     assert read_trials(spark, sweep.trials_path).where("failure LIKE 'ZeroDivisionError%'").count() == 1
     with pytest.raises(RuntimeError, match="every trial failed"):
         replace(sweep, trials_path=str(tmp_path / "all")).run(spark, lambda params: 1 / 0, 2)
 
 
+def test_a_passing_failure_is_reported_and_tried_again_on_resume(spark, tmp_path):
+    sweep, errors = Sweep(SPACE, str(tmp_path), "bowl", maximize=False), [OSError("connection reset")]
+
+    def fail_once(params):
+        if errors:
+            raise errors.pop()
+        return bowl(params)
+
+    with pytest.warns(FailedTrialsWarning, match="connection reset"):
+        before = sweep.run(spark, fail_once, 2)
+    after = sweep.run(spark, fail_once, 2)
+    assert [trial.score for trial in after] == [bowl(trial.params)[0] for trial in before]
+    assert read_attempts(spark, sweep.trials_path).count() == 3
+    assert read_trials(spark, sweep.trials_path).where("failure IS NULL").count() == 2
+
+
 @pytest.fixture(scope="module")
 def parabola(spark):
     points = np.random.default_rng(0).uniform(-2, 2, (150, 1))
