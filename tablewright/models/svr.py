@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from tablewright.blocks import Block, Blocks, add
+from tablewright.linear import solve_lower, solve_positive
 from tablewright.models.base import BatchLearner, Fit, RowModel, training_blocks
 from tablewright.neighbors.distances import chunks, lengths, pairwise, whole_power
 from tablewright.settings import require_between, require_choice, require_positive, warn_unconverged
@@ -88,7 +89,7 @@ class _Landmarks:
             factors[done] = column / math.sqrt(column[pivot])
             shortfall -= factors[done] ** 2
             taken.append(pivot)
-        across, own = factors[:known, taken], np.linalg.inv(np.triu(factors[known:done, taken]))
+        across, own = factors[:known, taken], solve_lower(factors[known:done, taken].T, np.eye(len(taken))).T
         whitening = np.block([[self.whitening, -self.whitening @ across @ own], [np.zeros((len(taken), known)), own]])
         return replace(self, points=np.concatenate([self.points, candidates[taken]]), whitening=whitening)
 
@@ -205,7 +206,7 @@ class _Solver:
             self.done = True
         if not self.done:
             penalised = np.append(np.ones(len(self.weights) - 1), 0)
-            step = np.linalg.solve(curvature + np.diag(penalised), descent - penalised * self.weights)
+            step = solve_positive(curvature + np.diag(penalised), descent - penalised * self.weights)
             self.last_step = step * OVERSHOOT if self.steps else step
             self.weights, self.steps = self.weights + self.last_step, self.steps + 1
 

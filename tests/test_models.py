@@ -75,7 +75,7 @@ def test_landmarks_grow_until_every_row_is_explained(spark):
     landmarks = model.features.landmarks
     across, among = (exact.kernel_matrix("rbf", landmarks, other, 0.5, 0, 0) for other in (points, landmarks))
     assert len(landmarks) > 300
-    assert (1 - (across * np.linalg.solve(among, across)).sum(axis=0)).max() <= 0.05 / 900**0.5
+    assert (1 - (across * np.linalg.lstsq(among, across)[0]).sum(axis=0)).max() <= 0.05 / 900**0.5
     assert np.abs(learner.refit(model, rows).predict(points) - model.predict(points)).mean() < 0.01
 
 
@@ -160,7 +160,8 @@ def test_balanced_weights_favour_rare_classes_and_random_splits_still_learn(plot
 
 
 def test_boosting_equals_exhaustive_search_across_checkpoints_and_folds(spark, monkeypatch):
-    monkeypatch.setattr(boosting, "REPLAY_BUDGET", 5000)
+    monkeypatch.setattr(boosting, "REPLAY_BUDGET", 2000)
+    monkeypatch.setattr(boosting, "RENEWALS_PER_TABLE", 2)
     points, labels = checkered(600)
     fold = np.arange(600, dtype=np.int32) % 3
     settings = BoostedTrees(n_estimators=5, max_depth=3, min_child_weight=6, min_gain=0.5)
