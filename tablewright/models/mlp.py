@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import pairwise
 
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from tablewright.blocks import Block
 from tablewright.models.base import BatchLearner, Fit, RowModel, training_blocks
+from tablewright.runtime import concurrently, parallelism
 from tablewright.settings import require_between, require_choice, require_positive, warn_unconverged
 
 # Each activation, with its derivative in terms of its output.
@@ -59,8 +60,8 @@ class MlpModel(RowModel):
 class Mlp(BatchLearner):
     """Minimises half the squared error plus an L2 penalty ``alpha``.
 
-    Every step uses ``batch_size`` rows, whatever the size of the table. Training stops when the loss of more than
-    ``patience`` epochs in a row has not improved on the best before it by ``tol``.
+    A batch has ``batch_size`` rows, whatever the size of the table. Training stops when more than ``patience``
+    epochs in a row have each lowered the loss by less than ``tol``.
     """
 
     hidden_layers: tuple[int, ...] = (100,)
@@ -84,9 +85,10 @@ class Mlp(BatchLearner):
         with training_blocks(rows).cached() as blocks:
             sizes = blocks.aggregate(lambda block: [int((block["fold"] != fit.left_out).sum()) for fit in fits])
             trainings = [_Training.start(fit, width, size, blocks.count) for fit, size in zip(fits, sizes)]
-            while running := [training for training in trainings if training.goes_on]:
-                for training, (losses, state) in zip(running, blocks.aggregate(partial(_train_all, running))):
-                    training.absorb(losses, state)
+            # Networks share their passes, unless there are too few blocks to keep the cluster busy that way.
+            lanes = min(len(fits), math.ceil(parallelism(rows.sparkSession) / blocks.count))
+            teams = [trainings[lane::lanes] for lane in range(lanes)]
+            concurrently(rows.sparkSession, partial(_train_together, blocks), teams, lanes)
         return [training.model for training in trainings]
 
 
@@ -100,7 +102,7 @@ class _Training:
     model: MlpModel
     moments: np.ndarray
     epoch: int = 0
-    best_loss: float = math.inf
+    best_losses: dict[int, float] = field(default_factory=dict)
     stalled: int = 0
 
     @classmethod
@@ -121,12 +123,17 @@ class _Training:
         return min(math.ceil(STEPS_PER_PASS / steps_per_epoch), settings.patience, settings.max_epochs - self.epoch)
 
     def absorb(self, losses: np.ndarray, state: np.ndarray) -> None:
+        """Take in a pass. Within it, the blocks fit their own rows ever better, and averaging undoes some of that.
+
+        An epoch's gain is therefore measured against the same epoch of earlier passes, and spread over those between.
+        """
         settings = self.fit.settings
         self.model, self.moments = replace(self.model, parameters=state[0]), state[1:]
         self.epoch += len(losses)
-        for loss in losses:
-            self.stalled = 0 if loss < self.best_loss - settings.tol else self.stalled + 1
-            self.best_loss = min(self.best_loss, loss)
+        for place, loss in enumerate(losses):
+            best = self.best_losses.get(place, math.inf)
+            self.stalled = 0 if (best - loss) / len(losses) > settings.tol else self.stalled + 1
+            self.best_losses[place] = min(best, loss)
         if self.epoch == settings.max_epochs and self.stalled <= settings.patience:
             warn_unconverged(settings, "max_epochs")
 
@@ -141,31 +148,35 @@ class _Training:
         size, steps = min(settings.batch_size, own.size), math.ceil(own.size / settings.batch_size)
         for epoch in range(self.epoch, self.epoch + len(losses)):
             shuffled = np.random.default_rng([settings.seed, block.number, epoch]).permutation(own.size)
-            # The last batch is filled up from the first, but no row counts twice in the loss.
-            for number, batch in enumerate(np.resize(shuffled, (steps, size))):
-                by_row = self._backpropagate(layers, slopes, points[batch], labels[batch], settings.alpha / size)
-                losses[epoch - self.epoch] += by_row[: own.size - number * size].sum(dtype=np.float64)
+            for step, start in enumerate(range(0, own.size, settings.batch_size), epoch * steps + 1):
+                batch = shuffled[start : start + size]
+                losses[epoch - self.epoch] += self._backpropagate(layers, slopes, points[batch], labels[batch], size)
                 mean += (1 - _DECAY) * (gradient - mean)
                 square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
-                step = epoch * steps + number + 1
                 rate = settings.learning_rate * math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _DECAY**step)
                 parameters -= rate * mean / (np.sqrt(square) + 1e-8)
         return losses / self.rows, state * (own.size / self.rows)
 
-    def _backpropagate(
-        self, layers: list, slopes: list, points: np.ndarray, labels: np.ndarray, penalty: float
-    ) -> np.ndarray:
-        """Fill ``slopes`` with the gradient of the batch's mean loss, and return the loss of each row."""
+    def _backpropagate(self, layers: list, slopes: list, points: np.ndarray, labels: np.ndarray, size: int) -> float:
+        """Fill ``slopes`` with the gradient, and return the summed loss. Rows weigh as in a batch of full ``size``."""
+        penalty = self.fit.settings.alpha / size
         derivative, outputs = ACTIVATIONS[self.model.activation][1], self.model.outputs(layers, points)
         residuals = outputs.pop() - labels
-        error = residuals / len(labels)
+        error = residuals / size
         for (weights, _), (weight_slope, bias_slope) in zip(reversed(layers), reversed(slopes)):
             inputs = outputs.pop()
             np.add(inputs.T @ error, penalty * weights, out=weight_slope)
             error.sum(axis=0, out=bias_slope)
             if outputs:
                 error = (error @ weights.T) * derivative(inputs)
-        return (residuals**2 + penalty * sum(float(np.vdot(weights, weights)) for weights, _ in layers)) / 2
+        squared_weights = sum(float(np.vdot(weights, weights)) for weights, _ in layers)
+        return (float(np.vdot(residuals, residuals)) + len(labels) * penalty * squared_weights) / 2
+
+
+def _train_together(blocks: Blocks, trainings: list[_Training]) -> None:
+    while running := [training for training in trainings if training.goes_on]:
+        for training, (losses, state) in zip(running, blocks.aggregate(partial(_train_all, running))):
+            training.absorb(losses, state)
 
 
 def _train_all(trainings: list[_Training], block: Block) -> list[tuple[np.ndarray, np.ndarray]]:

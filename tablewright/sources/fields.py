@@ -39,8 +39,9 @@ def parse_fields(fields: DataFrame, types: Schema) -> DataFrame:
         if kind == "string":
             return field
         label = name.replace("\\", "").replace("'", "")
-        complaint = f"raise_error(concat('column {label} holds \"', {field}, '\", which is no {kind}'))"
-        otherwise = f"CASE WHEN lower(trim({field})) NOT IN {MISSING_MARKS} THEN {complaint} END"
+        # Naming the file also keeps Spark from copying this expression into every filter that follows.
+        message = f"concat('column {label} holds <', {field}, '>, which is no {kind}, near ', input_file_name())"
+        otherwise = f"CASE WHEN lower(trim({field})) NOT IN {MISSING_MARKS} THEN raise_error({message}) END"
         return f"coalesce({_parsed(f'trim({field})', kind)}, {otherwise}) AS {field}"
 
     return fields.selectExpr(*map(parsed, fields.columns))
