@@ -50,6 +50,9 @@ class Threshold:
     def __post_init__(self) -> None:
         require_choice(self, signal=SIGNALS)
 
+    def admits(self, value: Column) -> Column:
+        return value.between(self.at_least, self.at_most)
+
 
 THRESHOLDS = (
     Threshold("word_count", at_least=50),
