@@ -155,8 +155,9 @@ def _windows(texts: DataFrame, shapes: list[Column]) -> DataFrame:
 
 def _sift(windows: DataFrame, known: DataFrame) -> DataFrame:
     """Drop nearly all windows that are not ``known`` and none that are, so that only a few can reach a shuffle."""
-    cell = F.shiftrightunsigned(F.xxhash64("form"), 64 - SIEVE_BITS)
-    bits = F.expr("shiftleft(1L, int(xxhash64(form) & 63)) | shiftleft(1L, int(shiftright(xxhash64(form), 6) & 63))")
+    windows, known = (side.withColumn("hash", F.xxhash64("form")) for side in (windows, known))
+    cell = F.shiftrightunsigned("hash", 64 - SIEVE_BITS)
+    bits = F.expr("shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(shiftright(hash, 6) & 63))")
     sieve = known.groupBy(cell.alias("cell")).agg(F.bit_or(bits).alias("bits"))
     passes = (cell == F.col("cell")) & (F.col("bits").bitwiseAND(bits) == bits)
-    return windows.drop("length").join(F.broadcast(sieve), passes, "left_semi")
+    return windows.join(F.broadcast(sieve), passes).drop("length", "hash", "cell", "bits")
