@@ -38,6 +38,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A class such as has-sidebar tells what is near an element, not what it is.
+_MODIFIER = re.compile(r"(?<!\S)(?:has|no|with)[-_]\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
@@ -95,7 +97,7 @@ def _describe(attributes: str) -> tuple[tuple[str, ...], bool]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
     hidden = "hidden" in values or bool(_INVISIBLE_STYLE.search(values.get("style", "")))
-    return tuple(word.lower() for word in _NAME_WORD.findall(labels)), hidden
+    return tuple(word.lower() for word in _NAME_WORD.findall(_MODIFIER.sub("", labels))), hidden
 
 
 class _PageBuilder:

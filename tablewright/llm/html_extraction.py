@@ -64,8 +64,8 @@ class BlockLabeller:
     max_pages: int = 200
     max_page_chars: int = 200_000
     max_page_leaves: int = 500
-    layouts: int = 1_500
-    steps: int = 500
+    layouts: int = 2_400
+    steps: int = 800
     embedding: int = 48
     hidden: int = 24
     learning_rate: float = 0.01

@@ -33,12 +33,15 @@ PROSE_TAGS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li
 _GROUPING_TAGS = PROSE_TAGS - {"td"} | {"dl", "figure", "ol", "ul"}
 _WRAPPER_TAGS = ("article", "div", "form")
 
-PATH_WIDTH, OWN_WIDTH, WORD_WIDTH, FIGURES = 128, 32, 64, 13
+PATH_WIDTH, OWN_WIDTH, WORD_WIDTH, FIGURES = 128, 32, 64, 16
 WIDTH = PATH_WIDTH + OWN_WIDTH + WORD_WIDTH + FIGURES
 
 
 class Place(NamedTuple):
-    """What an element takes over from those above it. ``box`` is the nearest that is more than a piece of prose."""
+    """What an element takes over from those above it.
+
+    ``box`` is the nearest that is more than a piece of prose, and ``depth`` counts such boxes.
+    """
 
     path: int
     depth: int
@@ -74,7 +77,11 @@ class Outline:
         return any(place.in_article and not place.in_clutter for place in self.places)
 
     def figures(self) -> list[tuple[float, ...]]:
+        """Per leaf: its size and look, its place beside the leaf before and the bulk of the prose, and the markup."""
+        if not self.leaves:
+            return []
         marked, before = self.marks_article, self.places[:1] + self.places
+        bulk = self.places[self.shares.index(max(self.shares))]
         return [
             (
                 math.log1p(len(leaf.text)) / 3 - 1,
@@ -84,7 +91,10 @@ class Outline:
                 leaf.element.tag == "h1",
                 share,
                 place.box is previous.box,
-                math.tanh((place.depth - previous.depth) / 2),
+                math.tanh(place.depth - previous.depth),
+                math.tanh(place.depth - bulk.depth),
+                place.box.parent is bulk.box,
+                place.box.parent is bulk.box.parent,
                 place.in_clutter,
                 place.in_article,
                 place.in_main,
@@ -119,7 +129,7 @@ def _places(page: Page) -> dict[Element | None, Place]:
         clutter = clutter or not outer.in_article and (tag == "header" or "header" in names)
         places[element] = Place(
             outer.path | _hashed((f"<{tag}", *names), PATH_WIDTH),
-            outer.depth + 1,
+            outer.depth + (tag not in _GROUPING_TAGS),
             outer.box if tag in _GROUPING_TAGS else element,
             outer.in_clutter or clutter and element not in wrappers,
             outer.in_article or tag == "article" or not ARTICLE_NAMES.isdisjoint(names),

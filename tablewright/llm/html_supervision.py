@@ -31,6 +31,23 @@ _PARTS = {
     "article": ("article", "post entry-content story article-body content main text", ""),
     "wrapper": ("main", "content main container page wrap row", ""),
 }
+# What an article holds besides paragraphs: a frame, its items, and at most how many items and words in each.
+_SPECIAL_BLOCKS = (
+    ("{}", "<h2>{}</h2>", 1, 12),
+    ("{}", "<h3>{}</h3>", 1, 8),
+    ("{}", "<div>{}</div>", 1, 100),
+    ("{}", "<pre>{}</pre>", 1, 60),
+    ("{}", "<blockquote>{}</blockquote>", 1, 80),
+    ("<blockquote>{}</blockquote>", "<p>{}</p>", 2, 80),
+    ("<section>{}</section>", "<p>{}</p>", 2, 80),
+    ("<figure>{}</figure>", "<figcaption>{}</figcaption>", 1, 20),
+    ("<ul>{}</ul>", "<li>{}</li>", 6, 40),
+    ("<ol>{}</ol>", "<li>{}</li>", 6, 40),
+    ("<dl>{}</dl>", "<dd>{}</dd>", 4, 40),
+    ("<table><tr>{}</table>", "<td>{}</td>", 6, 20),
+)
+# The ways of marking its parts that one page draws from.
+_STYLE_MIXES = ("semantic named anonymous", "semantic named", "semantic", "named", "anonymous", "anonymous", "cells")
 # Opens each leaf of the article while a layout is parsed. It is a noncharacter, which text does not use.
 _MARK = "﷐"
 
@@ -67,8 +84,7 @@ class Layouts:
         return Outline.of(page), labels
 
     def _page(self) -> str:
-        styles = ["semantic", "named", "anonymous"]
-        self._styles = self._random.choice([styles, styles[:2], styles[:1], styles[1:2], styles[2:], styles[2:]])
+        self._styles = self._random.choice(_STYLE_MIXES).split()
         column = self._some(0.2, "menu", "advert") + self._article() + self._some(0.25, "advert", "sidebar", "form")
         columns = [self._maybe_wrap(column + self._some(0.5, "comments")), self._some(0.6, "sidebar")]
         self._random.shuffle(columns)
@@ -85,29 +101,21 @@ class Layouts:
             blocks.append(self._some(0.03, "advert", "sidebar", "form"))
         if self._chance(0.15):
             blocks = [f"<section>{''.join(blocks[start : start + 5])}</section>" for start in range(0, len(blocks), 5)]
+        rest = ""
+        if len(blocks) > 2 and self._chance(0.2):
+            cut = self._random.randrange(1, len(blocks) - 1)
+            blocks, rest = blocks[:cut], self._some(0.9, "advert") + self._wrap("article", "".join(blocks[cut:]))
         body = "".join(blocks)
         body = f"<div class='{self._any_name()}'>{body}</div>" if self._chance(0.25) else body
-        body += self._some(0.12, "menu", "footer", "comments")
+        body += "" if rest else self._some(0.2, "menu", "footer", "comments")
         headline = self._random.choice(["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>", ""]).format(_MARK + self._text(2, 14))
         if self._chance(0.15):
-            return headline + self._wrap("article", body)
-        return self._wrap("article", (f"<header>{headline}</header>" if self._chance(0.15) else headline) + body)
+            return headline + self._wrap("article", body) + rest
+        headline = f"<header>{headline}</header>" if self._chance(0.15) else headline
+        return self._wrap("article", headline + body) + rest
 
     def _special_block(self) -> str:
-        outer, inner, most_items, most_words = self._random.choice(
-            [
-                ("{}", "<h2>{}</h2>", 1, 8),
-                ("{}", "<h3>{}</h3>", 1, 8),
-                ("{}", "<pre>{}</pre>", 1, 60),
-                ("{}", "<blockquote>{}</blockquote>", 1, 80),
-                ("<blockquote>{}</blockquote>", "<p>{}</p>", 2, 80),
-                ("<figure>{}</figure>", "<figcaption>{}</figcaption>", 1, 20),
-                ("<ul>{}</ul>", "<li>{}</li>", 6, 40),
-                ("<ol>{}</ol>", "<li>{}</li>", 6, 40),
-                ("<dl>{}</dl>", "<dd>{}</dd>", 4, 40),
-                ("<table><tr>{}</table>", "<td>{}</td>", 6, 20),
-            ]
-        )
+        outer, inner, most_items, most_words = self._random.choice(_SPECIAL_BLOCKS)
         return outer.format("".join(inner.format(self._prose(1, most_words)) for _ in range(self._size(1, most_items))))
 
     def _clutter(self, part: str) -> str:
@@ -141,6 +149,8 @@ class Layouts:
     def _wrap(self, part: str, content: str) -> str:
         tag, names, _ = _PARTS[part]
         style = self._random.choice(self._styles)
+        if style == "cells":
+            return f"<table><tr><td>{content}</td></tr></table>"
         if style == "semantic" and part != "comments":
             return f"<{tag}>{content}</{tag}>"
         name = self._any_name() if style == "anonymous" else self._random.choice(names.split())
