@@ -107,8 +107,11 @@ class Toxicity:
         Other labels and null ids are ignored, and an id with both labels is toxic. Without usable labels, or without
         toxic ones, the lexicon is empty and every text gets the same low score.
         """
+        marks = labels.select("doc_id", F.col("toxic").try_cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
         with Workspace(docs.sparkSession) as work:
-            examples = work.store(self._without_copies(self._labelled_texts(docs, labels), work))
+            marks = work.store(marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+            class_sizes = dict(marks.groupBy("toxic").count().collect())
+            examples = work.store(self._without_copies(self._labelled_texts(docs, marks), work))
             terms, counts = self._term_counts(examples, work)
             total = counts.sum(axis=1)
             held_out = [self._lexicon(terms, total - counts[:, fold]) for fold in range(self.folds)]
@@ -119,14 +122,16 @@ class Toxicity:
         owners, scores = segments.value_parent_indices().to_numpy(), segments.flatten().to_numpy()
         extremes = ExtremeValues.fit(scores[toxic[owners] == 0], self.min_log_odds, int(lengths[toxic == 0].sum()))
         evidence = _evidence(owners, extremes.surprise(scores, lengths[owners]), len(toxic), self.significance)
-        return ToxicityModel(self._lexicon(terms, total), extremes, self.significance, *_fit_curve(evidence, toxic))
+        intercept, slope = _fit_curve(evidence, toxic)
+        # Where the bound has thinned a class, the odds are put back to those among all labels.
+        thinning = [max(class_sizes.get(label, 0) / self.max_rows_per_class, 1) for label in (0, 1)]
+        intercept += math.log(thinning[1] / thinning[0])
+        return ToxicityModel(self._lexicon(terms, total), extremes, self.significance, intercept, slope)
 
     def _lexicon(self, terms: np.ndarray, counts: np.ndarray) -> Lexicon:
         return Lexicon.estimate(terms, counts, self.prior_uses, self.min_log_odds, self.min_support)
 
-    def _labelled_texts(self, docs: DataFrame, labels: DataFrame) -> DataFrame:
-        marks = labels.select("doc_id", F.col("toxic").try_cast("int")).where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-        marks = marks.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    def _labelled_texts(self, docs: DataFrame, marks: DataFrame) -> DataFrame:
         clean, toxic = (
             marks.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(self.max_rows_per_class)
             for label in (0, 1)
