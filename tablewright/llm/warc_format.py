@@ -78,6 +78,11 @@ def join_chunks(body: bytes) -> bytes:
     raise FormatError("broken chunked framing")
 
 
+def http_body(message: bytes) -> bytes:
+    """The body of an HTTP response as it was sent."""
+    return _BLANK_LINE.split(message, maxsplit=1)[-1]
+
+
 def http_payload(message: bytes) -> bytes:
     """The body of an HTTP response with its transfer codings undone. A block that is not HTTP is its own payload."""
     if not message.startswith(b"HTTP/"):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tablewright.blocks import Columns
 from tablewright.llm import task_files
 from tablewright.llm.batches import CHUNK_BYTES, TEXT_SLICE_ROWS, map_partitions
-from tablewright.llm.warc_format import FormatError, http_payload, read_records, whole_number
+from tablewright.llm.warc_format import FormatError, http_body, http_payload, read_records, whole_number
 from tablewright.llm.warc_writer import PAGE_ID_FIELD
 from tablewright.operators.joins import attach_by_key
 from tablewright.runtime import store
@@ -133,10 +133,11 @@ def _decode(head: Record, block: bytes) -> Record:
         payload = http_payload(block) if head["record_type"] == "response" else block
     except FormatError as error:
         return head | {"problem": str(error)}
-    digest = hashlib.sha1(payload).hexdigest()
-    if head["payload_digest"] not in (None, digest):
+    stated, digest = head["payload_digest"], hashlib.sha1(payload).hexdigest()
+    # Some writers digest the body together with its framing.
+    if stated not in (None, digest) and stated != hashlib.sha1(http_body(block)).hexdigest():
         return head | {"problem": "wrong payload digest"}
-    return head | {"payload": payload, "payload_bytes": len(payload), "payload_digest": digest}
+    return head | {"payload": payload, "payload_bytes": len(payload), "payload_digest": stated or digest}
 
 
 def _reassemble_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -80,6 +80,7 @@ def test_foreign_archives_with_shuffled_missing_and_damaged_records(spark, tmp_p
         record("request", b"GET / HTTP/1.1\r\n\r\n"),
         record("response", MESSAGE[:-20], Target_URI="cut"),
         record("response", MESSAGE, Target_URI="forged", Payload_Digest="sha1:" + "0" * 40),
+        record("response", MESSAGE, Target_URI="framed", Payload_Digest="sha1:" + hashlib.sha1(CHUNKS).hexdigest()),
         record("revisit", b"", Target_URI="lost", Payload_Digest="sha1:" + "A" * 32),
         record("revisit", b"", Target_URI="again", Payload_Digest=f"sha1:{digest}"),
     ]
@@ -91,6 +92,7 @@ def test_foreign_archives_with_shuffled_missing_and_damaged_records(spark, tmp_p
     assert found == {
         "whole": b"hello big world!",
         "again": b"hello big world!",
+        "framed": b"hello big world!",
         "gap": "missing segment",
         "unfinished": "missing segment",
         None: "missing segment",
