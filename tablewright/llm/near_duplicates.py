@@ -65,8 +65,9 @@ class NearDuplicates:
         """``docs`` with exactly one row of each class: one with the lowest id."""
         key = unique_name("key")
         keepers = self._keepers(docs).where("key = keeper").select(F.col("key").alias(key))
-        kept = docs.withColumn(key, document_key()).join(keepers, key, "left_semi")
-        return kept.dropDuplicates([key]).drop(key)
+        # Repeated rows are combined before the shuffle, which the join then reuses.
+        distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
+        return distinct.join(keepers.distinct(), key).drop(key)
 
     def _keepers(self, docs: DataFrame) -> DataFrame:
         """Per row: its ``key``, ``n_shingles`` and ``keeper``, the lowest key of its class."""
