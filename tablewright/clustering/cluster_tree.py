@@ -7,7 +7,6 @@ them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,21 +20,24 @@ NOISE = -1
 
 @dataclass(frozen=True)
 class ClusterTree:
-    """Clusters are numbered leaves first, then by the level at which they form; the last one is the root."""
+    """A forest over some leaves. Clusters are numbered leaves first, then by the level at which they form.
+
+    A root is its own parent. ``best_below`` is the stability of the best choice inside each leaf.
+    """
 
     leaves: np.ndarray
     parent: np.ndarray
     formed_at: np.ndarray
+    best_below: np.ndarray
     jump: np.ndarray
 
     @classmethod
-    def of(cls, leaf_levels: Mapping[int, float], merges: Sequence[tuple[int, int, float]]) -> ClusterTree:
-        """The tree whose leaves form at the given levels and are joined by the edges (leaf, leaf, level)."""
-        first, second, levels = zip(*sorted(merges, key=lambda merge: (merge[2], merge[0], merge[1])))
-        leaves, ends = np.unique([first, second], return_inverse=True)
-        parent = _parents(ends.T.tolist(), len(leaves))
-        formed_at = [*(leaf_levels[leaf] for leaf in leaves.tolist()), *levels]
-        return cls(leaves, np.array(parent), np.array(formed_at), np.array(_jumps(parent)))
+    def of(cls, leaves: Block, merges: Block) -> ClusterTree:
+        """From leaves in order of ``node``, and the edges ``a``-``b`` that join them in order of ``weight``."""
+        ends = np.searchsorted(leaves["node"], [merges["a"], merges["b"]])
+        parent = _parents(ends.T.tolist(), leaves.size)
+        formed_at = np.concatenate([leaves["formed_at"], merges["weight"]])
+        return cls(leaves["node"], np.array(parent), formed_at, leaves["best_below"], np.array(_jumps(parent)))
 
     def entered_by(self, members: Block) -> np.ndarray:
         """The cluster that each member joins: the one that holds its leaf ``node`` at its ``level``."""
@@ -53,29 +55,31 @@ class ClusterTree:
         begins, ends = np.maximum(level, self.formed_at[cluster]), self.formed_at[self.parent[cluster]]
         return 1 / np.maximum(begins, LOWEST_LEVEL) - 1 / np.maximum(ends, LOWEST_LEVEL)
 
-    def select(self, entries: Block) -> np.ndarray:
-        """For each cluster, the chosen one that contains it, or ``NOISE``.
+    def select(self, entries: Block) -> Block:
+        """For each cluster: the ``chosen`` one that contains it or ``NOISE``, its ``root``, and its ``best_below``.
 
-        ``entries`` has the ``rows`` and ``stability`` that join each ``cluster`` directly. A cluster other than the
-        root is chosen if it is at least as stable as the best choice below it.
+        ``entries`` has the ``rows`` and ``stability`` that join each ``cluster`` directly. A cluster other than a root
+        is chosen if it is at least as stable as the best choice below it.
         """
         size, parent = len(self.parent), self.parent.tolist()
         rows = np.bincount(entries["cluster"], entries["rows"], size).tolist()
         stability = np.bincount(entries["cluster"], entries["stability"], size).tolist()
-        lifetime, best_below = self.density_range(np.arange(size), self.formed_at).tolist(), [0.0] * size
-        for cluster, up in enumerate(parent[:-1]):
+        lifetime = self.density_range(np.arange(size), self.formed_at).tolist()
+        best_below = np.pad(self.best_below, (0, size - len(self.leaves))).tolist()
+        merging = [(cluster, up) for cluster, up in enumerate(parent) if up != cluster]
+        for cluster, up in merging:
             rows[up] += rows[cluster]
             stability[up] += rows[cluster] * lifetime[up]
             best_below[up] += max(stability[cluster], best_below[cluster])
-        chosen = [NOISE] * size
-        for cluster in reversed(range(size - 1)):
-            above = chosen[parent[cluster]]
-            chosen[cluster] = cluster if above == NOISE and stability[cluster] >= best_below[cluster] else above
-        return np.array(chosen)
+        chosen, root = [NOISE] * size, list(range(size))
+        for cluster, up in reversed(merging):
+            wins = chosen[up] == NOISE and stability[cluster] >= best_below[cluster]
+            chosen[cluster], root[cluster] = cluster if wins else chosen[up], root[up]
+        return Block({"chosen": np.array(chosen), "root": np.array(root), "best_below": np.array(best_below)})
 
 
 def _parents(merges: list[list[int]], leaves: int) -> list[int]:
-    parent = list(range(2 * leaves - 1))
+    parent = list(range(leaves + len(merges)))
     ancestor = parent.copy()
     for merged, pair in enumerate(merges, leaves):
         for cluster in pair:
@@ -87,10 +91,8 @@ def _parents(merges: list[list[int]], leaves: int) -> list[int]:
 
 def _jumps(parent: list[int]) -> list[int]:
     """One far ancestor per cluster, placed so that any ancestor is logarithmically many hops away (Myers 1983)."""
-    root = len(parent) - 1
-    jump, depth = [root] * len(parent), [0] * len(parent)
-    for cluster in reversed(range(root)):
-        up = parent[cluster]
+    jump, depth = parent.copy(), [0] * len(parent)
+    for cluster, up in reversed([(cluster, up) for cluster, up in enumerate(parent) if up != cluster]):
         equal_hops = depth[up] - depth[jump[up]] == depth[jump[up]] - depth[jump[jump[up]]]
         jump[cluster], depth[cluster] = jump[jump[up]] if equal_hops else up, depth[up] + 1
     return jump

@@ -2,7 +2,8 @@
 
 The spanning tree under mutual reachability is contracted until only the edges that separate two clusters of the minimum
 size are left. Each point is then a *member* of a leaf cluster, its ``node``, from some edge weight, its ``level``, on.
-Only the tree of clusters, which is the fitted model, leaves the executors.
+The hierarchy above the leaves is climbed in bands of the lightest edges. What a band joins becomes one leaf of the
+next, so only one band's clusters are ever held in memory, however many there are.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,10 +28,11 @@ from tablewright.neighbors.nearest import block_rows_for, with_core_distances
 from tablewright.neighbors.spanning_tree import spanning_tree
 from tablewright.operators.aggregates import top_per_group
 from tablewright.operators.joins import attach_by_key
-from tablewright.runtime import Workspace, collect_bounded, concurrently, materialize
+from tablewright.runtime import Workspace, concurrently, materialize
 from tablewright.settings import require_between, require_positive
 
-MAX_LEAF_CLUSTERS = 2_000_000
+BAND_EDGES = 250_000
+_MEMBERS = "row_id bigint, node bigint, level double, copies bigint, cluster bigint"
 
 
 @dataclass(frozen=True)
@@ -63,11 +66,7 @@ class Hdbscan:
         members = points.selectExpr("row_id", "row_id AS node", "core AS level", "weight AS copies")
         with Workspace(rows.sparkSession) as work:
             members, remaining = self._contract(work.store(members), uncontracted(tree), work)
-            merges = collect_bounded(remaining, MAX_LEAF_CLUSTERS, "leaf clusters; raise min_cluster_size")
-            if not merges:
-                return no_labels(rows)
-            labelled = materialize(_label_members(members, ClusterTree.of(self._leaf_levels(members), merges)))
-        return distinct.expand(labelled)
+            return distinct.expand(materialize(_climb(members, self._leaves(members), remaining, work)))
 
     def _contract(self, members: DataFrame, graph: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
         """Dissolve every node that is still too small when its lightest edge joins it to another, until none is left.
@@ -77,7 +76,7 @@ class Hdbscan:
         while True:
             small, count = work.store_counted(self._small_nodes(members, graph))
             if count == 0:
-                return members, graph.select("a", "b", "edge.weight")
+                return members, graph
             components = connected_components(small.selectExpr("node AS src", "other AS dst"), size=count)
             moves = work.store(components.join(small.drop("other"), "node", "left"))
             moved = attach_by_key(members, moves, "node", members.groupBy("node").count(), "left").selectExpr(
@@ -96,28 +95,58 @@ class Hdbscan:
         masses = earliest.join(lightest, "node").groupBy("node", "other", "weight").agg(mass)
         return masses.where(F.col("mass") < self.min_cluster_size).drop("mass")
 
-    def _leaf_levels(self, members: DataFrame) -> dict[int, float]:
-        """The level at which each leaf reaches the minimum size."""
+    def _leaves(self, members: DataFrame) -> DataFrame:
+        """Each leaf, with the level at which it reaches the minimum size."""
         earliest = top_per_group(members, ["node"], ["level"], self.min_cluster_size)
         grown = earliest.withColumn("mass", F.sum("copies").over(Window.partitionBy("node").orderBy("level")))
-        return dict(grown.where(F.col("mass") >= self.min_cluster_size).groupBy("node").min("level").collect())
-
-
-def _label_members(members: DataFrame, clusters: ClusterTree) -> DataFrame:
-    context = members.sparkSession.sparkContext
-    tree = context.broadcast(clusters)
+        large = grown.where(F.col("mass") >= self.min_cluster_size)
+        return large.groupBy("node").agg(F.min("level").alias("formed_at"), F.lit(0.0).alias("best_below"))
+
+
+def _climb(members: DataFrame, leaves: DataFrame, graph: DataFrame, work: Workspace) -> DataFrame:
+    """``row_id`` and ``cluster``. A cluster that is chosen in a later band replaces those inside it."""
+    members, named = members.withColumn("cluster", F.lit(NOISE).cast("bigint")), 0
+    for edges_left in range(graph.count(), 0, -BAND_EDGES):
+        band = work.store(graph.orderBy("edge").limit(BAND_EDGES).select("a", "b", "edge.weight"))
+        joined = leaves.join(F.broadcast(band.selectExpr("explode(array(a, b)) AS node")), "node", "left_semi")
+        tables = joined.toArrow().sort_by("node"), band.toArrow().sort_by("weight")
+        clusters = ClusterTree.of(*map(Block.from_arrow, tables))
+        members, moves = _choose(members, clusters, named)
+        named += len(clusters.parent)
+        if edges_left > BAND_EDGES:
+            roots = moves.where("node = component").drop("component")
+            climbed = members, leaves.join(moves, "node", "left_anti").unionByName(roots)
+            climbed += (merge_nodes(graph, moves.select("node", "component")),)
+            members, leaves, graph = concurrently(members.sparkSession, work.store, climbed)
+    return members.select("row_id", F.nullif("cluster", F.lit(NOISE)).alias("cluster"))
+
+
+def _choose(members: DataFrame, clusters: ClusterTree, first_name: int) -> tuple[DataFrame, DataFrame]:
+    """The members after one band, and for each of its leaves the ``component`` that it is now part of."""
+    spark = members.sparkSession
+    tree = spark.sparkContext.broadcast(clusters)
 
     def enter(batch: Block) -> Columns:
+        batch = batch.take(np.isin(batch["node"], tree.value.leaves))
         cluster = tree.value.entered_by(batch)
         stability = batch["copies"] * tree.value.density_range(cluster, batch["level"])
         return {"cluster": cluster, "rows": batch["copies"], "stability": stability}
 
     entries = map_batches(members, enter, "cluster bigint, rows bigint, stability double").groupBy("cluster")
     totals = entries.agg(F.sum("rows").alias("rows"), F.sum("stability").alias("stability"))
-    chosen = context.broadcast(clusters.select(Block.from_arrow(totals.toArrow())))
-
-    def label(batch: Block) -> Columns:
-        cluster = chosen.value[tree.value.entered_by(batch)]
-        return {"row_id": batch["row_id"], "cluster": np.ma.masked_equal(cluster, NOISE)}
-
-    return map_batches(members, label, "row_id bigint, cluster bigint")
+    outcome = clusters.select(Block.from_arrow(totals.toArrow()))
+    root = outcome["root"][: len(clusters.leaves)]
+    _, first_leaf, tree_of = np.unique(root, return_index=True, return_inverse=True)
+    moves = {"node": clusters.leaves, "component": clusters.leaves[first_leaf[tree_of]]}
+    moves |= {"formed_at": clusters.formed_at[root], "best_below": outcome["best_below"][root]}
+    decided = spark.sparkContext.broadcast((outcome["chosen"], moves["component"]))
+
+    def relabel(batch: Block) -> Columns:
+        (chosen, component), affected = decided.value, np.isin(batch["node"], tree.value.leaves)
+        moved = batch.take(affected)
+        cluster = chosen[tree.value.entered_by(moved)]
+        moved["cluster"] = np.where(cluster == NOISE, moved["cluster"], first_name + cluster)
+        moved["node"] = component[np.searchsorted(tree.value.leaves, moved["node"])]
+        return Block.concat([batch.take(~affected), moved])
+
+    return map_batches(members, relabel, _MEMBERS), spark.createDataFrame(pa.table(moves))

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from tablewright.clustering import affinity, agglomerative
+from tablewright.clustering import affinity, agglomerative, hdbscan
 from tablewright.clustering import labels as labels_module
 from tablewright.clustering.affinity import AffinityPropagation
 from tablewright.clustering.agglomerative import Agglomerative, single_linkage
@@ -193,8 +193,11 @@ def test_a_method_that_runs_out_of_passes_says_so(spark, method):
         method.fit_predict(to_frame(spark, rings()[0]))
 
 
-@pytest.mark.parametrize("method", [Hdbscan(12, 6), Hdbscan(25, 10, "chebyshev", 0.4)], ids=["plain", "scaled"])
-def test_hdbscan_is_exact(spark, method):
+@pytest.mark.parametrize(
+    "method, band_edges", [(Hdbscan(12, 6), 3), (Hdbscan(25, 10, "chebyshev", 0.4), 1000)], ids=["bands", "scaled"]
+)
+def test_hdbscan_is_exact(spark, monkeypatch, method, band_edges):
+    monkeypatch.setattr(hdbscan, "BAND_EDGES", band_edges)
     points = np.vstack([awkward_points(150, width=2), blobs([120, 80, 60, 40, 30, 20], width=2, spread=7, seed=3)[0]])
     order = 2 if method.metric == "euclidean" else np.inf
     expected = exact.hdbscan(points, method.min_cluster_size, method.min_samples, order, method.alpha)
