@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -124,14 +124,21 @@ REPORTS: tuple[Job, ...] = (
     scan_structure.hdbscan_of_raw_scans,
     scan_structure.single_linkage_of_scans,
 )
-JOBS = {job.__name__.replace("_", "-"): job for job in (*FILE_JOBS, *REPORTS)}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def by_command(*jobs: Job) -> dict[str, Job]:
+    """Jobs under the names by which the command line calls them."""
+    return {job.__name__.replace("_", "-"): job for job in jobs}
+
+
+JOBS = by_command(*FILE_JOBS, *REPORTS)
+
+
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One sub-command per job. Options that are not text, such as numbers and grids, are read as JSON."""
-    parser = argparse.ArgumentParser(prog="tablewright", description="Clean, query, profile, model and cluster tables.")
+    parser = argparse.ArgumentParser(prog="tablewright", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
@@ -149,10 +156,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
-    job, result_path = JOBS[options.pop("job")], options.pop("result")
+    options = vars(build_parser(jobs).parse_args(arguments))
+    job, result_path = jobs[options.pop("job")], options.pop("result")
     result = job(build_session(), **options)
     if result_path:
         result.write.parquet(result_path)

@@ -131,19 +131,19 @@ class Workspace:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._paths: dict[DataFrame, str] = {}
+        self._folders: dict[DataFrame, files.ScratchFolder] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self.release(*self._paths)
+        self.release(*self._folders)
 
     def store(self, rows: DataFrame) -> DataFrame:
         """As ``store``, for as long as the workspace lasts."""
-        path = scratch_path(self._spark, "table")
-        table = write_table(rows, path)
-        self._paths[table] = path
+        folder = files.ScratchFolder(self._spark, shared_folder(self._spark))
+        table = write_table(rows, folder.path)
+        self._folders[table] = folder
         return table
 
     def store_counted(self, rows: DataFrame) -> tuple[DataFrame, int]:
@@ -154,8 +154,8 @@ class Workspace:
     def release(self, *tables: DataFrame) -> None:
         """Remove superseded tables early. Any that this workspace did not store are left alone."""
         for table in tables:
-            if table in self._paths:
-                files.remove(self._spark, self._paths.pop(table))
+            if table in self._folders:
+                self._folders.pop(table).remove()
 
 
 def materialize_counted(rows: DataFrame, *figures: Column) -> tuple[DataFrame, int, *tuple[Any, ...]]:

@@ -26,10 +26,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def remove(spark: SparkSession, scratch: str) -> None:
-    """Delete a scratch folder that this run has made."""
-    system, location = _locate(spark, scratch)
-    system.delete(location, True)
+class ScratchFolder:
+    """A folder under a fresh name of its own, which is therefore safe to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self._spark, self._path = spark, f"{parent}/scratch_{uuid.uuid4().hex}"
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        system, location = _locate(self._spark, self._path)
+        system.delete(location, True)
 
 
 def require_absent(spark: SparkSession, path: str) -> None:
