@@ -15,7 +15,8 @@ from tablewright.neighbors.copies import DistinctPoints
 from tablewright.neighbors.distances import CACHE_ENTRIES, chunks
 from tablewright.neighbors.index import PointIndex
 from tablewright.neighbors.nearest import block_rows_for
-from tablewright.neighbors.probing import nearest_lists
+from tablewright.neighbors.probing import map_nearest
+from tablewright.runtime import materialize
 
 _CARRIED = ("weight", "address")
 
@@ -28,32 +29,39 @@ class LayoutInput:
     """What all layouts of one table share, whatever their settings."""
 
     distinct: DistinctPoints
-    lists: Blocks
+    index: PointIndex
     axes: PrincipalAxes
+    neighbors: int
+    stored_lists: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, neighbors: int) -> LayoutInput:
         """Prepare rows with ``row_id`` and finite ``features`` for graphs of up to ``neighbors`` edges per point."""
         distinct = DistinctPoints.of(rows)
         index = PointIndex.build(distinct.points, distinct.count, block_rows_for(neighbors))
-        return cls(distinct, nearest_lists(index, neighbors, _CARRIED), PrincipalAxes.fit(index.blocks))
+        return cls(distinct, index, PrincipalAxes.fit(index.blocks), neighbors)
 
     def materialize(self) -> LayoutInput:
         """Search for the neighbours now, and only once, for several graphs."""
-        return replace(self, lists=self.lists.materialize())
+        lists = map_nearest(self.index, self.neighbors, _CARRIED, lambda block: [{"data": [block]}], "data binary")
+        return replace(self, stored_lists=materialize(lists))
 
     def patches(self, k: int, strengths: Strengths, symmetrize: Symmetrize) -> Blocks:
         """The patches of the graph that links each point to its k nearest, itself included."""
 
-        def weigh(number: int, block: Block) -> Iterator[Columns]:
+        def weigh(block: Block) -> Iterator[Columns]:
             distances, copies, targets = (block[f"neighbor_{part}"][:, :k] for part in ("distance", *_CARRIED))
             parts = chunks(*distances.shape, 2 * CACHE_ENTRIES)
             strength = np.concatenate([strengths(distances[part], copies[part]) for part in parts])
             exists = strength > 0
-            own = Block({name: block[name] for name in ("row_id", "features", "weight")}, number)
+            own = Block({name: block[name] for name in ("row_id", "features", "weight")}, block.number)
             return edge_pieces(own, np.nonzero(exists)[0], targets[exists], strength[exists])
 
-        return assemble_patches(map_records(self.lists.table, weigh, PIECE_SCHEMA), self.lists, symmetrize)
+        if self.stored_lists is None:
+            pieces = map_nearest(self.index, k, _CARRIED, weigh, PIECE_SCHEMA)
+        else:
+            pieces = map_records(self.stored_lists, weigh, PIECE_SCHEMA)
+        return assemble_patches(pieces, self.index.blocks, symmetrize)
 
 
 def solve_scales(

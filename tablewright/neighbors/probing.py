@@ -7,14 +7,14 @@ neighbour in its own block. The answer is exact wherever no more than ``probes``
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.blocks import BLOCK_SCHEMA, Block, Blocks, Columns, Ragged, map_groups, map_records
+from tablewright.blocks import Block, Columns, Ragged, map_groups, map_records
 from tablewright.neighbors.distances import Cloud, box_distance
 from tablewright.neighbors.index import FAN_OUT, PointIndex
 from tablewright.neighbors.nearest import Shortlists, edges_to_others, nearest_index, segment_starts
@@ -35,19 +35,42 @@ def addresses(block: Block) -> np.ndarray:
     return (block.number << SLOT_BITS) + np.arange(block.size)
 
 
-def nearest_lists(
-    index: PointIndex, k: int, carry: Sequence[str], probes: int = PROBES, *, precise: bool = False
-) -> Blocks:
-    """The index's blocks with each point's k nearest by Euclidean distance, itself included.
+class _Offer(NamedTuple):
+    """A block's answer to some queries, in compact form: each candidate is a place among the ``carried`` rows."""
 
-    They gain ``neighbor_count``, and the matrices ``neighbor_distance`` and ``neighbor_<name>`` for each column to
-    ``carry``, which may be ``address``. A row with fewer neighbours than others repeats its last.
+    queries: np.ndarray
+    counts: np.ndarray
+    distances: np.ndarray
+    places: np.ndarray
+    carried: Block
+
+    def candidates(self) -> Block:
+        found = self.carried.take(self.places)
+        return found.with_columns(query=np.repeat(self.queries, self.counts), distance=self.distances)
+
+
+def map_nearest(
+    index: PointIndex,
+    k: int,
+    carry: Sequence[str],
+    work: Callable[[Block], Iterable[Columns]],
+    schema: str,
+    *,
+    probes: int = PROBES,
+    precise: bool = False,
+) -> DataFrame:
+    """Apply ``work`` to each block of the index, with its points' k nearest by Euclidean distance, themselves included.
+
+    The block gains ``neighbor_count``, and the matrices ``neighbor_distance`` and ``neighbor_<name>`` for each column
+    to ``carry``, which may be ``address``. A row with fewer neighbours than others repeats its last.
     """
 
-    def offer(own: Block, cloud: Cloud, asked: Block) -> Block:
+    def offer(own: Block, cloud: Cloud, asked: Block) -> _Offer:
         rows, columns, distance = cloud.within(asked["features"], asked["radius"], 2.0, k=k, precise=precise)
-        carried = {name: (addresses(own) if name == "address" else own[name])[columns] for name in carry}
-        return Block({"query": asked["query"][rows], "distance": distance, **carried})
+        slots, places = np.unique(columns, return_inverse=True) if len(columns) < own.size else (slice(None), columns)
+        carried = Block({name: (addresses(own) if name == "address" else own[name])[slots] for name in carry})
+        counts = np.bincount(rows, minlength=asked.size)
+        return _Offer(asked["query"], counts, distance, places.astype(np.min_scalar_type(own.size)), carried)
 
     def answer(records: Iterator[tuple]) -> Iterator[Columns]:
         own = next(records)[-1]
@@ -58,21 +81,22 @@ def nearest_lists(
             else:
                 yield {"block": [sender], "sender": [own.number], "data": [offer(own, cloud, asked)]}
 
-    def gather(records: Iterator[tuple]) -> Iterator[Columns]:
+    def gather(records: Iterator[tuple]) -> Iterable[Columns]:
         own = next(records)[-1]
         lists = Shortlists(own.pop("radius"), k, precise)
-        lists.add(offer(own, Cloud(own["features"]), own.with_columns(query=np.arange(own.size), radius=lists.radius)))
+        itself = own.with_columns(query=np.arange(own.size), radius=lists.radius)
+        lists.add(offer(own, Cloud(own["features"]), itself).candidates())
         for *_, offered in records:
-            lists.add(offered)
+            lists.add(offered.candidates())
         counts, found = lists.neighbors()
         cells = segment_starts(counts)[:, None] + np.minimum(np.arange(counts.max()), counts[:, None] - 1)
         matrices = {f"neighbor_{name}": found[name][cells] for name in ("distance", *carry)}
-        yield {"block": [own.number], "data": [own.with_columns(neighbor_count=counts, **matrices)]}
+        return work(own.with_columns(neighbor_count=counts, **matrices))
 
     blocks = index.blocks
     asked = blocks.table.selectExpr("block", "int(NULL) AS sender", "data").union(probe_letters(index, k, probes))
     answers = map_groups(asked, blocks.count, answer, _LETTERS, order=["sender"])
-    return replace(blocks, table=map_groups(answers, blocks.count, gather, BLOCK_SCHEMA, order=["sender"]))
+    return map_groups(answers, blocks.count, gather, schema, order=["sender"])
 
 
 def probe_letters(index: PointIndex, k: int, probes: int) -> DataFrame:
@@ -131,15 +155,15 @@ def _nearest_boxes(
 def approximate_neighbor_graph(rows: DataFrame, k: int, probes: int = PROBES) -> DataFrame:
     """As the Euclidean ``neighbor_graph``, in linear time. Distances are true; a few neighbours may not be."""
 
-    def as_arrays(block: Block) -> Columns:
+    def as_arrays(block: Block) -> Iterator[Columns]:
         counts = block["neighbor_count"]
         real = np.arange(counts.max()) < counts[:, None]
-        return block | {name: Ragged(counts, block[name][real]) for name in ("neighbor_row_id", "neighbor_distance")}
+        yield block | {name: Ragged(counts, block[name][real]) for name in ("neighbor_row_id", "neighbor_distance")}
 
     rows = rows.select("row_id", F.col("features").cast("array<double>"))
     index = nearest_index(rows, k + 1)
     schema = "row_id bigint, features array<double>, neighbor_row_id array<bigint>, neighbor_distance array<double>"
-    lists = nearest_lists(index, k + 1, ["row_id"], probes, precise=True).to_rows(as_arrays, schema)
+    lists = map_nearest(index, k + 1, ["row_id"], as_arrays, schema, probes=probes, precise=True)
     if index.blocks.rows < rows.count():
         # Only the first copies of a vector are indexed; the others have the same neighbours.
         shared = lists.drop("row_id").dropDuplicates(["features"])
