@@ -65,7 +65,7 @@ class Hdbscan:
         points = index.blocks.to_rows(lambda block: block, "row_id bigint, core double, weight bigint")
         members = points.selectExpr("row_id", "row_id AS node", "core AS level", "weight AS copies")
         with Workspace(rows.sparkSession) as work:
-            members, remaining = self._contract(work.store(members), uncontracted(tree), work)
+            members, remaining = self._contract(members, uncontracted(tree), work)
             return distinct.expand(materialize(_climb(members, self._leaves(members), remaining, work)))
 
     def _contract(self, members: DataFrame, graph: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
@@ -73,17 +73,19 @@ class Hdbscan:
 
         Its members count as part of that other node from the weight of the edge on.
         """
+        members, size = work.store_counted(members)
         while True:
             small, count = work.store_counted(self._small_nodes(members, graph))
             if count == 0:
                 return members, graph
             components = connected_components(small.selectExpr("node AS src", "other AS dst"), size=count)
             moves = work.store(components.join(small.drop("other"), "node", "left"))
-            moved = attach_by_key(members, moves, "node", members.groupBy("node").count(), "left").selectExpr(
+            moved = attach_by_key(members, moves, "node", members.groupBy("node").count(), "left", at_most=size)
+            moved = moved.selectExpr(
                 "row_id", "coalesce(component, node) AS node", "greatest(level, weight) AS level", "copies"
             )
             superseded = (members, graph, small, moves)
-            contracted = merge_nodes(graph, moves.drop("weight"))
+            contracted = merge_nodes(graph, moves.drop("weight"), size)
             members, graph = concurrently(members.sparkSession, work.store, [moved, contracted])
             work.release(*superseded)
 
@@ -116,7 +118,7 @@ def _climb(members: DataFrame, leaves: DataFrame, graph: DataFrame, work: Worksp
         if edges_left > BAND_EDGES:
             roots = moves.where("node = component").drop("component")
             climbed = members, leaves.join(moves, "node", "left_anti").unionByName(roots)
-            climbed += (merge_nodes(graph, moves.select("node", "component")),)
+            climbed += (merge_nodes(graph, moves.select("node", "component"), edges_left),)
             members, leaves, graph = concurrently(members.sparkSession, work.store, climbed)
     return members.select("row_id", F.nullif("cluster", F.lit(NOISE)).alias("cluster"))
 

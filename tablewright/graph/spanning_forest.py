@@ -50,10 +50,10 @@ def lightest_edges(graph: DataFrame) -> DataFrame:
     return sides.groupBy("node").agg(F.min(F.struct("edge", "other")).alias("lightest")).select("node", "lightest.*")
 
 
-def merge_nodes(graph: DataFrame, components: DataFrame) -> DataFrame:
-    """Move every node to its component, keeping only the lightest edge between any two."""
+def merge_nodes(graph: DataFrame, components: DataFrame, size: int) -> DataFrame:
+    """Move both ends of at most ``size`` edges to their components, keeping only the lightest edge between any two."""
     for end, degrees in [(end, graph.groupBy(end).count()) for end in ("a", "b")]:
-        moved = attach_by_key(graph, components.toDF(end, "component"), end, degrees, "left")
+        moved = attach_by_key(graph, components.toDF(end, "component"), end, degrees, "left", at_most=size)
         graph = moved.withColumn(end, F.coalesce("component", end)).drop("component")
     pairs = graph.where("a != b").groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return pairs.agg(F.min("edge").alias("edge"))
@@ -75,7 +75,7 @@ def spanning_forest(edges: DataFrame, finish_edges: int | None = None) -> DataFr
             picks, picked = work.store_counted(lightest_edges(graph))
             found.append(picks.select("edge.*").distinct())
             components = work.store(connected_components(picks.toDF("src", "edge", "dst"), finish_edges, picked))
-            earlier, (graph, size) = graph, work.store_counted(merge_nodes(graph, components))
+            earlier, (graph, size) = graph, work.store_counted(merge_nodes(graph, components, size))
             work.release(earlier, components)
         last = graph.select("a", "b", "edge.*").groupBy().applyInArrow(finish, graph.schema["edge"].dataType)
         return materialize(union_by_position([*found, last]).select(edges.columns))

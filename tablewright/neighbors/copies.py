@@ -44,4 +44,5 @@ class DistinctPoints:
         if self.count == self.total_weight:
             return results
         sizes = self.points.selectExpr("row_id AS point", "weight AS count")
-        return attach_by_key(self.owners(), results.withColumnRenamed("row_id", "point"), "point", sizes).drop("point")
+        by_point, most_copies = results.withColumnRenamed("row_id", "point"), self.total_weight - self.count + 1
+        return attach_by_key(self.owners(), by_point, "point", sizes, at_most=most_copies).drop("point")

@@ -52,13 +52,23 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, value: str, order:
 
 
 def attach_by_key(
-    rows: DataFrame, per_key: DataFrame, key: str, sizes: DataFrame, how: str = "inner", slice_rows: int = TILE_PAIRS
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    sizes: DataFrame,
+    how: str = "inner",
+    slice_rows: int = TILE_PAIRS,
+    *,
+    at_most: float = math.inf,
 ) -> DataFrame:
     """An inner or left join with a table of any size that has one row per key, where one key may fill most ``rows``.
 
     ``sizes`` gives ``key`` and ``count``, its number of rows, at least for the frequent keys. Those are salted into
     slices of about ``slice_rows`` rows. Spark remains free to choose the kind of join and to split what is left.
+    If no key can have more than ``at_most`` rows and that is one slice, ``sizes`` need not be computed.
     """
+    if at_most <= slice_rows:
+        return rows.join(per_key, key, how)
     heavy = sizes.where(F.col("count") > slice_rows).orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS)
     slices = F.least(F.ceil(F.col("count") / slice_rows), F.lit(MAX_TILES_PER_KEY)).cast("int")
     plan = F.broadcast(heavy.select(key, slices.alias("_slices")))
