@@ -16,6 +16,7 @@ from functools import cache
 from importlib import resources
 from importlib.resources.abc import Traversable
 from typing import Any, Self, TypeVar
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
@@ -33,6 +34,7 @@ Result = TypeVar("Result")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+SMALL_SCAN_BYTES = 64 << 20
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -187,8 +189,10 @@ def parallelism(spark: SparkSession) -> int:
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
     """Spread a scan that is too small to split over all cores. A larger scan is left unshuffled."""
-    cores = parallelism(rows.sparkSession)
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    spark, inputs = rows.sparkSession, rows.inputFiles()
+    cores = parallelism(spark)
+    small = 0 < len(inputs) < cores and sum(files.size(spark, unquote(uri)) for uri in inputs) < SMALL_SCAN_BYTES
+    return rows.repartition(cores) if small else rows
 
 
 def concurrently(

@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute URI, which names the same place on every machine."""
     system, location = _locate(spark, path)
