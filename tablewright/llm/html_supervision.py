@@ -10,7 +10,7 @@ from __future__ import annotations
 import html
 import random
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from tablewright.llm.bilstm import UNLABELLED
 from tablewright.llm.html_blocks import parse_page
@@ -35,6 +35,7 @@ _PARTS = {
 _SPECIAL_BLOCKS = (
     ("{}", "<h2>{}</h2>", 1, 12),
     ("{}", "<h3>{}</h3>", 1, 8),
+    ("{}", "<h4>{}</h4>", 1, 8),
     ("{}", "<div>{}</div>", 1, 100),
     ("{}", "<pre>{}</pre>", 1, 60),
     ("{}", "<blockquote>{}</blockquote>", 1, 80),
@@ -97,7 +98,8 @@ class Layouts:
         paragraph = self._random.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "{}<br><br>", "<div><p>{}</p></div>"])
         blocks = [paragraph.format(self._prose(5, 150))]
         for _ in range(self._size(1, 16) - 1):
-            blocks.append(self._special_block() if self._chance(0.2) else paragraph.format(self._prose(1, 200)))
+            special = self._chance(0.2)
+            blocks.append(self._special_block(self._prose) if special else paragraph.format(self._prose(1, 200)))
             blocks.append(self._some(0.03, "advert", "sidebar", "form"))
         if self._chance(0.15):
             blocks = [f"<section>{''.join(blocks[start : start + 5])}</section>" for start in range(0, len(blocks), 5)]
@@ -114,13 +116,16 @@ class Layouts:
         headline = f"<header>{headline}</header>" if self._chance(0.15) else headline
         return self._wrap("article", headline + body) + rest
 
-    def _special_block(self) -> str:
+    def _special_block(self, text: Callable[[int, int], str]) -> str:
         outer, inner, most_items, most_words = self._random.choice(_SPECIAL_BLOCKS)
-        return outer.format("".join(inner.format(self._prose(1, most_words)) for _ in range(self._size(1, most_items))))
+        return outer.format("".join(inner.format(text(1, most_words)) for _ in range(self._size(1, most_items))))
 
     def _clutter(self, part: str) -> str:
-        heading = f"<h3>{self._wording(part, 3)}</h3>" if self._chance(0.5) else ""
+        """Clutter uses every tag that articles use, or the network would trust a tag more than its surroundings."""
+        tag = self._random.choice(["h2", "h3", "h4"])
+        heading = f"<{tag}>{self._wording(part, 4)}</{tag}>" if self._chance(0.6) else ""
         line = self._random.choice(["{}", "<p>{}</p>", "<div>{}</div>"]).format(self._wording(part, 30))
+        line = self._special_block(self._text) if self._chance(0.1) else line
         match part:
             case "menu":
                 content = self._links(part, 2)
