@@ -55,12 +55,11 @@ def group_sums(groups: np.ndarray, count: int, weights: np.ndarray, values: np.n
 
 @dataclass(frozen=True)
 class Summaries:
-    """Each micro-cluster is the set of rows nearest to one seed row: its weight, mean and sum of squared deviations."""
+    """Each micro-cluster is the set of rows nearest to one seed row, and has their weight and mean."""
 
     seeds: Block
     weights: np.ndarray
     centres: np.ndarray
-    scatter: np.ndarray
 
     @classmethod
     def fit(cls, blocks: Blocks, at_most: int, at_least: int = 1, seed: int = 0) -> Summaries:
@@ -76,15 +75,14 @@ class Summaries:
             seeds = Block.concat([seeds, drawn]) if seeds else drawn
 
         def measure(block: Block) -> np.ndarray:
-            member, squares = nearest_centre(block["features"], seeds["features"])
-            moments = np.column_stack([np.ones(block.size), squares, block["features"] - seeds["features"][member]])
+            member = nearest_centre(block["features"], seeds["features"])[0]
+            moments = np.column_stack([np.ones(block.size), block["features"] - seeds["features"][member]])
             return group_sums(member, seeds.size, block["weight"], moments)
 
         sums = blocks.aggregate(measure)
         filled = sums[:, 0] > 0
-        weights, squares, shift = sums[filled, 0], sums[filled, 1], sums[filled, 2:] / sums[filled, :1]
-        scatter = np.maximum(squares - weights * (shift**2).sum(axis=1), 0)
-        return cls(seeds.take(filled), weights, seeds["features"][filled] + shift, scatter)
+        weights, shift = sums[filled, 0], sums[filled, 1:] / sums[filled, :1]
+        return cls(seeds.take(filled), weights, seeds["features"][filled] + shift)
 
 
 def _draw_seeds(blocks: Blocks, seeds: Block | None, count: int, salt: int) -> Block:
