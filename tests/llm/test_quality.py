@@ -4,7 +4,9 @@ from collections import Counter
 
 import pytest
 
+from tablewright.cli import main
 from tablewright.llm import queries
+from tablewright.llm.__main__ import REPORTS
 from tablewright.llm.quality import Threshold, assess_quality, drop_low_quality
 from tablewright.sources.parquet import load_table
 from tests.compare import assert_same_rows
@@ -77,3 +79,8 @@ def test_report_on_the_sample_tables(spark, medium_dir):
     assert_same_rows(rows, [(*row, row[1] < 50 or 100 * row[5] > 50 * row[1]) for row in expected])
     good = report.join(load_table(spark, medium_dir, "labels"), "doc_id").where("quality = 1 AND NOT base_failed")
     assert good.where("kept").count() > 0.95 * good.count()
+
+
+def test_the_report_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["quality-verdicts", "--data-dir", small_dir, "--result", str(tmp_path / "report")], REPORTS)
+    assert spark.read.parquet(str(tmp_path / "report")).count() == load_table(spark, small_dir, "documents").count()

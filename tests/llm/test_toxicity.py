@@ -85,6 +85,13 @@ def test_without_labels_nothing_is_toxic(spark):
     assert Toxicity().fit(docs, documents(spark, [], LABELS)).drop_toxic(docs, 0.3).count() == len(ODD_ROWS)
 
 
+def test_thinning_a_class_does_not_inflate_the_scores(spark):
+    docs = documents(spark, [(doc_id, prose(doc_id, 20)) for doc_id in range(1000)])
+    labels = documents(spark, [(doc_id, int(doc_id < 100)) for doc_id in range(1000)], LABELS)
+    scored = Toxicity(max_rows_per_class=100).fit(docs, labels).score(docs)
+    assert scored.first().score == pytest.approx(0.1, abs=0.01)
+
+
 def test_held_out_accuracy_on_the_sample_tables(spark, medium_dir):
     scored = queries.toxicity_scores(spark, medium_dir).where("held_out")
     rows = scored.join(load_table(spark, medium_dir, "labels"), "doc_id").collect()
