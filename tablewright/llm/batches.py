@@ -41,6 +41,8 @@ def map_partitions(
         spare_imports_from_collection()
         for columns in work(batches):
             yield pa.record_batch([_as_array(columns[field.name], field.type) for field in fields], schema=fields)
+        # Workers outlive their tasks, and would carry the peak of this one into the next job.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, parsed)
 
