@@ -9,6 +9,7 @@ from typing import BinaryIO
 
 CRLF = b"\r\n"
 _MAX_HEADER_BYTES = 1 << 20
+_MAX_PIECE_BYTES = 8 << 20
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _LINE_END = re.compile(rb"\r?\n")
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
@@ -40,10 +41,18 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         length = whole_number(fields.get("content-length"))
         if length is None or length < 0:
             raise FormatError("record without a length")
-        block = stream.read(length)
-        if len(block) < length:
+        yield fields, _read_block(stream, length)
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in pieces, so that a damaged length cannot claim more memory than the file has bytes."""
+    pieces = []
+    while length:
+        if not (piece := stream.read(min(length, _MAX_PIECE_BYTES))):
             raise FormatError("record cut short")
-        yield fields, block
+        pieces.append(piece)
+        length -= len(piece)
+    return b"".join(pieces)
 
 
 def whole_number(value: str | None) -> int | None:

@@ -103,6 +103,14 @@ def test_foreign_archives_with_shuffled_missing_and_damaged_records(spark, tmp_p
     }
 
 
+@pytest.mark.parametrize("suffix, pack", [(".warc", bytes), (".warc.gz", gzip.compress)])
+def test_an_impossible_length_costs_only_the_rest_of_its_file(spark, tmp_path, suffix, pack):
+    damaged = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\nshort" % 2**62
+    (tmp_path / f"a{suffix}").write_bytes(pack(record("resource", b"sound") + damaged))
+    found = read_warc(spark, str(tmp_path)).select("record_type", "payload", "problem")
+    assert_same_rows(found.collect(), [("resource", b"sound", None), ("unreadable", None, "record cut short")])
+
+
 def test_empty_table(spark, tmp_path):
     folder = str(tmp_path / "archives")
     WarcWriter().write(documents(spark, [], PAGES), folder)
