@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tablewright.blocks import Columns
-from tablewright.llm.batches import map_chunks
+from tablewright.llm.batches import lists, map_chunks
 
 ENCODING_CHUNK_BYTES = 4 << 20
 # What one worker remembers of the words that it has encoded.
 CACHE_WORDS = 1_000_000
 CACHE_BYTES = 64 << 20
 _TEXTS_PER_CALL = 512
+_WORDS_PER_RUN = 64
+# A control character, which stands as a word of its own between the words of a run.
+_DIVIDER = "\x01"
 _IDS = pa.list_(pa.int32())
 
 
@@ -66,6 +70,7 @@ class _Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._divider_ids = self.tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
 
     def whole_texts(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _IDS)]
@@ -80,11 +85,25 @@ class _Encoder:
         words, known = pc.ascii_split_whitespace(texts), len(self._words)
         # Codes are given in order of appearance, so known words keep theirs and new ones follow.
         coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        self._ids = pa.concat_arrays([self._ids, self.whole_texts(coded.dictionary[known:])])
+        self._ids = pa.concat_arrays([self._ids, self._new_words(coded.dictionary[known:])])
         self._words = coded.dictionary
         ids = self._ids.take(coded.indices[known:])
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
+    def _new_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode the words in runs and cut at the dividers, as half of what a lone word costs is spent per text.
+
+        If the dividers cannot be told from the words' own ids, each word is encoded alone.
+        """
+        if len(self._divider_ids) == 1:
+            run_lengths = np.diff(np.arange(0, len(words), _WORDS_PER_RUN), append=len(words))
+            divided = pc.binary_join_element_wise(words, _DIVIDER, " ")
+            ids = self.whole_texts(pc.binary_join(lists(run_lengths, divided), " ")).flatten().to_numpy()
+            dividers = np.flatnonzero(ids == self._divider_ids[0])
+            if len(dividers) == len(words):
+                return lists(np.diff(dividers, prepend=-1) - 1, np.delete(ids, dividers))
+        return self.whole_texts(words)
+
     def _forget_rare_words(self) -> None:
         """Frequent words are met early, so a full cache gives up its later half."""
         while len(self._words) > CACHE_WORDS or self._words.nbytes + self._ids.nbytes > CACHE_BYTES:

@@ -34,6 +34,13 @@ def test_encoding_word_by_word_gives_the_tokenizers_own_ids(texts):
     assert VOCABULARY.encode(pa.array(texts, pa.string())).to_pylist() == list(map(encode, texts))
 
 
+@pytest.mark.parametrize("odd_word", ["plain", "\x01", "a\x01", "\x01\x01", "\u00a0"])
+def test_words_that_look_like_dividers_keep_their_own_ids(odd_word):
+    texts = [f"{prose(odd_word, 150)} {odd_word} {prose(odd_word * 2, 150)}", odd_word]
+    encoder = tokenizing._Encoder(VOCABULARY.definition)
+    assert encoder.word_by_word(pa.array(texts)).to_pylist() == list(map(encode, texts))
+
+
 def test_a_full_word_cache_changes_no_ids(monkeypatch):
     monkeypatch.setattr(tokenizing, "CACHE_WORDS", 50)
     for seed in range(5):
