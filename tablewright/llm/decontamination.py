@@ -1,8 +1,12 @@
 """Finding benchmark items in a corpus, also when their numbers, names and units were changed. Built-in functions only.
 
 Windows of every document are hash-joined with those of the benchmark in two forms: as templates, and word for word,
-which also holds where a change of case hides the names. Matching windows that line up with one item form an alignment,
-and an alignment counts only if it fills the item's slots consistently.
+which also holds where a change of case hides the names. That join has one row per distinct window and only finds
+candidates. These are checked against every *pattern* that has their windows: a template, with the slots that hold equal
+values. Windows that line up with one pattern form an alignment, which counts only if it fills the slots consistently.
+
+Items that match alike are handled together, as one *family*: those with the same pattern, or those that have a window
+word for word.
 """
 
 from __future__ import annotations
@@ -14,12 +18,13 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.expressions import document_key
 from tablewright.llm.templates import SLOTS, canonical_forms
-from tablewright.operators.joins import broadcast_if_small
-from tablewright.runtime import unique_name
+from tablewright.operators.joins import broadcast_if_small, salted_join
+from tablewright.runtime import materialize, store, unique_name
 from tablewright.settings import require_between, require_positive
 
 # The sieve in front of the join is a Bloom filter of at most 2 ** SIEVE_BITS rows, however large the benchmark is.
 SIEVE_BITS = 20
+_WINDOW = ["is_template", "width", "form"]
 
 
 @dataclass(frozen=True)
@@ -43,9 +48,10 @@ class Decontamination:
     def inspect(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``contaminated``, ``matched_tokens``, ``reparameterised`` and the ``items`` found.
 
-        ``benchmark`` has ``item_id`` and ``text``. A window that several items share is credited to the shortest, then
-        to the lowest id; items without an id count but are not listed. Null and empty texts match nothing on either
-        side, and repeated rows each get their row.
+        ``benchmark`` has ``item_id`` and ``text``. A passage lists every item whose own windows cover enough of it, or
+        if none does, all that do so together; items without an id count but are not listed. It is reparameterised if
+        one of its matching windows is in no item word for word. Null and empty texts match nothing on either side, and
+        repeated rows each get their row.
         """
         rows = docs.select("doc_id", document_key().alias("key")).join(self._findings(docs, benchmark), "key", "left")
         return rows.select(
@@ -64,81 +70,125 @@ class Decontamination:
 
     def _findings(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         """One row per contaminated document."""
-        known = broadcast_if_small(self._benchmark_windows(benchmark))
-        widths = {self.window} | {row.width for row in known.select("width").distinct().collect()}
-        shapes = [_shape(True, F.lit(self.window)), *(_shape(False, F.lit(width)) for width in sorted(widths))]
-        windows = _windows(docs.select(document_key().alias("key"), "text"), shapes)
-        hits = _sift(windows, known).join(known, ["is_template", "width", "form"])
+        templates, wordings, families = self._index(benchmark)
+        shortest = templates.groupBy(_WINDOW).agg(F.min("length").alias("length"))
+        hits = store(self._hits(docs, shortest.unionByName(wordings, allowMissingColumns=True)))
+        # Checking slots only takes windows away, so a document that falls short with all of them is clean.
+        candidates = store(hits.join(self._in_passages(hits).select("key").distinct(), "key", "left_semi"))
+        aligned = self._consistent(candidates.where("is_template"), templates)
+        matches = aligned.unionByName(candidates.where("NOT is_template").select(aligned.columns))
         return (
-            self._passages(self._consistent(hits))
+            self._credit(self._in_passages(matches), families)
             .groupBy("key")
             .agg(
                 F.sum("covered").alias("matched_tokens"),
                 F.bool_or("changed").alias("reparameterised"),
-                F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+                F.sort_array(_union("items")).alias("items"),
             )
         )
 
-    def _benchmark_windows(self, benchmark: DataFrame) -> DataFrame:
-        """One row per distinct window, so that wording common to many items cannot multiply the join."""
+    def _index(self, benchmark: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The windows of each distinct pattern, the distinct word-for-word windows, and the items of each family."""
+        first_use = F.zip_with(
+            "template", "words", lambda token, word: F.when(token.isin(*SLOTS), F.array_position("words", word))
+        )
+        item = F.struct("item_id", F.size("words").alias("length"), _digest("words").alias("text")).alias("item")
+        items = _tokens(benchmark.select("item_id", "text")).select(item, "words", "template", first_use.alias("uses"))
+        items = materialize(items.withColumn("family", _digest("template", "uses")))
+        patterns = items.selectExpr("family", "template", "cast(uses AS array<string>) AS words").distinct()
+        templates = materialize(_windows(patterns, [_shape(True, F.lit(self.window))]).where(_is_telling()))
+
         width = F.greatest(F.least(F.size("words"), F.lit(self.window)), F.lit(self.shortest_item))
-        shapes = [_shape(True, F.lit(self.window)), _shape(False, width)]
-        windows = _windows(benchmark.select("item_id", "text"), shapes)
-        # A template that is mostly slots would match any table of figures or list of names.
-        telling = windows.where(2 * F.size(F.filter("form", lambda token: token.isin(*SLOTS))) <= F.col("width"))
-        owner = F.min(F.struct("length", "item_id", "start", "wording")).alias("item")
-        return telling.groupBy("is_template", "width", "form").agg(owner)
-
-    def _consistent(self, hits: DataFrame) -> DataFrame:
-        """The matching windows of those alignments whose slots agree well enough."""
-        filled = F.zip_with("item.wording", "wording", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
-        slots = F.filter(filled, lambda _, i: F.col("form")[i].isin(*SLOTS))
+        wordings = _windows(items, [_shape(False, width)]).groupBy(_WINDOW)
+        wordings = wordings.agg(F.min("length").alias("length"), F.sort_array(F.collect_set("item")).alias("items"))
+        wordings = materialize(wordings.withColumn("family", _digest("items")))
+        sharing = wordings.select("family", "items").distinct().select("family", F.explode("items").alias("item"))
+        return templates, wordings.drop("items"), materialize(sharing.union(items.select("family", "item").distinct()))
+
+    def _hits(self, docs: DataFrame, known: DataFrame) -> DataFrame:
+        """The windows of documents that are ``known``, each once, however many items have it."""
+        known = broadcast_if_small(known)
+        widths = {self.window} | {row.width for row in known.select("width").distinct().collect()}
+        shapes = [_shape(True, F.lit(self.window)), *(_shape(False, F.lit(width)) for width in sorted(widths))]
+        windows = _windows(_tokens(docs.select(document_key().alias("key"), "text")), shapes)
+        return _sift(windows, known).join(known, _WINDOW)
+
+    def _consistent(self, hits: DataFrame, templates: DataFrame) -> DataFrame:
+        """Align ``hits`` with every place in every pattern that has them, and keep those whose slots agree enough."""
+        joined_form = F.array_join("form", " ")
+        hits = hits.select("key", "start", "wording", joined_form.alias("found"))
+        places = templates.select(F.struct("*").alias("place"), joined_form.alias("sought"))
+        filled = F.zip_with("place.wording", "wording", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
         alignments = (
-            hits.select("key", "width", "start", "item", slots.alias("slots"))
-            .groupBy("key", "width", "item.item_id", "item.length", F.col("start") - F.col("item.start"))
-            .agg(
-                F.collect_set("start").alias("starts"),
-                F.collect_set(F.when(F.size("slots") == 0, F.col("start"))).alias("verbatim_starts"),
-                F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
-            )
-        )
-        one_to_one = F.least(F.size(F.array_distinct("slots.old")), F.size(F.array_distinct("slots.new")))
-        consistent = one_to_one >= self.min_consistency * F.size("slots")
-        return alignments.select(
-            "key",
-            "item_id",
-            "length",
-            "width",
-            (consistent & F.exists("slots", lambda slot: slot["old"] != slot["new"])).alias("changed"),
-            F.explode(F.when(consistent, F.col("starts")).otherwise(F.col("verbatim_starts"))).alias("start"),
+            salted_join(hits, places, "found", "sought")
+            .withColumn("slots", F.filter(filled, lambda slot: slot["old"].isNotNull()))
+            .groupBy("key", "place.family", "place.length", F.col("start") - F.col("place.start"))
+            .agg(F.collect_set("start").alias("starts"), _union("slots").alias("slots"))
         )
+        starts = F.when(self._agree(F.col("slots")), F.col("starts"))
+        windows = alignments.select("key", "family", "length", F.explode(starts).alias("start"))
+        return windows.withColumns({"is_template": F.lit(True), "width": F.lit(self.window)})
 
-    def _passages(self, windows: DataFrame) -> DataFrame:
-        """Merge nearby windows of a document, and keep the passages in which they cover enough tokens."""
-        along = Window.partitionBy("key").orderBy("start", "width")
+    def _agree(self, slots: Column) -> Column:
+        one_to_one = F.least(F.size(F.array_distinct(slots["old"])), F.size(F.array_distinct(slots["new"])))
+        return one_to_one >= self.min_consistency * F.size(slots)
+
+    def _in_passages(self, windows: DataFrame) -> DataFrame:
+        """Give nearby windows of a document one ``passage``, and keep them if they have ``covered`` enough tokens."""
+        along, whole = Window.partitionBy("key").orderBy("start", "width"), Window.partitionBy("key", "passage")
         start, end = F.col("start"), F.col("start") + F.col("width")
         return (
             windows.withColumn("reached", F.max(end).over(along.rowsBetween(Window.unboundedPreceding, -1)))
             .withColumn("passage", F.count_if(start - F.col("reached") > self.window).over(along))
-            .groupBy("key", "passage")
-            .agg(
-                F.sum(F.greatest(end - F.greatest(start, F.col("reached")), F.lit(0))).alias("covered"),
-                F.least(F.min("length"), F.lit(self.min_tokens)).alias("needed"),
-                F.bool_or("changed").alias("changed"),
-                F.collect_set("item_id").alias("items"),
-            )
+            .withColumn("covered", F.sum(F.greatest(end - F.greatest(start, F.col("reached")), F.lit(0))).over(whole))
+            .withColumn("needed", F.least(F.min("length").over(whole), F.lit(self.min_tokens)))
             .where("covered >= needed")
         )
 
+    def _credit(self, windows: DataFrame, families: DataFrame) -> DataFrame:
+        """One row per passage, with its ``items`` and whether any of its windows was ``changed``."""
+        passage, changed = ["key", "passage", "covered"], F.bool_or("changed").alias("changed")
+        shares = (
+            windows.withColumn("changed", F.bool_and("is_template").over(Window.partitionBy("key", "start", "width")))
+            .withColumn("tokens", F.expr("sequence(start, start + width - 1)"))
+            .groupBy(*passage, F.col("family").alias("found"))
+            .agg(changed, _union("tokens").alias("tokens"))
+        )
+        enough = F.size(_union("tokens")) >= F.least("item.length", F.lit(self.min_tokens))
+        alone, together = F.collect_set(F.when(F.col("enough"), F.col("item.item_id"))), F.collect_set("item.item_id")
+        return (
+            salted_join(materialize(shares), families, "found", "family")
+            .groupBy(*passage, "item")
+            .agg(changed, enough.alias("enough"))
+            .groupBy(passage)
+            .agg(changed, F.when(F.bool_or("enough"), alone).otherwise(together).alias("items"))
+        )
+
+
+def _union(arrays: Column | str) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+
+
+def _digest(*columns: str) -> Column:
+    return F.sha2(F.to_json(F.struct(*columns)), 256)
+
+
+def _is_telling() -> Column:
+    """A template that is mostly slots would match any table of figures or list of names."""
+    return 2 * F.size(F.filter("form", lambda token: token.isin(*SLOTS))) <= F.col("width")
+
 
 def _shape(is_template: bool, width: Column) -> Column:
     return F.struct(F.lit(is_template).alias("is_template"), width.alias("width"))
 
 
-def _windows(texts: DataFrame, shapes: list[Column]) -> DataFrame:
-    """Every window of each shape, with the first column of ``texts``: the ``form`` to match and its own ``wording``."""
-    owner = texts.columns[0]
-    tokens = texts.select(owner, F.inline(F.array(canonical_forms(F.col("text")))))
+def _tokens(texts: DataFrame) -> DataFrame:
+    return texts.select(texts.columns[0], F.inline(F.array(canonical_forms(F.col("text")))))
+
+
+def _windows(tokens: DataFrame, shapes: list[Column]) -> DataFrame:
+    """Every window of each shape, with the first column of ``tokens``: the ``form`` to match and its ``wording``."""
+    owner = tokens.columns[0]
     last = F.size("words") - F.col("width")
     placed = tokens.select("*", F.inline(F.array(shapes)))
     placed = placed.withColumn("start", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))

@@ -32,9 +32,9 @@ def benchmark(spark, items=ITEMS):
     return documents(spark, items, "item_id bigint, text string")
 
 
-def inspect(spark, texts):
+def inspect(spark, texts, items=ITEMS):
     rows = [(number, f"{prose(number, 30)} {text} {prose(-number - 99, 30)}") for number, text in enumerate(texts)]
-    return Decontamination().inspect(documents(spark, rows), benchmark(spark)).orderBy("doc_id").collect()
+    return Decontamination().inspect(documents(spark, rows), benchmark(spark, items)).orderBy("doc_id").collect()
 
 
 def test_copies_are_caught_through_changes_of_form_and_of_parameters(spark):
@@ -66,7 +66,27 @@ def test_short_items_and_shared_wording(spark):
     texts = ["Name the largest moon of Neptune!", ITEMS[4][1], ITEMS[5][1], ITEMS[6][1], ITEMS[7][1]]
     found = inspect(spark, texts)
     assert all(row.contaminated for row in found)
-    assert [row["items"] for row in found] == [[2], [4, 5], [5], [6], []]
+    assert [row["items"] for row in found] == [[2], [4, 5], [4, 5], [6], []]
+
+
+def test_every_item_with_a_shared_template_is_checked_and_listed(spark):
+    gifts = "{} gives {} {} apples and then {} gives {} {} pears at the fair"
+    items = [
+        (1, gifts.format("Ann", "Bob", 3, "Bob", "Ann", 3)),
+        (2, gifts.format("Cara", "Dan", 4, "Eve", "Finn", 7)),
+        (3, gifts.format("Kim", "Lev", 6, "Mia", "Ned", 8)),
+    ]
+    texts = [gifts.format("Gus", "Hal", 5, *rest) for rest in [("Ida", "Jon", 9), ("Hal", "Gus", 5)]] + [items[2][1]]
+    found = [(row["items"], row.matched_tokens, row.reparameterised) for row in inspect(spark, texts, items)]
+    assert found == [([2, 3], 15, True), ([1], 15, True), ([2, 3], 15, False)]
+
+
+def test_a_stock_phrase_lists_its_items_only_where_none_explains_the_passage(spark):
+    phrase, other = prose("stock phrase", 9), prose("other phrase", 9)
+    items = [(number, f"{phrase} {prose(f'item {number}', 12)}") for number in range(3)]
+    items.append((3, f"{other} {prose('last item', 12)}"))
+    found = inspect(spark, [phrase, items[2][1], f"{phrase} {other}"], items)
+    assert [row["items"] for row in found] == [[], [2], [0, 1, 2, 3]]
 
 
 def test_odd_rows_are_judged_one_by_one(spark):
