@@ -34,6 +34,7 @@ class Decontamination:
     Matches belong to one passage while at most a window lies between them, so small edits do not hide a copy. An item
     shorter than a window must occur word for word, and one under ``shortest_item`` tokens cannot be told from chance.
     Slots are fully consistent if each value of the item is always replaced by the same value, and by one of its own.
+    A template window that is mostly slots counts only in line with a window of the same item that is not.
     """
 
     window: int = 8
@@ -96,7 +97,7 @@ class Decontamination:
         items = _tokens(benchmark.select("item_id", "text")).select(item, "words", "template", first_use.alias("uses"))
         items = materialize(items.withColumn("family", _digest("template", "uses")))
         patterns = items.selectExpr("family", "template", "cast(uses AS array<string>) AS words").distinct()
-        templates = materialize(_windows(patterns, [_shape(True, F.lit(self.window))]).where(_is_telling()))
+        templates = materialize(_windows(patterns, [_shape(True, F.lit(self.window))]))
 
         width = F.greatest(F.least(F.size("words"), F.lit(self.window)), F.lit(self.shortest_item))
         wordings = _windows(items, [_shape(False, width)]).groupBy(_WINDOW)
@@ -117,15 +118,21 @@ class Decontamination:
         """Align ``hits`` with every place in every pattern that has them, and keep those whose slots agree enough."""
         joined_form = F.array_join("form", " ")
         hits = hits.select("key", "start", "wording", joined_form.alias("found"))
-        places = templates.select(F.struct("*").alias("place"), joined_form.alias("sought"))
+        places = templates.select(F.struct("*"), joined_form, _is_telling()).toDF("place", "sought", "telling")
         filled = F.zip_with("place.wording", "wording", lambda old, new: F.struct(old.alias("old"), new.alias("new")))
         alignments = (
             salted_join(hits, places, "found", "sought")
             .withColumn("slots", F.filter(filled, lambda slot: slot["old"].isNotNull()))
             .groupBy("key", "place.family", "place.length", F.col("start") - F.col("place.start"))
-            .agg(F.collect_set("start").alias("starts"), _union("slots").alias("slots"))
+            .agg(
+                F.collect_set("start").alias("starts"),
+                _union("slots").alias("slots"),
+                F.collect_set(F.when(F.col("telling"), F.col("start"))).alias("anchors"),
+                _union(F.when(F.col("telling"), F.col("slots"))).alias("anchor_slots"),
+            )
         )
-        starts = F.when(self._agree(F.col("slots")), F.col("starts"))
+        extended = (F.size("anchors") > 0) & self._agree(F.col("slots"))
+        starts = F.when(extended, F.col("starts")).when(self._agree(F.col("anchor_slots")), F.col("anchors"))
         windows = alignments.select("key", "family", "length", F.explode(starts).alias("start"))
         return windows.withColumns({"is_template": F.lit(True), "width": F.lit(self.window)})
 

@@ -89,6 +89,20 @@ def test_a_stock_phrase_lists_its_items_only_where_none_explains_the_passage(spa
     assert [row["items"] for row in found] == [[], [2], [0, 1, 2, 3]]
 
 
+def test_windows_full_of_slots_extend_a_match_but_neither_start_nor_spoil_one(spark):
+    mean = "Find the mean of {} kg, {} kg, {} kg, {} kg and {} kg"
+    scores = "{} asks the whole class to sort all of the marks that {} wrote down on the board {}"
+    items = [(1, mean.format(12, 15, 18, 21, 30)), (2, scores.format("Ann", "Bob", "1 2 3 4 5 5 5 5 5 5 5 5 5 5"))]
+    texts = [
+        mean.format(2, 3, 5, 7, 11),
+        "stock 2 kg, 3 kg, 5 kg, 7 kg and 11 kg",
+        "totals 6 7 8 9 3 3 3 3 3 3 3 3 3 3",
+        scores.format("Cara", "Dan", " ".join(map(str, range(20, 34)))),
+    ]
+    found = [(row["items"], row.matched_tokens, row.reparameterised) for row in inspect(spark, texts, items)]
+    assert found == [([1], 15, True), ([], 0, False), ([], 0, False), ([2], 22, True)]
+
+
 def test_odd_rows_are_judged_one_by_one(spark):
     leaks = [(9007, ORIGINAL), (None, ORIGINAL), (1, ORIGINAL), (1, ORIGINAL), (2, f"{prose(0, 50_000)} {ORIGINAL}")]
     docs = documents(spark, [*leaks, *ODD_ROWS])
