@@ -3,12 +3,15 @@
 The spanning tree under mutual reachability is contracted until only the edges that separate two clusters of the minimum
 size are left. Each point is then a *member* of a leaf cluster, its ``node``, from some edge weight, its ``level``, on.
 The hierarchy above the leaves is climbed in bands of the lightest edges. What a band joins becomes one leaf of the
-next, so only one band's clusters are ever held in memory, however many there are.
+next, so no task holds more than one band's clusters, however many there are. The separate subtrees of a band are dealt
+into *forests*, which the executors build and choose from side by side.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.blocks import Block, Columns, map_batches
+from tablewright.blocks import Block, Columns
 from tablewright.clustering.cluster_tree import NOISE, ClusterTree
 from tablewright.clustering.summaries import no_labels
 from tablewright.functions.vectors import Metric, minkowski_order
@@ -28,11 +31,14 @@ from tablewright.neighbors.nearest import block_rows_for, with_core_distances
 from tablewright.neighbors.spanning_tree import spanning_tree
 from tablewright.operators.aggregates import top_per_group
 from tablewright.operators.joins import attach_by_key
-from tablewright.runtime import Workspace, concurrently, materialize
+from tablewright.runtime import Workspace, concurrently, materialize, parallelism, ship_package
 from tablewright.settings import require_between, require_positive
 
 BAND_EDGES = 250_000
+# The members of a forest meet copies of it in slices of about this many rows.
+SLICE_ROWS = 250_000
 _MEMBERS = "row_id bigint, node bigint, level double, copies bigint, cluster bigint"
+_CHOICES = "entry bigint, chosen bigint, is_leaf boolean, node bigint, formed_at double, best_below double"
 
 
 @dataclass(frozen=True)
@@ -107,48 +113,99 @@ class Hdbscan:
 
 def _climb(members: DataFrame, leaves: DataFrame, graph: DataFrame, work: Workspace) -> DataFrame:
     """``row_id`` and ``cluster``. A cluster that is chosen in a later band replaces those inside it."""
-    members, named = members.withColumn("cluster", F.lit(NOISE).cast("bigint")), 0
+    spark, size = members.sparkSession, members.count()
+    members, named, stride = members.withColumn("cluster", F.lit(NOISE).cast("bigint")), 0, parallelism(spark)
     for edges_left in range(graph.count(), 0, -BAND_EDGES):
-        band = work.store(graph.orderBy("edge").limit(BAND_EDGES).select("a", "b", "edge.weight"))
-        joined = leaves.join(F.broadcast(band.selectExpr("explode(array(a, b)) AS node")), "node", "left_semi")
-        tables = joined.toArrow().sort_by("node"), band.toArrow().sort_by("weight")
-        clusters = ClusterTree.of(*map(Block.from_arrow, tables))
-        members, moves = _choose(members, clusters, named)
-        named += len(clusters.parent)
+        band, edges = work.store(graph.orderBy("edge").limit(BAND_EDGES)), min(edges_left, BAND_EDGES)
+        subtrees = connected_components(band.selectExpr("a AS src", "b AS dst"), size=edges)
+        subtrees = work.store(subtrees.withColumn("forest", F.pmod(F.xxhash64("component"), F.lit(stride))))
+        placed = attach_by_key(members, subtrees, "node", members.groupBy("node").count(), "left", at_most=size)
+        placed, forests = concurrently(spark, work.store, [placed, _grow(leaves, band, subtrees)])
+        entered = work.store(_enter(placed.where("forest IS NOT NULL"), forests, stride))
+        choices = work.store(_choose(entered, forests, stride))
+
+        entries = entered.groupBy("entry").count()
+        decided = attach_by_key(entered, choices.select("entry", "chosen"), "entry", entries, at_most=size)
+        decided = decided.withColumn("cluster", F.expr(f"if(chosen = {NOISE}, cluster, chosen + {named})"))
+        superseded = (members, leaves, graph, band, subtrees, placed, forests, entered, choices)
+        members = decided.select(members.columns).union(placed.where("forest IS NULL").select(members.columns))
+        # An edge brings at most two leaves and one merged cluster.
+        named += 3 * edges * stride
         if edges_left > BAND_EDGES:
-            roots = moves.where("node = component").drop("component")
-            climbed = members, leaves.join(moves, "node", "left_anti").unionByName(roots)
-            climbed += (merge_nodes(graph, moves.select("node", "component"), edges_left),)
-            members, leaves, graph = concurrently(members.sparkSession, work.store, climbed)
+            roots = choices.where("is_leaf").join(subtrees.where("node = component"), "node").select(leaves.columns)
+            climbed = members, leaves.join(subtrees, "node", "left_anti").unionByName(roots)
+            climbed += (merge_nodes(graph, subtrees.select("node", "component"), edges_left),)
+            members, leaves, graph = concurrently(spark, work.store, climbed)
+            work.release(*superseded)
     return members.select("row_id", F.nullif("cluster", F.lit(NOISE)).alias("cluster"))
 
 
-def _choose(members: DataFrame, clusters: ClusterTree, first_name: int) -> tuple[DataFrame, DataFrame]:
-    """The members after one band, and for each of its leaves the ``component`` that it is now part of."""
-    spark = members.sparkSession
-    tree = spark.sparkContext.broadcast(clusters)
-
-    def enter(batch: Block) -> Columns:
-        batch = batch.take(np.isin(batch["node"], tree.value.leaves))
-        cluster = tree.value.entered_by(batch)
-        stability = batch["copies"] * tree.value.density_range(cluster, batch["level"])
-        return {"cluster": cluster, "rows": batch["copies"], "stability": stability}
-
-    entries = map_batches(members, enter, "cluster bigint, rows bigint, stability double").groupBy("cluster")
-    totals = entries.agg(F.sum("rows").alias("rows"), F.sum("stability").alias("stability"))
-    outcome = clusters.select(Block.from_arrow(totals.toArrow()))
-    root = outcome["root"][: len(clusters.leaves)]
-    _, first_leaf, tree_of = np.unique(root, return_index=True, return_inverse=True)
-    moves = {"node": clusters.leaves, "component": clusters.leaves[first_leaf[tree_of]]}
-    moves |= {"formed_at": clusters.formed_at[root], "best_below": outcome["best_below"][root]}
-    decided = spark.sparkContext.broadcast((outcome["chosen"], moves["component"]))
-
-    def relabel(batch: Block) -> Columns:
-        (chosen, component), affected = decided.value, np.isin(batch["node"], tree.value.leaves)
-        moved = batch.take(affected)
-        cluster = chosen[tree.value.entered_by(moved)]
-        moved["cluster"] = np.where(cluster == NOISE, moved["cluster"], first_name + cluster)
-        moved["node"] = component[np.searchsorted(tree.value.leaves, moved["node"])]
-        return Block.concat([batch.take(~affected), moved])
-
-    return map_batches(members, relabel, _MEMBERS), spark.createDataFrame(pa.table(moves))
+def _grow(leaves: DataFrame, band: DataFrame, subtrees: DataFrame) -> DataFrame:
+    """One row per ``forest``, with its packed ``clusters``."""
+
+    def grow(ends: Block, merges: Block) -> Columns:
+        in_order = merges.take(np.lexsort([merges["dst"], merges["src"], merges["weight"]]))
+        clusters = ClusterTree.of(ends.take(np.argsort(ends["node"])), in_order)
+        return {"forest": ends["forest"][:1], "clusters": [pickle.dumps(clusters)]}
+
+    edges = band.select("a", "b", "edge.*").join(subtrees.selectExpr("node AS a", "forest"), "a")
+    return _per_group(leaves.join(subtrees, "node"), edges, ["forest"], grow, "forest bigint, clusters binary")
+
+
+def _enter(members: DataFrame, forests: DataFrame, stride: int) -> DataFrame:
+    """Move members to their subtree's node, with the cluster that is their ``entry`` and the ``stability`` they add.
+
+    Across forests, cluster i of a forest has the number ``i * stride + forest``.
+    """
+
+    def enter(forest: Block, rows: Block) -> Columns:
+        clusters = pickle.loads(forest["clusters"][0])
+        entry = clusters.entered_by(rows)
+        stability = rows["copies"] * clusters.density_range(entry, rows["level"])
+        kept = {name: rows[name] for name in ("row_id", "level", "copies", "cluster", "forest")}
+        return kept | {"node": rows["component"], "entry": entry * stride + rows["forest"], "stability": stability}
+
+    slices = F.broadcast(members.groupBy("forest").agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices")))
+    sliced = members.join(slices, "forest").withColumn("slice", F.pmod(F.xxhash64("row_id"), "slices"))
+    # Copying in two steps keeps one task from writing all the copies of a forest.
+    lanes = forests.join(slices, "forest").selectExpr("*", f"explode(sequence(0, least(slices, {stride}) - 1)) AS lane")
+    copies = lanes.repartition(stride, "forest", "lane")
+    copies = copies.selectExpr("forest", "clusters", f"explode(sequence(lane, slices - 1, {stride})) AS slice")
+    schema = f"{_MEMBERS}, forest bigint, entry bigint, stability double"
+    return _per_group(copies, sliced, ["forest", "slice"], enter, schema)
+
+
+def _choose(entered: DataFrame, forests: DataFrame, stride: int) -> DataFrame:
+    """For each ``entry``: the ``chosen`` cluster around it, the figures of its root, and for a leaf its ``node``."""
+
+    def choose(forest: Block, entries: Block) -> Columns:
+        clusters = pickle.loads(forest["clusters"][0])
+        outcome = clusters.select(entries.with_columns(cluster=entries["entry"] // stride))
+        places = np.arange(outcome.size)
+        numbers = places * stride + forest["forest"][0]
+        return {
+            "entry": numbers,
+            "chosen": np.where(outcome["chosen"] == NOISE, NOISE, numbers[outcome["chosen"]]),
+            "is_leaf": places < len(clusters.leaves),
+            "node": np.pad(clusters.leaves, (0, outcome.size - len(clusters.leaves))),
+            "formed_at": clusters.formed_at[outcome["root"]],
+            "best_below": outcome["best_below"][outcome["root"]],
+        }
+
+    totals = entered.groupBy("forest", "entry").agg(F.expr("sum(copies) rows"), F.expr("sum(stability) stability"))
+    return _per_group(forests, totals, ["forest"], choose, _CHOICES)
+
+
+def _per_group(
+    left: DataFrame, right: DataFrame, keys: list[str], work: Callable[[Block, Block], Columns], schema: str
+) -> DataFrame:
+    """Apply ``work`` to the rows that two tables have for each value of ``keys``."""
+
+    def each_group(first: pa.Table, second: pa.Table) -> pa.Table:
+        return pa.table(work(Block.from_arrow(first), Block.from_arrow(second)))
+
+    ship_package(left.sparkSession)
+    # Fresh columns, as Spark cannot tell apart keys that both sides inherit from one table.
+    first, second = (side.select(*keys, *side.drop(*keys).columns) for side in (left, right))
+    first, second = (side.toDF(*side.columns).groupBy(keys) for side in (first, second))
+    return first.cogroup(second).applyInArrow(each_group, schema)

@@ -205,6 +205,18 @@ def test_hdbscan_is_exact(spark, monkeypatch, method, band_edges):
     assert cluster(spark, method, points).tolist() == first_seen(expected)
 
 
+def test_hdbscan_builds_and_chooses_its_clusters_on_the_executors(spark, monkeypatch):
+    # Executors import the class afresh, so only this process loses the methods.
+    monkeypatch.delattr(hdbscan.ClusterTree, "of")
+    monkeypatch.delattr(hdbscan.ClusterTree, "select")
+    monkeypatch.setattr(hdbscan, "BAND_EDGES", 40)
+    monkeypatch.setattr(hdbscan, "SLICE_ROWS", 2, raising=False)
+    points = blobs([80, 60, 40, 20], width=2, spread=7, seed=3)[0]
+    expected = exact.hdbscan(points, 2, 2, 2, 1.0)
+    assert len(set(expected)) > 3
+    assert cluster(spark, Hdbscan(2, 2), points).tolist() == first_seen(expected)
+
+
 @pytest.mark.parametrize("inline", [1, 256])
 def test_clusters_are_numbered_by_their_lowest_row(spark, monkeypatch, inline):
     monkeypatch.setattr(labels_module, "MAX_INLINE_CLUSTERS", inline)
