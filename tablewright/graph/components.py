@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tablewright.blocks import Block, Columns, map_batches, scramble
 from tablewright.operators.joins import attach_by_key
-from tablewright.runtime import Workspace, materialize_counted, ship_package, store
+from tablewright.runtime import Workspace, materialize, materialize_counted, ship_package, store
 
-# A graph is contracted by joins until it has at most this many edges; one task finishes what is left.
+# A graph is contracted once, and a larger one until it has at most this many edges; one task finishes what is left.
 FINISH_EDGES = 250_000
 _STARS = "layer int, node bigint, component bigint"
 
@@ -55,7 +55,7 @@ def connected_components(edges: DataFrame, finish_edges: int | None = None, size
     if size is None:
         edges, size = materialize_counted(edges)
     if size <= finish_edges or _largest_layer(edges) <= finish_edges:
-        return _finish(edges)
+        return _contract_once(edges)
     with Workspace(edges.sparkSession) as work:
         labelled = work.store(_contract(edges, finish_edges, 0, work))
         lowest = work.store(_group(labelled, "component").agg(F.expr("min(node) lowest"), F.expr("count(*) count")))
@@ -80,6 +80,15 @@ def _finish(edges: DataFrame) -> DataFrame:
     return edges.groupBy("layer").applyInArrow(lambda table: pa.table(_stars(Block.from_arrow(table), None)), _STARS)
 
 
+def _contract_once(edges: DataFrame) -> DataFrame:
+    """Shrink each batch of edges to stars around its lowest nodes, and finish only the roots that share a node."""
+    stars = map_batches(edges, lambda batch: _stars(batch, None), _STARS).groupBy("layer", "node")
+    homes = materialize(stars.agg(F.min("component").alias("home"), F.collect_set("component").alias("roots")))
+    links = homes.selectExpr("layer", "explode(roots) AS src", "home AS dst").where("src != dst").distinct()
+    joined = homes.drop("roots").join(_finish(links).toDF("layer", "home", "component"), ["layer", "home"], "left")
+    return joined.selectExpr("layer", "node", "coalesce(component, home) AS component")
+
+
 def _contract(edges: DataFrame, finish_edges: int, depth: int, work: Workspace) -> DataFrame:
     """Shrink each batch of edges to stars, then solve the smaller graph of roots that share a node.
 

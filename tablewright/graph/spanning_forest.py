@@ -62,9 +62,12 @@ def merge_nodes(graph: DataFrame, components: DataFrame, size: int) -> DataFrame
 def spanning_forest(edges: DataFrame, finish_edges: int | None = None) -> DataFrame:
     """The ``edges`` of the minimum spanning forest, materialized. Each step at least halves the nodes."""
 
+    def thin(batch: pa.RecordBatch | pa.Table) -> pa.RecordBatch | pa.Table:
+        rest = Block.from_arrow(batch)
+        return batch.take(forest_rows(rest, rest["a"], rest["b"]))
+
     def finish(table: pa.Table) -> pa.Table:
-        rest = Block.from_arrow(table)
-        return table.drop_columns(["a", "b"]).take(forest_rows(rest, rest["a"], rest["b"]))
+        return thin(table).drop_columns(["a", "b"])
 
     ship_package(edges.sparkSession)
     finish_edges = contraction.FINISH_EDGES if finish_edges is None else finish_edges
@@ -77,5 +80,8 @@ def spanning_forest(edges: DataFrame, finish_edges: int | None = None) -> DataFr
             components = work.store(connected_components(picks.toDF("src", "edge", "dst"), finish_edges, picked))
             earlier, (graph, size) = graph, work.store_counted(merge_nodes(graph, components, size))
             work.release(earlier, components)
-        last = graph.select("a", "b", "edge.*").groupBy().applyInArrow(finish, graph.schema["edge"].dataType)
+        # An edge that the forest of its own batch leaves out is the heaviest on a cycle, so no forest needs it.
+        flat = graph.select("a", "b", "edge.*")
+        thinned = flat.mapInArrow(lambda batches: map(thin, batches), flat.schema)
+        last = thinned.groupBy().applyInArrow(finish, graph.schema["edge"].dataType)
         return materialize(union_by_position([*found, last]).select(edges.columns))

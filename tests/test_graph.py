@@ -1,5 +1,8 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from tablewright.graph.components import connected_components
 from tablewright.graph.spanning_forest import spanning_forest
@@ -31,3 +34,18 @@ def test_spanning_forest_breaks_ties_by_node(spark, finish_edges):
     edges = [(int(a), int(b), float(weights[a, b])) for a, b in zip(*np.nonzero(np.triu(weights < np.inf, 1)))]
     forest = spanning_forest(spark.createDataFrame(edges, "src bigint, dst bigint, weight double"), finish_edges)
     assert_same_rows(forest.collect(), kruskal(weights))
+
+
+def test_the_finishing_task_gets_only_what_the_partitions_leave(spark, monkeypatch):
+    apply, received = GroupedData.applyInArrow, []
+
+    def counting(groups, *arguments):
+        received.append(sum(row["count"] for row in groups.count().collect()))
+        return apply(groups, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", counting)
+    clique = spark.sparkContext.parallelize([(a, b, float(b - a)) for a, b in combinations(range(60), 2)], 4)
+    edges = spark.createDataFrame(clique, "src bigint, dst bigint, weight double")
+    assert sorted(connected_components(edges).collect()) == [(node, 0) for node in range(60)]
+    assert sorted(spanning_forest(edges).collect()) == [(node, node + 1, 1.0) for node in range(59)]
+    assert [rows < 4 * 60 for rows in received] == [True, True]
