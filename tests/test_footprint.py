@@ -3,9 +3,12 @@
 import pickle
 
 import numpy as np
+import pytest
 
 from tablewright.blocks import Block
-from tablewright.neighbors import silhouette
+from tablewright.neighbors import index as index_module
+from tablewright.neighbors import probing, silhouette
+from tablewright.neighbors.index import PointIndex
 from tests import points as brute
 from tests.points import blobs, by_row, row_ids, to_frame
 from tests.traffic import measured
@@ -30,3 +33,15 @@ def test_silhouettes_do_not_shuffle_the_table_once_per_lane(spark, monkeypatch):
         scores = by_row(silhouette.silhouette_scores(to_frame(spark, points, label=truth)), "score")
     np.testing.assert_allclose(scores, brute.silhouettes(points, truth), atol=1e-9)
     assert points.nbytes < traffic.shuffled < 10 * points.nbytes
+
+
+@pytest.mark.parametrize("cells", [2, 1_000])
+def test_long_neighbour_lists_are_found_without_shuffling_them(spark, monkeypatch, cells):
+    monkeypatch.setattr(index_module, "MAX_CELLS", cells)
+    points, k = np.random.default_rng(0).normal(size=(2_000, 5)), 200
+    index = PointIndex.build(to_frame(spark, points))
+    schema = "row_id bigint, neighbor_row_id array<bigint>"
+    with measured(spark) as traffic:
+        lists = by_row(probing.map_nearest(index, k, ["row_id"], lambda block: [block], schema), "neighbor_row_id")
+    np.testing.assert_array_equal(np.sort(lists), np.sort(row_ids(2_000)[brute.nearest(points, points, k)[0]]))
+    assert traffic.shuffled < lists.nbytes / 2
