@@ -3,6 +3,9 @@
 The dual problem needs a kernel value for every pair of rows. Instead, the executors pick landmark rows until these span
 the kernel's feature space closely enough at every row, and all rows then fit the weights by reweighted least squares,
 one pass per step. The sigmoid kernel is not positive definite; only its positive part is used.
+
+Such a step costs rows times landmarks squared. Where that is much, each is followed by L-BFGS steps (Nocedal 1980) that
+reuse its curvature and cost only rows times landmarks. They descend the same loss over all rows, and never end a fit.
 """
 
 from __future__ import annotations
@@ -32,6 +35,12 @@ ROUNDING = 1e-10
 SMOOTHING = 10
 # Any multiple of a step below 2 still descends, and a large one converges fastest.
 OVERSHOOT = 1.8
+# Up to this many rows times squared features, measuring the curvature costs less than the passes that could avoid it.
+CHEAP_CURVATURE = 4e9
+# One pass tries all these multiples of a step.
+STEP_LENGTHS = np.array([0, 0.05, 0.2, 0.5, 1, 2.5])
+# A curvature is measured anew once the steps that reuse it move the predictions by less than this share of tol.
+SPENT_SHARE = 0.5
 
 
 class _Kernel(NamedTuple):
@@ -49,8 +58,9 @@ class _Kernel(NamedTuple):
     def _of_products(self, products: np.ndarray) -> np.ndarray:
         if self.name == "linear":
             return products
-        shifted = self.gamma * products + self.coef0
-        return whole_power(shifted, self.degree) if self.name == "poly" else np.tanh(shifted)
+        products = products * float(self.gamma)
+        products += self.coef0
+        return whole_power(products, self.degree) if self.name == "poly" else np.tanh(products, out=products)
 
     def diagonal(self, points: np.ndarray) -> np.ndarray:
         return np.ones(len(points)) if self.name == "rbf" else self._of_products(lengths(points, 2) ** 2)
@@ -124,6 +134,22 @@ class _FeatureMap:
             features[part, :-1] = self.kernel(points[part], self.landmarks) @ self.projection
         return features
 
+    def coefficients(self, weights: np.ndarray) -> np.ndarray:
+        """The weights of ``_kernel_values`` that predict as these weights of the features do."""
+        return np.concatenate([self.projection @ weights[:-1], weights[-1:]])
+
+    def of_sums(self, sums: np.ndarray) -> np.ndarray:
+        """From sums of ``_kernel_values``, one per row of the matrix, the same sums of features."""
+        return np.hstack([sums[:, :-1] @ self.projection, sums[:, -1:]])
+
+
+def _kernel_values(kernel: _Kernel, landmarks: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Each point's kernel values against the landmarks, followed by a constant."""
+    values = np.ones((len(points), len(landmarks) + 1))
+    for part in chunks(len(points), len(landmarks)):
+        values[part, :-1] = kernel(points[part], landmarks)
+    return values
+
 
 @dataclass(frozen=True)
 class SvrModel(RowModel):
@@ -131,7 +157,8 @@ class SvrModel(RowModel):
     weights: np.ndarray
 
     def predict(self, points: np.ndarray) -> np.ndarray:
-        return self.features(points) @ self.weights
+        features = self.features
+        return _kernel_values(features.kernel, features.landmarks, points) @ features.coefficients(self.weights)
 
 
 @dataclass(frozen=True)
@@ -165,8 +192,15 @@ class Svr(BatchLearner):
             maps = _feature_maps(blocks, {fit.settings._kernel: fit.settings for fit in fits}, tolerance)
             solvers = [_Solver(fit, maps[fit.settings._kernel], guide) for fit in fits]
             while running := [solver for solver in solvers if not solver.done]:
-                for solver, sums in zip(running, blocks.aggregate(partial(_measure, running))):
-                    solver.advance(*sums)
+                glides = []
+                for solver, (curvature, *sums) in zip(running, blocks.aggregate(partial(_measure, running))):
+                    solver.advance(curvature, *sums)
+                    if not solver.done and blocks.rows * curvature.size > CHEAP_CURVATURE:
+                        glides.append(_Glide(solver, curvature))
+                while glides := [glide for glide in glides if not glide.spent]:
+                    lines = [glide.line() for glide in glides]
+                    for glide, sums in zip(glides, blocks.aggregate(partial(_measure_lines, lines))):
+                        glide.advance(*sums)
         return [SvrModel(solver.features, solver.weights) for solver in solvers]
 
     def refit(self, model: SvrModel, rows: DataFrame) -> SvrModel:
@@ -184,6 +218,7 @@ class _Solver:
     def __init__(self, fit: Fit[Svr], features: _FeatureMap, guide: SvrModel | None):
         self.settings, self.left_out, self.features, self.guide = fit.settings, fit.left_out, features, guide
         self.weights = np.zeros(features.projection.shape[1] + 1)
+        self.penalised = np.append(np.ones(len(self.weights) - 1), 0)
         self.last_step, self.steps, self.done = self.weights, 0, False
 
     def measure(self, rows: Block, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, int]:
@@ -205,12 +240,72 @@ class _Solver:
             warn_unconverged(self.settings, "max_iter")
             self.done = True
         if not self.done:
-            penalised = np.append(np.ones(len(self.weights) - 1), 0)
-            step = solve_positive(curvature + np.diag(penalised), descent - penalised * self.weights)
+            step = solve_positive(curvature + np.diag(self.penalised), descent - self.penalised * self.weights)
             self.last_step = step * OVERSHOOT if self.steps else step
             self.weights, self.steps = self.weights + self.last_step, self.steps + 1
 
 
+class _Line(NamedTuple):
+    """Models along a step. The two columns of ``coefficients`` give the predictions at its start and their moves."""
+
+    settings: Svr
+    left_out: int
+    landmarks: np.ndarray
+    coefficients: np.ndarray
+
+    def measure(self, rows: Block, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, int]:
+        """The loss and its descent at each step length, the squared moves of the whole step, and the number of rows."""
+        settings, trains, width = self.settings, rows["fold"] != self.left_out, SMOOTHING * self.settings.tol
+        predictions, moves = (values @ self.coefficients).T * trains
+        errors = rows["label"] - predictions - np.outer(STEP_LENGTHS, moves)
+        corners = np.stack([errors - settings.epsilon, errors + settings.epsilon])
+        slopes = (corners / width).clip(-1, 1) * trains
+        losses = (slopes * (corners - width / 2 * slopes)).sum(axis=(0, 2))
+        return settings.c / 2 * losses, settings.c / 2 * (slopes.sum(axis=0) @ values), moves @ moves, trains.sum()
+
+
+class _Glide:
+    """Carries a solver on from its last step by L-BFGS, which corrects that step's curvature by the descents since."""
+
+    def __init__(self, solver: _Solver, curvature: np.ndarray):
+        self.solver, self.curvature = solver, curvature + np.diag(solver.penalised)
+        self.start, self.step = solver.weights - solver.last_step, solver.last_step
+        self.history: list[tuple[np.ndarray, np.ndarray]] = []
+        self.passes, self.spent = 0, False
+
+    def line(self) -> _Line:
+        coefficients = self.solver.features.coefficients(np.column_stack([self.start, self.step]))
+        return _Line(self.solver.settings, self.solver.left_out, self.solver.features.landmarks, coefficients)
+
+    def advance(self, losses: np.ndarray, descents: np.ndarray, squared_moves: float, rows: int) -> None:
+        solver, settings, move = self.solver, self.solver.settings, math.sqrt(squared_moves / rows)
+        if self.passes == 0 and move <= settings.tol:
+            solver.done = self.spent = True
+            return
+        tried = self.start + np.outer(STEP_LENGTHS, self.step)
+        best = int(np.argmin(losses + tried**2 @ solver.penalised / 2))
+        descents = solver.features.of_sums(descents) - solver.penalised * tried
+        taken, change = tried[best] - self.start, descents[0] - descents[best]
+        # The leap from zero weights says nothing of the curvature near the optimum.
+        if self.start.any() and taken @ change > 0:
+            self.history.append((taken, change))
+        solver.weights = self.start = tried[best]
+        self.step, self.passes = self._direction(descents[best]), self.passes + 1
+        self.spent = STEP_LENGTHS[best] * move <= SPENT_SHARE * settings.tol or self.passes == settings.max_iter
+
+    def _direction(self, descent: np.ndarray) -> np.ndarray:
+        shares = []
+        for taken, change in reversed(self.history):
+            shares.append(taken @ descent / (taken @ change))
+            descent = descent - shares[-1] * change
+        step = solve_positive(self.curvature, descent)
+        for taken, change in self.history[-1:]:
+            step *= taken @ change / (change @ solve_positive(self.curvature, change))
+        for (taken, change), share in zip(self.history, reversed(shares)):
+            step += (share - change @ step / (taken @ change)) * taken
+        return step
+
+
 def _feature_maps(blocks: Blocks, kernels: dict[_Kernel, Svr], tolerance: float) -> dict[_Kernel, _FeatureMap]:
     """Add landmarks, pass by pass, until no row of any block needs one."""
     width = blocks.aggregate(lambda block: block["features"].shape[1], max)
@@ -229,7 +324,10 @@ def _feature_maps(blocks: Blocks, kernels: dict[_Kernel, Svr], tolerance: float)
 
 
 def _propose_landmarks(asked: list[_Landmarks], block: Block) -> list[np.ndarray]:
-    return [known.wanted_among(block["features"]) for known in asked]
+    # A sigmoid kernel takes its landmarks from the Gaussian one, so a search over both asks twice for the same.
+    distinct = {known.kernel: known for known in asked}
+    wanted = {kernel: known.wanted_among(block["features"]) for kernel, known in distinct.items()}
+    return [wanted[known.kernel] for known in asked]
 
 
 def _pool_landmarks(asked: list[_Landmarks], some: list[np.ndarray], more: list[np.ndarray]) -> list[np.ndarray]:
@@ -247,3 +345,15 @@ def _measure(solvers: list[_Solver], block: Block) -> list:
 
     maps = {solver.features.kernel: solver.features for solver in solvers}
     return reduce(add, map(measure_chunk, range(0, block.size, CHUNK_ROWS)))
+
+
+def _measure_lines(lines: list[_Line], block: Block) -> list:
+    """All lines' sums over a block. Those with the same kernel share its values."""
+
+    def measure_chunk(start: int) -> list[tuple]:
+        rows = block.take(slice(start, start + CHUNK_ROWS))
+        values = {kernel: _kernel_values(kernel, points, rows["features"]) for kernel, points in landmarks.items()}
+        return [line.measure(rows, values[line.settings._kernel]) for line in lines]
+
+    landmarks = {line.settings._kernel: line.landmarks for line in lines}
+    return reduce(add, map(measure_chunk, range(0, block.size, CHUNK_ROWS)))
