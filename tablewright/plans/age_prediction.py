@@ -36,12 +36,16 @@ NETWORK = Mlp(hidden_layers=(64, 128, 64), activation="tanh", max_epochs=10_000,
 NETWORK_GRID = {"batch_size": (512, 1024)}
 
 
+def _read_specimens(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
+    """Parsed once and kept. In one stage with the features, parsing makes a method too long for the JVM to compile."""
+    return materialize(read_csv(spark, path, schema, position_column="row_id").select(*schema))
+
+
 def read_labelled(
     spark: SparkSession, path: str, share: float, features: tuple[str, ...] = BASIC_FEATURES
 ) -> DataFrame:
     """The usable rows of a labelled CSV, with their roles and folds."""
-    specimens = read_csv(spark, path, schemas.AGE_TRAIN, position_column="row_id")
-    return holdout_split(usable(specimen_features(specimens, features)), share)
+    return holdout_split(usable(specimen_features(_read_specimens(spark, path, schemas.AGE_TRAIN), features)), share)
 
 
 def read_both(
@@ -51,9 +55,9 @@ def read_both(
     labelled, unlabelled = side_by_side(
         spark,
         lambda: read_labelled(spark, train_path, share, features),
-        lambda: read_csv(spark, scoring_path, schemas.AGE_TEST, position_column="row_id"),
+        lambda: _read_specimens(spark, scoring_path, schemas.AGE_TEST),
     )
-    return labelled, specimen_features(unlabelled.select(*schemas.AGE_TEST), features)
+    return labelled, specimen_features(unlabelled, features)
 
 
 @dataclass(frozen=True)
