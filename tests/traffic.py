@@ -1,12 +1,15 @@
 """How much data the Spark jobs of a piece of code move."""
 
+import os
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import SparkSession
 
-from tablewright.runtime import unique_name
+from tablewright.runtime import shared_folder, ship_package, unique_name
 
 
 @dataclass
@@ -30,3 +33,18 @@ def measured(spark: SparkSession) -> Iterator[Traffic]:
     for number in {number for job in jobs for number in tracker.getJobInfo(job).stageIds}:
         if tracker.getStageInfo(number):
             traffic.shuffled += status.statusStore().lastStageAttempt(number).shuffleWriteBytes()
+
+
+def scratch_files(spark: SparkSession) -> dict[Path, int]:
+    """The size of each file in the shared folder. Spark may remove old checkpoints meanwhile."""
+    ship_package(spark)
+    sizes = {}
+    for folder, _, names in os.walk(urlparse(shared_folder(spark)).path):
+        for path in (Path(folder, name) for name in names):
+            with suppress(FileNotFoundError):
+                sizes[path] = path.stat().st_size
+    return sizes
+
+
+def bytes_added(spark: SparkSession, earlier: dict[Path, int]) -> int:
+    return sum(size for path, size in scratch_files(spark).items() if path not in earlier)
