@@ -2,6 +2,9 @@ import tracemalloc
 
 import numpy as np
 
+from tablewright.blocks import Block
+from tablewright.neighbors import probing
+from tablewright.neighbors.cells import Directory
 from tablewright.neighbors.distances import Cloud
 
 
@@ -16,3 +19,23 @@ def test_a_manhattan_search_does_not_hold_all_the_pairs_that_its_filter_lets_thr
     close = np.array([np.abs(points - point).sum(axis=1) <= 1.6 for point in points])
     np.testing.assert_array_equal((rows, columns), np.nonzero(close))
     assert peak < 8 * close.size
+
+
+def test_candidates_for_long_lists_do_not_hold_the_columns_that_they_carry():
+    points, k = np.random.default_rng(0).normal(size=(6, 1_000, 8)), 300
+    ids, weights = np.arange(6_000).reshape(6, -1), np.ones(1_000, np.int64)
+    blocks = [Block({"row_id": ids[n], "features": points[n], "weight": weights}, n) for n in range(6)]
+    directory = Directory(points.min(axis=1), points.max(axis=1), np.full(6, 1_000), np.arange(7))
+    settings = {"k": k, "carry": ["row_id", "weight"], "work": lambda block: [block], "probes": 6, "precise": False}
+    search = probing._ProbeSearch(blocks[0], blocks[0], directory, **settings)
+    tracemalloc.start()
+    try:
+        for block in blocks:
+            search.meet(block, Cloud(block["features"]))
+        (lists,) = search.finish()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    for point, found in zip(points[0, :50], lists["neighbor_row_id"]):
+        assert set(found) == set(np.linalg.norm(points - point, axis=2).argsort(axis=None)[:k])
+    assert peak < 150 * lists["neighbor_row_id"].size
