@@ -3,6 +3,7 @@
 from tablewright.plans import scan_labelling
 from tablewright.sources import files
 from tests.test_scan_jobs import OTHER_GROUPS, planted_scans
+from tests.traffic import scratch_files
 
 
 def test_a_finished_trial_removes_its_copies_of_the_scans(spark, tmp_path, monkeypatch):
@@ -19,3 +20,10 @@ def test_a_finished_trial_removes_its_copies_of_the_scans(spark, tmp_path, monke
     assert sorted(row.scan_id for row in result.collect()) == list(scans.index)
     assert len(copies) == 2 and all(copies)
     assert not [path for copy in copies for path in copy if files.exists(spark, path)]
+
+
+def test_a_finished_trial_keeps_its_layout_only_in_its_chart(spark, tmp_path):
+    (paths, scans, _), earlier = planted_scans(tmp_path, OTHER_GROUPS), scratch_files(spark)
+    result = scan_labelling.sweep_scan_clusters(spark, *paths, "gaussian_mixture", trials=1)
+    assert result.where("size(embedding) > 1").count() == len(scans)
+    assert not [path for path in scratch_files(spark) if path not in earlier and path.suffix == ".parquet"]
