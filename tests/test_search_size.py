@@ -5,7 +5,7 @@ import pickle
 import numpy as np
 
 from tablewright.blocks import Block
-from tablewright.neighbors import nearest
+from tablewright.neighbors import nearest, spanning_tree
 from tablewright.neighbors.cells import Directory
 from tablewright.neighbors.distances import Cloud
 from tests.points import row_ids
@@ -25,3 +25,13 @@ def check_travels_light(search, block=BLOCK):
 
 def test_a_search_for_the_nearest_holds_its_points_once():
     check_travels_light(nearest.NearestSearch(BLOCK, BLOCK, DIRECTORY, k=2, order=2, carry=["row_id"]))
+
+
+def test_a_search_for_core_distances_holds_its_points_once():
+    check_travels_light(nearest._CoreSearch(BLOCK, DIRECTORY, k=5, order=2, limit=np.inf, floor=0.0))
+
+
+def test_a_search_for_tree_edges_holds_its_points_once():
+    weights = spanning_tree._Weights(order=2, alpha=1.0, limit=np.inf, rounded=False)
+    chained = weights.chain_block(BLOCK.with_columns(core=np.zeros(600), cell=np.zeros(600, np.int32)))
+    check_travels_light(spanning_tree._TreeSearch(chained, DIRECTORY, chained.take(slice(1)), weights), chained)
