@@ -1,5 +1,8 @@
+import pickle
+
 import numpy as np
 
+from tablewright.blocks import Block
 from tablewright.neighbors import index as index_module
 from tablewright.neighbors import nearest
 from tablewright.neighbors.index import PointIndex
@@ -17,3 +20,13 @@ def test_teams_that_all_want_every_block_share_its_copies(spark, monkeypatch):
         lists = by_row(nearest.neighbor_lists(index, None, 3), "neighbor_row_id")
     np.testing.assert_array_equal(lists, row_ids(1_000)[brute.nearest(points, points, 3)[0]])
     assert index.blocks.count > 50 and traffic.shuffled < 15 * points.nbytes
+
+
+def test_blocks_are_delivered_compressed(spark):
+    points = np.random.default_rng(0).normal(200, 2, (4_000, 24)).astype(np.float32)
+    index = PointIndex.build(to_frame(spark, points))
+    requests = spark.range(index.blocks.count).selectExpr("0 AS task", "0 AS team", "int(id) AS block")
+    delivered = [row.data for row in index._deliver(requests, 1).collect()]
+    rows = Block.concat([pickle.loads(data) for data in delivered])
+    np.testing.assert_array_equal(rows["features"][np.argsort(rows["row_id"])], points)
+    assert sum(map(len, delivered)) < 0.75 * points.nbytes
