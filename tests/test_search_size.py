@@ -5,7 +5,7 @@ import pickle
 import numpy as np
 
 from tablewright.blocks import Block
-from tablewright.neighbors import nearest, spanning_tree
+from tablewright.neighbors import nearest, radius, spanning_tree
 from tablewright.neighbors.cells import Directory
 from tablewright.neighbors.distances import Cloud
 from tests.points import row_ids
@@ -35,3 +35,8 @@ def test_a_search_for_tree_edges_holds_its_points_once():
     weights = spanning_tree._Weights(order=2, alpha=1.0, limit=np.inf, rounded=False)
     chained = weights.chain_block(BLOCK.with_columns(core=np.zeros(600), cell=np.zeros(600, np.int32)))
     check_travels_light(spanning_tree._TreeSearch(chained, DIRECTORY, chained.take(slice(1)), weights), chained)
+
+
+def test_searches_within_a_radius_hold_their_points_once():
+    check_travels_light(radius._CrowdSearch(BLOCK, DIRECTORY, k=50, radius=4.5, order=2))
+    check_travels_light(radius._PairSearch(BLOCK, DIRECTORY, radius=4.5, order=2))
