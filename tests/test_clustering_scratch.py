@@ -1,8 +1,9 @@
 """What clustering methods keep on disk."""
 
 from tablewright.clustering.agglomerative import Agglomerative
+from tablewright.clustering.spectral import Spectral
 from tests.points import blobs, by_row, to_frame
-from tests.traffic import bytes_added, scratch_files
+from tests.traffic import bytes_added, measured, scratch_files
 
 
 def test_merging_keeps_only_the_merges_of_finished_levels(spark, monkeypatch):
@@ -14,3 +15,14 @@ def test_merging_keeps_only_the_merges_of_finished_levels(spark, monkeypatch):
     labels = by_row(Agglomerative(3, "average").fit_predict(to_frame(spark, points)), "cluster")
     assert len(set(zip(labels, truth))) == len(set(labels)) == 3
     assert bytes_added(spark, earlier) < 8 * points.nbytes
+
+
+def test_a_spectral_cut_neither_copies_its_neighbour_graph_nor_leaves_it_behind(spark):
+    (points, truth), earlier = blobs([1_500, 1_500], width=3), scratch_files(spark)
+    method = Spectral(2, "nearest_neighbors", graph_neighbors=500, assign_labels="cluster_qr")
+    with measured(spark) as traffic:
+        labels = by_row(method.fit_predict(to_frame(spark, points)), "cluster")
+    assert len(set(zip(labels, truth))) == len(set(labels)) == 2
+    edges = len(points) * method.graph_neighbors
+    assert traffic.shuffled < 20 * edges
+    assert bytes_added(spark, earlier) < 3 * edges
