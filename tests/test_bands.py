@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 
 from tablewright.neighbors import index as index_module
 from tablewright.neighbors.index import PointIndex
+from tablewright.neighbors.nearest import neighbor_lists, with_core_distances
 from tablewright.neighbors.spanning_tree import spanning_tree
-from tests.points import to_frame
+from tests import points as brute
+from tests.points import by_row, row_ids, to_frame
 
 BAND = 6
 # On a coarse grid, many distances tie.
@@ -36,3 +38,23 @@ def test_a_spanning_tree_is_the_same_when_each_task_gets_one_band(spark, monkeyp
     monkeypatch.setattr(index_module, "BAND_BLOCKS", BAND, raising=False)
     assert sorted(spanning_tree(index, rounded=True).collect()) == whole
     assert max(received) <= BAND
+
+
+@pytest.mark.parametrize("cells, others", [(1_000, None), (3, POINTS[:200] * 2)], ids=["own rows", "other rows"])
+def test_nearest_neighbours_are_exact_when_each_task_gets_one_band(spark, monkeypatch, received, cells, others):
+    monkeypatch.setattr(index_module, "BAND_BLOCKS", BAND, raising=False)
+    monkeypatch.setattr(index_module, "MAX_CELLS", cells)
+    index = PointIndex.build(to_frame(spark, POINTS), block_rows=40)
+    lists = neighbor_lists(index, None if others is None else to_frame(spark, others), 17)
+    expected, _ = brute.nearest(POINTS if others is None else others, POINTS, 17)
+    np.testing.assert_array_equal(by_row(lists, "neighbor_row_id"), row_ids(len(POINTS))[expected])
+    assert max(received) <= BAND
+
+
+def test_core_distances_are_exact_when_each_task_gets_one_band(spark, monkeypatch, received):
+    monkeypatch.setattr(index_module, "BAND_BLOCKS", BAND, raising=False)
+    index = with_core_distances(PointIndex.build(to_frame(spark, POINTS, weight=np.ones(600)), block_rows=40), 5, 2, 5)
+    cores = by_row(index.blocks.to_rows(lambda block: block, "row_id bigint, core double"), "core")
+    expected = brute.nearest(POINTS, POINTS, 5)[1][:, -1]
+    np.testing.assert_array_equal(cores, np.where(expected <= 5, expected, np.inf))
+    assert max(received) <= BAND
