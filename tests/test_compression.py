@@ -1,8 +1,10 @@
 import pickle
+from types import SimpleNamespace
 
 import numpy as np
 
 from tablewright.blocks import Block
+from tablewright.graph import teams
 from tablewright.graph.patches import edge_pieces
 from tablewright.neighbors.probing import SLOT_BITS
 from tests.points import row_ids
@@ -37,3 +39,13 @@ def test_an_edge_reaches_both_its_ends_in_few_bytes():
     own, slots = Block({"row_id": row_ids(1_000)}), np.arange(edges) // 80
     pieces = edge_pieces(own, slots, targets, random.random(edges, np.float32))
     assert sum(len(pickle.dumps(piece["data"])) for piece in pieces) < 12 * edges
+
+
+def test_positions_travel_compressed_and_arrive_unchanged():
+    positions = np.random.default_rng(0).normal(6, 0.3, (1_000, 15)).astype(np.float32)
+    patch, dispatch = SimpleNamespace(points=Block({}, 0)), teams.Dispatch(positions, {0: (np.arange(1_000), None)})
+    (parcel,) = teams._parcels(1, 1, patch, dispatch)
+    packed = pickle.dumps(parcel["data"][0])
+    (inbox,) = teams._hand_out(lambda _, inbox: [inbox], [(0, patch)], [(0, 0, pickle.loads(packed))])
+    np.testing.assert_array_equal(inbox[0][0], positions, strict=True)
+    assert len(packed) < 0.8 * positions.nbytes
