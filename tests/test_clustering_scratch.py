@@ -1,5 +1,6 @@
 """What clustering methods keep on disk."""
 
+from tablewright.clustering import agglomerative
 from tablewright.clustering.agglomerative import Agglomerative
 from tablewright.clustering.spectral import Spectral
 from tests.points import blobs, by_row, to_frame
@@ -26,3 +27,13 @@ def test_a_spectral_cut_neither_copies_its_neighbour_graph_nor_leaves_it_behind(
     edges = len(points) * method.graph_neighbors
     assert traffic.shuffled < 20 * edges
     assert bytes_added(spark, earlier) < 3 * edges
+
+
+def test_ward_linkage_stores_no_shapes_of_clusters(spark, monkeypatch):
+    (points, truth), columns, nearby_blocks = blobs([400, 300, 200]), set(), agglomerative.nearby_blocks
+    monkeypatch.setattr(
+        agglomerative, "nearby_blocks", lambda rows, *sizes: columns.update(rows.columns) or nearby_blocks(rows, *sizes)
+    )
+    labels = by_row(Agglomerative(3, "ward").fit_predict(to_frame(spark, points)), "cluster")
+    assert len(set(zip(labels, truth))) == len(set(labels)) == 3
+    assert columns == {"row_id", "features", "weight"}
