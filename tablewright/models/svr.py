@@ -6,12 +6,14 @@ one pass per step. The sigmoid kernel is not positive definite; only its positiv
 
 Such a step costs rows times landmarks squared. Where that is much, each is followed by L-BFGS steps (Nocedal 1980) that
 reuse its curvature and cost only rows times landmarks. They descend the same loss over all rows, and never end a fit.
+In a long table the curvature comes from randomly signed sums of rows (Pilanci and Wainwright 2016), so that step too
+costs rows times landmarks. The curvature only steers: the loss and its descent are exact, so the optimum stays put.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
@@ -22,13 +24,15 @@ from pyspark.sql import DataFrame
 from tablewright.blocks import Block, Blocks, add
 from tablewright.linear import solve_lower, solve_positive
 from tablewright.models.base import BatchLearner, Fit, RowModel, training_blocks
-from tablewright.neighbors.distances import chunks, lengths, pairwise, whole_power
+from tablewright.neighbors.distances import Cloud, chunks, lengths, pairwise, whole_power
 from tablewright.settings import require_between, require_choice, require_positive, warn_unconverged
 
 KERNELS = ("linear", "poly", "rbf", "sigmoid")
 # In one pass, a block picks its new landmarks among this many of the rows that still need one.
 LANDMARK_CANDIDATES = 2_048
 CHUNK_ROWS = 1_024
+# Rows meet this many more landmarks at a time, until they are explained.
+LANDMARK_PANEL = 96
 # This share of a kernel value is lost in rounding, and needs no explaining.
 ROUNDING = 1e-10
 # The corners of the loss are smoothed over this many times the tolerance.
@@ -41,6 +45,11 @@ CHEAP_CURVATURE = 4e9
 STEP_LENGTHS = np.array([0, 0.05, 0.2, 0.5, 1, 2.5])
 # A curvature is measured anew once the steps that reuse it move the predictions by less than this share of tol.
 SPENT_SHARE = 0.5
+# A curvature is made from at least this many sums of rows, per feature and in all.
+SUMS_PER_FEATURE = 64
+LEAST_SUMS = 16_384
+# Sums of fewer rows than this save no work.
+LEAST_BUNDLE = 8
 
 
 class _Kernel(NamedTuple):
@@ -62,6 +71,26 @@ class _Kernel(NamedTuple):
         products += self.coef0
         return whole_power(products, self.degree) if self.name == "poly" else np.tanh(products, out=products)
 
+    def fill(self, values: np.ndarray, points: np.ndarray, landmarks: Cloud) -> np.ndarray:
+        """Write the points' kernel values against the landmarks into ``values``, without large temporary matrices."""
+        if self.name == "linear":
+            return np.matmul(points, landmarks.points.T, out=values)
+        if self.name == "rbf":
+            first, second, _ = landmarks.factors(points)
+            first *= -self.gamma
+        else:
+            first = np.column_stack([points * self.gamma, np.full(len(points), self.coef0)])
+            second = np.vstack([landmarks.by_column.T, np.ones(len(landmarks.points))])
+        for part in chunks(*values.shape):
+            some = np.matmul(first[part], second, out=values[part])
+            if self.name == "rbf":
+                np.exp(some.clip(-np.inf, 0, out=some), out=some)
+            elif self.name == "poly":
+                some *= whole_power(some, self.degree - 1)
+            else:
+                np.tanh(some, out=some)
+        return values
+
     def diagonal(self, points: np.ndarray) -> np.ndarray:
         return np.ones(len(points)) if self.name == "rbf" else self._of_products(lengths(points, 2) ** 2)
 
@@ -89,6 +118,18 @@ class _Landmarks:
         explained = np.concatenate([[], *(lengths(self.coordinates(points[part]), 2) ** 2 for part in parts)])
         return self.kernel.diagonal(points) * (1 - ROUNDING) - explained - self.tolerance
 
+    def in_doubt(self, points: np.ndarray) -> np.ndarray:
+        """The points that may need a landmark. A coordinate depends on no later landmark, so most drop out early."""
+        missed, values = self.kernel.diagonal(points) - self.tolerance, np.empty((len(points), 0))
+        for end in range(LANDMARK_PANEL, len(self.points), LANDMARK_PANEL):
+            if len(points) == 0:
+                break
+            panel, more = slice(end - LANDMARK_PANEL, end), np.empty((len(points), LANDMARK_PANEL))
+            values = np.hstack([values, self.kernel.fill(more, points, Cloud(self.points[panel]))])
+            missed -= lengths(values @ self.whitening[:end, panel], 2) ** 2
+            points, values, missed = (column[missed > 0] for column in (points, values, missed))
+        return points
+
     def extended(self, candidates: np.ndarray) -> _Landmarks:
         """Pivoted Cholesky: keep taking the candidate that the landmarks so far explain least."""
         known, shortfall, taken = len(self.points), self.shortfall(candidates), []
@@ -105,6 +146,7 @@ class _Landmarks:
 
     def wanted_among(self, points: np.ndarray) -> np.ndarray:
         """New landmarks for the points that need one: chosen among the neediest and an even spread of the others."""
+        points = np.concatenate([self.in_doubt(points[part]) for part in chunks(len(points), 1, CHUNK_ROWS)])
         shortfall, half = self.shortfall(points), LANDMARK_CANDIDATES // 2
         needy = np.argsort(-shortfall)[: np.count_nonzero(shortfall > 0)]
         candidates = points[np.concatenate([needy[:half], needy[half :: len(needy) // half + 1]])]
@@ -135,20 +177,19 @@ class _FeatureMap:
         return features
 
     def coefficients(self, weights: np.ndarray) -> np.ndarray:
-        """The weights of ``_kernel_values`` that predict as these weights of the features do."""
+        """The weights of the kernel values and a constant that predict as these weights of the features do."""
         return np.concatenate([self.projection @ weights[:-1], weights[-1:]])
 
     def of_sums(self, sums: np.ndarray) -> np.ndarray:
-        """From sums of ``_kernel_values``, one per row of the matrix, the same sums of features."""
+        """From sums of the kernel values and a constant, one per row of the matrix, the same sums of features."""
         return np.hstack([sums[:, :-1] @ self.projection, sums[:, -1:]])
 
 
-def _kernel_values(kernel: _Kernel, landmarks: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """Each point's kernel values against the landmarks, followed by a constant."""
-    values = np.ones((len(points), len(landmarks) + 1))
-    for part in chunks(len(points), len(landmarks)):
-        values[part, :-1] = kernel(points[part], landmarks)
-    return values
+def _kernel_values(kernel: _Kernel, landmarks: np.ndarray, points: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The kernel values of one chunk of points after another. Each overwrites the one before."""
+    cloud, values = Cloud(landmarks), np.empty((min(len(points), CHUNK_ROWS), len(landmarks)))
+    for part in chunks(len(points), 1, CHUNK_ROWS):
+        yield part, kernel.fill(values[: len(points[part])], points[part], cloud)
 
 
 @dataclass(frozen=True)
@@ -157,8 +198,10 @@ class SvrModel(RowModel):
     weights: np.ndarray
 
     def predict(self, points: np.ndarray) -> np.ndarray:
-        features = self.features
-        return _kernel_values(features.kernel, features.landmarks, points) @ features.coefficients(self.weights)
+        coefficients, predictions = self.features.coefficients(self.weights), np.empty(len(points))
+        for part, values in _kernel_values(self.features.kernel, self.features.landmarks, points):
+            predictions[part] = values @ coefficients[:-1] + coefficients[-1]
+        return predictions
 
 
 @dataclass(frozen=True)
@@ -190,16 +233,16 @@ class Svr(BatchLearner):
             # What the landmarks miss moves a prediction by about c * sqrt(rows) times the unexplained kernel value.
             tolerance = 0.05 / (max(fit.settings.c for fit in fits) * math.sqrt(blocks.rows))
             maps = _feature_maps(blocks, {fit.settings._kernel: fit.settings for fit in fits}, tolerance)
-            solvers = [_Solver(fit, maps[fit.settings._kernel], guide) for fit in fits]
+            solvers = [_Solver(fit, maps[fit.settings._kernel], guide, blocks.rows) for fit in fits]
             while running := [solver for solver in solvers if not solver.done]:
-                glides = []
-                for solver, (curvature, *sums) in zip(running, blocks.aggregate(partial(_measure, running))):
+                glides, measured = [], blocks.aggregate(partial(_by_kernel, _measure, running))
+                for solver, (curvature, *sums) in zip(running, measured):
                     solver.advance(curvature, *sums)
-                    if not solver.done and blocks.rows * curvature.size > CHEAP_CURVATURE:
+                    if not solver.done and solver.glides:
                         glides.append(_Glide(solver, curvature))
                 while glides := [glide for glide in glides if not glide.spent]:
                     lines = [glide.line() for glide in glides]
-                    for glide, sums in zip(glides, blocks.aggregate(partial(_measure_lines, lines))):
+                    for glide, sums in zip(glides, blocks.aggregate(partial(_by_kernel, _measure_lines, lines))):
                         glide.advance(*sums)
         return [SvrModel(solver.features, solver.weights) for solver in solvers]
 
@@ -213,13 +256,19 @@ class Svr(BatchLearner):
 
 
 class _Solver:
-    """One model in the making. Each step minimises a quadratic that lies above the loss and touches it."""
+    """One model in the making. Each step minimises a quadratic that lies above the loss and touches it.
+
+    Where ``bundle`` rows are summed for the curvature, it does so only roughly, and a glide finds the step's length.
+    """
 
-    def __init__(self, fit: Fit[Svr], features: _FeatureMap, guide: SvrModel | None):
+    def __init__(self, fit: Fit[Svr], features: _FeatureMap, guide: SvrModel | None, rows: int):
         self.settings, self.left_out, self.features, self.guide = fit.settings, fit.left_out, features, guide
         self.weights = np.zeros(features.projection.shape[1] + 1)
         self.penalised = np.append(np.ones(len(self.weights) - 1), 0)
         self.last_step, self.steps, self.done = self.weights, 0, False
+        self.glides = rows * len(self.weights) ** 2 > CHEAP_CURVATURE
+        most = min(CHUNK_ROWS, rows // max(LEAST_SUMS, SUMS_PER_FEATURE * len(self.weights)))
+        self.bundle = 2 ** int(math.log2(most)) if self.glides and most >= LEAST_BUNDLE else 1
 
     def measure(self, rows: Block, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, int]:
         """The quadratic's curvature and descent, the squared moves of the predictions, and the number of rows."""
@@ -233,6 +282,20 @@ class _Solver:
         moves = features @ self.last_step
         return scaled.T @ scaled, (stiffness * corners).sum(axis=0) @ features, moves @ moves, len(features)
 
+    def weigh(self, rows: Block, predictions: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row's stiffness in the quadratic, and the move that it asks for, split into a leap and the rest.
+
+        Bundling errs in proportion to a step. That cancels out for the leap from zero weights if it is bundled too.
+        """
+        settings, errors = self.settings, rows["label"] - predictions
+        corners = np.stack([errors - settings.epsilon, errors + settings.epsilon])
+        guessed = self.guide.predict(rows["features"]) if self.guide else np.zeros(rows.size)
+        stiffness = settings.c / 2 / np.maximum(np.abs(corners - guessed), SMOOTHING * settings.tol)
+        total = stiffness.sum(axis=0)
+        asked = (stiffness * corners).sum(axis=0) / total
+        leap = guessed if self.guide or self.steps else asked
+        return total * (rows["fold"] != self.left_out), leap, asked - leap
+
     def advance(self, curvature: np.ndarray, descent: np.ndarray, squared_moves: float, rows: int) -> None:
         at_rest = self.steps > 0 and squared_moves <= rows * self.settings.tol**2
         self.done, self.guide = rows == 0 or at_rest, None
@@ -253,15 +316,20 @@ class _Line(NamedTuple):
     landmarks: np.ndarray
     coefficients: np.ndarray
 
-    def measure(self, rows: Block, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, float, int]:
-        """The loss and its descent at each step length, the squared moves of the whole step, and the number of rows."""
+    def measure(self, rows: Block, outputs: np.ndarray, pulls: np.ndarray) -> tuple[np.ndarray, float, int]:
+        """The loss at each step length, the squared moves of the whole step, and the number of rows.
+
+        ``outputs`` are the predictions and their moves. ``pulls`` is filled with each row's descent at each length.
+        """
         settings, trains, width = self.settings, rows["fold"] != self.left_out, SMOOTHING * self.settings.tol
-        predictions, moves = (values @ self.coefficients).T * trains
-        errors = rows["label"] - predictions - np.outer(STEP_LENGTHS, moves)
-        corners = np.stack([errors - settings.epsilon, errors + settings.epsilon])
-        slopes = (corners / width).clip(-1, 1) * trains
-        losses = (slopes * (corners - width / 2 * slopes)).sum(axis=(0, 2))
-        return settings.c / 2 * losses, settings.c / 2 * (slopes.sum(axis=0) @ values), moves @ moves, trains.sum()
+        # A row without an error pulls both ways alike, and adds the same loss at every length.
+        moves = outputs[1] * trains
+        errors = (rows["label"] - outputs[0]) * trains - np.outer(STEP_LENGTHS, moves)
+        corners = errors + np.array([-settings.epsilon, settings.epsilon])[:, None, None]
+        slopes, scale = corners.clip(-width, width), settings.c / 2 / width
+        np.multiply(slopes[0] + slopes[1], scale, out=pulls)
+        losses = (np.vecdot(slopes, corners) - np.vecdot(slopes, slopes) / 2).sum(axis=0)
+        return scale * losses, moves @ moves, np.count_nonzero(trains)
 
 
 class _Glide:
@@ -335,25 +403,75 @@ def _pool_landmarks(asked: list[_Landmarks], some: list[np.ndarray], more: list[
     return [known.wanted_among(pool) if len(pool) > LANDMARK_CANDIDATES else pool for known, pool in zip(asked, pools)]
 
 
+def _by_kernel(measure: Callable[[list, Block], list], fits: list[_Solver] | list[_Line], block: Block) -> list:
+    """Measure the fits with the same kernel together, since they share its values."""
+    kernels = [fit.settings._kernel for fit in fits]
+    teams = {kernel: [fit for fit, own in zip(fits, kernels) if own == kernel] for kernel in kernels}
+    sums = {kernel: iter(measure(team, block)) for kernel, team in teams.items()}
+    return [next(sums[kernel]) for kernel in kernels]
+
+
 def _measure(solvers: list[_Solver], block: Block) -> list:
-    """All solvers' sums over a block. Those with the same kernel share its features."""
+    """The sums over a block of solvers with one kernel."""
 
     def measure_chunk(start: int) -> list[tuple]:
         rows = block.take(slice(start, start + CHUNK_ROWS))
-        mapped = {kernel: features(rows["features"]) for kernel, features in maps.items()}
-        return [solver.measure(rows, mapped[solver.features.kernel]) for solver in solvers]
+        features = solvers[0].features(rows["features"])
+        return [solver.measure(rows, features) for solver in solvers]
 
-    maps = {solver.features.kernel: solver.features for solver in solvers}
+    if solvers[0].bundle > 1:
+        return _measure_bundled(solvers, block)
     return reduce(add, map(measure_chunk, range(0, block.size, CHUNK_ROWS)))
 
 
+def _measure_bundled(solvers: list[_Solver], block: Block) -> list:
+    """As ``_measure``, but only sums of rows become features. Random signs cancel the products of different rows."""
+    features, bundle, count = solvers[0].features, solvers[0].bundle, len(solvers)
+    weights = [solver.weights for solver in solvers] + [solver.last_step for solver in solvers]
+    coefficients = features.coefficients(np.column_stack(weights))
+    signs = np.random.default_rng([block.number, solvers[0].steps]).choice([-1.0, 1.0], block.size)
+    bundles, descents, squared_moves = [], 0, 0
+    for part, values in _kernel_values(features.kernel, features.landmarks, block["features"]):
+        rows, (predictions, moves) = block.take(part), np.split(_outputs(values, coefficients), 2)
+        stiffness, leaps, rests = np.stack([one.weigh(rows, own) for one, own in zip(solvers, predictions)], axis=1)
+        descents += _weighted_sums(stiffness * rests, values)
+        squared_moves += np.vecdot(moves, moves * (stiffness > 0))
+        shares = np.sqrt(stiffness) * signs[part]
+        shares, leaps = (_in_bundles(matrix.T, bundle).mT for matrix in (shares, shares * leaps))
+        bundles.append((_weighted_sums(shares, _in_bundles(values, bundle)), leaps.sum(axis=2)))
+    sums, leaps = map(np.concatenate, zip(*bundles))
+    descents = features.of_sums(descents)
+
+    def totals(number: int) -> tuple[np.ndarray, np.ndarray, float, int]:
+        scaled, size = features.of_sums(sums[:, number]), np.count_nonzero(block["fold"] != solvers[number].left_out)
+        return scaled.T @ scaled, descents[number] + leaps[:, number] @ scaled, squared_moves[number], size
+
+    return [totals(number) for number in range(count)]
+
+
 def _measure_lines(lines: list[_Line], block: Block) -> list:
-    """All lines' sums over a block. Those with the same kernel share its values."""
+    """The sums over a block of lines with one kernel."""
+    coefficients, sums, descents = np.hstack([line.coefficients for line in lines]), [], 0
+    for part, values in _kernel_values(lines[0].settings._kernel, lines[0].landmarks, block["features"]):
+        rows, outputs = block.take(part), np.split(_outputs(values, coefficients), len(lines))
+        pulls = np.empty((len(lines), len(STEP_LENGTHS), rows.size))
+        sums.append([line.measure(rows, *own) for line, *own in zip(lines, outputs, pulls)])
+        descents += _weighted_sums(pulls.reshape(-1, rows.size), values)
+    return [(losses, own, *rest) for (losses, *rest), own in zip(reduce(add, sums), np.split(descents, len(lines)))]
 
-    def measure_chunk(start: int) -> list[tuple]:
-        rows = block.take(slice(start, start + CHUNK_ROWS))
-        values = {kernel: _kernel_values(kernel, points, rows["features"]) for kernel, points in landmarks.items()}
-        return [line.measure(rows, values[line.settings._kernel]) for line in lines]
 
-    landmarks = {line.settings._kernel: line.landmarks for line in lines}
-    return reduce(add, map(measure_chunk, range(0, block.size, CHUNK_ROWS)))
+def _outputs(values: np.ndarray, coefficients: np.ndarray) -> np.ndarray:
+    """One row of predictions for each column of coefficients."""
+    return np.ascontiguousarray((values @ coefficients[:-1] + coefficients[-1]).T)
+
+
+def _weighted_sums(weights: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each row of weights, the sums of the kernel values and of a constant."""
+    return np.concatenate([weights @ values, weights.sum(axis=-1, keepdims=True)], axis=-1)
+
+
+def _in_bundles(matrix: np.ndarray, bundle: int) -> np.ndarray:
+    """A stack of matrices of ``bundle`` rows, the last one filled up with zeros."""
+    if missing := -len(matrix) % bundle:
+        matrix = np.pad(matrix, [(0, missing), (0, 0)])
+    return matrix.reshape(len(matrix) // bundle, bundle, -1)
