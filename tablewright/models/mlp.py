@@ -2,12 +2,15 @@
 
 One Spark job per mini-batch would spend all its time on scheduling. Instead each random block steps through
 mini-batches of its own rows for one or a few epochs, and the blocks' weights and moments are averaged after each pass.
+
+An average gets only as far as one of its members. In a long table the blocks of a task therefore form a *relay*:
+each carries on from the one before, so that more rows make an epoch go further and not only cost more.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from itertools import pairwise
@@ -20,12 +23,13 @@ from tablewright.models.base import BatchLearner, Fit, RowModel, training_blocks
 from tablewright.runtime import concurrently, parallelism
 from tablewright.settings import require_between, require_choice, require_positive, warn_unconverged
 
-# Each activation, with its derivative in terms of its output.
+# Each activation, with its derivative in terms of its output. Both may overwrite their argument.
 ACTIVATIONS = {
-    "tanh": (np.tanh, lambda output: 1 - output * output),
-    "relu": (lambda inputs: np.maximum(inputs, 0), lambda output: output > 0),
-    "logistic": (lambda inputs: (1 + np.tanh(inputs / 2)) / 2, lambda output: output * (1 - output)),
+    "tanh": (lambda x: np.tanh(x, out=x), lambda y: np.subtract(1, np.square(y, out=y), out=y)),
+    "relu": (lambda x: np.maximum(x, 0, out=x), lambda y: y > 0),
+    "logistic": (lambda x: (1 + np.tanh(x / 2)) / 2, lambda y: y * (1 - y)),
 }
+RELAY_BLOCKS = 32
 # A pass runs whole epochs until a block has taken this many steps, but never more than the patience.
 STEPS_PER_PASS = 200
 _DECAY, _SQUARE_DECAY = 0.9, 0.999
@@ -44,11 +48,13 @@ class MlpModel(RowModel):
         stacked = [part.reshape(-1, outputs) for part, outputs in zip(np.split(flat, ends), self.sizes[1:])]
         return [(layer[:-1], layer[-1]) for layer in stacked]
 
-    def outputs(self, layers: list[tuple[np.ndarray, np.ndarray]], points: np.ndarray) -> list[np.ndarray]:
+    def outputs(self, layers: list, points: np.ndarray, rooms: Sequence[np.ndarray] = ()) -> list[np.ndarray]:
+        """The points and each layer's outputs. ``rooms`` are matrices to compute them in, one per layer."""
         activate, outputs = ACTIVATIONS[self.activation][0], [points]
-        for number, (weights, biases) in enumerate(layers, 1):
-            summed = outputs[-1] @ weights + biases
-            outputs.append(summed if number == len(layers) else activate(summed))
+        for number, (weights, biases) in enumerate(layers):
+            summed = np.matmul(outputs[-1], weights, out=rooms[number][: len(points)] if rooms else None)
+            summed += biases
+            outputs.append(summed if number == len(layers) - 1 else activate(summed))
         return outputs
 
     def predict(self, points: np.ndarray) -> np.ndarray:
@@ -82,11 +88,11 @@ class Mlp(BatchLearner):
     @classmethod
     def fit_many(cls, rows: DataFrame, fits: Sequence[Fit[Mlp]]) -> list[MlpModel]:
         width = rows.selectExpr("max(size(features))").first()[0]
-        with training_blocks(rows).cached() as blocks:
+        with training_blocks(rows, longest_relay=RELAY_BLOCKS).cached() as blocks:
             sizes = blocks.aggregate(lambda block: [int((block["fold"] != fit.left_out).sum()) for fit in fits])
-            trainings = [_Training.start(fit, width, size, blocks.count) for fit, size in zip(fits, sizes)]
-            # Networks share their passes, unless there are too few blocks to keep the cluster busy that way.
-            lanes = min(len(fits), math.ceil(parallelism(rows.sparkSession) / blocks.count))
+            trainings = [_Training.start(fit, width, size, blocks.count, blocks.relay) for fit, size in zip(fits, sizes)]
+            # Networks share their passes, unless there are too few relays to keep the cluster busy that way.
+            lanes = min(len(fits), math.ceil(parallelism(rows.sparkSession) * blocks.relay / blocks.count))
             teams = [trainings[lane::lanes] for lane in range(lanes)]
             concurrently(rows.sparkSession, partial(_train_together, blocks), teams, lanes)
         return [training.model for training in trainings]
@@ -99,6 +105,7 @@ class _Training:
     fit: Fit[Mlp]
     rows: int
     blocks: int
+    relay: int
     model: MlpModel
     moments: np.ndarray
     epoch: int = 0
@@ -106,11 +113,11 @@ class _Training:
     stalled: int = 0
 
     @classmethod
-    def start(cls, fit: Fit[Mlp], width: int, rows: int, blocks: int) -> _Training:
+    def start(cls, fit: Fit[Mlp], width: int, rows: int, blocks: int, relay: int = 1) -> _Training:
         random, sizes = np.random.default_rng(fit.settings.seed), (width, *fit.settings.hidden_layers, 1)
         glorot = [random.uniform(-1, 1, (m + 1) * n) * math.sqrt(6 / (m + n)) for m, n in pairwise(sizes)]
         model = MlpModel(sizes, fit.settings.activation, np.concatenate(glorot).astype(np.float32))
-        return cls(fit, rows, blocks, model, np.zeros((2, len(model.parameters)), np.float32))
+        return cls(fit, rows, blocks, relay, model, np.zeros((2, len(model.parameters)), np.float32))
 
     @property
     def goes_on(self) -> bool:
@@ -120,7 +127,8 @@ class _Training:
     def epochs_per_pass(self) -> int:
         settings = self.fit.settings
         steps_per_epoch = math.ceil(self.rows / self.blocks / settings.batch_size)
-        return min(math.ceil(STEPS_PER_PASS / steps_per_epoch), settings.patience, settings.max_epochs - self.epoch)
+        epochs = math.ceil(STEPS_PER_PASS / steps_per_epoch) if self.relay == 1 else 1
+        return min(epochs, settings.patience, settings.max_epochs - self.epoch)
 
     def absorb(self, losses: np.ndarray, state: np.ndarray) -> None:
         """Take in a pass. Within it, the blocks fit their own rows ever better, and averaging undoes some of that.
@@ -137,30 +145,47 @@ class _Training:
         if self.epoch == settings.max_epochs and self.stalled <= settings.patience:
             warn_unconverged(settings, "max_epochs")
 
-    def run(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The loss of each epoch of this pass and the state after it, weighted by the block's share of the rows."""
-        settings, own = self.fit.settings, block.take(block["fold"] != self.fit.left_out)
-        state, losses = np.vstack([self.model.parameters, self.moments]), np.zeros(self.epochs_per_pass)
-        points, labels = own["features"].astype(np.float32), own["label"].astype(np.float32)[:, None]
-        (parameters, mean, square), gradient = state, np.empty_like(state[0])
+
+class _Leg:
+    """One pass of a network through the blocks of one relay."""
+
+    def __init__(self, training: _Training):
+        self.training, self.settings, self.model = training, training.fit.settings, training.model
+        self.state = np.vstack([self.model.parameters, training.moments])
+        self.losses, self.rows, self.blocks = np.zeros(training.epochs_per_pass), 0, 0
+
+    def run(self, block: Block) -> None:
+        settings, training, own = self.settings, self.training, block["fold"] != self.training.fit.left_out
+        points, labels = block["features"][own], block["label"][own, None]
+        (parameters, mean, square), gradient = self.state, np.empty_like(self.state[0])
         layers, slopes = self.model.layers(parameters), self.model.layers(gradient)
 
-        size, steps = min(settings.batch_size, own.size), math.ceil(own.size / settings.batch_size)
-        for epoch in range(self.epoch, self.epoch + len(losses)):
-            shuffled = np.random.default_rng([settings.seed, block.number, epoch]).permutation(own.size)
-            for step, start in enumerate(range(0, own.size, settings.batch_size), epoch * steps + 1):
-                batch = shuffled[start : start + size]
-                losses[epoch - self.epoch] += self._backpropagate(layers, slopes, points[batch], labels[batch], size)
+        size, steps = min(settings.batch_size, len(points)), math.ceil(len(points) / settings.batch_size)
+        # All steps share these matrices, which are too large to allocate cheaply.
+        rooms = [[np.empty((size, width), np.float32) for width in self.model.sizes[1:]] for _ in range(2)]
+        for place, epoch in enumerate(range(training.epoch, training.epoch + len(self.losses))):
+            shuffled = np.random.default_rng([settings.seed, block.number, epoch]).permutation(len(points))
+            earlier_steps = (epoch * training.relay + self.blocks) * steps
+            for step, start in enumerate(range(0, len(points), settings.batch_size), earlier_steps + 1):
+                batch = (column.take(shuffled[start : start + size], axis=0) for column in (points, labels))
+                self.losses[place] += self._backpropagate(layers, slopes, *batch, *rooms)
                 mean += (1 - _DECAY) * (gradient - mean)
                 square += (1 - _SQUARE_DECAY) * (gradient * gradient - square)
                 rate = settings.learning_rate * math.sqrt(1 - _SQUARE_DECAY**step) / (1 - _DECAY**step)
                 parameters -= rate * mean / (np.sqrt(square) + 1e-8)
-        return losses / self.rows, state * (own.size / self.rows)
-
-    def _backpropagate(self, layers: list, slopes: list, points: np.ndarray, labels: np.ndarray, size: int) -> float:
-        """Fill ``slopes`` with the gradient, and return the summed loss. Rows weigh as in a batch of full ``size``."""
-        penalty = self.fit.settings.alpha / size
-        derivative, outputs = ACTIVATIONS[self.model.activation][1], self.model.outputs(layers, points)
+        self.rows, self.blocks = self.rows + len(points), self.blocks + 1
+
+    def outcome(self) -> tuple[np.ndarray, np.ndarray]:
+        """The loss of each epoch of this pass and the state after it, weighted by the relay's share of the rows."""
+        return self.losses / self.training.rows, self.state * (self.rows / self.training.rows)
+
+    def _backpropagate(
+        self, layers: list, slopes: list, points: np.ndarray, labels: np.ndarray, forward: list, backward: list
+    ) -> float:
+        """Fill ``slopes`` with the gradient, and return the summed loss. Rows weigh as in a batch of full size."""
+        size = len(forward[0])
+        penalty = self.settings.alpha / size
+        derivative, outputs = ACTIVATIONS[self.model.activation][1], self.model.outputs(layers, points, forward)
         residuals = outputs.pop() - labels
         error = residuals / size
         for (weights, _), (weight_slope, bias_slope) in zip(reversed(layers), reversed(slopes)):
@@ -168,16 +193,23 @@ class _Training:
             np.add(inputs.T @ error, penalty * weights, out=weight_slope)
             error.sum(axis=0, out=bias_slope)
             if outputs:
-                error = (error @ weights.T) * derivative(inputs)
+                product = np.multiply if weights.shape[1] == 1 else np.matmul
+                error = product(error, weights.T, out=backward[len(outputs) - 1][: len(points)])
+                error *= derivative(inputs)
         squared_weights = sum(float(np.vdot(weights, weights)) for weights, _ in layers)
         return (float(np.vdot(residuals, residuals)) + len(labels) * penalty * squared_weights) / 2
 
 
 def _train_together(blocks: Blocks, trainings: list[_Training]) -> None:
     while running := [training for training in trainings if training.goes_on]:
-        for training, (losses, state) in zip(running, blocks.aggregate(partial(_train_all, running))):
+        for training, (losses, state) in zip(running, blocks.aggregate_relays(partial(_train_all, running))):
             training.absorb(losses, state)
 
 
-def _train_all(trainings: list[_Training], block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [training.run(block) for training in trainings]
+def _train_all(trainings: list[_Training], relay: Iterable[Block]) -> list[tuple[np.ndarray, np.ndarray]]:
+    legs = [_Leg(training) for training in trainings]
+    for block in relay:
+        single = block.with_columns(**{name: block[name].astype(np.float32) for name in ("features", "label")})
+        for leg in legs:
+            leg.run(single)
+    return [leg.outcome() for leg in legs]
